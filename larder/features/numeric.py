@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -23,8 +22,8 @@ NUMERIC_FEATURES = (*C.PANEL_NUTRIENTS, *C.COUNTS, *C.FLAGS, *RATIOS)
 SKEW_CORRECTIONS = {C.ENERGY: "sqrt", C.SUGARS: "log1p"}
 MIN_VARIANCE = 1e-4
 
-_MEDIANS_SCHEMA = (
-    "is_overall boolean, category string, feature string, observed bigint, median_value double"
+_MEDIANS_SCHEMA = "category string, " + ", ".join(
+    f"{name} struct<observed bigint, median_value double>" for name in IMPUTED
 )
 
 
@@ -33,15 +32,19 @@ def skew_corrected(name: str) -> Column:
     return F.nanvl(F.call_function(SKEW_CORRECTIONS[name], name), F.lit(None))
 
 
-def median_table(rows: DataFrame, medians: Callable[..., DataFrame] = exact_medians) -> DataFrame:
-    """The median of each imputed feature in each category, and over all rows."""
-    scopes = rows.select(F.explode(F.array("category", F.lit(None))).alias("category"), *IMPUTED)
-    return medians(scopes, IMPUTED, ["category"]).select(
+def with_overall_copy(rows: DataFrame) -> DataFrame:
+    """The imputed features of each row twice: in its category, and in the null one for all rows."""
+    return rows.select(F.explode(F.array("category", F.lit(None))).alias("category"), *IMPUTED)
+
+
+def list_medians(medians: DataFrame) -> DataFrame:
+    """Medians by category as one row per category and feature that has a value."""
+    entries = medians.unpivot("category", list(IMPUTED), "feature", "entry")
+    return entries.where(F.col("entry.observed") > 0).select(
         F.isnull("category").alias("is_overall"),
         F.coalesce("category", F.lit("")).alias("category"),
         "feature",
-        "observed",
-        "median_value",
+        "entry.*",
     )
 
 
@@ -56,23 +59,16 @@ class MedianImputer:
     overall: dict[str, float]
 
     @classmethod
-    def fit(cls, rows: DataFrame, medians: Callable[..., DataFrame] = exact_medians) -> MedianImputer:
-        table = materialize(median_table(rows, medians))
-        overall = table.where("is_overall").select("feature", "median_value").collect()
-        return cls(table, dict(overall))
+    def fit(cls, rows: DataFrame) -> MedianImputer:
+        table = materialize(exact_medians(with_overall_copy(rows), IMPUTED, ["category"]))
+        overall = list_medians(table.where(F.isnull("category")))
+        return cls(table, {row.feature: row.median_value for row in overall.collect()})
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Fill the features, and count each row's cells in ``from_category`` and ``from_overall``."""
+        """Fill the features; ``from_category`` and ``from_overall`` count a row's filled cells."""
         local = {name: f"_median_{name}" for name in IMPUTED}
-        by_category = (
-            self.medians.where(~F.col("is_overall"))
-            .groupBy("category")
-            .agg(
-                *(
-                    F.max(F.when(F.col("feature") == name, F.col("median_value"))).alias(median)
-                    for name, median in local.items()
-                )
-            )
+        by_category = self.medians.select(
+            "category", *(F.col(name).median_value.alias(median) for name, median in local.items())
         )
         filled, from_category, from_overall = {}, [], []
         for name, median in local.items():

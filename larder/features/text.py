@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +17,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 from larder.functions.arrays import to_lists
 from larder.functions.numbers import array_sum, double_array
-from larder.operators.components import principal_directions
+from larder.operators.components import principal_directions, second_moments
 
 TOKEN = r"[\p{L}\p{N}_]{2,}"
 MAX_TERMS = 500
@@ -139,16 +139,16 @@ class TextComponents:
     ) -> TextComponents:
         """One pass sums the Gram matrix, whose size depends on the vocabulary alone."""
         vocabulary = Vocabulary.fit(rows, stop_words)
-        products = _cross_products(vocabulary.transform(rows), len(vocabulary.terms))
-        gram, documents = products[:-1, :-1], max(products[-1, -1], 1)
-        means = products[-1, :-1] / documents
+        terms = len(vocabulary.terms)
+        weights = vocabulary.transform(rows).select("term_ids", "term_weights")
+        moments = second_moments(weights, partial(_dense_weights, terms=terms), terms)
 
-        squares, directions = principal_directions(gram)
+        squares, directions = principal_directions(moments.gram)
         rank = np.count_nonzero(squares > squares.max(initial=0) * RANK_TOLERANCE**2)
-        squares, directions = squares[: min(rank, components)], directions[:, : min(rank, components)]
-        variances = np.maximum(squares / documents - (means @ directions) ** 2, 0)
-        overall = max(np.trace(gram) / documents - means @ means, variances.sum(), 1e-300)
-        return cls(vocabulary, directions, np.sqrt(squares), variances / overall)
+        directions = directions[:, : min(rank, components)]
+        variances = np.maximum((directions * (moments.covariance @ directions)).sum(axis=0), 0)
+        overall = max(np.trace(moments.covariance), variances.sum()) or 1
+        return cls(vocabulary, directions, np.sqrt(squares[: len(variances)]), variances / overall)
 
     @property
     def size(self) -> int:
@@ -198,25 +198,8 @@ def _entries(term_ids: pa.Array, term_weights: pa.Array) -> tuple[np.ndarray, ..
     return row, term_ids.flatten().to_numpy(), term_weights.flatten().to_numpy()
 
 
-def _cross_products(weighted: DataFrame, terms: int) -> np.ndarray:
-    """XᵀX of the weights with a last column of ones, which yields column sums and row count."""
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        products = np.zeros((terms + 1, terms + 1))
-        for batch in batches:
-            row, term, weight = _entries(*batch.columns)
-            block = np.zeros((batch.num_rows, terms + 1))
-            block[row, term] = weight
-            block[:, terms] = 1
-            products += block.T @ block
-        i, j = np.nonzero(np.triu(products))
-        yield pa.record_batch({"i": i, "j": j, "product": products[i, j]})
-
-    # Every task sends a whole matrix, so there are only a few tasks per core.
-    tasks = 4 * weighted.sparkSession.sparkContext.defaultParallelism
-    partial = weighted.select("term_ids", "term_weights").coalesce(tasks)
-    cells = partial.mapInArrow(partial_sums, "i bigint, j bigint, product double")
-    i, j, summed = (column.to_numpy() for column in cells.groupBy("i", "j").sum("product").toArrow())
-    products = np.zeros((terms + 1, terms + 1))
-    products[i, j] = products[j, i] = summed
-    return products
+def _dense_weights(batch: pa.RecordBatch, terms: int) -> np.ndarray:
+    row, term, weight = _entries(*batch.columns)
+    block = np.zeros((batch.num_rows, terms))
+    block[row, term] = weight
+    return block

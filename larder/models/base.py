@@ -65,6 +65,26 @@ def laid_out(examples: DataFrame, count: int, min_per_task: int = MIN_EXAMPLES_P
     return examples.repartition(tasks, "example_id").sortWithinPartitions("example_id")
 
 
+def softmax(margins: np.ndarray) -> np.ndarray:
+    """Probabilities from scores, both as classes by rows."""
+    raised = np.exp(margins - margins.max(axis=0))
+    return raised / raised.sum(axis=0)
+
+
+def with_softmax_of(margins: Callable[[np.ndarray], np.ndarray], rows: DataFrame) -> DataFrame:
+    """Add ``probabilities`` from the ``margins`` of batches of ``features``.
+
+    What is broadcast is a model, whose size its settings bound.
+    """
+    shared = rows.sparkSession.sparkContext.broadcast(margins)
+
+    @F.arrow_udf(ArrayType(DoubleType()))
+    def probabilities(vectors: pa.Array) -> pa.Array:
+        return to_lists(softmax(shared.value(to_matrix(vectors))).T)
+
+    return rows.withColumn("probabilities", probabilities("features"))
+
+
 def contributions_by(
     attribute: Callable[[np.ndarray, int], np.ndarray], features: Column, nova: Column
 ) -> Column:

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, fields, replace
+from dataclasses import dataclass, fields
 from functools import reduce
 from typing import NamedTuple
 
@@ -23,11 +23,10 @@ import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
 
 from larder.columns import CLASSES, LABEL
-from larder.functions.arrays import to_lists, to_matrix
-from larder.models.base import class_sizes, contributions_by, laid_out
+from larder.functions.arrays import to_matrix
+from larder.models.base import class_sizes, contributions_by, laid_out, softmax, with_softmax_of
 from larder.models.binning import bin_edges, to_bins
 from larder.models.trees import LAST_BIN, Trees
 from larder.operators.sampling import SEED, ticket
@@ -85,14 +84,7 @@ class BoostedClassifier:
         return self.priors[:, None] + self.trees.margins(to_bins(matrix, self.edges))
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        # Rounds and depth bound the model's size: about 2 MB by default.
-        shared = rows.sparkSession.sparkContext.broadcast(self)
-
-        @F.arrow_udf(ArrayType(DoubleType()))
-        def probabilities(vectors: pa.Array) -> pa.Array:
-            return to_lists(_softmax(shared.value.margins(to_matrix(vectors))).T)
-
-        return rows.withColumn("probabilities", probabilities("features"))
+        return with_softmax_of(self.margins, rows)
 
     def base_values(self) -> np.ndarray:
         return self.priors + [self.trees.of_class(n).expected_value() for n in range(_WIDTH)]
@@ -166,7 +158,7 @@ class _Pass:
 
     def _sum_up(self, block: _Block) -> _Sums:
         settings, rounds = self.settings, len(self.growing) // _WIDTH
-        chances = _softmax(block.after(self.finished).margins)
+        chances = softmax(block.after(self.finished).margins)
         is_true = block.labels == np.array(CLASSES)[:, None]
         gradient = np.rint((chances - is_true) * _UNITS).astype(np.int64)
         weight = np.ceil(chances * (1 - chances) * _UNITS).astype(np.int64).clip(min=1)
@@ -300,11 +292,6 @@ def _grow(
         trees.value[leaves] = -settings.learning_rate * pull / (cover + penalty)
 
 
-def _softmax(margins: np.ndarray) -> np.ndarray:
-    raised = np.exp(margins - margins.max(axis=0))
-    return raised / raised.sum(axis=0)
-
-
 def _uniform(tickets: np.ndarray, streams: np.ndarray) -> np.ndarray:
     """For each stream and row, a number in [0, 1) that depends on nothing else (SplitMix64)."""
     mixed = tickets + streams.astype(np.uint64)[:, None] * np.uint64(0x9E3779B97F4A7C15)

@@ -70,6 +70,7 @@ class ForestClassifier:
             predictionCol="_winner",
             numTrees=trees,
             maxDepth=depth,
+            cacheNodeIds=True,
             seed=seed,
         )
         return cls(forest.fit(training))

@@ -1,22 +1,27 @@
-"""Class-balanced multinomial logistic regression, scored and explained by column expressions."""
+"""Class-balanced multinomial logistic regression, kept as plain coefficients."""
 
 from __future__ import annotations
 
 from dataclasses import asdict, dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from larder.columns import CLASSES, LABEL
-from larder.functions.numbers import array_sum, double_array
-from larder.models.base import balanced_weight, class_sizes, laid_out
+from larder.functions.arrays import to_lists, to_matrix
+from larder.functions.numbers import double_array
+from larder.models.base import balanced_weight, class_sizes, laid_out, with_softmax_of
+from larder.operators.components import principal_directions, second_moments
 
 MAX_ITERATIONS = 2000
 # The score of a class without training rows: low enough for a probability of exactly 0.
 _NEVER = -1e30
+_NO_VARIANCE = 1e-12
 
 
 @dataclass(frozen=True)
@@ -27,16 +32,27 @@ class LinearClassifier:
 
     @classmethod
     def fit(cls, examples: DataFrame, max_iterations: int = MAX_ITERATIONS) -> LinearClassifier:
-        """Minimise the weighted sum of log losses plus half the squared coefficients."""
+        """Minimise the weighted sum of log losses plus half the squared coefficients.
+
+        The solver works on the features' principal axes. A rotation changes neither loss nor
+        penalty, but without correlations it needs far fewer passes over the rows.
+        """
         sizes = class_sizes(examples)
         count, present = sum(sizes.values()), [CLASSES.index(nova) for nova in sizes]
-        cells = examples.select(F.posexplode("features"))
-        means = np.array([mean for _, mean in sorted(cells.groupBy("pos").avg("col").collect())])
-        coefficients = np.zeros((len(CLASSES), len(means)))
-        intercepts = np.full(len(CLASSES), _NEVER)
+        vectors = examples.select("features")
+        width = len(vectors.first().features)
+        moments = second_moments(vectors, lambda batch: to_matrix(batch["features"]), width)
+        variances, axes = principal_directions(moments.covariance)
+        axes = axes[:, variances > _NO_VARIANCE]
+
+        @F.arrow_udf(ArrayType(DoubleType()))
+        def rotated(features: pa.Array) -> pa.Array:
+            return to_lists(to_matrix(features) @ axes)
+
+        coefficients, intercepts = np.zeros((len(CLASSES), width)), np.full(len(CLASSES), _NEVER)
         intercepts[present] = 0
-        if len(present) > 1 and len(means) > 0:
-            training = laid_out(examples, count).select(
+        if len(present) > 1 and axes.size:
+            training = laid_out(examples.withColumn("features", rotated("features")), count).select(
                 (F.array_position(F.lit(list(sizes)), F.col(LABEL)) - 1).alias("label"),
                 balanced_weight(sizes).alias("weight"),
                 array_to_vector(F.col("features")).alias("features"),
@@ -49,9 +65,9 @@ class LinearClassifier:
                 standardization=False,
                 maxIter=max_iterations,
             ).fit(training)
-            coefficients[present] = model.coefficientMatrix.toArray()
+            coefficients[present] = model.coefficientMatrix.toArray() @ axes.T
             intercepts[present] = model.interceptVector.toArray()
-        return cls(coefficients, intercepts, means)
+        return cls(coefficients, intercepts, moments.means)
 
     def coefficients_of(self, nova: Column) -> Column:
         return F.element_at(F.array(*map(double_array, self.coefficients)), nova)
@@ -59,16 +75,12 @@ class LinearClassifier:
     def intercept_of(self, nova: Column) -> Column:
         return F.element_at(double_array(self.intercepts), nova)
 
-    def transform(self, rows: DataFrame) -> DataFrame:
-        def score(coefficients: Column, intercept: Column) -> Column:
-            return array_sum(F.zip_with("features", coefficients, lambda x, c: x * c)) + intercept
-
-        def softmax(own: Column) -> Column:
-            return 1 / array_sum(F.transform("_scores", lambda other: F.exp(other - own)))
+    def margins(self, matrix: np.ndarray) -> np.ndarray:
+        """The class scores, as classes by rows. Unlike BLAS, einsum rounds equal rows alike."""
+        return self.intercepts[:, None] + np.einsum("cf,rf->cr", self.coefficients, matrix)
 
-        weights = F.array(*map(double_array, self.coefficients))
-        scored = rows.withColumn("_scores", F.zip_with(weights, double_array(self.intercepts), score))
-        return scored.withColumn("probabilities", F.transform("_scores", softmax)).drop("_scores")
+    def transform(self, rows: DataFrame) -> DataFrame:
+        return with_softmax_of(self.margins, rows)
 
     def base_values(self) -> np.ndarray:
         return self.intercepts + self.coefficients @ self.feature_means

@@ -1,16 +1,51 @@
-"""Principal components of a handful of columns."""
+"""Principal directions of tall, narrow data. Only a matrix of columns by columns is collected."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from larder.operators.medians import column_medians
 from larder.operators.profiling import correlations
 
 
+class Moments(NamedTuple):
+    """Column means, XᵀX and population covariances of a matrix X."""
+
+    means: np.ndarray
+    gram: np.ndarray
+    covariance: np.ndarray
+
+
+def second_moments(
+    rows: DataFrame, as_matrix: Callable[[pa.RecordBatch], np.ndarray], width: int
+) -> Moments:
+    """The moments of ``rows`` in one pass; ``as_matrix`` turns a batch into ``width`` columns."""
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        products = np.zeros((width + 1, width + 1))
+        for batch in batches:
+            # A last column of ones yields the column sums and the row count.
+            block = np.column_stack([as_matrix(batch), np.ones(batch.num_rows)])
+            products += block.T @ block
+        i, j = np.nonzero(np.triu(products))
+        yield pa.record_batch({"i": i, "j": j, "product": products[i, j]})
+
+    # Every task sends a whole matrix, so there are only a few tasks per core.
+    tasks = 4 * rows.sparkSession.sparkContext.defaultParallelism
+    cells = rows.coalesce(tasks).mapInArrow(partial_sums, "i bigint, j bigint, product double")
+    i, j, summed = (part.to_numpy() for part in cells.groupBy("i", "j").sum("product").toArrow())
+    products = np.zeros((width + 1, width + 1))
+    products[i, j] = products[j, i] = summed
+    gram, count = products[:-1, :-1], max(products[-1, -1], 1)
+    means = products[-1, :-1] / count
+    return Moments(means, gram, gram / count - np.outer(means, means))
+
+
 def principal_directions(symmetric: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Eigenvalues, largest first, and unit eigenvectors as columns, largest entry positive."""
     if symmetric.size == 0:

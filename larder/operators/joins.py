@@ -52,8 +52,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
         is_hot = F.xxhash64(*(prefix + key for key in keys)).isin(hot)
         return F.when(is_hot, partitions).otherwise(1)
 
-    # The salt depends on the row's content alone, so a retried task deals its rows the same way.
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts("")))
+    # Hot rows stay as spread out as they came in, and a retried task salts them the same way.
+    salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), salts("")))
     copied = entries.withColumn("_copy", F.explode(F.sequence(F.lit(0), salts("_entry_") - 1)))
     joined = salted.join(copied, matches & (F.col("_salt") == F.col("_copy")), how)
     return joined.select(*rows.columns, *added)

@@ -1,4 +1,7 @@
-"""Medians of many columns at once, overall or per group."""
+"""Medians of many columns at once, overall or per group.
+
+Per group, the result has one row, with a struct of ``observed`` and ``median_value`` per feature.
+"""
 
 from __future__ import annotations
 
@@ -7,43 +10,74 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larder.operators.joins import lookup
 from larder.operators.ranking import running_sums
+from larder.sources.workspace import materialize
 
-
-def _cells(rows: DataFrame, features: Sequence[str], by: Sequence[str]) -> DataFrame:
-    return rows.unpivot(list(by), list(features), "feature", "value").where(F.isnotnull("value"))
+SMALL_GROUP_ROWS = 2048
 
 
-def exact_medians(rows: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """``observed`` and ``median_value`` for each group and ``feature`` that has a value.
+def exact_medians(rows: DataFrame, features: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Exact medians for groups of any size. ``rows`` is read three times, so pass a stored table.
 
-    Spark's own ``median`` gathers all values of a group in one task's memory. Here equal values
-    are counted before the shuffle and the middle is found from running counts, so a group may be
-    of any size.
+    Spark's own ``median`` gathers all values of a group in one task's memory. Here the groups are
+    counted first, and only those of at most ``SMALL_GROUP_ROWS`` rows are gathered and sorted. The
+    middle of the others is found from running counts of their values.
     """
-    groups = [*by, "feature"]
-    counted = _cells(rows, features, by).groupBy(*groups, "value").count()
-    ranked = running_sums(counted, groups, ["value"], reached=F.col("count"))
 
-    def value_at(position: Column) -> Column:
-        return F.min(F.when(F.col("reached") >= position, F.col("value")))
+    def of_sorted(name: str) -> Column:
+        size = F.size(name)
+        lower, upper = (F.get(name, F.shiftright(size - back, 1)) for back in (1, 0))
+        return _entry(size, lower / 2 + upper / 2).alias(name)
 
-    half = F.col("reached_total") / 2
-    return ranked.groupBy(*groups).agg(
-        F.max("reached").alias("observed"),
-        (value_at(half) / 2 + value_at(half + 0.5) / 2).alias("median_value"),
+    def of_counted(name: str) -> Column:
+        own = F.when(F.col("feature") == name, F.struct("observed", "median_value"))
+        return _entry(F.zeroifnull(F.max(own.observed)), F.max(own.median_value)).alias(name)
+
+    large = materialize(rows.groupBy(*by).count().where(F.col("count") > SMALL_GROUP_ROWS))
+    sized = lookup(rows.select(*by, *features), large, by)
+    small = sized.where(F.isnull("count")).repartition(*by).groupBy(*by)
+    gathered = small.agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in features))
+    counted = _from_running_counts(sized.where(F.isnotnull("count")), features, by)
+    return gathered.select(*by, *map(of_sorted, features)).unionByName(
+        counted.groupBy(*by).agg(*map(of_counted, features))
     )
 
 
 def approximate_medians(
-    rows: DataFrame, features: Sequence[str], by: Sequence[str] = (), rank_error: float = 0.002
+    rows: DataFrame, features: Sequence[str], by: Sequence[str], rank_error: float = 0.002
 ) -> DataFrame:
-    """Like :func:`exact_medians`, in one shuffle of sketches and off by at most ``rank_error``."""
-    middle = F.percentile_approx("value", 0.5, round(1 / rank_error))
-    grouped = _cells(rows, features, by).groupBy(*by, "feature")
-    return grouped.agg(F.count("value").alias("observed"), middle.alias("median_value"))
+    """Medians from one shuffle of sketches, each off by at most ``rank_error`` of its group."""
+
+    def sketched(name: str) -> Column:
+        middle = F.percentile_approx(name, 0.5, round(1 / rank_error))
+        return _entry(F.count(name), middle).alias(name)
+
+    return rows.groupBy(*by).agg(*map(sketched, features))
 
 
 def column_medians(rows: DataFrame, features: Sequence[str]) -> dict[str, float]:
     """The exact median of each column that has a value."""
-    return {row.feature: row.median_value for row in exact_medians(rows, features).collect()}
+    medians = _from_running_counts(rows, features, ())
+    return {row.feature: row.median_value for row in medians.collect()}
+
+
+def _entry(observed: Column, median: Column) -> Column:
+    return F.struct(observed.cast("bigint").alias("observed"), median.alias("median_value"))
+
+
+def _from_running_counts(rows: DataFrame, features: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """One row per group and feature. Equal values are counted before anything is shuffled."""
+    groups = [*by, "feature"]
+    cells = rows.unpivot(list(by), list(features), "feature", "value").where(F.isnotnull("value"))
+    counted = cells.groupBy(*groups, "value").count()
+    ranked = running_sums(counted, groups, ["value"], reached=F.col("count"))
+
+    def value_at(position: Column) -> Column:
+        return F.min(F.when(F.col("reached") >= position, F.col("value")))
+
+    half = F.col("reached_total") / 2
+    return ranked.groupBy(*groups).agg(
+        F.max("reached").alias("observed"),
+        (value_at(half) / 2 + value_at(half + 0.5) / 2).alias("median_value"),
+    )

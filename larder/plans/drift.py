@@ -11,7 +11,6 @@ from larder.operators import drift
 from larder.operators.joins import lookup
 from larder.operators.sampling import random_rows
 from larder.plans.common import clean_rows, distinct_scans, live_rows, publish
-from larder.session import report
 from larder.sources.csv_files import read_barcode_list
 from larder.sources.store import StoredTable
 from larder.sources.tables import read_table

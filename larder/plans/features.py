@@ -13,7 +13,8 @@ from larder.features.numeric import (
     NUMERIC_FEATURES,
     MedianImputer,
     NumericFeatures,
-    median_table,
+    list_medians,
+    with_overall_copy,
 )
 from larder.features.ratios import RATIOS, with_row_features
 from larder.features.text import TEXT_COMPONENTS, TextComponents, Vocabulary
@@ -31,19 +32,21 @@ def ratio_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_medians(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """The imputer's table: each numeric input's exact median per category, and overall."""
-    imputer = MedianImputer.fit(_training(spark, data_dir))
+    imputer = MedianImputer.fit(_stored(spark, data_dir, "category", *IMPUTED))
     publish_fitted(spark, imputer.save, output, "imputer")
-    return imputer.medians
+    return list_medians(imputer.medians)
 
 
 def category_medians_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The imputer's table from quantile sketches, each median within 0.2% of the middle rank."""
-    return median_table(_training(spark, data_dir), approximate_medians)
+    rows = with_overall_copy(_training(spark, data_dir))
+    return list_medians(approximate_medians(rows, IMPUTED, ["category"]))
 
 
 def impute_live_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live products with their gaps filled from medians that only training rows have shaped."""
-    filled = MedianImputer.fit(_training(spark, data_dir)).transform(_live(spark, data_dir))
+    imputer = MedianImputer.fit(_stored(spark, data_dir, "category", *IMPUTED))
+    filled = imputer.transform(_live(spark, data_dir))
     return filled.select("code", *IMPUTED, "from_category", "from_overall")
 
 

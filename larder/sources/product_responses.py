@@ -9,7 +9,6 @@ from larder.functions import scans
 from larder.functions.json_values import json_number, with_json_object
 from larder.sources import products
 
-ENVELOPE = ("response_id", "barcode", "fetched_at")
 OUTCOME = ("outcome", "reason", "service_status")
 
 _PRODUCT = f"struct<brands string, ingredients_text string, {products.SHARED_JSON_FIELDS}>"
