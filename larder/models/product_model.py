@@ -15,7 +15,6 @@ from larder.models.forest import ForestClassifier
 from larder.models.linear import LinearClassifier
 from larder.models.voting import NeighbourClassifier
 from larder.operators.leakage import forbid_leaks
-from larder.sources import workspace
 from larder.sources.store import VersionedFolder
 
 CHAMPION = "champion"
@@ -67,7 +66,6 @@ class ModelStore:
     """Saved models under aliases. A version is a folder of Parquet and JSON that can be moved."""
 
     def __init__(self, spark: SparkSession, location: str):
-        workspace.attach(spark)
         self.spark = spark
         self.location = location
 

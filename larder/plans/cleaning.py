@@ -12,6 +12,7 @@ from larder.operators.fingerprint import fingerprints
 from larder.operators.joins import spread
 from larder.operators.reshaping import summarize
 from larder.plans.common import class_balance, clean_rows, live_rows, publish
+from larder.sources.store import StoredTable
 from larder.sources.tables import read_as_stored, read_table, table_location
 
 
@@ -21,11 +22,12 @@ def clean_training_table(spark: SparkSession, data_dir: str, *, output: str | No
 
 
 def clean_table(spark: SparkSession, source: str, output: str | None) -> DataFrame:
-    """Clean the raw Parquet table at ``source`` into ``clean_products``, its nulls kept.
+    """Clean the raw table at ``source`` into ``clean_products``, its nulls kept.
 
-    Fails if the input has a grade column.
+    The source is Parquet or the output of another job. Fails if it has a grade column.
     """
-    raw = read_as_stored(spark, source)
+    written = StoredTable(spark, source)
+    raw = written.read() if written.exists() else read_as_stored(spark, source)
     return publish(
         cleaning.clean_training_rows(raw).select("row_id", *C.CLEAN_COLUMNS),
         output,

@@ -77,7 +77,7 @@ def discover_barcodes(spark: SparkSession, data_dir: str, *, n: int = 100) -> Da
 def load_training_csv(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """CSV records in the 18-column training schema, with missing-value tokens as nulls.
 
-    Accepted rows are written to ``loaded_products``, the others to ``rejected_records``.
+    Accepted rows become the raw table ``loaded_products``; the others go to ``rejected_records``.
     """
     records = parse_training_records(spread(read_table(spark, data_dir, "csv_records")))
     return _store_records(records, output)
@@ -91,7 +91,8 @@ def load_training_files(spark: SparkSession, source: str, output: str) -> DataFr
 def _store_records(records: DataFrame, output: str | None) -> DataFrame:
     rejected = F.isnotnull("reject_reason")
     parsed = materialize(records.withColumn("record_text", F.when(rejected, F.col("record_text"))))
-    publish(parsed.where(~rejected).drop("record_text", "reject_reason"), output, "loaded_products")
+    accepted = parsed.where(~rejected).withColumnRenamed("record_id", "row_id")
+    publish(accepted.select("row_id", *RAW_COLUMNS), output, "loaded_products")
     publish(parsed.where(rejected).drop(*RAW_COLUMNS), output, "rejected_records")
     return parsed.drop("record_text")
 

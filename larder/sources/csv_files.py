@@ -37,7 +37,11 @@ def parse_training_records(records: DataFrame) -> DataFrame:
 
 
 def read_training_csv(spark: SparkSession, location: str) -> DataFrame:
-    """Like :func:`parse_training_records`, for CSV files with a header."""
+    """Like :func:`parse_training_records`, for CSV files with a header.
+
+    A file is read by one task, since quoted line breaks rule out splitting it. So ``row_id`` rises
+    through each file.
+    """
     workspace.attach(spark)
     fields = spark.read.csv(
         location,
@@ -47,8 +51,14 @@ def read_training_csv(spark: SparkSession, location: str) -> DataFrame:
         **READ_OPTIONS,
     )
     text = F.coalesce("_malformed", F.to_csv(F.struct(*RAW_COLUMNS), _DIALECT))
-    records = fields.withColumns({"record_text": text, "_miscounted": F.isnotnull("_malformed")})
-    return _typed(records.where(F.col("record_text") != _HEADER), ["record_text"])
+    records = fields.withColumns(
+        {
+            "row_id": F.monotonically_increasing_id(),
+            "record_text": text,
+            "_miscounted": F.isnotnull("_malformed"),
+        }
+    )
+    return _typed(records.where(F.col("record_text") != _HEADER), ["row_id", "record_text"])
 
 
 def _typed(fields: DataFrame, kept: list[str]) -> DataFrame:

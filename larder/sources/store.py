@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from larder.operators.joins import same_keys
 from larder.operators.ranking import first_per_group
 from larder.operators.reshaping import union_all
-from larder.sources import csv_files, files
+from larder.sources import csv_files, files, workspace
 
 RECORD_FILE = "_FINISHED.json"
 MAX_PENDING_UPSERTS = 16
@@ -39,6 +39,7 @@ class VersionedFolder:
     """A folder of numbered versions, each finished by a JSON record."""
 
     def __init__(self, spark: SparkSession, location: str):
+        workspace.attach(spark)
         self.spark = spark
         self.location = location
 

@@ -23,6 +23,23 @@ def at(minutes: float) -> datetime:
     return datetime(2025, 3, 3, tzinfo=UTC) + timedelta(minutes=minutes)
 
 
+def found(product: object) -> str:
+    """The body of an answer that found ``product``."""
+    return json.dumps({"status": 1, "product": product})
+
+
+def response(
+    response_id: int, barcode: str, body: str | None, minute: float = 0, http_status: int | None = 200
+) -> dict:
+    return {
+        "response_id": response_id,
+        "barcode": barcode,
+        "fetched_at": at(minute),
+        "http_status": http_status,
+        "body": body,
+    }
+
+
 def rows_of(frame: DataFrame, *order: str) -> list[dict]:
     rows = frame.toArrow().to_pylist()
     return sorted(rows, key=lambda row: [_sort_key(row[name]) for name in order])
