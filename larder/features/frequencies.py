@@ -43,27 +43,29 @@ class Frequencies:
         occurrences = counts.where(F.isnotnull("value")).drop("opened_rows")
         return cls(occurrences, row_count or 1, mean_count / row_count if mean_count else 0.0)
 
-    def encode_values(self, rows: DataFrame, column: str, name: str) -> DataFrame:
+    def encode_values(
+        self, rows: DataFrame, column: str, name: str, keyed_like: DataFrame | None = None
+    ) -> DataFrame:
         """Add the frequency of each row's value as ``name``, and whether it was ``seen``."""
-        matched = lookup(rows, self._table(column, name), [column])
+        matched = lookup(rows, self._table(column, name), [column], keyed_like=keyed_like)
         return matched.withColumns(
             {"seen": F.isnotnull(name), name: F.coalesce(name, F.lit(self.fallback))}
         )
 
     def encode_tags(self, rows: DataFrame, column: str, name: str) -> DataFrame:
-        """Add ``tag_count``, ``known_tags`` and the known tags' mean frequency as ``name``.
+        """Add ``tag_count``, ``known_tags`` and the known tags' mean frequency as ``name``."""
+        return lookup(rows, materialize(self.tag_scores(rows, column, name)), [column])
 
-        Each distinct tag string is scored once, so the rows are never exploded and regrouped.
-        """
+    def tag_scores(self, rows: DataFrame, column: str, name: str) -> DataFrame:
+        """The encoding of each distinct tag string, so that rows are never exploded and regrouped."""
         strings = rows.select(column).distinct()
         tags = strings.withColumn("_tag", F.explode_outer(pieces(column, ",")))
         counted = lookup(tags, self.occurrences.withColumnRenamed("value", "_tag"), ["_tag"])
-        scores = counted.groupBy(column).agg(
+        return counted.groupBy(column).agg(
             F.count("_tag").cast("int").alias("tag_count"),
             F.count("count").cast("int").alias("known_tags"),
             F.coalesce(F.avg("count") / self.rows, F.lit(self.fallback)).alias(name),
         )
-        return lookup(rows, materialize(scores), [column])
 
     def _table(self, column: str, name: str) -> DataFrame:
         frequency = F.col("count") / self.rows

@@ -14,7 +14,9 @@ from larder.features.numeric import NumericFeatures
 from larder.features.ratios import with_row_features
 from larder.features.text import TEXT_COMPONENTS, TextComponents
 from larder.operators.cleaning import complete_inputs
+from larder.operators.joins import lookup
 from larder.session import concurrently
+from larder.sources.workspace import materialize
 
 NUMERIC_PREFIX = "num__"
 BRAND_FEATURE = "brand_freq__brands_freq"
@@ -83,11 +85,16 @@ class Featurizer:
         return ["numeric_features", *frequencies, *(["text_features"] if self.text else [])]
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        encoded = _inputs(rows)
+        inputs, imputer = _inputs(rows), self.numeric.imputer
         if self.brands:
-            encoded = self.tags.encode_tags(encoded, "category", "tag_freq")
-            encoded = self.brands.encode_values(encoded, "_brand", "brand_freq")
-        encoded = self.numeric.transform(encoded)
+            # All that depends on the category reaches the rows in one join.
+            scores = self.tags.tag_scores(inputs, "category", "tag_freq")
+            by_category = materialize(scores.join(imputer.table(), "category", "left"))
+            encoded = lookup(inputs, by_category, ["category"])
+            encoded = self.brands.encode_values(encoded, "_brand", "brand_freq", keyed_like=inputs)
+        else:
+            encoded = imputer.with_medians(inputs)
+        encoded = encoded.withColumn("numeric_features", self.numeric.vector())
         if self.text:
             encoded = self.text.transform(encoded)
         return encoded.select(*rows.columns, *self.blocks)

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from larder import columns as C
 from larder.features.ratios import RATIOS
-from larder.functions.numbers import total
+from larder.functions.numbers import sql_double
 from larder.operators.joins import lookup
-from larder.operators.medians import column_medians, exact_medians
+from larder.operators.medians import Median, column_medians, exact_medians
 from larder.session import concurrently
+from larder.sources.tables import small_table
 from larder.sources.workspace import materialize
 
 IMPUTED = (*C.PANEL_NUTRIENTS, *C.COUNTS, *RATIOS)
@@ -27,24 +28,16 @@ _MEDIANS_SCHEMA = "category string, " + ", ".join(
 )
 
 
-def skew_corrected(name: str) -> Column:
-    """A column after its correction; null where that is undefined."""
-    return F.nanvl(F.call_function(SKEW_CORRECTIONS[name], name), F.lit(None))
-
-
-def with_overall_copy(rows: DataFrame) -> DataFrame:
-    """The imputed features of each row twice: in its category, and in the null one for all rows."""
-    return rows.select(F.explode(F.array("category", F.lit(None))).alias("category"), *IMPUTED)
+def skew_corrected(name: str, value: str) -> str:
+    """SQL for a ``value`` of the feature ``name`` after its correction; null where undefined."""
+    return f"nanvl({SKEW_CORRECTIONS[name]}({value}), NULL)" if name in SKEW_CORRECTIONS else value
 
 
 def list_medians(medians: DataFrame) -> DataFrame:
-    """Medians by category as one row per category and feature that has a value."""
+    """One row per category and feature that has a value. The null category stands for all rows."""
     entries = medians.unpivot("category", list(IMPUTED), "feature", "entry")
-    return entries.where(F.col("entry.observed") > 0).select(
-        F.isnull("category").alias("is_overall"),
-        F.coalesce("category", F.lit("")).alias("category"),
-        "feature",
-        "entry.*",
+    return entries.where("entry.observed > 0").selectExpr(
+        "category IS NULL AS is_overall", "coalesce(category, '') AS category", "feature", "entry.*"
     )
 
 
@@ -55,39 +48,58 @@ class MedianImputer:
     Categories grow with the data, so their medians stay a table and are joined.
     """
 
-    medians: DataFrame
-    overall: dict[str, float]
+    by_category: DataFrame
+    overall: dict[str, Median]
 
     @classmethod
     def fit(cls, rows: DataFrame) -> MedianImputer:
-        table = materialize(exact_medians(with_overall_copy(rows), IMPUTED, ["category"]))
-        overall = list_medians(table.where(F.isnull("category")))
-        return cls(table, {row.feature: row.median_value for row in overall.collect()})
+        by_category, overall = concurrently(
+            rows.sparkSession,
+            lambda: materialize(exact_medians(rows, IMPUTED, ["category"])),
+            lambda: column_medians(rows, IMPUTED),
+        )
+        return cls(by_category, overall)
+
+    def listed(self) -> DataFrame:
+        """All that the imputer has learned, in the form of :func:`list_medians`."""
+        entries = {name: median._asdict() for name, median in self.overall.items()}
+        overall = small_table(self.by_category.sparkSession, [entries], _MEDIANS_SCHEMA)
+        return list_medians(self.by_category.unionByName(overall))
+
+    def table(self) -> DataFrame:
+        """Each ``category`` with the struct ``_medians``, which :meth:`filled` reads."""
+        medians = ", ".join(f"{name}.median_value AS {name}" for name in IMPUTED)
+        return self.by_category.selectExpr("category", f"struct({medians}) AS _medians")
+
+    def with_medians(self, rows: DataFrame) -> DataFrame:
+        return lookup(rows, self.table(), ["category"])
+
+    def filled(self, name: str) -> str:
+        """SQL for a feature with its gaps filled. One that training never saw keeps them."""
+        if name not in self.overall:
+            return name
+        return f"coalesce({name}, _medians.{name}, {sql_double(self.overall[name].median_value)})"
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Fill the features; ``from_category`` and ``from_overall`` count a row's filled cells."""
-        local = {name: f"_median_{name}" for name in IMPUTED}
-        by_category = self.medians.select(
-            "category", *(F.col(name).median_value.alias(median) for name, median in local.items())
-        )
-        filled, from_category, from_overall = {}, [], []
-        for name, median in local.items():
-            filled[name] = F.coalesce(name, median, F.lit(self.overall.get(name)))
-            gap = F.isnull(name)
-            from_category.append((gap & F.isnotnull(median)).cast("int"))
-            from_overall.append((gap & F.isnull(median) & (name in self.overall)).cast("int"))
-        counts = {"from_category": total(from_category), "from_overall": total(from_overall)}
-        matched = lookup(rows, by_category, ["category"])
-        return matched.withColumns({**filled, **counts}).drop(*local.values())
+
+        def gaps(whose_median: str) -> str:
+            cells = (f"int({n} IS NULL AND _medians.{n} {whose_median})" for n in self.overall)
+            return " + ".join(["0", *cells])
+
+        columns = {name: self.filled(name) for name in IMPUTED}
+        columns |= {"from_category": gaps("IS NOT NULL"), "from_overall": gaps("IS NULL")}
+        filled = self.with_medians(rows).withColumns({n: F.expr(sql) for n, sql in columns.items()})
+        return filled.drop("_medians")
 
     def save(self, folder: str) -> dict:
-        self.medians.write.parquet(f"{folder}/medians")
-        return {"overall_medians": self.overall}
+        self.by_category.write.parquet(f"{folder}/medians")
+        return {"overall": {name: median._asdict() for name, median in self.overall.items()}}
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, record: dict) -> MedianImputer:
-        medians = spark.read.schema(_MEDIANS_SCHEMA).parquet(f"{folder}/medians")
-        return cls(medians, record["overall_medians"])
+        by_category = spark.read.schema(_MEDIANS_SCHEMA).parquet(f"{folder}/medians")
+        return cls(by_category, {name: Median(**each) for name, each in record["overall"].items()})
 
 
 class Scaling(NamedTuple):
@@ -106,20 +118,23 @@ class NumericFeatures:
     @classmethod
     def fit(cls, rows: DataFrame) -> NumericFeatures:
         imputer = MedianImputer.fit(rows)
-        prepared = materialize(_prepare(imputer, rows).select(*NUMERIC_FEATURES))
-        cells = prepared.unpivot([], list(NUMERIC_FEATURES), "feature", "value")
+        columns = (f"{_prepared(imputer, name)} AS {name}" for name in NUMERIC_FEATURES)
+        prepared = materialize(imputer.with_medians(rows).selectExpr(*columns))
+        cells = prepared.unpivot([], None, "feature", "value")
         moments = cells.groupBy("feature").agg(
-            (F.count("value") / F.count(F.lit(1))).alias("present"),
-            F.zeroifnull(F.avg("value")).alias("mean"),
-            F.zeroifnull(F.var_pop("value")).alias("variance"),
+            F.expr("count(value) / count(*) AS present"),
+            F.expr("zeroifnull(avg(value)) AS mean"),
+            F.expr("zeroifnull(var_pop(value)) AS variance"),
         )
-        fills, measured = concurrently(
+        medians, measured = concurrently(
             rows.sparkSession,
             lambda: column_medians(prepared, NUMERIC_FEATURES),
             lambda: {feature: figures for feature, *figures in moments.collect()},
         )
         scalings = (
-            _scaling(name, fills.get(name, 0.0), *measured.get(name, (0.0, 0.0, 0.0)))
+            _scaling(name, medians[name].median_value, *measured[name])
+            if name in medians
+            else Scaling(name, 0.0, 0.0, 0.0, kept=False)
             for name in NUMERIC_FEATURES
         )
         return cls(imputer, tuple(scalings))
@@ -128,16 +143,15 @@ class NumericFeatures:
     def kept(self) -> list[str]:
         return [scaling.feature for scaling in self.scalings if scaling.kept]
 
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """Add the array ``numeric_features``; the rows' own values stay as they are."""
-        scaled = (
-            (F.coalesce(feature, F.lit(fill)) - mean) / std
-            for feature, fill, mean, std, kept in self.scalings
-            if kept
-        )
-        prepared = _prepare(self.imputer, rows.withColumn("_given", F.struct(*rows.columns)))
-        vector = F.array(*scaled).cast("array<double>")
-        return prepared.select("_given.*", vector.alias("numeric_features"))
+    def vector(self) -> Column:
+        """The kept features as an array, for a row that has been given its category's medians."""
+
+        def scaled(name: str, *figures: float) -> str:
+            fill, mean, std = map(sql_double, figures)
+            return f"(coalesce({_prepared(self.imputer, name)}, {fill}) - {mean}) / {std}"
+
+        values = ", ".join(scaled(*scaling) for *scaling, kept in self.scalings if kept)
+        return F.expr(f"CAST(array({values}) AS array<double>)")
 
     def save(self, folder: str) -> dict:
         return {**self.imputer.save(folder), "scalings": [each._asdict() for each in self.scalings]}
@@ -148,9 +162,8 @@ class NumericFeatures:
         return cls(MedianImputer.load(spark, folder, record), scalings)
 
 
-def _prepare(imputer: MedianImputer, rows: DataFrame) -> DataFrame:
-    corrected = {name: skew_corrected(name) for name in SKEW_CORRECTIONS}
-    return imputer.transform(rows).withColumns(corrected)
+def _prepared(imputer: MedianImputer, name: str) -> str:
+    return skew_corrected(name, imputer.filled(name))
 
 
 def _scaling(feature: str, fill: float, present: float, mean: float, variance: float) -> Scaling:

@@ -1,4 +1,4 @@
-"""Moving batches of vectors between Arrow and NumPy inside tasks."""
+"""Batches of vectors inside tasks: between Arrow and NumPy, and their distances."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+_CACHED_CELLS = 1 << 18
+
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Lists of equal length as the rows of a matrix."""
@@ -23,7 +25,21 @@ def to_lists(values: np.ndarray) -> pa.Array:
     return lists
 
 
-def true_positions(mask: np.ndarray) -> pa.Array:
-    """For each row of a boolean matrix, the list of its true columns."""
+def masked_lists(mask: np.ndarray, values: np.ndarray) -> pa.Array:
+    """For each row of a boolean matrix, the list of the ``values`` at its true columns."""
     offsets = np.concatenate([[0], mask.sum(axis=1).cumsum()]).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, np.nonzero(mask)[1].astype(np.int32))
+    return pa.ListArray.from_arrays(offsets, values[np.nonzero(mask)[1]])
+
+
+def squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """From each row of ``a`` to each row of ``b``, as one matrix product."""
+    left = np.column_stack([a, (a * a).sum(axis=1), np.ones(len(a))])
+    right = np.column_stack([-2 * b, np.ones(len(b)), (b * b).sum(axis=1)])
+    squared = left @ right.T
+    return np.maximum(squared, 0, out=squared)
+
+
+def row_runs(rows: int, columns: int) -> list[slice]:
+    """Runs of rows short enough for a matrix with that many columns to stay in the CPU's cache."""
+    length = max(64, _CACHED_CELLS // max(columns, 1))
+    return [slice(start, start + length) for start in range(0, rows, length)]

@@ -29,6 +29,11 @@ def double_array(values: Iterable[float]) -> Column:
     return F.from_json(F.lit(json.dumps([float(value) for value in values])), "array<double>")
 
 
+def sql_double(value: float) -> str:
+    """A constant for an SQL expression, which would read a plain ``0.1`` as a decimal."""
+    return f"double('{float(value)!r}')"
+
+
 def array_sum(values: Column | str) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda summed, value: summed + value)
 
@@ -52,4 +57,5 @@ def is_true(condition: Column) -> Column:
 
 def sum_if(condition: Column, amount: Column | str) -> Column:
     """Aggregate: the sum of ``amount`` over the rows that meet ``condition``; 0 without any."""
-    return F.zeroifnull(F.sum(F.when(condition, F.col(amount) if isinstance(amount, str) else amount)))
+    value = F.col(amount) if isinstance(amount, str) else amount
+    return F.zeroifnull(F.sum(F.when(condition, value)))

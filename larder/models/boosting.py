@@ -12,10 +12,11 @@ rounds leave. Gradients are summed as integers, so the model is the same for any
 
 from __future__ import annotations
 
+import gc
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, fields
-from functools import reduce
+from functools import cache, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -32,9 +33,10 @@ from larder.models.trees import LAST_BIN, Trees
 from larder.operators.sampling import SEED, ticket
 from larder.sources import workspace
 
-# A block's sums of gradients, in units of 1 / _UNITS, must fit 32 bits.
-_BLOCK_ROWS = 4096
-_UNITS = 2**16
+# Weights and gradients are whole multiples of 1 / _UNITS. A block's two sums fit one double.
+_BLOCK_ROWS = 2**13
+_UNITS = 2**14
+_WEIGHT_BITS = 26
 _ROUNDS_PER_CHECKPOINT = 20
 _HISTOGRAMS_PER_MERGE = 32
 _WIDTH = len(CLASSES)
@@ -123,7 +125,7 @@ class _Block(NamedTuple):
 
 
 class _Sums(NamedTuple):
-    """Weight and gradient per feature, open node and bin, and the loss of the held-out rows."""
+    """Weights and gradients by usable feature, open node and bin, and the held-out rows' loss."""
 
     histograms: np.ndarray
     holdout_loss: int
@@ -142,7 +144,8 @@ class _Pass:
     """What a task needs to sum up its blocks for the nodes that are open.
 
     ``finished`` are the trees that the blocks' margins don't include yet. ``slots`` numbers the
-    open node above each leaf of the ``growing`` trees from 1; slot 0 takes all other rows.
+    open node above each leaf of a ``growing`` tree from 1; slot 0 takes all other rows.
+    ``usable`` lists the features that each of those trees may split on.
     """
 
     settings: BoostingSettings
@@ -150,34 +153,45 @@ class _Pass:
     growing: Trees
     first_growing: int
     slots: np.ndarray
+    usable: np.ndarray
 
     def __call__(self, blocks: Iterable[_Block]) -> Iterator[_Sums]:
+        _settle_worker()
         sums = map(self._sum_up, blocks)
         if first := next(sums, None):
             yield reduce(_Sums.plus, sums, first).compact()
 
     def _sum_up(self, block: _Block) -> _Sums:
-        settings, rounds = self.settings, len(self.growing) // _WIDTH
+        settings = self.settings
         chances = softmax(block.after(self.finished).margins)
         is_true = block.labels == np.array(CLASSES)[:, None]
-        gradient = np.rint((chances - is_true) * _UNITS).astype(np.int64)
-        weight = np.ceil(chances * (1 - chances) * _UNITS).astype(np.int64).clip(min=1)
-        # Weight and gradient share one integer, so that one addition sums both.
-        both = np.tile((gradient << 32) + weight, (rounds, 1)).ravel()
-
-        numbers = self.first_growing + np.arange(len(self.growing))
-        sampled = _uniform(block.tickets, numbers + 1) < settings.row_share
-        loss = 0
+        gradient = np.rint((chances - is_true) * _UNITS)
+        weight = np.ceil(chances * (1 - chances) * _UNITS).clip(min=1)
+        # Weight and gradient share one number, so that one addition sums both.
+        both, loss = gradient * 2**_WEIGHT_BITS + weight, 0
         if settings.patience:
-            held_out = _uniform(block.tickets, np.zeros(1)) < settings.holdout_share
-            sampled &= ~held_out
+            held_out = _uniform(block.tickets, 0) < settings.holdout_share
+            both[:, held_out] = 0
             loss = int(np.ceil(-np.log(chances[is_true & held_out] + 1e-300) * _UNITS).sum())
 
-        first_cell = self.slots.take(self.growing.leaves(block.bins)) * sampled * settings.bins
-        cells = np.zeros((len(block.bins), (self.slots.max() + 1) * settings.bins), "<i8")
-        for sums, bins in zip(cells, block.bins.astype(np.intp), strict=True):
-            np.add.at(sums, (first_cell + bins).ravel(), both)
-        return _Sums(cells.view("<i4").reshape(len(cells), -1, settings.bins, 2)[:, 1:], loss)
+        sums = []
+        for tree, leaf in enumerate(self.growing.leaves(block.bins)):
+            slots, nodes = self.slots[tree], self.slots[tree].max() + 1
+            sampled = _uniform(block.tickets, self.first_growing + tree + 1) < settings.row_share
+            first_cell = (slots * settings.bins).take(leaf) * sampled
+            cells = np.zeros((len(self.usable[tree]), nodes * settings.bins), np.int64)
+            for row, feature in zip(cells, self.usable[tree], strict=True):
+                row[:] = np.bincount(first_cell + block.bins[feature], both[tree % _WIDTH], len(row))
+            sums.append(cells.reshape(-1, nodes, settings.bins)[:, 1:])
+        packed = np.concatenate(sums, axis=1)
+        parts = packed & (2**_WEIGHT_BITS - 1), packed >> _WEIGHT_BITS
+        return _Sums(np.array(parts, np.int32), loss)
+
+
+@cache
+def _settle_worker() -> None:
+    """Keep a worker's imports out of the garbage collection that follows each of its many tasks."""
+    gc.freeze()
 
 
 def _blocks(examples: DataFrame, edges: np.ndarray, priors: np.ndarray, seed: int) -> RDD:
@@ -201,7 +215,7 @@ def _blocks(examples: DataFrame, edges: np.ndarray, priors: np.ndarray, seed: in
 def _boost(blocks: RDD, features: int, settings: BoostingSettings) -> Trees:
     trees = Trees.unsplit(settings.rounds * _WIDTH, settings.depth)
     draws = np.random.default_rng(settings.seed).random((len(trees), features)).argsort(axis=1)
-    usable = draws < max(1, round(features * settings.feature_share))
+    usable = np.sort(draws[:, : max(1, round(features * settings.feature_share))])
     merge_depth = max(1, math.ceil(math.log(blocks.getNumPartitions(), _HISTOGRAMS_PER_MERGE)))
 
     open_nodes = np.zeros(trees.feature.shape, bool)
@@ -216,7 +230,7 @@ def _boost(blocks: RDD, features: int, settings: BoostingSettings) -> Trees:
                 started += _WIDTH
             now = slice(finished, started)
             slots = _slots(open_nodes[now], levels_done[now])
-            work = _Pass(settings, trees[stored:finished], trees[now], finished, slots)
+            work = _Pass(settings, trees[stored:finished], trees[now], finished, slots, usable[now])
             sums = kept[-1].mapPartitions(work).treeReduce(_Sums.plus, merge_depth)
             while len(kept) > 1:
                 kept.pop(0).unpersist()
@@ -249,7 +263,7 @@ def _checkpointed(blocks: RDD) -> RDD:
 def _slots(open_nodes: np.ndarray, levels: np.ndarray) -> np.ndarray:
     """For each tree and leaf, the number of the open node above it, from 1; 0 if there is none."""
     depth, level = open_nodes.shape[1].bit_length(), levels[:, None]
-    numbers = open_nodes.cumsum().reshape(open_nodes.shape) * open_nodes
+    numbers = open_nodes.cumsum(axis=1) * open_nodes
     above = (np.arange(2**depth) >> (depth - level)) + 2**level - 1
     return np.take_along_axis(numbers, above, axis=1)
 
@@ -267,17 +281,18 @@ def _grow(
     level become leaves, with a Newton step as their value.
     """
     tree, node = np.nonzero(open_nodes)
-    weight, gradient = histograms.transpose(3, 1, 0, 2).cumsum(axis=3, dtype=float) / _UNITS
+    weight, gradient = histograms.transpose(0, 2, 1, 3).cumsum(axis=3) * (1 / _UNITS)
     weights = weight, weight[:, :, -1:] - weight
     gradients = gradient, gradient[:, :, -1:] - gradient
     penalty = max(settings.l2_penalty, 1e-9)
     merit = sum(g * g / (w + penalty) for w, g in zip(weights, gradients, strict=True))
     possible = np.minimum(*weights) >= max(settings.min_leaf_weight, 1 / _UNITS)
-    gain = (merit - merit[:, :, -1:]) * (possible & usable[tree, :, None])
+    gain = (merit - merit[:, :, -1:]) * possible
 
-    feature, last_left = np.divmod(gain.reshape(len(tree), -1).argmax(axis=1), settings.bins)
+    best = gain.reshape(len(tree), usable.shape[1] * settings.bins).argmax(axis=1)
+    feature, last_left = np.divmod(best, settings.bins)
     is_split = gain[np.arange(len(tree)), feature, last_left] > 1e-9
-    trees.feature[tree, node] = feature
+    trees.feature[tree, node] = usable[tree, feature]
     trees.last_left[tree, node] = np.where(is_split, last_left, LAST_BIN)
 
     open_nodes[:] = False
@@ -292,9 +307,9 @@ def _grow(
         trees.value[leaves] = -settings.learning_rate * pull / (cover + penalty)
 
 
-def _uniform(tickets: np.ndarray, streams: np.ndarray) -> np.ndarray:
-    """For each stream and row, a number in [0, 1) that depends on nothing else (SplitMix64)."""
-    mixed = tickets + streams.astype(np.uint64)[:, None] * np.uint64(0x9E3779B97F4A7C15)
+def _uniform(tickets: np.ndarray, stream: int) -> np.ndarray:
+    """For each row, a number in [0, 1) that only its ticket and ``stream`` decide (SplitMix64)."""
+    mixed = tickets + np.uint64(int(stream) * 0x9E3779B97F4A7C15 % 2**64)
     mixed = (mixed ^ (mixed >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
     mixed = (mixed ^ (mixed >> 27)) * np.uint64(0x94D049BB133111EB)
     return (mixed >> 11).view(np.int64) * 2.0**-53

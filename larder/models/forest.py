@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial, reduce
 
 import numpy as np
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -14,12 +14,16 @@ from pyspark.sql import functions as F
 from larder.columns import CLASSES, LABEL
 from larder.functions.arrays import to_matrix
 from larder.models.base import balanced_weight, class_sizes, contributions_by, laid_out
+from larder.operators.reshaping import union_all
 from larder.operators.sampling import SEED
-from larder.sources.workspace import scratch_folder
+from larder.session import concurrently
+from larder.sources.workspace import checkpoint, scratch_folder
 
 TREES = 300
 DEPTH = 10
 
+_GROVES = 4
+_MIN_EXAMPLES_PER_TASK = 32_000
 _ALL_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": len(CLASSES)}}
 
 
@@ -50,34 +54,53 @@ class _Nodes:
 
 @dataclass(frozen=True)
 class ForestClassifier:
-    model: RandomForestClassificationModel
+    """A forest in a few groves that are grown side by side.
+
+    Every task sends statistics for every node, so several small fits with few tasks each keep the
+    cores busy for far less traffic than one fit with many.
+    """
+
+    groves: tuple[RandomForestClassificationModel, ...]
 
     @classmethod
     def fit(
         cls, examples: DataFrame, trees: int = TREES, depth: int = DEPTH, seed: int = SEED
     ) -> ForestClassifier:
         sizes = class_sizes(examples)
-        training = laid_out(examples, sum(sizes.values()), min_per_task=2_000).select(
+        weighted = laid_out(examples, sum(sizes.values()), _MIN_EXAMPLES_PER_TASK).select(
             (F.col(LABEL) - 1.0).alias("label", metadata=_ALL_CLASSES),
             balanced_weight(sizes).alias("weight"),
             array_to_vector(F.col("features")).alias("_vector"),
         )
-        forest = RandomForestClassifier(
-            featuresCol="_vector",
-            weightCol="weight",
-            probabilityCol="_shares",
-            rawPredictionCol="_votes",
-            predictionCol="_winner",
-            numTrees=trees,
-            maxDepth=depth,
-            cacheNodeIds=True,
-            seed=seed,
-        )
-        return cls(forest.fit(training))
+        training = checkpoint(weighted)
+
+        def grow(grove: int) -> RandomForestClassificationModel:
+            return RandomForestClassifier(
+                featuresCol="_vector",
+                weightCol="weight",
+                rawPredictionCol=f"_votes_{grove}",
+                probabilityCol="",
+                predictionCol="",
+                numTrees=len(range(grove, trees, _GROVES)),
+                featureSubsetStrategy="sqrt",
+                maxDepth=depth,
+                cacheNodeIds=True,
+                # Spark adds the partition's number to the seed, so seeds must lie far apart.
+                seed=seed + (grove << 32),
+            ).fit(training)
+
+        steps = (partial(grow, grove) for grove in range(min(_GROVES, trees)))
+        return cls(tuple(concurrently(examples.sparkSession, *steps)))
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        voted = self.model.transform(rows.withColumn("_vector", array_to_vector(F.col("features"))))
-        return voted.select(*rows.columns, vector_to_array(F.col("_shares")).alias("probabilities"))
+        voted = rows.withColumn("_vector", array_to_vector(F.col("features")))
+        for grove in self.groves:
+            voted = grove.transform(voted)
+        votes = (vector_to_array(F.col(grove.getRawPredictionCol())) for grove in self.groves)
+        summed = reduce(partial(F.zip_with, f=lambda a, b: a + b), votes)
+        trees = sum(grove.getNumTrees for grove in self.groves)
+        shares = F.transform(summed, lambda vote: vote / trees)
+        return voted.select(*rows.columns, shares.alias("probabilities"))
 
     def base_values(self) -> np.ndarray:
         return self._nodes.class_shares[self._nodes.roots].mean(axis=0)
@@ -91,16 +114,20 @@ class ForestClassifier:
         """Python sees a forest's nodes only in its saved form: under 2^(depth + 1) per tree."""
         spark = SparkSession.active()
         folder = scratch_folder(spark)
-        self.model.save(folder)
-        saved = spark.read.parquet(f"{folder}/data").select(
+        groves = (
+            spark.read.parquet(f"{folder}/{name}/data").withColumn("grove", F.lit(name))
+            for name in self.save(folder)["groves"]
+        )
+        saved = union_all(groves).selectExpr(
+            "grove",
             "treeID",
             "nodeData.id",
             "nodeData.impurityStats",
-            F.greatest("nodeData.split.featureIndex", F.lit(0)).alias("feature"),
-            F.zeroifnull(F.get("nodeData.split.leftCategoriesOrThreshold", 0)).alias("threshold"),
-            F.array("nodeData.leftChild", "nodeData.rightChild").alias("children"),
+            "greatest(nodeData.split.featureIndex, 0) AS feature",
+            "zeroifnull(get(nodeData.split.leftCategoriesOrThreshold, 0)) AS threshold",
+            "array(nodeData.leftChild, nodeData.rightChild) AS children",
         )
-        table = saved.toArrow().sort_by([("treeID", "ascending"), ("id", "ascending")])
+        table = saved.toArrow().sort_by([(key, "ascending") for key in ("grove", "treeID", "id")])
         number, own = table["id"].to_numpy()[:, None], np.arange(len(table))[:, None]
         children, weights = to_matrix(table["children"]), to_matrix(table["impurityStats"])
         return _Nodes(
@@ -112,9 +139,12 @@ class ForestClassifier:
         )
 
     def save(self, folder: str) -> dict:
-        self.model.save(f"{folder}/forest")
-        return {}
+        groves = {f"grove-{n}": grove for n, grove in enumerate(self.groves)}
+        steps = (partial(grove.save, f"{folder}/{name}") for name, grove in groves.items())
+        concurrently(SparkSession.active(), *steps)
+        return {"groves": list(groves)}
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, record: dict) -> ForestClassifier:
-        return cls(RandomForestClassificationModel.load(f"{folder}/forest"))
+        locations = (f"{folder}/{name}" for name in record["groves"])
+        return cls(tuple(map(RandomForestClassificationModel.load, locations)))

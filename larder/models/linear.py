@@ -17,6 +17,7 @@ from larder.functions.arrays import to_lists, to_matrix
 from larder.functions.numbers import double_array
 from larder.models.base import balanced_weight, class_sizes, laid_out, with_softmax_of
 from larder.operators.components import principal_directions, second_moments
+from larder.sources.workspace import checkpoint
 
 MAX_ITERATIONS = 2000
 # The score of a class without training rows: low enough for a probability of exactly 0.
@@ -64,7 +65,7 @@ class LinearClassifier:
                 regParam=1 / count,
                 standardization=False,
                 maxIter=max_iterations,
-            ).fit(training)
+            ).fit(checkpoint(training))
             coefficients[present] = model.coefficientMatrix.toArray() @ axes.T
             intercepts[present] = model.interceptVector.toArray()
         return cls(coefficients, intercepts, moments.means)

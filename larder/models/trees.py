@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,7 +10,6 @@ import numpy as np
 from larder.columns import CLASSES
 
 LAST_BIN = 255
-_TREES_PER_STEP = 4 * len(CLASSES)
 _LEAVES_PER_STEP = 256
 
 
@@ -43,24 +43,24 @@ class Trees:
     def depth(self) -> int:
         return self.feature.shape[1].bit_length()
 
-    def leaves(self, bins: np.ndarray) -> np.ndarray:
-        """The leaf of each tree and row, numbered through all trees; ``bins`` is features by rows."""
-        rows, nodes = bins.shape[1], self.feature.shape[1]
-        tree, row = np.arange(len(self))[:, None], np.arange(rows)
-        starts = self.feature.astype(np.intp) * rows
-        node = np.zeros((len(self), 1), np.intp)
-        for _ in range(self.depth):
-            at = tree * nodes + node
-            node = 2 * node + 1 + (bins.take(starts.take(at) + row) > self.last_left.take(at))
-        return node + (tree * (nodes + 1) - nodes)
+    def leaves(self, bins: np.ndarray) -> Iterator[np.ndarray]:
+        """For one tree after another, the leaf of each row; ``bins`` is features by rows.
+
+        Testing all nodes on whole columns of bytes is faster than following each row's own path.
+        """
+        for feature, last_left in zip(self.feature, self.last_left, strict=True):
+            goes_right = (bins[feature] > last_left[:, None]).view(np.uint8)
+            leaf = goes_right[len(feature) // 2 :]
+            for height in range(1, self.depth):
+                left, right = leaf[0::2], leaf[1::2] + 2**height
+                leaf = left + (right - left) * goes_right[len(left) - 1 : 2 * len(left) - 1]
+            yield leaf[0]
 
     def margins(self, bins: np.ndarray) -> np.ndarray:
         """The summed leaf values, as classes by rows."""
         summed = np.zeros((len(CLASSES), bins.shape[1]))
-        for start in range(0, len(self), _TREES_PER_STEP):
-            some = self[start : start + _TREES_PER_STEP]
-            for one_round in some.value.take(some.leaves(bins)).reshape(-1, *summed.shape):
-                summed += one_round
+        for tree, leaf in enumerate(self.leaves(bins)):
+            summed[tree % len(CLASSES)] += self.value[tree].take(leaf)
         return summed
 
     def of_class(self, position: int) -> Trees:

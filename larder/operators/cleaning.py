@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -10,68 +9,48 @@ from pyspark.sql import functions as F
 
 from larder import columns as C
 from larder.functions import text
-from larder.functions.numbers import nan_as_null
 from larder.operators.leakage import forbid_leaks
 from larder.operators.ranking import Order, first_per_group
 
-MAX_MASS = 100.0
-MAX_ENERGY = 900.0
-# Bounds for reported energy as a multiple of the energy that the macronutrients provide.
-ENERGY_RATIO_BOUNDS = (0.3, 3.0)
-# From this estimate in kcal, a reported energy of 0 is a gap rather than a rounding.
-NOTICEABLE_ENERGY = 20.0
-
-
-def estimated_energy() -> Column:
-    """Energy in kcal by the Atwater factors; of its terms, only fiber may be missing."""
-    return (
-        4 * F.col(C.CARBOHYDRATES)
-        + 4 * F.col(C.PROTEINS)
-        + 9 * F.col(C.FAT)
-        + 2 * F.zeroifnull(C.FIBER)
-    )
+MAX_MASS = 100
+MAX_ENERGY = 900
+# Energy in kcal by the Atwater factors; of its terms, only fiber may be missing.
+ESTIMATE = f"(4 * {C.CARBOHYDRATES} + 4 * {C.PROTEINS} + 9 * {C.FAT} + 2 * coalesce({C.FIBER}, 0))"
 
 
 @dataclass(frozen=True)
 class Rule:
-    """Gives ``replacement`` to the cells of ``columns`` for which ``applies`` is true."""
+    """Gives ``replacement`` to each ``$cell`` of ``columns`` that meets the SQL ``condition``."""
 
     columns: tuple[str, ...]
-    applies: Callable[[Column], Column]
-    replacement: float | None = None
+    condition: str
+    replacement: int | str = "NULL"
 
-    def hits(self) -> dict[str, Column]:
-        return {name: self.applies(F.col(name)) for name in self.columns}
+    def hits(self) -> dict[str, str]:
+        """The condition for each of the columns."""
+        return {name: self.condition.replace("$cell", name) for name in self.columns}
 
     def repairs(self) -> dict[str, Column]:
-        return {
-            name: F.when(hit, self.replacement).otherwise(F.col(name))
-            for name, hit in self.hits().items()
-        }
+        hits = self.hits().items()
+        return {name: F.expr(f"if({hit}, {self.replacement}, {name})") for name, hit in hits}
 
 
 # In order; each rule sees what the earlier ones left.
 RULES = {
-    "negative_mass": Rule(C.MASSES, lambda mass: mass < 0),
-    "mass_over_100": Rule(C.MASSES, lambda mass: mass > MAX_MASS, MAX_MASS),
-    "energy_over_900": Rule((C.ENERGY,), lambda energy: energy > MAX_ENERGY),
-    "saturated_over_fat": Rule((C.SATURATED_FAT,), lambda saturated: saturated > F.col(C.FAT)),
-    "zero_energy": Rule(
-        (C.ENERGY,), lambda energy: (energy == 0) & (estimated_energy() >= NOTICEABLE_ENERGY)
-    ),
-    "energy_mismatch": Rule(
-        (C.ENERGY,),
-        lambda energy: ~F.try_divide(energy, estimated_energy()).between(*ENERGY_RATIO_BOUNDS),
-    ),
+    "negative_mass": Rule(C.MASSES, "$cell < 0"),
+    "mass_over_100": Rule(C.MASSES, f"$cell > {MAX_MASS}", MAX_MASS),
+    "energy_over_900": Rule((C.ENERGY,), f"$cell > {MAX_ENERGY}"),
+    "saturated_over_fat": Rule((C.SATURATED_FAT,), f"$cell > {C.FAT}"),
+    # Beside that much food, a reported energy of 0 is a gap rather than a rounding.
+    "zero_energy": Rule((C.ENERGY,), f"$cell = 0 AND {ESTIMATE} >= 20"),
+    "energy_mismatch": Rule((C.ENERGY,), f"try_divide($cell, {ESTIMATE}) NOT BETWEEN 0.3 AND 3"),
     # The source leaves out zeros, so beside an ingredient list a missing count is one.
-    "count_zero_fill": Rule(
-        C.COUNTS, lambda count: count.isNull() & (F.col("text_was_missing") == 0), 0.0
-    ),
+    "count_zero_fill": Rule(C.COUNTS, "$cell IS NULL AND text_was_missing = 0", 0),
 }
 
 
 def without_nans(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: nan_as_null(name) for name in C.MEASURES})
+    return rows.withColumns({name: F.expr(f"nanvl({name}, NULL)") for name in C.MEASURES})
 
 
 def missing_flags() -> dict[str, Column]:
@@ -135,7 +114,7 @@ def mark_repairs(raw: DataFrame) -> tuple[DataFrame, list[dict[str, object]]]:
     """Rows with a mark per rule and column, and the aggregates that count the changed cells."""
     rows, entries = complete_inputs(raw), []
     for rule_name, rule in RULES.items():
-        marks = {f"_{rule_name}_{name}": hit for name, hit in rule.hits().items()}
+        marks = {f"_{rule_name}_{name}": F.expr(hit) for name, hit in rule.hits().items()}
         rows = rows.withColumns({**marks, **rule.repairs()})
         entries += [
             {"rule_name": rule_name, "column_name": name, "changed": F.count_if(mark)}

@@ -61,7 +61,7 @@ def standardized_pca(rows: DataFrame, columns: Sequence[str]) -> tuple[np.ndarra
     Gaps take the column's median. The covariances of standardised columns are their correlations,
     so only those are computed; a constant or empty column has none and counts as zeros.
     """
-    medians = column_medians(rows, columns)
+    medians = {name: found.median_value for name, found in column_medians(rows, columns).items()}
     filled = rows.fillna({name: medians.get(name, 0.0) for name in columns})
     pairs = [(a, b) for position, a in enumerate(columns) for b in columns[position:]]
     matrix = np.zeros((len(columns), len(columns)))

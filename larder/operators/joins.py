@@ -32,11 +32,18 @@ def same_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
     return all_of(left[key].eqNullSafe(right[key]) for key in keys)
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    keyed_like: DataFrame | None = None,
+) -> DataFrame:
     """Add the columns of ``table``, which holds each key once, to ``rows``. Null equals null.
 
     A table under ``BROADCAST_BYTES`` is broadcast. Otherwise both sides are shuffled: the rows of
     hot keys are dealt out over all partitions, each of which gets a copy of their table row.
+    Finding those keys takes a pass over ``rows``, or over ``keyed_like`` if that is cheaper to read.
     """
     added = [name for name in table.columns if name not in keys]
     is_small = estimated_bytes(table) <= BROADCAST_BYTES
@@ -45,7 +52,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     if is_small:
         return rows.join(F.broadcast(entries), matches, how).select(*rows.columns, *added)
 
-    hot = _hot_key_hashes(rows, keys)
+    hot = _hot_key_hashes(rows if keyed_like is None else keyed_like, keys)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def salts(prefix: str) -> Column:

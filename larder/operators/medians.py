@@ -1,46 +1,74 @@
 """Medians of many columns at once, overall or per group.
 
-Per group, the result has one row, with a struct of ``observed`` and ``median_value`` per feature.
+Spark's own ``median`` gathers all values of a group in one task's memory; nothing here does that
+for more than ``SMALL_GROUP_ROWS`` rows. Per group, a result has one row, with a struct of
+``observed`` and ``median_value`` for each feature.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larder.functions.numbers import double_array
 from larder.operators.joins import lookup
 from larder.operators.ranking import running_sums
 from larder.sources.workspace import materialize
 
-SMALL_GROUP_ROWS = 2048
+SMALL_GROUP_ROWS = 16_384
 
+# Bars of under 1% width that cover all doubles, and into how many a later pass cuts one of them.
+_FIRST_BARS = "zeroifnull(signum(value) * rint((ln(abs(value)) + 750) * 128))"
+_BARS_PER_ZOOM = 4096
 
-def exact_medians(rows: DataFrame, features: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Exact medians for groups of any size. ``rows`` is read three times, so pass a stored table.
 
-    Spark's own ``median`` gathers all values of a group in one task's memory. Here the groups are
-    counted first, and only those of at most ``SMALL_GROUP_ROWS`` rows are gathered and sorted. The
-    middle of the others is found from running counts of their values.
+class Median(NamedTuple):
+    observed: int
+    median_value: float
+
+
+def column_medians(rows: DataFrame, features: Sequence[str]) -> dict[str, Median]:
+    """The exact median of each column that has a value. Pass a stored table; it is read repeatedly.
+
+    Each pass counts the values in a fixed number of bars, and the next zooms in on the bar with
+    the middle ones. That takes two passes or so, five at most, and shuffles only those counts.
     """
+    values = F.array(*features).cast("array<double>")
+    cells = rows.select(F.posexplode(values).alias("feature", "value")).where("value IS NOT NULL")
+    observed, skipped = np.zeros((2, len(features)), np.int64)
+    lows, highs = np.zeros((2, len(features)))
+    medians, bars = {}, _histogram(cells, F.expr(_FIRST_BARS))
+    while bars:
+        for n, (smallest, largest, sizes) in bars.items():
+            observed[n] = observed[n] or sizes.sum()
+            reached = skipped[n] + sizes.cumsum()
+            lower, upper = np.searchsorted(reached, [(observed[n] + 1) // 2, observed[n] // 2 + 1])
+            if lower < upper or smallest[lower] == largest[lower]:
+                middle = largest[lower] / 2 + smallest[upper] / 2
+                medians[features[n]] = Median(int(observed[n]), float(middle))
+            lows[n], highs[n] = smallest[lower], largest[lower]
+            skipped[n] = reached[lower] - sizes[lower]
+        unsettled = [n for n in bars if features[n] not in medians]
+        bars = _zoomed(cells, unsettled, lows, highs) if unsettled else {}
+    return medians
+
+
+def exact_medians(rows: DataFrame, features: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Exact medians for groups of any size. Pass a stored table; it is read repeatedly.
 
-    def of_sorted(name: str) -> Column:
-        size = F.size(name)
-        lower, upper = (F.get(name, F.shiftright(size - back, 1)) for back in (1, 0))
-        return _entry(size, lower / 2 + upper / 2).alias(name)
-
-    def of_counted(name: str) -> Column:
-        own = F.when(F.col("feature") == name, F.struct("observed", "median_value"))
-        return _entry(F.zeroifnull(F.max(own.observed)), F.max(own.median_value)).alias(name)
-
-    large = materialize(rows.groupBy(*by).count().where(F.col("count") > SMALL_GROUP_ROWS))
-    sized = lookup(rows.select(*by, *features), large, by)
-    small = sized.where(F.isnull("count")).repartition(*by).groupBy(*by)
-    gathered = small.agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in features))
-    counted = _from_running_counts(sized.where(F.isnotnull("count")), features, by)
-    return gathered.select(*by, *map(of_sorted, features)).unionByName(
-        counted.groupBy(*by).agg(*map(of_counted, features))
+    Small groups are gathered and sorted. The middle of a large one is found from running counts of
+    its values, which are spread over as many tasks as they need.
+    """
+    large = rows.groupBy(*by).count().where(f"count > {SMALL_GROUP_ROWS}")
+    if large.isEmpty():
+        return _from_sorted_values(rows, features, by)
+    sized = lookup(rows.select(*by, *features), materialize(large), by)
+    return _from_sorted_values(sized.where("count IS NULL"), features, by).unionByName(
+        _from_running_counts(sized.where("count IS NOT NULL"), features, by)
     )
 
 
@@ -48,36 +76,59 @@ def approximate_medians(
     rows: DataFrame, features: Sequence[str], by: Sequence[str], rank_error: float = 0.002
 ) -> DataFrame:
     """Medians from one shuffle of sketches, each off by at most ``rank_error`` of its group."""
+    accuracy = round(1 / rank_error)
+    entries = (
+        _entry(name, f"count({name})", f"percentile_approx({name}, 0.5, {accuracy})")
+        for name in features
+    )
+    return rows.groupBy(*by).agg(*entries)
 
-    def sketched(name: str) -> Column:
-        middle = F.percentile_approx(name, 0.5, round(1 / rank_error))
-        return _entry(F.count(name), middle).alias(name)
 
-    return rows.groupBy(*by).agg(*map(sketched, features))
+def _entry(name: str, observed: str, median: str) -> Column:
+    return F.expr(f"struct(bigint({observed}) AS observed, {median} AS median_value) AS {name}")
 
 
-def column_medians(rows: DataFrame, features: Sequence[str]) -> dict[str, float]:
-    """The exact median of each column that has a value."""
-    medians = _from_running_counts(rows, features, ())
-    return {row.feature: row.median_value for row in medians.collect()}
+def _histogram(cells: DataFrame, bar: Column) -> dict[int, list[np.ndarray]]:
+    """For each feature, the smallest value, largest value and size of its bars, in rising order."""
+    counted = cells.groupBy("feature", bar.alias("bar")).agg(
+        F.min("value"), F.max("value"), F.count("value")
+    )
+    ordered = counted.toArrow().sort_by("bar")
+    feature, _, *figures = (column.to_numpy() for column in ordered)
+    return {int(n): [figure[feature == n] for figure in figures] for n in np.unique(feature)}
+
 
+def _zoomed(
+    cells: DataFrame, features: list[int], lows: np.ndarray, highs: np.ndarray
+) -> dict[int, list[np.ndarray]]:
+    feature, value = F.col("feature"), F.col("value")
+    low, high = F.get(double_array(lows), feature), F.get(double_array(highs), feature)
+    within = cells.where(feature.isin(features) & value.between(low, high))
+    return _histogram(within, F.rint((value - low) / (high - low) * _BARS_PER_ZOOM))
 
-def _entry(observed: Column, median: Column) -> Column:
-    return F.struct(observed.cast("bigint").alias("observed"), median.alias("median_value"))
+
+def _from_sorted_values(rows: DataFrame, features: Sequence[str], by: Sequence[str]) -> DataFrame:
+    def middle(name: str) -> Column:
+        lower, upper = (f"get({name}, shiftright(size({name}) - {back}, 1))" for back in (1, 0))
+        return _entry(name, f"size({name})", f"{lower} / 2 + {upper} / 2")
+
+    # Lists don't shrink by being started before the shuffle, so the rows are moved as they are.
+    groups = rows.repartition(*by).groupBy(*by)
+    gathered = groups.agg(*(F.expr(f"sort_array(collect_list({n})) AS {n}") for n in features))
+    return gathered.select(*by, *map(middle, features))
 
 
 def _from_running_counts(rows: DataFrame, features: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """One row per group and feature. Equal values are counted before anything is shuffled."""
     groups = [*by, "feature"]
-    cells = rows.unpivot(list(by), list(features), "feature", "value").where(F.isnotnull("value"))
+    cells = rows.unpivot(list(by), list(features), "feature", "value").where("value IS NOT NULL")
     counted = cells.groupBy(*groups, "value").count()
     ranked = running_sums(counted, groups, ["value"], reached=F.col("count"))
+    # The one or two values whose ranks touch the middle.
+    central = ranked.where("reached_total / 2 BETWEEN reached - count AND reached")
 
-    def value_at(position: Column) -> Column:
-        return F.min(F.when(F.col("reached") >= position, F.col("value")))
+    def middle(name: str) -> Column:
+        own = f"FILTER (WHERE feature = '{name}')"
+        observed = f"zeroifnull(max(reached_total) {own})"
+        return _entry(name, observed, f"min(value) {own} / 2 + max(value) {own} / 2")
 
-    half = F.col("reached_total") / 2
-    return ranked.groupBy(*groups).agg(
-        F.max("reached").alias("observed"),
-        (value_at(half) / 2 + value_at(half + 0.5) / 2).alias("median_value"),
-    )
+    return central.groupBy(*by).agg(*map(middle, features))

@@ -1,38 +1,32 @@
 """A k-nearest-neighbour join that compares a query only with the cells that can hold a neighbour.
 
-Points are divided into Voronoi cells around a few of their own. A query first searches its nearest
-cells, which bounds its k-th distance, and then every other cell that the triangle inequality
-cannot rule out (Lu, Shen, Chen and Ooi, "Efficient Processing of k Nearest Neighbor Joins using
-MapReduce", 2012). Crowded cells are split on both sides, so no task gets more than a tile.
+A query first searches its nearest cells, which bounds its k-th distance, and then every other cell
+that the triangle inequality cannot rule out (Lu, Shen, Chen and Ooi, "Efficient Processing of k
+Nearest Neighbor Joins using MapReduce", 2012). Distances stay inside the tasks: a tile hands on at
+most k points per query.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructType
+from pyspark.sql.types import StructType
 
-from larder.functions.arrays import to_matrix, true_positions
-from larder.operators.joins import spread
+from larder.functions.arrays import row_runs, squared_distances, to_matrix
+from larder.operators.cells import SLACK, CellIndex, compare_in_tiles
 from larder.operators.ranking import top_per_group
+from larder.session import concurrently
 from larder.sources.workspace import materialize
 
-MAX_CELLS = 16_384
-TILE_POINTS = 8_192
-TILE_QUERIES = 16_384
 
-_DISTANCES_PER_STEP = 1 << 21
-# Covers the rounding of distances that are computed from dot products.
-_SLACK = 1e-6
-
-
-def nearest_neighbours(queries: DataFrame, points: DataFrame, k: int, reach: float = 1.0) -> DataFrame:
+def nearest_neighbours(
+    queries: DataFrame, points: DataFrame, k: int, reach: float = 1.0
+) -> DataFrame:
     """For each query, its ``k`` nearest points by Euclidean distance; all, if there are fewer.
 
     ``queries`` has ``query_id`` and ``vector``; ``points`` has ``point_id``, ``label`` and
@@ -42,163 +36,50 @@ def nearest_neighbours(queries: DataFrame, points: DataFrame, k: int, reach: flo
     share of the k-th distance found so far, and may miss the odd neighbour.
     """
     # Of points that share a vector, no query can need more than k.
-    points = materialize(top_per_group(points, ["vector"], [F.xxhash64("point_id")], k, "copy"))
-    centres = _pick_centres(points)
-    if len(centres) == 0:
-        return _nearest(_search(_routed(queries, F.array()), _placed(points, centres), k), k)
-    points = materialize(_placed(points, centres))
-    cells = queries.sparkSession.sparkContext.broadcast(_Cells.measure(points, centres))
-
-    @F.arrow_udf(ArrayType(IntegerType()))
-    def nearest_cells(vectors: pa.Array) -> pa.Array:
-        matrix = to_matrix(vectors)
-        steps = _steps(len(matrix), len(cells.value.centres))
-        return pa.concat_arrays([true_positions(cells.value.nearest(matrix[s], k)) for s in steps])
-
-    @F.arrow_udf(ArrayType(IntegerType()))
-    def cells_within(vectors: pa.Array, radii: pa.Array) -> pa.Array:
-        matrix, radius = to_matrix(vectors), radii.to_numpy()
-        steps = _steps(len(matrix), len(cells.value.centres))
-        return pa.concat_arrays(
-            [true_positions(cells.value.within(matrix[s], radius[s])) for s in steps]
-        )
-
-    first_routes = materialize(_routed(queries, nearest_cells("vector")))
-    near = materialize(_nearest(_search(first_routes, points, k), k))
-    bounds = near.where((F.col("neighbour_rank") == k) & (F.col("distance") > 0))
-    unsettled = first_routes.drop("bound").join(
-        bounds.select("query_id", F.col("distance").alias("bound")), "query_id"
+    needed = top_per_group(points, ["vector"], [F.xxhash64("point_id"), "point_id"], k, "copy")
+    points, queries = concurrently(
+        queries.sparkSession,
+        lambda: materialize(needed.select("point_id", "label", "vector")),
+        lambda: materialize(queries.select("query_id", "vector")),
     )
-    other_cells = F.array_except(cells_within("vector", F.col("bound") * reach), "cells")
-    nearer = _search(materialize(unsettled.withColumn("cells", other_cells)), points, k)
-    return _nearest(near.drop("neighbour_rank").unionByName(nearer), k)
-
-
-@dataclass(frozen=True)
-class _Cells:
-    """At most ``MAX_CELLS`` cells: their centres, numbers of points and radii."""
-
-    centres: np.ndarray
-    sizes: np.ndarray
-    radii: np.ndarray
-
-    @classmethod
-    def measure(cls, points: DataFrame, centres: np.ndarray) -> _Cells:
-        sizes, radii = np.zeros(len(centres), int), np.zeros(len(centres))
-        measured = points.groupBy("cell").agg(F.count("offset"), F.max("offset"))
-        for cell, size, radius in measured.collect():
-            sizes[cell], radii[cell] = size, radius
-        return cls(centres, sizes, radii)
-
-    def nearest(self, matrix: np.ndarray, k: int) -> np.ndarray:
-        """For each row, a mask of the fewest nearest cells that together hold ``k`` points."""
-        squared = _squared_distances(matrix, self.centres)
-        chosen, short = np.zeros(squared.shape, bool), np.arange(len(matrix))
-        lacking = np.full(len(matrix), min(k, self.sizes.sum()))
-        while len(short):
-            cell = squared[short].argmin(axis=1)
-            chosen[short, cell], squared[short, cell] = True, np.inf
-            lacking[short] -= self.sizes[cell]
-            short = short[lacking[short] > 0]
-        return chosen
-
-    def within(self, matrix: np.ndarray, radius: np.ndarray) -> np.ndarray:
-        """For each row, a mask of the cells that may have a point within its ``radius``.
-
-        A cell lies inside the ball around its centre, and beyond the plane halfway between that
-        centre and the row's nearest one.
-        """
-        squared, limit = _squared_distances(matrix, self.centres), radius[:, None] + _SLACK
-        apart = np.sqrt(_squared_distances(self.centres[squared.argmin(axis=1)], self.centres))
-        crosses_plane = squared - squared.min(axis=1, keepdims=True) <= 2 * apart * limit + _SLACK
-        return crosses_plane & (np.sqrt(squared) - self.radii <= limit)
-
-
-def _pick_centres(points: DataFrame) -> np.ndarray:
-    """About √n / 2 points, which balances the cost of finding cells and of searching them."""
-    wanted = min(MAX_CELLS, math.ceil(math.sqrt(points.count()) / 2))
-    distinct = points.where(F.col("copy") == 1)
-    picked = distinct.orderBy(F.hash("point_id"), "point_id").limit(wanted)
-    return to_matrix(picked.select("vector").toArrow()["vector"])
-
-
-def _placed(points: DataFrame, centres: np.ndarray) -> DataFrame:
-    """Points with their ``cell`` and their ``offset`` from its centre."""
-    shared = points.sparkSession.sparkContext.broadcast(centres)
-
-    @F.arrow_udf(StructType().add("cell", IntegerType()).add("offset", DoubleType()))
-    def place(vectors: pa.Array) -> pa.Array:
-        matrix, steps = to_matrix(vectors), _steps(len(vectors), len(shared.value))
-        cell = np.concatenate([_squared_distances(matrix[s], shared.value).argmin(1) for s in steps])
-        offset = np.linalg.norm(matrix - shared.value[cell], axis=1)
-        return pa.StructArray.from_arrays([cell.astype(np.int32), offset], ["cell", "offset"])
-
-    placed = spread(points).withColumn("place", place("vector"))
-    return placed.select("point_id", "label", "vector", "place.*")
-
-
-def _routed(queries: DataFrame, cells: Column) -> DataFrame:
-    return queries.select(
-        "query_id", "vector", F.lit(math.inf).alias("bound"), cells.cast("array<int>").alias("cells")
-    )
-
-
-def _search(routes: DataFrame, points: DataFrame, k: int) -> DataFrame:
-    """From each tile of a query's ``cells``, the ``k`` nearest points under its ``bound``."""
-    visits = routes.select("query_id", "vector", "bound", F.explode("cells").alias("cell"))
-
-    def parts(rows: DataFrame, limit: int, name: str) -> DataFrame:
-        return rows.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / limit).alias(name))
-
-    # One row per cell, so at most MAX_CELLS.
-    grid = F.broadcast(
-        parts(visits, TILE_QUERIES, "lanes").join(parts(points, TILE_POINTS, "shards"), "cell")
-    )
-    partitions = int(routes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    def tiled(rows: DataFrame, key: str, own: str, other: str):
-        dealt = rows.join(grid, "cell").withColumn(own, F.pmod(F.hash(key), F.col(f"{own}s")))
-        copied = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
-        tile = "cell", "lane", "shard"
-        return copied.drop("lanes", "shards").repartition(partitions, *tile).groupBy(*tile)
-
-    def search_tile(tile_queries: pa.Table, tile_points: pa.Table) -> pa.Table:
-        query, point, distance = _closest_pairs(
-            to_matrix(tile_queries["vector"]), to_matrix(tile_points["vector"]), k
+    fields = [queries.schema["query_id"], points.schema["point_id"], points.schema["label"]]
+    schema = StructType(fields).add("cell", "long").add("distance", "double")
+    if points.isEmpty():
+        return _nearest(queries.sparkSession.createDataFrame([], schema), k).drop("cell")
+    index = CellIndex.build(points)
+
+    def search(visits: DataFrame) -> DataFrame:
+        return compare_in_tiles(
+            visits, index.points, lambda *tile: pa.concat_tables(_closest(*tile, k)), schema
         )
-        wanted = distance < tile_queries["bound"].to_numpy()[query]
-        found = tile_points.select(["point_id", "label"]).take(point[wanted])
-        found = found.add_column(0, "query_id", pc.take(tile_queries["query_id"], query[wanted]))
-        return found.append_column("distance", pa.array(distance[wanted]))
 
-    fields = [routes.schema["query_id"], points.schema["point_id"], points.schema["label"]]
-    tiles = tiled(visits, "query_id", "lane", "shard").cogroup(
-        tiled(points, "point_id", "shard", "lane")
+    unbounded = queries.withColumn("bound", F.lit(math.inf))
+    first = index.visits(unbounded, lambda cells, matrix, _: cells.nearest(matrix, k))
+    near = materialize(_nearest(search(first), k).drop("neighbour_rank"))
+    bounds = near.groupBy("query_id").agg(
+        F.max("distance").alias("bound"), F.collect_set("cell").alias("searched")
     )
-    return tiles.applyInArrow(search_tile, StructType(fields).add("distance", DoubleType()))
+    unsettled = queries.join(bounds.where("bound > 0"), "query_id")
+    second = index.visits(unsettled, lambda cells, matrix, bound: cells.within(matrix, bound * reach))
+    nearer = search(second.where("NOT array_contains(searched, cell)").drop("searched"))
+    return _nearest(near.unionByName(nearer).drop("cell"), k)
 
 
 def _nearest(found: DataFrame, k: int) -> DataFrame:
     return top_per_group(found, ["query_id"], ["distance", "point_id"], k, "neighbour_rank")
 
 
-def _closest_pairs(queries: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-    """Query positions, point positions and exact distances of each query's ``k`` closest points."""
-    k = min(k, len(points))
-    closest, distances = np.zeros((len(queries), k), int), np.zeros((len(queries), k))
-    for step in _steps(len(queries), max(len(points), k * points.shape[1])) if k else ():
+def _closest(queries: pa.Table, points: pa.Table, k: int) -> Iterator[pa.Table]:
+    """Each query's ``k`` closest points under its ``bound``, with their exact distances."""
+    asked, held = to_matrix(queries["vector"]), to_matrix(points["vector"])
+    bounds, k = queries["bound"].to_numpy(), min(k, len(points))
+    for run in row_runs(len(asked), max(len(held), k * held.shape[1])):
         # Measured from a point of the cell, coordinates are small and so are rounding errors.
-        squared = _squared_distances(queries[step] - points[0], points - points[0])
-        closest[step] = squared.argpartition(k - 1, axis=1)[:, :k]
-        distances[step] = np.linalg.norm(queries[step, None] - points[closest[step]], axis=2)
-    return np.arange(len(queries)).repeat(k), closest.ravel(), distances.ravel()
-
-
-def _squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return np.maximum((a * a).sum(axis=1)[:, None] + (b * b).sum(axis=1) - 2 * a @ b.T, 0)
-
-
-def _steps(rows: int, columns: int) -> list[slice]:
-    """Runs of rows short enough for their distance matrix to fit in memory."""
-    length = max(1, _DISTANCES_PER_STEP // max(columns, 1))
-    return [slice(start, start + length) for start in range(0, rows, length)]
+        squared = squared_distances(asked[run] - held[0], held - held[0])
+        hopeful = np.flatnonzero(squared.min(axis=1) <= bounds[run] ** 2 + SLACK)
+        query, point = run.start + hopeful, squared[hopeful].argpartition(k - 1, axis=1)[:, :k]
+        distance = np.linalg.norm(asked[query, None] - held[point], axis=2)
+        row, place = np.nonzero(distance < bounds[query, None])
+        found = points.select(["point_id", "label", "cell"]).take(point[row, place])
+        found = found.add_column(0, "query_id", queries["query_id"].take(query[row]))
+        yield found.append_column("distance", pa.array(distance[row, place]))

@@ -38,7 +38,7 @@ def value_ranges(rows: DataFrame, upper_limits: Mapping[str, float]) -> DataFram
             "reported": F.count(value),
             "min_value": F.min(value),
             "max_value": F.max(value),
-            "upper_limit": limit,
+            "upper_limit": float(limit),
             "negatives": F.count_if(value < 0),
             "over_limit": F.count_if(value > limit),
         }

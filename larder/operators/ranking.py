@@ -100,4 +100,6 @@ def _with_carried(sliced: DataFrame, by: Sequence[str], carried: dict[str, Colum
         .select(*(F.col(key).alias(f"_of_{key}") for key in keys), *carried)
     )
     same_place = all_of(F.col(key).eqNullSafe(F.col(f"_of_{key}")) for key in keys)
-    return sliced.join(F.broadcast(spanning), same_place, "left").select(*sliced.columns, *carried)
+    # One slice per task. Left to itself, the window would hash them and pile several onto one.
+    placed = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), _SLICE)
+    return placed.join(F.broadcast(spanning), same_place, "left").select(*sliced.columns, *carried)

@@ -19,7 +19,7 @@ from larder.sources.product_responses import OUTCOME, flatten_responses, is_foun
 from larder.sources.products import flatten_documents
 from larder.sources.search_pages import page_entries
 from larder.sources.store import StoredTable
-from larder.sources.tables import read_as_stored, read_table, table_location
+from larder.sources.tables import read_as_stored, read_table
 from larder.sources.workspace import checkpoint, materialize
 
 RECORD = ("code", *RAW_INPUTS, "data_sparse")
@@ -66,7 +66,7 @@ def leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which sources carry class or grade fields that must never become features, and how often."""
 
     def stored(name: str, allowed: tuple[str, ...] = ()) -> DataFrame:
-        rows = read_as_stored(spark, table_location(data_dir, name))
+        rows = read_as_stored(spark, data_dir, name)
         return rows.select(leakage.filled_leaking_columns(rows, allowed).alias("fields"))
 
     fields = leakage.leaking_keys(F.col("product")).alias("fields")

@@ -11,31 +11,30 @@ from larder.operators import cleaning
 from larder.operators.fingerprint import fingerprints
 from larder.operators.joins import spread
 from larder.operators.reshaping import summarize
-from larder.plans.common import class_balance, clean_rows, live_rows, publish
+from larder.plans.common import class_balance, clean_rows, live_rows, publish, raw_rows
 from larder.sources.store import StoredTable
-from larder.sources.tables import read_as_stored, read_table, table_location
+from larder.sources.tables import read_table
 
 
-def clean_training_table(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """One cleaned row per barcode: gaps flagged, impossible nutrients repaired, texts normalised."""
-    return clean_table(spark, table_location(data_dir, "raw_products"), output)
+def clean_training_table(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, file_format: str = "parquet"
+) -> DataFrame:
+    """One cleaned row per barcode: gaps flagged, impossible nutrients repaired, texts normalised.
 
+    Of rows with the same exact code, the lowest ``row_id`` is kept. Nothing is imputed, so that
+    no value depends on another row and the table can still be split fairly. Replaces the table
+    ``clean_products``, and fails if the input has a grade column.
+    """
+    return _publish_clean(raw_rows(spark, data_dir), output, file_format)
 
-def clean_table(spark: SparkSession, source: str, output: str | None) -> DataFrame:
-    """Clean the raw table at ``source`` into ``clean_products``, its nulls kept.
 
-    The source is Parquet or the output of another job. Fails if it has a grade column.
-    """
+def clean_table(
+    spark: SparkSession, source: str, output: str, *, file_format: str = "parquet"
+) -> DataFrame:
+    """Like ``clean_training_table``, for the Parquet or the job output at ``source``."""
     written = StoredTable(spark, source)
-    raw = written.read() if written.exists() else read_as_stored(spark, source)
-    return publish(
-        cleaning.clean_training_rows(raw).select("row_id", *C.CLEAN_COLUMNS),
-        output,
-        "clean_products",
-        dropped_rows=raw.count() - F.count(F.lit(1)),
-        null_cells=total(F.count_if(F.isnull(name)) for name in C.MEASURES),
-        **class_balance(),
-    )
+    raw = written.read() if written.exists() else spark.read.parquet(source)
+    return _publish_clean(raw, output, file_format)
 
 
 def live_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,6 +96,18 @@ def clean_table_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
     return fingerprints(clean_rows(spark, data_dir))
 
 
+def _publish_clean(raw: DataFrame, output: str | None, file_format: str) -> DataFrame:
+    return publish(
+        cleaning.clean_training_rows(raw).select("row_id", *C.CLEAN_COLUMNS),
+        output,
+        "clean_products",
+        file_format,
+        dropped_rows=raw.count() - F.count(F.lit(1)),
+        null_cells=total(F.count_if(F.isnull(name)) for name in C.MEASURES),
+        **class_balance(),
+    )
+
+
 def _normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = spread(read_table(spark, data_dir, "raw_products"))
     return raw.withColumns(cleaning.normalized_texts())

@@ -11,13 +11,27 @@ from larder.columns import CLASSES, LABEL
 from larder.features.text import stop_word_list
 from larder.operators.cleaning import clean_serving_rows, clean_training_rows
 from larder.operators.joins import spread
+from larder.operators.leakage import forbid_leaks
 from larder.session import report
 from larder.sources.products import flatten_documents
 from larder.sources.store import StoredTable, VersionedFolder
-from larder.sources.tables import read_table
+from larder.sources.tables import read_as_stored, read_table
 from larder.sources.workspace import scratch_folder
 
 
+def raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw training table. Fails if its files have a grade column or lack the label."""
+    stored = forbid_leaks(read_as_stored(spark, data_dir, "raw_products"), allowed=[LABEL])
+    if LABEL not in stored.columns:
+        raise ValueError(f"the raw table lacks the label column {LABEL}")
+    return read_table(spark, data_dir, "raw_products")
+
+
+def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like :func:`clean_rows`, for jobs that train and so must stop at a stray grade column."""
+    return clean_training_rows(raw_rows(spark, data_dir))
+
+
 def clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean training table. Cleaning that a job's columns don't need is optimised away."""
     return clean_training_rows(read_table(spark, data_dir, "raw_products"))

@@ -169,18 +169,18 @@ def _matrix_findings(clean: DataFrame, stop_list: Sequence[str], text_components
 
 
 def _skewness(clean: DataFrame) -> DataFrame:
-    entries = (
-        {
+    def entry(name: str) -> dict[str, object]:
+        before, after = F.col(name), F.expr(skew_corrected(name, name))
+        return {
             "column_name": name,
-            "correction": correction,
-            "values_before": F.count(name),
-            "values_after": F.count(skew_corrected(name)),
-            "skew_before": profiling.sample_skewness(F.col(name)),
-            "skew_after": profiling.sample_skewness(skew_corrected(name)),
+            "correction": SKEW_CORRECTIONS[name],
+            "values_before": F.count(before),
+            "values_after": F.count(after),
+            "skew_before": profiling.sample_skewness(before),
+            "skew_after": profiling.sample_skewness(after),
         }
-        for name, correction in SKEW_CORRECTIONS.items()
-    )
-    return summarize(clean, entries)
+
+    return summarize(clean, map(entry, SKEW_CORRECTIONS))
 
 
 def _coverage(clean: DataFrame) -> DataFrame:

@@ -14,7 +14,6 @@ from larder.features.numeric import (
     MedianImputer,
     NumericFeatures,
     list_medians,
-    with_overall_copy,
 )
 from larder.features.ratios import RATIOS, with_row_features
 from larder.features.text import TEXT_COMPONENTS, TextComponents, Vocabulary
@@ -34,12 +33,13 @@ def category_medians(spark: SparkSession, data_dir: str, *, output: str | None =
     """The imputer's table: each numeric input's exact median per category, and overall."""
     imputer = MedianImputer.fit(_stored(spark, data_dir, "category", *IMPUTED))
     publish_fitted(spark, imputer.save, output, "imputer")
-    return list_medians(imputer.medians)
+    return imputer.listed()
 
 
 def category_medians_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The imputer's table from quantile sketches, each median within 0.2% of the middle rank."""
-    rows = with_overall_copy(_training(spark, data_dir))
+    own_and_overall = F.explode(F.array("category", F.lit(None)))
+    rows = _training(spark, data_dir).withColumn("category", own_and_overall)
     return list_medians(approximate_medians(rows, IMPUTED, ["category"]))
 
 

@@ -12,6 +12,7 @@ from larder.functions.scans import is_classified
 from larder.functions.text import pieces
 from larder.operators.joins import lookup
 from larder.plans.common import clean_rows, distinct_scans, live_rows
+from larder.sources.tables import read_table
 
 
 def nutrient_bands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +29,8 @@ def scan_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     banded = nutrient_bands(spark, data_dir)
     products = banded.select(F.col("code").alias("barcode"), *nutrition.TRAFFIC_BANDS)
     headline = nutrition.headline(F.col("predicted_nova"), F.col("data_sparse"))
-    matched = lookup(scans, products, ["barcode"], "inner")
+    events = read_table(spark, data_dir, "scan_events")
+    matched = lookup(scans, products, ["barcode"], "inner", keyed_like=events)
     return matched.select("event_id", "barcode", headline.alias("headline"))
 
 

@@ -22,7 +22,7 @@ def raw_quality_report(spark: SparkSession, data_dir: str, *, output: str | None
     raw = cleaning.without_nans(read_table(spark, data_dir, "raw_products"))
 
     def breaches(rule: str) -> Column:
-        return total(map(F.count_if, cleaning.RULES[rule].hits().values()))
+        return total(F.count_if(F.expr(hit)) for hit in cleaning.RULES[rule].hits().values())
 
     macros = total(map(F.zeroifnull, (C.FAT, C.CARBOHYDRATES, C.PROTEINS, C.SALT)))
     flags = cleaning.missing_flags()

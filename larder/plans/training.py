@@ -20,7 +20,14 @@ from larder.models.training import TrainingSet, split_for_training
 from larder.operators.metrics import METRICS
 from larder.operators.reshaping import union_all
 from larder.operators.sampling import DROPOUT_RATE, twin_draw, with_split_side, with_stub_twins
-from larder.plans.common import class_balance, clean_rows, output_folder, publish, stop_words
+from larder.plans.common import (
+    class_balance,
+    clean_rows,
+    output_folder,
+    publish,
+    stop_words,
+    training_rows,
+)
 from larder.session import concurrently, report
 from larder.sources.workspace import checkpoint, materialize
 
@@ -76,7 +83,7 @@ def train_run_matrix(
 
     Appends to the tables ``runs``, ``confusion_matrices`` and ``feature_importance``.
     """
-    experiment = Experiment(clean_rows(spark, data_dir), stop_words(spark, data_dir))
+    experiment = Experiment(training_rows(spark, data_dir), stop_words(spark, data_dir))
     trained = experiment.train(runs, dropout_rate, text_components)
     return experiment.record(trained, output_folder(spark, output)).select(
         F.col("run_no").cast("int"),
@@ -98,7 +105,7 @@ def dropout_rate_sweep(
     run_no: int = training.BOOSTED_TREES,
 ) -> DataFrame:
     """How the share of stub twins trades accuracy on complete records against thin ones."""
-    experiment = Experiment(clean_rows(spark, data_dir), stop_words(spark, data_dir))
+    experiment = Experiment(training_rows(spark, data_dir), stop_words(spark, data_dir))
     steps = (partial(experiment.train, [run_no], rate, role=SWEEP_ROLE) for rate in rates)
     trained = [run for (run,) in concurrently(spark, *steps)]
     percent = F.round(100 * F.col("text_dropout_frac").cast("double"))
@@ -123,7 +130,7 @@ def package_champion(
     run_no: int = training.BOOSTED_TREES,
 ) -> DataFrame:
     """Save the champion to ``models``, and show that the loaded copy scores every row alike."""
-    split = split_for_training(clean_rows(spark, data_dir))
+    split = split_for_training(training_rows(spark, data_dir))
     model = TrainingSet.build(split, stop_words(spark, data_dir), [run_no]).fit(run_no)
     return package_model(model, split, output_folder(spark, output))
 
@@ -156,7 +163,7 @@ def package_model(model: ProductModel, clean: DataFrame, output: str) -> DataFra
 
 def training_set(spark: SparkSession, data_dir: str, *runs: int) -> TrainingSet:
     """The features that ``runs`` need, fitted on the train side of the clean table."""
-    split = split_for_training(clean_rows(spark, data_dir))
+    split = split_for_training(training_rows(spark, data_dir))
     return TrainingSet.build(split, stop_words(spark, data_dir), runs)
 
 

@@ -115,8 +115,11 @@ class StoredTable:
             self.replace(self.read())
         return self._load([version])
 
-    def read(self) -> DataFrame:
+    def read(self, empty_as: StructType | str | None = None) -> DataFrame:
+        """The table. Before its first write that is an error, or no rows of schema ``empty_as``."""
         current = self._current()
+        if not current and empty_as:
+            return self.spark.createDataFrame([], empty_as)
         if not current:
             raise FileNotFoundError(f"no finished table at {self.versions.location}")
         if current[-1].record["mode"] != "upsert":

@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from larder.columns import LABEL, MASSES, MEASURES, RAW_COLUMNS
-from larder.sources import files, workspace
+from larder.sources import csv_files, files, workspace
 
 RAW_TYPES = {
     **dict.fromkeys(RAW_COLUMNS, "string"),
@@ -52,37 +52,47 @@ SCHEMAS = {
     "stop_words": "word string",
 }
 
+# A table that doesn't fit its schema stops the job; dirty payloads belong in its text columns.
+_READ_OPTIONS = {
+    "parquet": {},
+    "json": {"mode": "FAILFAST"},
+    "csv": {**csv_files.READ_OPTIONS, "mode": "FAILFAST", "enforceSchema": "false"},
+}
+
 
-def table_location(data_dir: str, name: str) -> str:
-    """Where a table lies: a Parquet file, or a folder of them."""
-    return f"{data_dir}/{name}.parquet"
+def locate_table(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    """A table's location and format. It is a file or a folder whose suffix names the format."""
+    workspace.attach(spark)
+    for file_format in _READ_OPTIONS:
+        if files.exists(spark, location := f"{data_dir}/{name}.{file_format}"):
+            return location, file_format
+    raise FileNotFoundError(f"{data_dir} has no {name}.parquet, {name}.json or {name}.csv")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table in its declared schema; columns that its files lack are null."""
-    workspace.attach(spark)
-    return spark.read.schema(SCHEMAS[name]).parquet(table_location(data_dir, name))
+    """A table in its declared schema; columns that Parquet or JSON files lack are null."""
+    location, file_format = locate_table(spark, data_dir, name)
+    return spark.read.load(location, file_format, SCHEMAS[name], **_READ_OPTIONS[file_format])
 
 
-def read_as_stored(spark: SparkSession, location: str) -> DataFrame:
-    """Parquet with every column that it really has, for guards that look for stray ones."""
-    workspace.attach(spark)
-    return spark.read.parquet(location)
+def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table with every column that it really has, for guards that look for stray ones."""
+    location, file_format = locate_table(spark, data_dir, name)
+    return spark.read.load(location, file_format, **_READ_OPTIONS[file_format])
 
 
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The files of a table as they arrive, in its declared schema."""
-    workspace.attach(spark)
-    location = table_location(data_dir, name)
+    location, file_format = locate_table(spark, data_dir, name)
     if files.is_file(spark, location):
         # The file source takes folders and patterns only; this pattern matches the one file.
         location = f"{location[:-1]}[{location[-1]}]"
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.options(**_READ_OPTIONS[file_format])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(location)
+    return reader.load(location, file_format, SCHEMAS[name])
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence | dict], schema: str) -> DataFrame:

@@ -22,6 +22,11 @@ from larder.sources.store import StoredTable
 from larder.sources.workspace import materialize, temporary_scratch
 from larder.streaming.runner import DEFAULT_SETTINGS, StreamSettings
 
+_SCORED_LOOKUPS = """response_id bigint, barcode string, status int, product_name string,
+    data_sparse boolean, predicted_nova int, confidence double, headline string"""
+_DAILY_DRIFT = """fetch_date date, column_name string, live_rows bigint, ks_stat double,
+    live_null_frac double, null_delta double, drifted boolean"""
+
 
 def stream_score_lookups(
     spark: SparkSession,
@@ -56,8 +61,8 @@ def stream_score_lookups(
         log.append(stored.withColumn("latency_ms", F.lit(latency)).select(scan_line().alias("value")), tag)
 
     answers = _clean_answers(spark, data_dir, stream)
-    stream.run(answers.writeStream.foreachBatch(score), f"{folder}/scored_lookups")
-    return results.read()
+    stream.run(spark, answers.writeStream.foreachBatch(score), f"{folder}/scored_lookups")
+    return results.read(empty_as=_SCORED_LOOKUPS)
 
 
 def stream_latest_facts(
@@ -105,8 +110,8 @@ def stream_daily_drift(
 
     found = _clean_answers(spark, data_dir, stream).where(is_found())
     totals = drift.value_counts(found.withColumn("fetch_date", scans.utc_date("fetched_at")), by=day)
-    stream.run(totals.writeStream.outputMode("update").foreachBatch(refresh), f"{folder}/daily_drift")
-    return table.read()
+    stream.run(spark, totals.writeStream.outputMode("update").foreachBatch(refresh), f"{folder}/daily_drift")
+    return table.read(empty_as=_DAILY_DRIFT)
 
 
 def _clean_answers(spark: SparkSession, data_dir: str, stream: StreamSettings) -> DataFrame:

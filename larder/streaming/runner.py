@@ -2,14 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from larder.session import default_settings
 from larder.sources.store import StoredTable
 from larder.sources.tables import stream_table
 
+# The remembered ids outgrow any heap, so state lives on disk and only its changes are uploaded.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class StreamSettings:
@@ -28,15 +41,26 @@ class StreamSettings:
         return stream_table(spark, data_dir, table, self.files_per_batch)
 
     def once_each(self, rows: DataFrame, key: str, event_time: str) -> DataFrame:
-        """Drop redelivered rows. The state is keyed by id, so it spreads evenly."""
+        """Drop redelivered rows.
+
+        A stream's ``dropDuplicates`` sends every copy to the task that owns the id. So copies are
+        first thinned out where they are read, and a storm of redeliveries swamps no task.
+        """
+
+        def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+
+        thinned = rows.mapInArrow(thin_out, rows.schema)
         if self.max_delay is None:
-            return rows.dropDuplicates([key])
-        return rows.withWatermark(event_time, self.max_delay).dropDuplicates([key, event_time])
+            return thinned.dropDuplicates([key])
+        return thinned.withWatermark(event_time, self.max_delay).dropDuplicates([key, event_time])
 
-    def run(self, writer: DataStreamWriter, location: str) -> None:
+    def run(self, spark: SparkSession, writer: DataStreamWriter, location: str) -> None:
         """Run the stream that fills ``location``, from where its checkpoint says it stopped."""
         trigger = {"processingTime": self.poll_every} if self.poll_every else {"availableNow": True}
-        query = writer.option("checkpointLocation", f"{location}_checkpoint").trigger(**trigger).start()
+        with default_settings(spark, STATE_SETTINGS):
+            query = writer.trigger(**trigger).start(checkpointLocation=f"{location}_checkpoint")
         try:
             query.awaitTermination()
         finally:
@@ -49,8 +73,8 @@ class StreamSettings:
         """
         table = StoredTable(totals.sparkSession, location, keys)
         writer = totals.writeStream.outputMode("update")
-        self.run(writer.foreachBatch(lambda batch, _: table.upsert(batch)), location)
-        return table.read()
+        self.run(table.spark, writer.foreachBatch(lambda batch, _: table.upsert(batch)), location)
+        return table.read(empty_as=totals.schema)
 
 
 DEFAULT_SETTINGS = StreamSettings()

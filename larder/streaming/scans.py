@@ -12,6 +12,9 @@ from larder.sources.service_logs import parse_lines
 from larder.sources.store import StoredTable
 from larder.streaming.runner import DEFAULT_SETTINGS, StreamSettings
 
+_HISTORIES = """session_id bigint,
+    scans array<struct<scanned_at timestamp, event_id bigint, barcode string, predicted_nova int>>"""
+
 
 def stream_scan_log_ingest(
     spark: SparkSession,
@@ -30,7 +33,7 @@ def stream_scan_log_ingest(
     kept = lines.where(~F.col("kind").isin("start", "other"))
     rows = kept.withColumn("line_text", F.when(~is_scan, F.col("line_text")))
     writer = stream.once_each(rows, "line_id", "logged_at").writeStream
-    stream.run(writer.format("parquet").partitionBy("kind").option("path", location), location)
+    stream.run(spark, writer.format("parquet").partitionBy("kind").option("path", location), location)
     return spark.read.schema(rows.schema).parquet(location).where(is_scan).drop("kind", "line_text")
 
 
@@ -94,9 +97,9 @@ def stream_scan_history(
         table.upsert(recent_products(batch).groupBy("session_id").agg(latest_first.alias("scans")))
 
     events = session_scans(stream.read(spark, data_dir, "scan_events"))
-    stream.run(events.writeStream.foreachBatch(merge), location)
+    stream.run(spark, events.writeStream.foreachBatch(merge), location)
     last = F.col("scans")[0]
-    return table.read().select(
+    return table.read(empty_as=_HISTORIES).select(
         "session_id",
         F.col("scans.barcode").alias("recent_barcodes"),
         last["scanned_at"].alias("last_scanned_at"),

@@ -3,6 +3,8 @@ import os
 
 import pytest
 
+from larder.plans.scoring import SERVING_RUN
+from larder.plans.training import package_champion
 from larder.session import LOG, build_session
 from tests.helpers import add_file
 
@@ -12,7 +14,7 @@ def spark():
     LOG.setLevel(logging.INFO)
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",
         # Far from UTC, so that a result which depends on the session's zone fails its test.
@@ -31,6 +33,14 @@ def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def packaged(spark, data_dir, tmp_path_factory):
+    """The folder of a packaged model."""
+    folder = tmp_path_factory.mktemp("packaged")
+    package_champion(spark, data_dir, output=str(folder), run_no=SERVING_RUN)
+    return f"{folder}/models"
+
+
 @pytest.fixture
 def output(tmp_path):
     return str(tmp_path / "output")
@@ -40,10 +50,10 @@ def output(tmp_path):
 def tables(spark, tmp_path):
     """Adds a file to each named input table, and returns their folder."""
 
-    def add(**rows_by_table):
+    def add(folder="input", /, **rows_by_table):
         for table, rows in rows_by_table.items():
-            add_file(tmp_path / "input", table, rows)
-        return str(tmp_path / "input")
+            add_file(tmp_path / folder, table, rows)
+        return str(tmp_path / folder)
 
     return add
 

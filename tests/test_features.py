@@ -122,7 +122,9 @@ def test_the_matrix_equals_a_direct_computation(spark, data_dir, output, clean,
 def test_steps_can_be_left_out_and_constant_features_are(spark, tiny_dir):
     rows = clean_rows(spark, tiny_dir).drop(*FLAGS).withColumn("salt_100g", F.lit(0.1))
     featurizer = Featurizer.fit(rows, include_text=False, include_frequencies=False)
-    assert featurizer.names == [f"num__{name}" for name in NUMERIC_FEATURES if name != "salt_100g"]
+    # With salt in every row, the derived flag for rows without any nutrient is constant too.
+    constant = "salt_100g", "nutrients_all_missing"
+    assert featurizer.names == [f"num__{name}" for name in NUMERIC_FEATURES if name not in constant]
     assert featurizer.transform(rows).columns == [*rows.columns, "numeric_features"]
 
 

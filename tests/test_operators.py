@@ -7,10 +7,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from larder.operators import joins, medians, neighbours, profiling, ranking, sampling
+from larder.operators import cells, joins, medians, neighbours, profiling, ranking, sampling
 from larder.operators.fingerprint import fingerprint
 from larder.operators.metrics import evaluate
 from larder.sources.tables import small_table
+from larder.sources.workspace import materialize
 from tests.helpers import physical_plan, rows_of, values_of
 
 
@@ -47,6 +48,7 @@ def test_running_sums_are_exact_and_split_the_hot_group(frame, skewed, many_slic
         expected |= {row[0]: (reached, totals[-1]) for row, reached in zip(rows, totals)}
     assert values_of(summed, "id", "reached", "reached_total") == expected
     assert largest_share(summed.where(F.isnotnull("reached"))) < 0.25
+    assert "Exchange hashpartitioning" not in physical_plan(summed).split("BroadcastHashJoin")[0]
 
 
 def test_running_max_reaches_across_slices(frame, skewed, many_slices):
@@ -107,6 +109,23 @@ def test_medians_are_exact_on_either_path(frame, skewed, many_slices, monkeypatc
     }
 
 
+def test_column_medians_are_exact_however_close_or_far_values_lie(spark):
+    draw = np.random.default_rng(4)
+    columns = {
+        "crowded": 1 + draw.random(4000) ** 9 * 1e-7,
+        "wide": draw.choice([-1, 1], 4001) * 10.0 ** draw.uniform(-300, 300, 4001),
+        "tied": draw.integers(3, size=4000) - 1.0,
+        "halves": np.repeat([-1e308, 1.7e308], 5),
+        "single": np.array([-2.5]),
+        "empty": np.array([]),
+    }
+    entries = ({name: value} for name, values in columns.items() for value in values)
+    rows = small_table(spark, entries, ", ".join(f"{name} double" for name in columns))
+    assert medians.column_medians(materialize(rows), list(columns)) == {
+        name: (len(values), np.median(values)) for name, values in columns.items() if len(values)
+    }
+
+
 def test_approximate_medians_keep_their_rank_error(frame, skewed):
     found = values_of(medians.approximate_medians(frame, ["value"], ["key"]), "key", "value")
     for key, rows in grouped(skewed).items():
@@ -215,9 +234,11 @@ def cloud():
     return vectors[:300], vectors[300:]
 
 
-def test_the_neighbour_join_equals_brute_force(spark, cloud, monkeypatch):
-    monkeypatch.setattr(neighbours, "TILE_POINTS", 40)
-    monkeypatch.setattr(neighbours, "TILE_QUERIES", 30)
+@pytest.mark.parametrize("fan_out", [40, 3], ids=["one level", "three levels"])
+def test_the_neighbour_join_equals_brute_force(spark, cloud, monkeypatch, fan_out):
+    monkeypatch.setattr(cells, "FAN_OUT", fan_out)
+    monkeypatch.setattr(cells, "TILE_PARTNERS", 40)
+    monkeypatch.setattr(cells, "TILE_ROWS", 30)
     queries, points = cloud
     distances = np.linalg.norm(queries[:, None] - points, axis=2)
     found = search(spark, queries, points, 15)

@@ -29,6 +29,18 @@ def record(**values):
     return line.getvalue().removesuffix("\r\n")
 
 
+def test_tables_may_be_json_or_csv(spark, tmp_path):
+    document = {"code": "007", "ingredients_tags": ["en:sea-salt"], "nutriments": {"salt_100g": 2}}
+    (tmp_path / "product_docs.json").write_text(json.dumps(document))
+    live = cleaning.live_feature_rows(spark, str(tmp_path))
+    assert values_of(live, "code", "ingredients_pseudo_text", "salt_100g") == {"007": ("sea salt", 2)}
+
+    with pytest.raises(FileNotFoundError, match="barcode_requests.csv"):
+        read_table(spark, str(tmp_path), "barcode_requests")
+    (tmp_path / "barcode_requests.csv").write_text("request_id,list_id,barcode\n1,2, 007\n")
+    assert read_table(spark, str(tmp_path), "barcode_requests").collect() == [(1, 2, " 007")]
+
+
 def test_a_bad_value_costs_only_itself(spark, tables, output):
     odd_hit = {
         "code": "007",
