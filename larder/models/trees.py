@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 
 from larder.columns import CLASSES
 
 LAST_BIN = 255
-_LEAVES_PER_STEP = 256
+
+_gauss_legendre = cache(np.polynomial.legendre.leggauss)
 
 
 @dataclass(frozen=True)
@@ -44,13 +46,9 @@ class Trees:
         return self.feature.shape[1].bit_length()
 
     def leaves(self, bins: np.ndarray) -> Iterator[np.ndarray]:
-        """For one tree after another, the leaf of each row; ``bins`` is features by rows.
-
-        Testing all nodes on whole columns of bytes is faster than following each row's own path.
-        """
-        for feature, last_left in zip(self.feature, self.last_left, strict=True):
-            goes_right = (bins[feature] > last_left[:, None]).view(np.uint8)
-            leaf = goes_right[len(feature) // 2 :]
+        """For one tree after another, the leaf of each row; ``bins`` is features by rows."""
+        for goes_right in self._turns(bins):
+            leaf = goes_right[len(goes_right) // 2 :]
             for height in range(1, self.depth):
                 left, right = leaf[0::2], leaf[1::2] + 2**height
                 leaf = left + (right - left) * goes_right[len(left) - 1 : 2 * len(left) - 1]
@@ -73,64 +71,56 @@ class Trees:
     def shapley_values(self, bins: np.ndarray) -> np.ndarray:
         """Exact path-dependent Shapley values of the trees' sum, as features by rows.
 
-        A leaf's part in them depends only on which conditions of its path a row meets, so it is
-        tabulated once per pattern and then looked up (Yang, "Fast TreeSHAP", 2021).
+        The part of two sibling leaves in them depends only on which way a row would turn at each
+        node above those, so it is tabulated per pattern of turns (Yang, "Fast TreeSHAP", 2021).
         """
-        feature, low, high, odds, value = self._paths()
-        bits = (1 << np.arange(self.depth, dtype=np.uint8))[:, None]
-        result = np.zeros(bins.shape)
-        for start in range(0, len(value), _LEAVES_PER_STEP):
-            part = slice(start, start + _LEAVES_PER_STEP)
-            for leaf, table in enumerate(_leaf_tables(odds[part], value[part]), start):
-                used = feature[leaf] >= 0
-                tested = feature[leaf, used]
-                found = bins[tested]
-                failed = (found < low[leaf, used, None]) | (found > high[leaf, used, None])
-                pattern = (failed * bits[used]).sum(axis=0, dtype=np.uint8).astype(np.intp)
-                for position, effects in zip(tested, table[used], strict=True):
-                    result[position] += effects.take(pattern)
+        level, result = np.arange(self.depth), np.zeros(bins.shape)
+        nodes_above = (np.arange(2**self.depth)[:, None] >> (self.depth - level)) + 2**level - 1
+        for tree, goes_right in enumerate(self._turns(bins)):
+            patterns = goes_right[:1]
+            for width in 2 ** level[1:]:
+                patterns = (2 * patterns).repeat(2, axis=0) + goes_right[width - 1 : 2 * width - 1]
+            tested = self.feature[tree, nodes_above]
+            tables = _leaf_tables(tested, self.cover[tree], self.value[tree])
+            for pair in np.flatnonzero(self.cover[tree].reshape(-1, 2).any(axis=1)):
+                pattern, table = patterns[pair].astype(np.intp), tables[2 * pair : 2 * pair + 2]
+                for feature, effects in zip(tested[2 * pair], table.sum(axis=0), strict=True):
+                    result[feature] += effects.take(pattern, mode="clip")
         return result
 
-    def _paths(self) -> tuple[np.ndarray, ...]:
-        """For each reachable leaf and step: a feature, its range of bins, the share of weight in it.
+    def _turns(self, bins: np.ndarray) -> Iterator[np.ndarray]:
+        """For one tree after another, 1 where a row would go right, as nodes by rows.
 
-        Steps on one feature are merged into the first; steps that test nothing have feature -1.
+        Testing all nodes on whole columns of bytes is faster than following each row's own path.
         """
-        tree, leaf = np.nonzero(self.cover)
-        level = np.arange(self.depth)
-        node = (leaf[:, None] >> (self.depth - level)) + 2**level - 1
-        went_right = (leaf[:, None] >> (self.depth - 1 - level)) & 1 == 1
-        edge = self.last_left[tree[:, None], node]
-        feature = np.where(edge == LAST_BIN, -1, self.feature[tree[:, None], node])
-        low, high = np.where(went_right, edge + 1, 0), np.where(went_right, LAST_BIN, edge)
-        covers = np.column_stack(
-            [
-                self.cover.reshape(len(self), 2**n, -1).sum(axis=2)[tree, leaf >> (self.depth - n)]
-                for n in range(self.depth + 1)
-            ]
-        )
-        odds = covers[:, 1:] / covers[:, :-1]
-        for later in level:
-            for first in range(later):
-                again = (feature[:, later] == feature[:, first]) & (feature[:, later] >= 0)
-                low[again, first] = np.maximum(low[again, first], low[again, later])
-                high[again, first] = np.minimum(high[again, first], high[again, later])
-                odds[again, first] *= odds[again, later]
-                feature[again, later], odds[again, later] = -1, 1
-        return feature, low, high, odds, self.value[tree, leaf]
-
-
-def _leaf_tables(odds: np.ndarray, value: np.ndarray) -> np.ndarray:
-    """Each step's Shapley value for each pattern of failed steps, as leaves by steps by patterns.
+        for feature, last_left in zip(self.feature, self.last_left, strict=True):
+            yield (bins[feature] > last_left[:, None]).view(np.uint8)
+
+
+def _leaf_tables(tested: np.ndarray, cover: np.ndarray, value: np.ndarray) -> np.ndarray:
+    """A tree's Shapley values as leaves by steps by patterns, given the features ``tested``.
 
     Shapley's weights are an integral over the chance that each other feature is known. The
     integrand is a polynomial, so a few Gauss-Legendre points give it exactly.
     """
-    depth = odds.shape[1]
-    met = 1 - (np.arange(2**depth) >> np.arange(depth)[:, None] & 1)
-    swing = met - odds[:, :, None]
+    leaf, depth = np.flatnonzero(cover), tested.shape[1]
+    odds = np.ones((len(leaf), depth))
+    for height in range(depth):
+        above = cover[0::2] + cover[1::2]
+        odds[:, -1 - height], cover = cover[leaf >> height] / above[leaf >> (height + 1)], above
+
+    # The first step on a feature stands for all steps on it.
+    same = tested[leaf, :, None] == tested[leaf, None, :]
+    stands_for = same & (same.argmax(axis=2) == np.arange(depth))[:, :, None]
+    odds = np.where(stands_for, odds[:, None], 1).prod(axis=2, keepdims=True)
+    own_turns = stands_for @ 2 ** np.arange(depth)[::-1]
+    wrong_turns = leaf[:, None] ^ np.arange(2**depth)
+    swing = (own_turns[:, :, None] & wrong_turns[:, None] == 0) - odds
+
     integral = np.zeros(swing.shape)
-    for point, weight in zip(*np.polynomial.legendre.leggauss((depth + 1) // 2), strict=True):
-        factors = odds[:, :, None] + swing * ((point + 1) / 2)
+    for point, weight in zip(*_gauss_legendre((depth + 1) // 2), strict=True):
+        factors = odds + swing * ((point + 1) / 2)
         integral += weight / 2 * factors.prod(axis=1, keepdims=True) / factors
-    return value[:, None, None] * swing * integral
+    tables = np.zeros((len(value), *swing.shape[1:]))
+    tables[leaf] = value[leaf, None, None] * swing * integral
+    return tables
