@@ -47,7 +47,7 @@ def _unescape(texts: pa.Array) -> pa.Array:
 
 def decode_references(text: Column) -> Column:
     """Replace HTML5 character references, once. Only texts that may hold one leave the JVM."""
-    return F.coalesce(_unescape(F.when(text.rlike("&[#A-Za-z]"), text)), text)
+    return F.coalesce(_unescape(F.make_valid_utf8(F.when(text.rlike("&[#A-Za-z]"), text))), text)
 
 
 def display_text(text: Column | str) -> Column:

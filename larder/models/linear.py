@@ -23,6 +23,8 @@ MAX_ITERATIONS = 2000
 # The score of a class without training rows: low enough for a probability of exactly 0.
 _NEVER = -1e30
 _NO_VARIANCE = 1e-12
+# Keeps the scores of a record with an absurd count finite.
+_LARGEST_FEATURE = 1e15
 
 
 @dataclass(frozen=True)
@@ -78,7 +80,8 @@ class LinearClassifier:
 
     def margins(self, matrix: np.ndarray) -> np.ndarray:
         """The class scores, as classes by rows. Unlike BLAS, einsum rounds equal rows alike."""
-        return self.intercepts[:, None] + np.einsum("cf,rf->cr", self.coefficients, matrix)
+        bounded = matrix.clip(-_LARGEST_FEATURE, _LARGEST_FEATURE)
+        return self.intercepts[:, None] + np.einsum("cf,rf->cr", self.coefficients, bounded)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         return with_softmax_of(self.margins, rows)

@@ -37,10 +37,14 @@ def clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_training_rows(read_table(spark, data_dir, "raw_products"))
 
 
+def live_records(spark: SparkSession, data_dir: str, keep: Sequence[Column] = ()) -> DataFrame:
+    """The catalog as raw serving rows, with ``code``, ``data_sparse`` and the ``keep`` columns."""
+    return flatten_documents(spread(read_table(spark, data_dir, "product_docs")), keep)
+
+
 def live_rows(spark: SparkSession, data_dir: str, keep: Sequence[Column] = ()) -> DataFrame:
-    """The catalog as clean model inputs, with ``code``, ``data_sparse`` and the ``keep`` columns."""
-    documents = spread(read_table(spark, data_dir, "product_docs"))
-    return clean_serving_rows(flatten_documents(documents, keep))
+    """Like :func:`live_records`, cleaned into model inputs."""
+    return clean_serving_rows(live_records(spark, data_dir, keep))
 
 
 def stop_words(spark: SparkSession, data_dir: str) -> list[str]:

@@ -14,7 +14,7 @@ from larder.plans.common import clean_rows, distinct_scans, live_rows, publish
 from larder.sources.csv_files import read_barcode_list
 from larder.sources.store import StoredTable
 from larder.sources.tables import read_table
-from larder.sources.workspace import checkpoint
+from larder.sources.workspace import checkpoint, materialize
 
 
 def baseline_rows(spark: SparkSession, data_dir: str, baseline: str | None) -> DataFrame:
@@ -97,8 +97,13 @@ def drift_check_barcode_lists(
         requests = listed.withColumn("list_id", F.col("_metadata.file_name"))
     else:
         requests = read_table(spark, data_dir, "barcode_requests")
-    asked = requests.groupBy("list_id", without_float_suffix("barcode").alias("code")).count()
+    code = without_float_suffix("barcode").alias("code")
+    asked = materialize(requests.groupBy("list_id", code).count())
     products = live_rows(spark, data_dir).select("code", *MODEL_INPUTS)
+    known = products.select("code", F.lit(True).alias("known"))
+    skipped = lookup(asked, known, ["code"]).where(F.isnull("known")).drop("known")
+    publish(skipped, output, "skipped_barcodes")
+
     matched = lookup(asked, products, ["code"], "inner")
     reference = drift.value_counts(baseline_rows(spark, data_dir, baseline))
     live = drift.value_counts(matched, by=["list_id"], weight="count")
@@ -106,7 +111,7 @@ def drift_check_barcode_lists(
 
     figures = {"live_rows": F.max("live_rows"), **drift.verdict()}
     verdicts = tables.groupBy("list_id").agg(*(figure.alias(n) for n, figure in figures.items()))
-    sizes = requests.groupBy("list_id").agg(F.count(F.lit(1)).alias("requested"))
+    sizes = asked.groupBy("list_id").agg(F.sum("count").alias("requested"))
     counters = ["live_rows", "tested_columns", "drifted_columns"]
     return publish(
         sizes.join(verdicts, "list_id", "left").fillna(0, counters),

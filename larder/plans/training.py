@@ -65,6 +65,11 @@ def boosted_trees_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return _test_predictions(spark, data_dir, training.BOOSTED_TREES).drop("run_no")
 
 
+def early_stopped_trees_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test predictions of boosted trees that stop growing once held-out rows stop improving."""
+    return _test_predictions(spark, data_dir, training.EARLY_STOPPED_TREES).drop("run_no")
+
+
 def nearest_neighbour_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test predictions by the vote of the 15 nearest training rows, complete and as stubs."""
     return _test_predictions(spark, data_dir, training.VOTING).drop("run_no")

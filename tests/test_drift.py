@@ -50,17 +50,19 @@ def test_drift_needs_live_rows(spark, tables):
         drift.drift_check(spark, tables(raw_products=[], product_docs=[]))
 
 
-def test_each_csv_file_is_a_list(spark, folder, tmp_path, caplog):
+def test_each_csv_file_is_a_list(spark, folder, tmp_path, output, caplog):
     lists = tmp_path / "lists"
     lists.mkdir()
     (lists / "shop.csv").write_text("ean,note\n004.0,a\n004,b\n4,c\n")
     (lists / "other.csv").write_text("ean,note\nunknown,a\n")
-    verdicts = drift.drift_check_barcode_lists(spark, folder, lists=str(lists))
+    verdicts = drift.drift_check_barcode_lists(spark, folder, lists=str(lists), output=output)
     assert values_of(verdicts, "list_id", "requested", "live_rows", "worst_ks", "verdict") == {
         "shop.csv": (3, 2, 0.8, "DRIFT"),
         "other.csv": (1, 0, None, None),
     }
     assert reports(caplog, "list_verdicts") == [{"rows": 2, "skipped_barcodes": 2}]
+    skipped = StoredTable(spark, f"{output}/skipped_barcodes").read()
+    assert values_of(skipped, "code", "list_id") == {"4": "shop.csv", "unknown": "other.csv"}
 
 
 def test_the_sampled_check_is_exact_for_its_sample(spark, data_dir):

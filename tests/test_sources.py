@@ -210,6 +210,13 @@ def test_stripping_keeps_everything_else(spark, tables):
     assert (second["removed_fields"], second["product_json"]) == ([], '{"nutriments":[]}')
 
 
+def test_a_number_beyond_any_double_does_not_stop_stripping(spark, tables):
+    body = '{"status": 1, "product": {"a": 1e999, "nutriments": {"b": -1e999, "nova-group": 1}}}'
+    stripped = catalog.strip_leaking_fields(spark, tables(product_responses=[response(1, "1", body)]))
+    (row,) = rows_of(stripped)
+    assert json.loads(row["product_json"])["nutriments"].keys() == {"b"}
+
+
 def test_stripped_payloads_equal_the_originals_less_the_removed_keys(spark, data_dir):
     answers = read_table(spark, data_dir, "product_responses").select("response_id", "body")
     bodies = dict(answers.collect())

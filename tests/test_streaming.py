@@ -17,7 +17,7 @@ from larder.sources.store import StoredTable
 from larder.statements import statement
 from larder.streaming import products, scans
 from larder.streaming.runner import STATE_SETTINGS, StreamSettings
-from tests.helpers import assert_same_rows, at, rows_of, run_sql, values_of
+from tests.helpers import assert_same_rows, at, found, response, rows_of, run_sql, values_of
 
 SOURCES = {
     products.stream_latest_facts: "product_responses",
@@ -106,6 +106,20 @@ def test_streamed_scores_equal_batch_scores_and_are_logged_once(
     assert {tuple(line) for line in lines} == {fields}
 
 
+def test_no_response_stops_the_scoring_stream(spark, tables, packaged):
+    # Hostile payloads, made up for the test.
+    bodies = {
+        found({"additives_n": 1.7e308, "ingredients_n": -1.7e308}): 200,
+        found({"product_name": "\ud800 &#xD800; &#" + "9" * 5000}): 200,
+        found({"nutriments": {"fat_100g": 5e-324, "saturated-fat_100g": 5e-324}}): 200,
+        '{"status": 1, "product": {"additives_n": 1e999}}': 200,
+        '{"status": 1, "product": ' + "[" * 100_000: 503,
+    }
+    folder = tables(product_responses=[response(n, "1", body) for n, body in enumerate(bodies)])
+    scored = products.stream_score_lookups(spark, folder, models=packaged)
+    assert values_of(scored, "response_id", "status") == dict(enumerate(bodies.values()))
+
+
 def test_a_product_returns_to_a_history_that_it_has_left(spark, tables, output):
     folder = tables(scan_events=[scan(n, n, str(n)) for n in range(12)])
     scans.stream_scan_history(spark, folder, output=output)

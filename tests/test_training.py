@@ -9,11 +9,12 @@ from larder.columns import COUNTS, MODEL_INPUTS
 from larder.models.product_model import ModelStore
 from larder.models.training import WITH_TEXT, TrainingSet, split_for_training
 from larder.operators.leakage import LeakageError
-from larder.plans import explanations, retraining, training
+from larder.plans import explanations, retraining, scoring, training
 from larder.plans.common import clean_rows
 from larder.sources.store import StoredTable
 from larder.sources.tables import read_table
 from tests.helpers import assert_same_rows, macro_f1, rows_of, values_of
+from tests.odd_tables import odd_tables
 
 
 def test_twins_are_blanked_copies_of_a_fifth_of_each_class(spark, tiny_dir):
@@ -48,6 +49,16 @@ def test_nothing_is_fitted_on_test_rows(spark, tiny_dir):
     assert_same_rows(*(data.examples(data.featurizer).toArrow() for data in built), tolerance=1e-7)
 
 
+@pytest.mark.slow
+@pytest.mark.parametrize("rows", [3, 120])
+def test_a_model_from_few_odd_rows_still_answers_every_scan(spark, tables, rows):
+    given = odd_tables(seed=1)
+    folder = tables(**given | {"raw_products": given["raw_products"][:rows]})
+    answered = rows_of(scoring.scan_responses(spark, folder).where("status = 200"))
+    assert answered
+    assert all(sum(row["class_probabilities"]) == pytest.approx(1, abs=1e-3) for row in answered)
+
+
 def test_text_improves_the_linear_model(spark, data_dir):
     rows = rows_of(training.logistic_text_ablation(spark, data_dir))
     sides = values_of(training.stratified_split(spark, data_dir), "row_id", "side")
@@ -80,7 +91,8 @@ def test_all_six_runs_are_good_and_recorded(spark, data_dir, output):
         ranking = [row for row in rankings if row["run_id"] == run["run_id"]]
         assert len(ranking) == (72 if run["run_no"] in "345" else 0)
         assert all(row["rows_explained"] == run["n_train"] for row in ranking)
-        leading = {r["feature"] for r in ranking if (r["nova_class"], -r["importance_rank"]) >= (4, -5)}
+        ultra = [row for row in ranking if row["nova_class"] == 4]
+        leading = {row["feature"] for row in ultra if row["importance_rank"] <= 5}
         assert not ranking or leading & {"num__additives_n", "num__ingredients_n"}
 
 
