@@ -57,7 +57,7 @@ class Frequencies:
         return lookup(rows, materialize(self.tag_scores(rows, column, name)), [column])
 
     def tag_scores(self, rows: DataFrame, column: str, name: str) -> DataFrame:
-        """The encoding of each distinct tag string, so that rows are never exploded and regrouped."""
+        """The encoding of each distinct tag string, so rows are never exploded and regrouped."""
         strings = rows.select(column).distinct()
         tags = strings.withColumn("_tag", F.explode_outer(pieces(column, ",")))
         counted = lookup(tags, self.occurrences.withColumnRenamed("value", "_tag"), ["_tag"])

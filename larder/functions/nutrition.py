@@ -80,7 +80,8 @@ def headline(nova: Column, data_sparse: Column) -> Column:
         .when(nova == 3, "Processed")
         .when(nova == 4, "Ultra-processed")
     )
-    link = F.when(sparse | unbanded, " — ").when(minimal == (highs == ""), " and ").otherwise(", but ")
+    same_way = minimal == (highs == "")
+    link = F.when(sparse | unbanded, " — ").when(same_way, " and ").otherwise(", but ")
     nutrition = (
         F.when(unbanded, "nutrition data unavailable")
         .when(highs != "", F.concat(F.lit("high in "), highs))

@@ -6,6 +6,7 @@ Each is fitted on examples with the columns ``example_id`` (unique), ``nova_grou
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from typing import Protocol, runtime_checkable
 
@@ -55,14 +56,11 @@ def balanced_weight(sizes: dict[int, int]) -> Column:
     return F.element_at(double_array(share / sizes.get(nova, 1) for nova in CLASSES), F.col(LABEL))
 
 
-def laid_out(examples: DataFrame, count: int, min_per_task: int = MIN_EXAMPLES_PER_TASK) -> DataFrame:
-    """Examples in even partitions and a fixed order, whatever their stored layout.
-
-    Training makes hundreds of passes, so a task gets enough rows to outweigh its start-up.
-    """
+def task_count(examples: DataFrame, count: int, min_per_task: int = MIN_EXAMPLES_PER_TASK) -> int:
+    """Tasks for ``count`` examples. Training makes many passes, so a task gets plenty of rows."""
     cores = examples.sparkSession.sparkContext.defaultParallelism
-    tasks = max(2, min(cores, -(-count // min_per_task)), -(-count // MAX_EXAMPLES_PER_TASK))
-    return examples.repartition(tasks, "example_id").sortWithinPartitions("example_id")
+    for_speed = min(cores, math.ceil(count / min_per_task))
+    return max(2, for_speed, math.ceil(count / MAX_EXAMPLES_PER_TASK))
 
 
 def softmax(margins: np.ndarray) -> np.ndarray:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from larder.columns import CLASSES, LABEL
 from larder.functions.arrays import to_matrix
-from larder.models.base import class_sizes, contributions_by, laid_out, softmax, with_softmax_of
+from larder.models.base import class_sizes, contributions_by, softmax, task_count, with_softmax_of
 from larder.models.binning import bin_edges, to_bins
 from larder.models.trees import LAST_BIN, Trees
 from larder.operators.sampling import SEED, ticket
@@ -44,7 +44,7 @@ _WIDTH = len(CLASSES)
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """With ``patience``, a share of rows is held out and training stops once they stop improving."""
+    """With ``patience``, some rows are held out and training stops once they stop improving."""
 
     rounds: int = 300
     depth: int = 6
@@ -71,14 +71,17 @@ class BoostedClassifier:
     trees: Trees
 
     @classmethod
-    def fit(cls, examples: DataFrame, settings: BoostingSettings | None = None) -> BoostedClassifier:
+    def fit(
+        cls, examples: DataFrame, settings: BoostingSettings | None = None
+    ) -> BoostedClassifier:
         settings = settings or BoostingSettings()
         workspace.attach(examples.sparkSession)
         sizes = class_sizes(examples)
         smoothed = np.array([sizes.get(nova, 0) + 0.5 for nova in CLASSES])
         priors = np.log(smoothed / smoothed.sum())
         edges = bin_edges(examples, settings.bins)
-        blocks = _blocks(laid_out(examples, sum(sizes.values())), edges, priors, settings.seed)
+        tasks = task_count(examples, sum(sizes.values()))
+        blocks = _blocks(examples.coalesce(tasks), edges, priors, settings.seed)
         return cls(edges, priors, _boost(blocks, len(edges), settings))
 
     def margins(self, matrix: np.ndarray) -> np.ndarray:
@@ -181,7 +184,8 @@ class _Pass:
             first_cell = (slots * settings.bins).take(leaf) * sampled
             cells = np.zeros((len(self.usable[tree]), nodes * settings.bins), np.int64)
             for row, feature in zip(cells, self.usable[tree], strict=True):
-                row[:] = np.bincount(first_cell + block.bins[feature], both[tree % _WIDTH], len(row))
+                cell = first_cell + block.bins[feature]
+                row[:] = np.bincount(cell, both[tree % _WIDTH], minlength=len(row))
             sums.append(cells.reshape(-1, nodes, settings.bins)[:, 1:])
         packed = np.concatenate(sums, axis=1)
         parts = packed & (2**_WEIGHT_BITS - 1), packed >> _WEIGHT_BITS
@@ -208,7 +212,8 @@ def _blocks(examples: DataFrame, edges: np.ndarray, priors: np.ndarray, seed: in
         margins = np.repeat(priors[:, None], len(labels), axis=1)
         return _Block(bins, labels, np.frombuffer(packed.tickets, np.uint64), margins)
 
-    rows = examples.select("features", F.col(LABEL).cast("byte"), ticket("example_id", "rows", seed))
+    label = F.col(LABEL).cast("byte")
+    rows = examples.select("features", label, ticket("example_id", "rows", seed))
     return rows.mapInArrow(pack, "bins binary, labels binary, tickets binary").rdd.map(unpack)
 
 

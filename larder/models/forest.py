@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from larder.columns import CLASSES, LABEL
 from larder.functions.arrays import to_matrix
-from larder.models.base import balanced_weight, class_sizes, contributions_by, laid_out
+from larder.models.base import balanced_weight, class_sizes, contributions_by, task_count
 from larder.operators.reshaping import union_all
 from larder.operators.sampling import SEED
 from larder.session import concurrently
@@ -67,7 +67,10 @@ class ForestClassifier:
         cls, examples: DataFrame, trees: int = TREES, depth: int = DEPTH, seed: int = SEED
     ) -> ForestClassifier:
         sizes = class_sizes(examples)
-        weighted = laid_out(examples, sum(sizes.values()), _MIN_EXAMPLES_PER_TASK).select(
+        tasks = task_count(examples, sum(sizes.values()), _MIN_EXAMPLES_PER_TASK)
+        # Rows are drawn by position, so the seed decides the forest only in a fixed layout.
+        ordered = examples.repartition(tasks, "example_id").sortWithinPartitions("example_id")
+        weighted = ordered.select(
             (F.col(LABEL) - 1.0).alias("label", metadata=_ALL_CLASSES),
             balanced_weight(sizes).alias("weight"),
             array_to_vector(F.col("features")).alias("_vector"),

@@ -15,9 +15,8 @@ from pyspark.sql.types import ArrayType, DoubleType
 from larder.columns import CLASSES, LABEL
 from larder.functions.arrays import to_lists, to_matrix
 from larder.functions.numbers import double_array
-from larder.models.base import balanced_weight, class_sizes, laid_out, with_softmax_of
+from larder.models.base import balanced_weight, class_sizes, task_count, with_softmax_of
 from larder.operators.components import principal_directions, second_moments
-from larder.sources.workspace import checkpoint
 
 MAX_ITERATIONS = 2000
 # The score of a class without training rows: low enough for a probability of exactly 0.
@@ -55,10 +54,10 @@ class LinearClassifier:
         coefficients, intercepts = np.zeros((len(CLASSES), width)), np.full(len(CLASSES), _NEVER)
         intercepts[present] = 0
         if len(present) > 1 and axes.size:
-            training = laid_out(examples.withColumn("features", rotated("features")), count).select(
+            training = examples.coalesce(task_count(examples, count)).select(
                 (F.array_position(F.lit(list(sizes)), F.col(LABEL)) - 1).alias("label"),
                 balanced_weight(sizes).alias("weight"),
-                array_to_vector(F.col("features")).alias("features"),
+                array_to_vector(rotated("features")).alias("features"),
             )
             # Spark averages the losses, so the penalty is divided by the rows as well.
             model = LogisticRegression(
@@ -67,7 +66,7 @@ class LinearClassifier:
                 regParam=1 / count,
                 standardization=False,
                 maxIter=max_iterations,
-            ).fit(checkpoint(training))
+            ).fit(training)
             coefficients[present] = model.coefficientMatrix.toArray() @ axes.T
             intercepts[present] = model.interceptVector.toArray()
         return cls(coefficients, intercepts, moments.means)

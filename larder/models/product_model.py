@@ -38,7 +38,7 @@ class ProductModel:
         return encoded.select(*rows.columns, self.featurizer.vector().alias("features"))
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``features``, ``probabilities``, ``predicted_nova`` and its unrounded ``confidence``."""
+        """Add ``features``, ``probabilities``, ``predicted_nova`` and its ``confidence``."""
         return self.classifier.transform(self.featurize(rows)).withColumns(
             {
                 "predicted_nova": likeliest_class(guarded(F.col("probabilities"))),

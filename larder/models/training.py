@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -36,17 +36,19 @@ class Configuration:
     has_trees: bool = False
 
 
+NUTRIENTS_ONLY, WITH_TEXT, RANDOM_FOREST, EARLY_STOPPED_TREES, BOOSTED_TREES, VOTING = range(1, 7)
+
+_LINEAR = Configuration("logreg", LinearClassifier.fit, "text-ablation", include_frequencies=False)
 CONFIGURATIONS = {
-    1: Configuration("logreg", LinearClassifier.fit, "text-ablation", False, False),
-    2: Configuration("logreg", LinearClassifier.fit, "text-ablation", True, False),
-    3: Configuration("random_forest", ForestClassifier.fit, has_trees=True),
-    4: Configuration(
+    NUTRIENTS_ONLY: replace(_LINEAR, include_text=False),
+    WITH_TEXT: _LINEAR,
+    RANDOM_FOREST: Configuration("random_forest", ForestClassifier.fit, has_trees=True),
+    EARLY_STOPPED_TREES: Configuration(
         "hist_gbdt", partial(BoostedClassifier.fit, settings=EARLY_STOPPING), has_trees=True
     ),
-    5: Configuration("boosted_trees", BoostedClassifier.fit, has_trees=True),
-    6: Configuration("knn", NeighbourClassifier.fit),
+    BOOSTED_TREES: Configuration("boosted_trees", BoostedClassifier.fit, has_trees=True),
+    VOTING: Configuration("knn", NeighbourClassifier.fit),
 }
-NUTRIENTS_ONLY, WITH_TEXT, RANDOM_FOREST, EARLY_STOPPED_TREES, BOOSTED_TREES, VOTING = CONFIGURATIONS
 
 
 def split_for_training(clean: DataFrame) -> DataFrame:

@@ -23,8 +23,8 @@ class NeighbourClassifier:
 
     @classmethod
     def fit(cls, examples: DataFrame, neighbours: int = NEIGHBOURS) -> NeighbourClassifier:
-        voters = examples.select("example_id", LABEL, "features").toDF("point_id", "label", "vector")
-        return cls(voters, neighbours)
+        voters = examples.select("example_id", LABEL, "features")
+        return cls(voters.toDF("point_id", "label", "vector"), neighbours)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         # Numbered only once they are stored: a retried task then reads the same rows in order.

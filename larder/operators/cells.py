@@ -99,7 +99,7 @@ class CellIndex:
     def visits(
         self, queries: DataFrame, choose: Callable[[Siblings, np.ndarray, np.ndarray], np.ndarray]
     ) -> DataFrame:
-        """Each query once for every ``cell`` that ``choose(cells, vectors, bounds)`` leads it to."""
+        """Each query once for every ``cell`` that ``choose(cells, vectors, bounds)`` leads to."""
 
         def route(rows: pa.Table, cells: pa.Table) -> pa.Table:
             numbers, sizes, radii = (cells[name].to_numpy() for name in ("child", "size", "radius"))
@@ -141,7 +141,8 @@ def compare_in_tiles(
             F.expr(f"pmod(hash({side.columns[0]}), {own}s) AS {own}"),
             F.expr(f"explode(sequence(0, {other}s - 1)) AS {other}"),
         )
-        return dealt.repartition(partitions, "cell", "lane", "shard").groupBy("cell", "lane", "shard")
+        tile = "cell", "lane", "shard"
+        return dealt.repartition(partitions, *tile).groupBy(*tile)
 
     nothing = to_arrow_schema(schema).empty_table()
 
@@ -154,7 +155,9 @@ def compare_in_tiles(
     return tiles.applyInArrow(compare_tile, schema)
 
 
-def _extend(rows: DataFrame, cells: DataFrame, level: int, compare: Compare, added: str) -> DataFrame:
+def _extend(
+    rows: DataFrame, cells: DataFrame, level: int, compare: Compare, added: str
+) -> DataFrame:
     """Store ``rows`` with the columns that ``compare`` adds from the children of their cell."""
     schema = StructType([*rows.schema, *StructType.fromDDL(added)]).toNullable()
     if level > 0:

@@ -50,7 +50,9 @@ def compare(reference: DataFrame, live: DataFrame) -> DataFrame:
     """One row per column on how the ``live`` value counts differ from the ``reference`` ones."""
     is_live, present = F.col("is_live"), F.isnotnull("value")
     paired = _stacked(reference, live).groupBy("column_name", "value")
-    counts = paired.agg(sum_if(~is_live, "rows").alias("ref"), sum_if(is_live, "rows").alias("live"))
+    counts = paired.agg(
+        sum_if(~is_live, "rows").alias("ref"), sum_if(is_live, "rows").alias("live")
+    )
     steps = running_sums(
         counts,
         ["column_name"],
@@ -79,7 +81,8 @@ def compare_groups(reference: DataFrame, live: DataFrame, by: Sequence[str]) ->
     step = F.when(F.isnotnull("value"), F.col("rows")).otherwise(0)
     counts = _stacked(reference, live)
     # Live values join the reference as steps of height 0, so that each finds its match there.
-    curves = counts.withColumn("on_live", F.explode(F.array_distinct(F.array(is_live, F.lit(False)))))
+    own_and_reference = F.array_distinct(F.array(is_live, F.lit(False)))
+    curves = counts.withColumn("on_live", F.explode(own_and_reference))
     on_live = F.col("on_live")
     points = curves.groupBy(
         "on_live", *(F.when(on_live, F.col(key)).alias(key) for key in by), "column_name", "value"
@@ -127,7 +130,9 @@ def ks_p_value(statistic: Column, n: Column, m: Column) -> Column:
     below = total(F.exp(-(((2 * k - 1) * math.pi) ** 2) / (8 * square)) for k in _SERIES_TERMS)
     above = total((-1) ** (k - 1) * F.exp(-2 * k * k * square) for k in _SERIES_TERMS)
     return (
-        F.when(z < 0.1, 1.0).when(z < 1, 1 - math.sqrt(2 * math.pi) / z * below).otherwise(2 * above)
+        F.when(z < 0.1, 1.0)
+        .when(z < 1, 1 - math.sqrt(2 * math.pi) / z * below)
+        .otherwise(2 * above)
     )
 
 

@@ -43,7 +43,7 @@ def lookup(
 
     A table under ``BROADCAST_BYTES`` is broadcast. Otherwise both sides are shuffled: the rows of
     hot keys are dealt out over all partitions, each of which gets a copy of their table row.
-    Finding those keys takes a pass over ``rows``, or over ``keyed_like`` if that is cheaper to read.
+    Finding those keys takes a pass over ``rows``, or over the cheaper ``keyed_like`` if given.
     """
     added = [name for name in table.columns if name not in keys]
     is_small = estimated_bytes(table) <= BROADCAST_BYTES
@@ -67,6 +67,6 @@ def lookup(
 
 
 def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """At most ``1 / HOT_SHARE`` hashes, among them those of all keys with that share of the rows."""
+    """At most ``1 / HOT_SHARE`` hashes, among them those of all keys with that share of rows."""
     hashes = rows.select(F.xxhash64(*keys).alias("key"))
     return hashes.freqItems(["key"], HOT_SHARE).first()[0]

@@ -60,7 +60,9 @@ def nearest_neighbours(
         F.max("distance").alias("bound"), F.collect_set("cell").alias("searched")
     )
     unsettled = queries.join(bounds.where("bound > 0"), "query_id")
-    second = index.visits(unsettled, lambda cells, matrix, bound: cells.within(matrix, bound * reach))
+    second = index.visits(
+        unsettled, lambda cells, matrix, bound: cells.within(matrix, bound * reach)
+    )
     nearer = search(second.where("NOT array_contains(searched, cell)").drop("searched"))
     return _nearest(near.unionByName(nearer).drop("cell"), k)
 

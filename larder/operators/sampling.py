@@ -20,7 +20,7 @@ DROPOUT_RATE = 0.2
 
 MAX_CONTENDERS = 4096
 _TICKET_BITS = 60
-_BITS_PER_PASS = 12
+_PREFIX_BITS = range(8, _TICKET_BITS, 12)
 
 
 def ticket(key: str, purpose: str, seed: int = SEED) -> Column:
@@ -61,8 +61,8 @@ def stratified_draw(
     """
     label, number = F.col(LABEL), ticket(key, purpose, seed)
     contenders, ranges = rows, None
-    for shift in range(_TICKET_BITS - _BITS_PER_PASS, -1, -_BITS_PER_PASS):
-        prefix = F.shiftright(number, shift)
+    for bits in _PREFIX_BITS:
+        prefix = F.shiftright(number, _TICKET_BITS - bits)
         sizes = defaultdict(dict)
         for nova, start, size in contenders.groupBy(label, prefix).count().collect():
             sizes[nova][start] = size

@@ -26,7 +26,11 @@ RECORD = ("code", *RAW_INPUTS, "data_sparse")
 
 
 def lookup_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each answer of the product service as found, not found or unavailable, with the reason."""
+    """Each answer of the product service as found, not found or unavailable, with the reason.
+
+    Only a 404 or the service's own status 0 means that a product is unknown. Timeouts, other errors
+    and broken bodies are 'unavailable', so that an outage never reads as a missing product.
+    """
     answers = with_outcome(_responses(spark, data_dir))
     return answers.select("response_id", "barcode", *OUTCOME).distinct()
 
@@ -34,19 +38,27 @@ def lookup_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_product_responses(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """The found products as raw serving rows; ``unavailable_responses`` keeps the failed answers."""
+    """The found products of the product service as raw serving rows, one per response.
+
+    Numeric strings become numbers, energy comes from the kcal field, and the printed ingredients
+    stand in for missing tags. ``unavailable_responses`` keeps the failed answers for a retry.
+    """
     unavailable = F.col("outcome") == "unavailable"
     flat = flatten_responses(_responses(spark, data_dir))
     answers = materialize(flat.withColumn("body", F.when(unavailable, F.col("body"))).distinct())
     failed = answers.where(unavailable).drop(*RECORD, "outcome", "service_status")
     publish(failed, output, "unavailable_responses")
-    return answers.where(is_found()).withColumnRenamed("barcode", "code").select("response_id", *RECORD)
+    found = answers.where(is_found()).withColumnRenamed("barcode", "code")
+    return found.select("response_id", *RECORD)
 
 
-def strip_leaking_fields(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def strip_leaking_fields(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Found payloads without the catalog's own class and grade fields, all else kept.
 
-    Each stripped payload is parsed again, and the job fails if a leaking key has survived.
+    A model that saw those fields would read off the answer. Each payload is parsed again before it
+    goes to ``stripped_payloads``, and the job fails if a leaking key has survived.
     """
     found = with_outcome(_responses(spark, data_dir), leakage.JSON_OBJECT).where(is_found())
     kept = found.withColumn("kept", leakage.without_leaking_keys(F.col("product")))
@@ -59,11 +71,16 @@ def strip_leaking_fields(spark: SparkSession, data_dir: str, *, output: str | No
     survivors = leakage.leaking_keys(as_type(F.parse_json("product_json"), leakage.JSON_OBJECT))
     failure = F.raise_error(F.concat(F.lit("a leaking key survived in response "), "response_id"))
     checked = F.when(F.size(survivors) == 0, F.col("product_json")).otherwise(failure)
-    return publish(payloads.withColumn("product_json", checked).distinct(), output, "stripped_payloads")
+    stripped = payloads.distinct().withColumn("product_json", checked)
+    return publish(stripped, output, "stripped_payloads")
 
 
 def leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which sources carry class or grade fields that must never become features, and how often."""
+    """Which sources carry class or grade fields that must never become features, and how often.
+
+    A JSON record carries a field as soon as it has the key; a table row, if it has a value. The
+    training label of ``raw_products`` is exempt, and a clean source gives no row.
+    """
 
     def stored(name: str, allowed: tuple[str, ...] = ()) -> DataFrame:
         rows = read_as_stored(spark, data_dir, name)
@@ -81,17 +98,24 @@ def leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     # Every record also carries a null field, whose count is the size of its source.
     carried = F.explode(F.array_append("fields", F.lit(None).cast("string"))).alias("field_name")
-    mentions = (rows.select(F.lit(name).alias("source_name"), carried) for name, rows in sources.items())
+    mentions = (
+        rows.select(F.lit(name).alias("source_name"), carried) for name, rows in sources.items()
+    )
     counts = checkpoint(union_all(mentions).groupBy("source_name", "field_name").count())
-    sizes = counts.where(F.isnull("field_name")).select("source_name", F.col("count").alias("total_records"))
-    carriers = counts.where(F.isnotnull("field_name")).withColumnRenamed("count", "carrying_records")
+    sizes = counts.where("field_name IS NULL").selectExpr("source_name", "count AS total_records")
+    carriers = counts.where("field_name IS NOT NULL").withColumnRenamed("count", "carrying_records")
     return carriers.join(F.broadcast(sizes), "source_name")
 
 
 def upsert_product_catalog(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """The stored ``catalog``, in which each barcode has its latest known record."""
+    """The stored ``catalog``, in which each barcode has its latest known record.
+
+    It starts from the snapshot in ``product_docs``. A barcode's most recently fetched find then
+    replaces its whole record, and ``origin`` tells which happened. Failed lookups delete nothing,
+    and neither late nor repeated responses can undo a newer one.
+    """
     catalog = StoredTable(spark, f"{output_folder(spark, output)}/catalog", ["code"])
     if not catalog.exists():
         snapshot = flatten_documents(read_table(spark, data_dir, "product_docs")).select(
@@ -123,7 +147,11 @@ def merge_responses(catalog: StoredTable, responses: DataFrame) -> None:
 
 
 def barcode_list_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each handed-in list, how many rows can be scored and why the others can't."""
+    """For each handed-in list, how many rows can be scored and why the others can't.
+
+    After trimming, a row is blank, invalid (not 6 to 14 digits), not found in the catalog, or
+    found. That tells the sender of a list what to expect before any model runs.
+    """
     requests = read_table(spark, data_dir, "barcode_requests")
     code = F.col("code")
     asked = requests.groupBy("list_id", trimmed(or_empty("barcode")).alias("code")).count()

@@ -38,22 +38,39 @@ def clean_table(
 
 
 def live_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catalog documents as model inputs, cleaned like training rows, with stub records flagged."""
+    """Catalog documents as model inputs, cleaned like training rows, with stub records flagged.
+
+    Sharing one set of rules keeps the model from meeting values it never saw in training.
+    ``data_sparse`` marks a record without ingredients, categories and counts, whose prediction is
+    little more than a guess.
+    """
     return live_rows(spark, data_dir).select("code", *C.MODEL_INPUTS, "data_sparse")
 
 
 def normalize_brands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One canonical brand for each raw row, out of printed lists, entities and placeholders."""
+    """One canonical brand for each raw row, out of printed lists, entities and placeholders.
+
+    ``['Zeb &amp; Kin', 'Oth']`` becomes ``zeb & kin`` and 'N/A' becomes 'unknown', so that the
+    spellings of a brand add up to one frequency.
+    """
     return _normalized(spark, data_dir).select("row_id", C.BRANDS)
 
 
 def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each raw row's decoded name, trimmed categories and ingredients as plain words."""
+    """Each raw row's decoded name, trimmed categories and ingredients as plain words.
+
+    Names keep their case and accents, since shoppers read them. Ingredients only feed the
+    vocabulary, and keep nothing but a-z and digits.
+    """
     return _normalized(spark, data_dir).select("row_id", C.NAME, C.CATEGORIES, C.INGREDIENTS)
 
 
 def cleaning_rule_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows cleaning dropped, and how many cells each rule changed in each column."""
+    """How many rows cleaning dropped, and how many cells each rule changed in each column.
+
+    Rules count in the order in which they run, so a cell that is capped and later removed counts
+    twice. A jump in one counter points at a change in the source.
+    """
     raw = read_table(spark, data_dir, "raw_products")
     dropped = {
         "rule_name": "duplicate_code",
@@ -65,7 +82,11 @@ def cleaning_rule_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_serve_parity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For products known to both sides, whether training and serving arrive at the same inputs."""
+    """For products known to both sides, whether training and serving arrive at the same inputs.
+
+    Per input column, the pairs with the same code are counted as equal, different or missing on
+    either side. Differences reveal skew between the two routes that no test score would.
+    """
 
     def side(rows: DataFrame, name: str) -> DataFrame:
         return rows.select("code", F.struct(*C.MODEL_INPUTS).alias(name))
@@ -92,7 +113,10 @@ def train_serve_parity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_table_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean table's row count and fingerprint: the data version that training runs record."""
+    """The clean table's row count and fingerprint: the data version that training runs record.
+
+    It changes with any value or repeated row, and not with row order or file layout.
+    """
     return fingerprints(clean_rows(spark, data_dir))
 
 

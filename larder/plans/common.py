@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from larder.columns import CLASSES, LABEL
+from larder.columns import CLASSES, LABEL, MODEL_INPUTS
 from larder.features.text import stop_word_list
 from larder.operators.cleaning import clean_serving_rows, clean_training_rows
 from larder.operators.joins import spread
@@ -47,6 +47,12 @@ def live_rows(spark: SparkSession, data_dir: str, keep: Sequence[Column] = ()) -
     return clean_serving_rows(live_records(spark, data_dir, keep))
 
 
+def baseline_rows(spark: SparkSession, data_dir: str, baseline: str | None) -> DataFrame:
+    """The baseline stored with a packaged model or, without one, the clean training table."""
+    rows = StoredTable(spark, baseline).read() if baseline else clean_rows(spark, data_dir)
+    return rows.select(*MODEL_INPUTS)
+
+
 def stop_words(spark: SparkSession, data_dir: str) -> list[str]:
     return stop_word_list(read_table(spark, data_dir, "stop_words"))
 
@@ -56,7 +62,8 @@ def distinct_scans(
 ) -> DataFrame:
     """``event_id`` and ``columns`` of each scan, once: rows with the same id are copies."""
     events = read_table(spark, data_dir, "scan_events")
-    return (events if where is None else events.where(where)).select("event_id", *columns).distinct()
+    wanted = events if where is None else events.where(where)
+    return wanted.select("event_id", *columns).distinct()
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:

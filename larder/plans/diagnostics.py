@@ -34,19 +34,31 @@ Finding = tuple[str, str, float | None]
 
 
 def skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The skewness of energy and sugars before and after their correcting transforms."""
+    """The skewness of energy and sugars before and after their correcting transforms.
+
+    It shows whether the square root and the logarithm still suit the data. The figure is the
+    bias-corrected sample skewness of the reported values.
+    """
     return _skewness(clean_rows(spark, data_dir))
 
 
 def nutrient_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The correlation of every pair of nutrients, with redundant pairs flagged."""
+    """The correlation of every pair of nutrients, with redundant pairs flagged.
+
+    Each pair uses the rows that report both. From 0.9, one of the two adds nothing to a model,
+    which is why sodium is no feature beside salt.
+    """
     pairs = list(combinations(sorted(C.NUTRIENTS), 2))
     measured = profiling.correlations(clean_rows(spark, data_dir), pairs)
     return measured.withColumn("redundant", is_true(F.abs("correlation") >= REDUNDANT_FROM))
 
 
 def nutrient_pca(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Principal components of the scaled nutrients, with explained variance and ranked loadings."""
+    """Principal components of the scaled nutrients, with explained variance and ranked loadings.
+
+    They show how many independent things the eight nutrients measure. No model uses them, so that
+    explanations can name real nutrients.
+    """
     nutrients = checkpoint(clean_rows(spark, data_dir).select(*C.PANEL_NUTRIENTS))
     shares, loadings = standardized_pca(nutrients, C.PANEL_NUTRIENTS)
     rows = []
@@ -64,12 +76,20 @@ def nutrient_pca(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of the training table the 50 commonest exact category combinations cover."""
+    """How much of the training table the 50 commonest exact category combinations cover.
+
+    Low coverage is the reason to encode single tags by frequency rather than to give each
+    combination a column.
+    """
     return _coverage(clean_rows(spark, data_dir))
 
 
 def cardinality_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many brands, category combinations, tags and words the encoders will face."""
+    """About how many brands, category combinations, tags and words the encoders will face.
+
+    Occurrences are exact; distinct values come from sketches, within about 2%. They tell how large
+    the fitted tables will be, for training rows and for the live catalog.
+    """
     subjects = {
         "brands": F.array(C.BRANDS),
         "category_combos": F.array(C.CATEGORIES),
@@ -78,17 +98,19 @@ def cardinality_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     }
 
     def estimates(population: str, rows: DataFrame) -> DataFrame:
-        lists = rows.select(as_rows({"kind": n, "values": v} for n, v in enumerate(subjects.values())))
-        values = lists.select("kind", F.explode("values").alias("value")).where(F.col("value") != "")
+        lists = ({"kind": kind, "values": values} for kind, values in enumerate(subjects.values()))
+        listed = rows.select(as_rows(lists)).select("kind", F.explode("values").alias("value"))
+        values = listed.where(F.col("value") != "")
         entries = []
         for kind, subject in enumerate(subjects):
             value = F.when(F.col("kind") == kind, F.xxhash64("value"))
+            sketch = F.hll_sketch_agg(value, SKETCH_BITS)
             entries.append(
                 {
                     "population": population,
                     "subject": subject,
                     "occurrences": F.count(value),
-                    "distinct_estimate": F.hll_sketch_estimate(F.hll_sketch_agg(value, SKETCH_BITS)),
+                    "distinct_estimate": F.hll_sketch_estimate(sketch),
                 }
             )
         return summarize(values, entries)
@@ -104,7 +126,11 @@ def feature_diagnostics(
     output: str | None = None,
     text_components: int = TEXT_COMPONENTS,
 ) -> DataFrame:
-    """The feature stage's report: nulls, variances, redundancy, coverage and the matrix's shape."""
+    """The feature stage's report: nulls, variances, redundancy, coverage and the matrix's shape.
+
+    It is the evidence to read before training on a new pull, with one row per metric and subject in
+    ``feature_diagnostics``. Skewness and the text components' explained variance are logged.
+    """
     clean = materialize(clean_rows(spark, data_dir))
     return diagnose_features(clean, stop_words(spark, data_dir), output, text_components)
 
@@ -112,14 +138,14 @@ def feature_diagnostics(
 def diagnose_features(
     clean: DataFrame, stop_list: Sequence[str], output: str | None, text_components: int
 ) -> DataFrame:
-    """Write ``feature_diagnostics`` for a stored clean table. Its parts are measured side by side."""
+    """Write ``feature_diagnostics`` for a stored clean table, measuring its parts side by side."""
     spark = clean.sparkSession
     parts = concurrently(
         spark,
         lambda: _column_findings(clean),
         lambda: _redundancy_findings(clean),
         lambda: [("pc1_share", "all", standardized_pca(clean, C.PANEL_NUTRIENTS)[0][0] or None)],
-        lambda: [("top50_coverage", "all", _coverage(clean).agg(F.max("cumulative_share")).first()[0])],
+        lambda: _coverage_findings(clean),
         lambda: _matrix_findings(clean, stop_list, text_components),
     )
     findings = (
@@ -137,8 +163,9 @@ def _column_findings(clean: DataFrame) -> list[Finding]:
 
     entries = [finding("nulls", name, F.count_if(F.isnull(name))) for name in C.MEASURES]
     for name in C.PANEL_NUTRIENTS:
-        entries.append(finding("variance", name, F.var_samp(name)))
-        entries.append(finding("near_zero_variance", name, is_true(F.var_samp(name) < MIN_VARIANCE)))
+        variance = F.var_samp(name)
+        entries.append(finding("variance", name, variance))
+        entries.append(finding("near_zero_variance", name, is_true(variance < MIN_VARIANCE)))
     for row in _skewness(clean).collect():
         report("skewness", **row.asDict())
     return summarize(clean, entries).collect()
@@ -153,7 +180,14 @@ def _redundancy_findings(clean: DataFrame) -> list[Finding]:
     ]
 
 
-def _matrix_findings(clean: DataFrame, stop_list: Sequence[str], text_components: int) -> list[Finding]:
+def _coverage_findings(clean: DataFrame) -> list[Finding]:
+    (covered,) = _coverage(clean).agg(F.max("cumulative_share")).first()
+    return [("top50_coverage", "all", covered)]
+
+
+def _matrix_findings(
+    clean: DataFrame, stop_list: Sequence[str], text_components: int
+) -> list[Finding]:
     featurizer = Featurizer.fit(clean, stop_list, text_components=text_components)
     shares = featurizer.text.explained_shares
     report("text components", explained_shares=shares.tolist(), explained=shares.sum())

@@ -10,23 +10,21 @@ from larder.functions.scans import OK, without_float_suffix
 from larder.operators import drift
 from larder.operators.joins import lookup
 from larder.operators.sampling import random_rows
-from larder.plans.common import clean_rows, distinct_scans, live_rows, publish
+from larder.plans.common import baseline_rows, distinct_scans, live_rows, publish
 from larder.sources.csv_files import read_barcode_list
-from larder.sources.store import StoredTable
 from larder.sources.tables import read_table
 from larder.sources.workspace import checkpoint, materialize
 
 
-def baseline_rows(spark: SparkSession, data_dir: str, baseline: str | None) -> DataFrame:
-    """The baseline stored with a packaged model or, without one, the clean training table."""
-    rows = StoredTable(spark, baseline).read() if baseline else clean_rows(spark, data_dir)
-    return rows.select(*MODEL_INPUTS)
-
-
 def drift_check(
     spark: SparkSession, data_dir: str, *, output: str | None = None, baseline: str | None = None
 ) -> DataFrame:
-    """The live catalog against the training baseline, column by column, worst first."""
+    """The live catalog against the training baseline, column by column, worst first.
+
+    A count or nutrient has drifted if its exact Kolmogorov-Smirnov statistic reaches 0.15. All 20
+    inputs are also compared on their share of missing values, which imputation would hide. Writes
+    ``drift``; ``baseline`` names the one stored with a packaged model.
+    """
     if read_table(spark, data_dir, "product_docs").isEmpty():
         raise ValueError("there are no live rows to check")
     reference = drift.value_counts(baseline_rows(spark, data_dir, baseline))
@@ -37,10 +35,11 @@ def drift_check(
         F.when(F.isnull("ks_stat"), drift.comparable(F.abs("null_delta"))).desc(),
         "column_name",
     )
+    p_value = drift.ks_p_value(F.col("ks_stat"), F.col("ref_values"), F.col("live_values"))
     ranked = table.select(
         "column_name",
         "ks_stat",
-        drift.ks_p_value(F.col("ks_stat"), F.col("ref_values"), F.col("live_values")).alias("p_value"),
+        p_value.alias("p_value"),
         "ref_null_frac",
         "live_null_frac",
         "null_delta",
@@ -53,8 +52,13 @@ def drift_check(
 def drift_check_sampled(
     spark: SparkSession, data_dir: str, *, baseline: str | None = None, n: int = 100
 ) -> DataFrame:
-    """The quick check: ``n`` random live products against the whole training baseline."""
-    sample = checkpoint(random_rows(live_rows(spark, data_dir).select("code", *MEASURES), "code", n))
+    """The quick check: ``n`` random live products against the whole training baseline.
+
+    The same catalog gives the same sample. ``sample_codes`` lists it, so that a finding can be
+    looked into product by product.
+    """
+    products = live_rows(spark, data_dir).select("code", *MEASURES)
+    sample = checkpoint(random_rows(products, "code", n))
     codes = sample.agg(F.sort_array(F.collect_list("code"))).scalar()
     reference = drift.value_counts(baseline_rows(spark, data_dir, baseline), MEASURES)
     return drift.compare(reference, drift.value_counts(sample, MEASURES)).select(
@@ -71,7 +75,10 @@ def drift_check_sampled(
 def scan_weighted_drift(
     spark: SparkSession, data_dir: str, *, baseline: str | None = None
 ) -> DataFrame:
-    """Drift in what the model really sees: each live product counts once per successful scan."""
+    """Drift in what the model really sees: each live product counts once per successful scan.
+
+    A few products get most scans, so traffic can drift while the catalog stands still.
+    """
     scans = distinct_scans(spark, data_dir, "barcode", where=F.col("status") == OK)
     per_product = scans.groupBy(F.col("barcode").alias("code")).count()
     scanned = live_rows(spark, data_dir).join(per_product, "code")
@@ -90,11 +97,13 @@ def drift_check_barcode_lists(
 ) -> DataFrame:
     """A drift verdict for each handed-in barcode list; ``list_drift`` gets the full tables.
 
-    With ``lists``, the barcodes come from the CSV files there, and each file is a list.
+    A barcode counts as often as it is listed, less the '.0' that a spreadsheet may have added.
+    Unknown ones go to ``skipped_barcodes``. With ``lists``, the barcodes come from the CSV files
+    there, and each file is a list.
     """
     if lists:
         listed = read_barcode_list(spark, lists, or_first_column=True)
-        requests = listed.withColumn("list_id", F.col("_metadata.file_name"))
+        requests = listed.withColumnRenamed("file_name", "list_id")
     else:
         requests = read_table(spark, data_dir, "barcode_requests")
     code = without_float_suffix("barcode").alias("code")

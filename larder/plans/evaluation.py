@@ -23,7 +23,11 @@ _VIEWS = {"full": "probabilities", "stub": "stub_probabilities"}
 
 
 def confidence_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sound probability vector as a class, a confidence and the tier that shoppers see."""
+    """Each sound probability vector as a class, a confidence and the tier that shoppers see.
+
+    A stub is always 'Low information'. Otherwise a confidence under 0.6 or a lead under 15 points
+    is 'Borderline', 0.8 or more is 'Confident', and the rest is 'Fairly sure'.
+    """
     confidence, lead = F.array_max("probabilities"), lead_in_points("probabilities")
     return _sound_vectors(spark, data_dir).select(
         "prediction_id",
@@ -40,7 +44,8 @@ def prediction_guard_audit(
 ) -> DataFrame:
     """The vectors that break a scoring guard; ``faults_per_run`` counts them.
 
-    A missing stub vector is no fault, since not every run scored stubs.
+    A sound vector has four numbers from 0 to 1 that add up to 1; metrics use no others. A missing
+    stub vector is no fault, since not every run scored stubs.
     """
     expected = (F.col("input_view") == "full") | F.isnotnull("probabilities")
     checked = _vectors(spark, data_dir).where(expected)
@@ -48,23 +53,35 @@ def prediction_guard_audit(
         "prediction_id", "input_view", "run_id", vector_fault("probabilities").alias("fault")
     )
     stored = publish(faults, output, "faulty_vectors")
-    publish(stored.groupBy("run_id").agg(F.count("fault").alias("faults")), output, "faults_per_run")
+    per_run = stored.groupBy("run_id").agg(F.count("fault").alias("faults"))
+    publish(per_run, output, "faults_per_run")
     return stored
 
 
 def evaluation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accuracy, F1 scores and log loss of every run, on complete and on stub-shaped test rows."""
+    """Accuracy, F1 scores and log loss of every run, on complete and on stub-shaped test rows.
+
+    Only sound vectors are ``scored``. Macro-F1, by which runs are ranked, weighs all classes alike
+    that occur as truth or as prediction.
+    """
     return evaluate(_sound_vectors(spark, data_dir), ["run_id", "input_view"])
 
 
 def confusion_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's four-by-four confusion matrix on its complete test rows."""
+    """Each run's four-by-four confusion matrix on its complete test rows.
+
+    It shows which classes a run mixes up. Every class has its row, even without test rows.
+    """
     predictions = read_table(spark, data_dir, "run_predictions")
     return confusion_matrix(predictions.where(_is_sound("probabilities")), ["run_id"])
 
 
 def stub_flip_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per run and class, how often blanking a record turns a right prediction wrong."""
+    """Per run and class, how often blanking a record turns a right prediction wrong.
+
+    ``confident_wrong`` counts wrong stub predictions with a probability of at least 0.9: those that
+    would mislead a shopper most.
+    """
     predictions = read_table(spark, data_dir, "run_predictions")
     pairs = predictions.where(_is_sound("probabilities") & _is_sound("stub_probabilities"))
     full, stub = (likeliest_class(vector) == F.col(LABEL) for vector in _VIEWS.values())

@@ -25,26 +25,41 @@ from larder.sources.workspace import materialize
 
 
 def ratio_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each clean row's combined text, category key, sugar-to-fiber ratio and saturated share."""
+    """Each clean row's combined text, category key, sugar-to-fiber ratio and saturated share.
+
+    Fiber counts as at least 0.5 g and fat-free food has a share of 0, so no ratio is infinite. The
+    ratios use reported values only; their gaps are filled later like any other.
+    """
     return _training(spark, data_dir).select("row_id", "text_all", "category", *RATIOS)
 
 
 def category_medians(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """The imputer's table: each numeric input's exact median per category, and overall."""
+    """The imputer's table: each numeric input's exact median per category, and overall.
+
+    A category is the whole tag string. Its median is a far better guess for a gap than that of all
+    foods, which remains as the fallback. Saved as ``imputer`` for scoring.
+    """
     imputer = MedianImputer.fit(_stored(spark, data_dir, "category", *IMPUTED))
     publish_fitted(spark, imputer.save, output, "imputer")
     return imputer.listed()
 
 
 def category_medians_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The imputer's table from quantile sketches, each median within 0.2% of the middle rank."""
+    """The imputer's table from quantile sketches, each median within 0.2% of the middle rank.
+
+    It takes one pass and one shuffle, for a quick look at catalogs with very large categories.
+    """
     own_and_overall = F.explode(F.array("category", F.lit(None)))
     rows = _training(spark, data_dir).withColumn("category", own_and_overall)
     return list_medians(approximate_medians(rows, IMPUTED, ["category"]))
 
 
 def impute_live_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live products with their gaps filled from medians that only training rows have shaped."""
+    """Live products with their gaps filled from medians that only training rows have shaped.
+
+    A gap takes its category's median, or else the overall one, and the row counts how many cells
+    were filled each way. A product's result never depends on other live products.
+    """
     imputer = MedianImputer.fit(_stored(spark, data_dir, "category", *IMPUTED))
     filled = imputer.transform(_live(spark, data_dir))
     return filled.select("code", *IMPUTED, "from_category", "from_overall")
@@ -53,7 +68,11 @@ def impute_live_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def numeric_scaling_stats(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Each numeric feature's fill value, mean and spread, and whether it varies enough to keep."""
+    """Each numeric feature's fill value, mean and spread, and whether it varies enough to keep.
+
+    They are measured after imputation and after the square root of energy and the logarithm of
+    sugars have tamed their skew. Saved as ``numeric_features`` for scoring.
+    """
     numeric = NumericFeatures.fit(_stored(spark, data_dir, "category", *NUMERIC_FEATURES))
     publish_fitted(spark, numeric.save, output, "numeric_features")
     return small_table(
@@ -65,21 +84,34 @@ def numeric_scaling_stats(
 
 
 def brand_frequency_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How common each live product's brand is in the training table."""
+    """How common each live product's brand is in the training table.
+
+    One number stands in for more brands than could have a column each. A brand that training has
+    not ``seen`` gets the mean frequency of those it has.
+    """
     brands = Frequencies.of_values(clean_rows(spark, data_dir), BRANDS)
-    encoded = brands.encode_values(live_rows(spark, data_dir).select("code", BRANDS), BRANDS, "brand_freq")
+    encoded = brands.encode_values(live_rows(spark, data_dir), BRANDS, "brand_freq")
     return encoded.select("code", BRANDS, "seen", "brand_freq")
 
 
 def tag_frequency_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean training frequency of each live product's category tags."""
+    """The mean training frequency of each live product's category tags.
+
+    Exact tag combinations rarely repeat, but single tags do. Unseen tags are ignored, and a product
+    with only those gets the mean frequency of all training tags.
+    """
     tags = Frequencies.of_tags(_training(spark, data_dir), "category")
     live = _live(spark, data_dir).select("code", "category")
     return tags.encode_tags(live, "category", "tag_freq").drop("category")
 
 
 def text_vocabulary(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """The 500 commonest words and word pairs of names and ingredients, with their IDF."""
+    """The 500 commonest words and word pairs of names and ingredients, with their IDF.
+
+    Stop words are dropped before pairs are formed. A term must occur in at least 5 rows and at most
+    95% of them, since others tell products apart by accident or not at all. Saved as ``vocabulary``
+    for scoring.
+    """
     vocabulary = Vocabulary.fit(_stored(spark, data_dir, "text_all"), stop_words(spark, data_dir))
     publish_fitted(spark, vocabulary.save, output, "vocabulary")
     return small_table(
@@ -90,12 +122,17 @@ def text_vocabulary(spark: SparkSession, data_dir: str, *, output: str | None =
 
 
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each clean row's vocabulary terms, with weights whose squares add up to 1."""
+    """Each clean row's vocabulary terms, with weights whose squares add up to 1.
+
+    A weight is the term's count times its IDF. Unit length keeps long ingredient lists from
+    outweighing short ones. A text without vocabulary terms gives no row.
+    """
     documents = _stored(spark, data_dir, "row_id", "text_all")
     vocabulary = Vocabulary.fit(documents, stop_words(spark, data_dir))
     entries = F.inline(F.arrays_zip("term_ids", "term_counts", "term_weights"))
-    cells = vocabulary.transform(documents).select("row_id", entries.alias("id", "term_count", "weight"))
-    return cells.select("row_id", vocabulary.term_of(F.col("id")).alias("term"), "term_count", "weight")
+    weighted = vocabulary.transform(documents)
+    cells = weighted.select("row_id", entries.alias("term", "term_count", "weight"))
+    return cells.withColumn("term", vocabulary.term_of(F.col("term")))
 
 
 def text_components(
@@ -105,7 +142,11 @@ def text_components(
     output: str | None = None,
     components: int = TEXT_COMPONENTS,
 ) -> DataFrame:
-    """The strongest directions of the term weights, and how much variance each explains."""
+    """The strongest directions of the term weights, and how much variance each explains.
+
+    They give the models a few dense columns in place of hundreds of sparse ones, and ``top_terms``
+    hints at what each stands for. Saved as ``text_components`` for scoring.
+    """
     documents = _stored(spark, data_dir, "text_all")
     text = TextComponents.fit(documents, stop_words(spark, data_dir), components)
     publish_fitted(spark, text.save, output, "text_components")
@@ -131,7 +172,8 @@ def build_feature_matrix(
 ) -> DataFrame:
     """The clean table as the model's features: scaled numbers, frequencies and text components.
 
-    The fitted steps are saved as ``featurizer``, together with the names in matrix order.
+    A row normally has 17 + 2 + 25 values, all finite. The fitted steps are saved as ``featurizer``
+    with the names in matrix order, so that other rows can be transformed without refitting.
     """
     clean = materialize(clean_rows(spark, data_dir))
     featurizer = Featurizer.fit(

@@ -17,10 +17,14 @@ from larder.sources.workspace import checkpoint, materialize
 TARGET_PER_CLASS = 5000
 
 
-def flatten_search_hits(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def flatten_search_hits(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Every search hit as the 18 raw training columns, labelled with the class asked for.
 
-    Unreadable pages and hits with grade fields go to the table ``rejected_hits``, with the reason.
+    A hit is placed by ``page_id`` and ``hit_no``. Its values stay uncleaned, and a number that
+    can't be read is null without costing the rest of the hit. Unreadable pages and hits with grade
+    fields go to ``rejected_hits`` with the reason.
     """
     entries = search_pages.page_entries(spread(read_table(spark, data_dir, "search_pages")))
     flat = materialize(search_pages.flatten_entries(entries))
@@ -37,14 +41,16 @@ def pull_training_set(
 ) -> DataFrame:
     """The class-balanced raw training table: each class's first hits, written as CSV.
 
+    Hits count in order of page and place, up to ``target_per_class``, so that no class outweighs
+    the others in training. Replaces ``raw_training_set`` and reports the class balance.
+
     A first pass only counts each page's usable hits. Running totals of those counts tell which
     pages make the cut, and only these are flattened.
     """
     pages = read_table(spark, data_dir, "search_pages")
     entries = search_pages.page_entries(spread(pages))
-    places = materialize(
-        entries.withColumn("rejected_text", search_pages.rejected_text()).drop("hit", "unusable_body")
-    )
+    judged = entries.withColumn("rejected_text", search_pages.rejected_text())
+    places = materialize(judged.drop("hit", "unusable_body"))
     _quarantine_hits(places, output)
 
     usable = F.isnull("reject_reason")
@@ -65,7 +71,10 @@ def pull_training_set(
 
 
 def discover_barcodes(spark: SparkSession, data_dir: str, *, n: int = 100) -> DataFrame:
-    """The first ``n`` barcodes of a sweep over the search pages, for a repeatable drift check."""
+    """The first ``n`` barcodes of a sweep over the search pages, for a repeatable drift check.
+
+    Codes are taken as they are listed, repeats included. Fails if there is none.
+    """
     listed = search_pages.listed_barcodes(spread(read_table(spark, data_dir, "search_pages")))
     order = "page_id", "hit_no"
     first = checkpoint(listed.orderBy(*order).limit(n))
@@ -74,10 +83,14 @@ def discover_barcodes(spark: SparkSession, data_dir: str, *, n: int = 100) -> Da
     return first.select(F.row_number().over(Window.orderBy(*order)).alias("pick_no"), "*")
 
 
-def load_training_csv(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def load_training_csv(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """CSV records in the 18-column training schema, with missing-value tokens as nulls.
 
-    Accepted rows become the raw table ``loaded_products``; the others go to ``rejected_records``.
+    Accepted rows become the raw table ``loaded_products``. A record with the wrong number of
+    fields, a bad label or text in a number field gets a ``reject_reason`` and goes to
+    ``rejected_records``, so that nothing is lost silently. Repeated headers give no row.
     """
     records = parse_training_records(spread(read_table(spark, data_dir, "csv_records")))
     return _store_records(records, output)

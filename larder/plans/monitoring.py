@@ -24,25 +24,40 @@ QUANTILE_ACCURACY = 2000
 
 
 def service_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The service's counters: requests, errors, mean latency, predictions per class, stub scans."""
+    """The service's counters: requests, errors, mean latency, answers per class, stub scans.
+
+    A redelivered event counts once. Failures add to the latency but to no class.
+    """
     scans = distinct_scans(spark, data_dir, "status", "latency_ms", "predicted_nova", "data_sparse")
     counters = scans.agg(*service_counters())
     return counters.withColumn("avg_latency_ms", F.round("avg_latency_ms", 2))
 
 
 def scan_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each session's ten most recently scanned products; a rescan moves one to the front."""
+    """Each session's ten most recently scanned products; a rescan moves one to the front.
+
+    Only successful scans count. A product is shown by its catalog name, or else by its barcode.
+    """
     recent = recent_products(session_scans(read_table(spark, data_dir, "scan_events")))
     documents = read_table(spark, data_dir, "product_docs")
     names = documents.select(F.col("code").alias("barcode"), display_text(NAME).alias("name"))
     shown = F.when(F.col("name") != "", F.col("name")).otherwise(F.col("barcode"))
     return lookup(recent, names, ["barcode"]).select(
-        "session_id", "recency", "barcode", shown.alias("display_name"), "predicted_nova", "scanned_at"
+        "session_id",
+        "recency",
+        "barcode",
+        shown.alias("display_name"),
+        "predicted_nova",
+        "scanned_at",
     )
 
 
 def latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily median and tail latency per status, which show the timeouts that the mean hides."""
+    """Daily median and tail latency per status, which show the timeouts that the mean hides.
+
+    Days are UTC. Counts and maxima are exact; a quantile is a real latency whose rank is off by at
+    most 0.05%.
+    """
     day = utc_date("scanned_at").alias("scan_date")
     scans = distinct_scans(spark, data_dir, day, "status", "latency_ms")
     quantiles = F.percentile_approx("latency_ms", list(QUANTILES.values()), QUANTILE_ACCURACY)
@@ -55,7 +70,11 @@ def latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def served_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, how well served classes match the community's, for stub and complete records."""
+    """Per day, how well served classes match the community's, for stub and complete records.
+
+    Every scan of a labelled product counts, so this is the quality that shoppers experience rather
+    than that of a balanced test set.
+    """
     groups = "scan_date", "data_sparse"
     scans = distinct_scans(
         spark,
@@ -85,7 +104,11 @@ def served_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metrics_per_process(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The in-memory counters that each service process lost when it restarted, from raw logs."""
+    """The in-memory counters that each service process lost when it restarted, from raw logs.
+
+    An instance's lines are put in order of time, and each line that announces a loaded model starts
+    its next ``process_no``. Lines before the first belong to process 0.
+    """
     parsed = parse_lines(spread(read_table(spark, data_dir, "log_lines")))
     lines = parsed.drop("line_text", "barcode").distinct()
     starts = (F.col("kind") == "start").cast("int")

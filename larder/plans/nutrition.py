@@ -16,14 +16,22 @@ from larder.sources.tables import read_table
 
 
 def nutrient_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each live product's facts panel, four traffic lights, and fiber and protein bands."""
+    """Each live product's facts panel, four traffic lights, and fiber and protein bands.
+
+    Sugars, fat, saturated fat and salt are low, medium or high, and drinks have half the limits of
+    food. Shoppers see only reported values: a missing nutrient has no band.
+    """
     banded = live_rows(spark, data_dir).withColumns(nutrition.bands())
     beverage = nutrition.is_beverage().alias("is_beverage")
     return banded.select("code", beverage, *C.PANEL_NUTRIENTS, *nutrition.BANDS)
 
 
 def scan_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The one-line summary of each successful scan: its logged class with the product's bands."""
+    """The one-line summary of each successful scan: its logged class with the product's bands.
+
+    Processing and nutrition are told apart, as in 'Minimally processed, but high in fat'. For a
+    stub, the line withholds the class.
+    """
     logged = "barcode", "predicted_nova", "data_sparse"
     scans = distinct_scans(spark, data_dir, *logged, where=is_classified())
     banded = nutrient_bands(spark, data_dir)
@@ -35,7 +43,11 @@ def scan_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def two_axis_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each category tag and processing class, how many products have a high traffic light."""
+    """For each category tag and processing class, how many products have a high traffic light.
+
+    A product counts once under each of its tags. The table shows where the axes part: oils are
+    hardly processed but high in fat, and diet sodas the reverse.
+    """
     tags = F.explode_outer(F.array_distinct(pieces(C.CATEGORIES, ",")))
     tagged = clean_rows(spark, data_dir).withColumns(nutrition.bands()).withColumn("tag", tags)
     high = {name: is_true(F.col(f"{name}_band") == "high") for name in nutrition.TRAFFIC_LIMITS}

@@ -17,8 +17,14 @@ from larder.sources.tables import read_table
 from larder.sources.workspace import checkpoint, materialize
 
 
-def raw_quality_report(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """One row that counts every anomaly of the raw table, before any cleaning decision."""
+def raw_quality_report(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
+    """One row that counts every anomaly of the raw table, before any cleaning decision.
+
+    Every check looks at the values as they came, so counters can overlap. Those for masses count
+    cells; all others count rows. Written to ``raw_quality_report``.
+    """
     raw = cleaning.without_nans(read_table(spark, data_dir, "raw_products"))
 
     def breaches(rule: str) -> Column:
@@ -46,7 +52,11 @@ def raw_quality_report(spark: SparkSession, data_dir: str, *, output: str | None
 
 
 def duplicate_barcodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Barcodes pulled more than once: the row that cleaning keeps, and whether labels disagree."""
+    """Barcodes pulled more than once: the row that cleaning keeps, and whether labels disagree.
+
+    Codes are compared as exact text, and all null codes are one. A conflict means that the order of
+    the pull, rather than the community, decides the label that is trained on.
+    """
     raw = read_table(spark, data_dir, "raw_products")
     return profiling.repeated_groups(raw, ["code"], "row_id", C.LABEL).select(
         F.col("first_key").alias("kept_row_id"),
@@ -59,7 +69,11 @@ def duplicate_barcodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows that share their raw name and brand with others, and whether their labels conflict."""
+    """Rows that share their raw name and brand with others, and whether their labels conflict.
+
+    Such rows are usually one product in several pack sizes, and can flatter a test score by landing
+    on both sides of the split. They are only reported; ``group_row_id`` names the group.
+    """
     named = read_table(spark, data_dir, "raw_products").where(~is_blank(C.NAME))
     identity = [C.NAME, C.BRANDS]
     groups = materialize(profiling.repeated_groups(named, identity, "row_id", C.LABEL))
@@ -82,8 +96,13 @@ def near_duplicate_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing values per column before and after cleaning, with a total for each stage."""
-    stages = {"raw": read_table(spark, data_dir, "raw_products"), "clean": clean_rows(spark, data_dir)}
+    """Missing values per column before and after cleaning, with a total for each stage.
+
+    Null, NaN and the empty string are missing. The two stages side by side show what the cleaning
+    rules removed and filled.
+    """
+    raw = read_table(spark, data_dir, "raw_products")
+    stages = {"raw": raw, "clean": clean_rows(spark, data_dir)}
     return union_all(
         profiling.missing_cells(rows.drop("row_id")).select(F.lit(stage).alias("stage"), "*")
         for stage, rows in stages.items()
@@ -91,13 +110,20 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nutrient_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each raw nutrient's range, and how many of its values are physically impossible."""
+    """Each raw nutrient's range, and how many of its values are physically impossible.
+
+    Nothing can be negative, and 100 g of food hold at most 100 g of anything and 900 kcal.
+    """
     limits = {C.ENERGY: cleaning.MAX_ENERGY, **dict.fromkeys(C.MASSES, cleaning.MAX_MASS)}
     return profiling.value_ranges(read_table(spark, data_dir, "raw_products"), limits)
 
 
 def class_missingness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Class balance and missing data by class, telling zeros lost in the pull from unknown counts."""
+    """Class balance and missing data by class, telling lost zeros from unknown counts.
+
+    The source leaves out zeros, so a missing additive count beside an ingredient list is one. Gaps
+    that cluster in one class are what a model would learn in place of the food.
+    """
     raw = cleaning.without_nans(read_table(spark, data_dir, "raw_products"))
     pulled = dict(raw.groupBy(C.LABEL).count().collect())
     no_text, no_nutrients, reported = F.col("no_text"), F.col("no_nutrients"), F.col("reported")
@@ -131,7 +157,11 @@ def class_missingness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def thin_record_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per brand and overall, how much of the catalog is too thin for a confident prediction."""
+    """Per brand and overall, how much of the catalog is too thin for a confident prediction.
+
+    A thin record lacks ingredients or categories; a stub lacks both, and its counts as well. Their
+    share says how far test scores on complete records overstate what shoppers get.
+    """
     no_ingredients, no_categories = F.col("text_was_missing") == 1, F.col(C.CATEGORIES) == ""
     conditions = {
         "products": F.lit(True),

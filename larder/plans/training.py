@@ -33,45 +33,76 @@ from larder.sources.workspace import checkpoint, materialize
 
 ROUND_TRIP_TOLERANCE = 1e-6
 
+_IS_TRAIN = "side = 'train'"
+
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each clean row's side in the 80/20 split: exact within each class, the same on every run."""
+    """Each clean row's side in the 80/20 split: exact within each class, the same on every run.
+
+    Rows are drawn by a seeded hash of ``row_id``, so all runs are tested on the same rows however
+    the table is stored.
+    """
     split = with_split_side(checkpoint(clean_rows(spark, data_dir).select("row_id", LABEL)))
     figures = {"rows": F.count(LABEL), **class_balance()}
-    for side in split.groupBy("side").agg(*(f.alias(name) for name, f in figures.items())).collect():
+    sides = split.groupBy("side").agg(*(figure.alias(name) for name, figure in figures.items()))
+    for side in sides.collect():
         report("split", **side.asDict())
     return split
 
 
-def stub_augmentation(spark: SparkSession, data_dir: str, *, rate: float = DROPOUT_RATE) -> DataFrame:
-    """The clean rows plus blanked twins, so that models meet thin records in every class."""
+def stub_augmentation(
+    spark: SparkSession, data_dir: str, *, rate: float = DROPOUT_RATE
+) -> DataFrame:
+    """The clean rows plus blanked twins, so that models meet thin records in every class.
+
+    Training rows without ingredients are mostly of one class, while live ones are of all four. So
+    ``rate`` of each class is copied without ingredients, categories and counts.
+    """
     clean = materialize(clean_rows(spark, data_dir))
     augmented = with_stub_twins(clean, twin_draw(clean, rate=rate))
     return augmented.select("row_id", "is_twin", *CLEAN_COLUMNS)
 
 
 def logistic_text_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test predictions of logistic regression without text (run 1) and with it (run 2)."""
+    """Test predictions of logistic regression without text (run 1) and with it (run 2).
+
+    Both runs share split, twins and model family, so their gap is what names and ingredients add.
+    """
     return _test_predictions(spark, data_dir, training.NUTRIENTS_ONLY, training.WITH_TEXT)
 
 
 def random_forest_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test predictions of the class-balanced random forest, for complete rows and for stubs."""
+    """Test predictions of the class-balanced random forest, for complete rows and for stubs.
+
+    Its 300 trees use all features. Features and trees are fitted on the train side and its twins.
+    """
     return _test_predictions(spark, data_dir, training.RANDOM_FOREST).drop("run_no")
 
 
 def boosted_trees_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test predictions of the champion's boosted trees, for complete rows and for stubs."""
+    """Test predictions of the champion's boosted trees, for complete rows and for stubs.
+
+    It grows 300 trees of depth 6 for each class, each on 90% of the rows and features. Features and
+    trees are fitted on the train side and its twins.
+    """
     return _test_predictions(spark, data_dir, training.BOOSTED_TREES).drop("run_no")
 
 
 def early_stopped_trees_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test predictions of boosted trees that stop growing once held-out rows stop improving."""
+    """Test predictions of boosted trees that stop growing once held-out rows stop improving.
+
+    This is run 4: smaller trees on finer bins, for when the champion's fixed number of trees is
+    more than the data needs.
+    """
     return _test_predictions(spark, data_dir, training.EARLY_STOPPED_TREES).drop("run_no")
 
 
 def nearest_neighbour_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test predictions by the vote of the 15 nearest training rows, complete and as stubs."""
+    """Test predictions by the vote of the 15 nearest training rows, complete and as stubs.
+
+    The search is exact and over all features. As a model without parameters, it shows how much the
+    features alone separate the classes.
+    """
     return _test_predictions(spark, data_dir, training.VOTING).drop("run_no")
 
 
@@ -86,7 +117,12 @@ def train_run_matrix(
 ) -> DataFrame:
     """The model configurations compared on one split, on complete and stub-shaped test rows.
 
-    Appends to the tables ``runs``, ``confusion_matrices`` and ``feature_importance``.
+    Runs 1 and 2 are logistic regression without and with text, 3 is the random forest, 4 and 5 are
+    boosted trees with and without early stopping, and 6 is neighbour voting. Most live records are
+    thin, so each run also gets ``sparse_`` metrics.
+
+    Appends to ``runs``, ``confusion_matrices`` and ``feature_importance``. Fails on a grade column,
+    a missing label, or a test row among the train rows.
     """
     experiment = Experiment(training_rows(spark, data_dir), stop_words(spark, data_dir))
     trained = experiment.train(runs, dropout_rate, text_components)
@@ -109,7 +145,11 @@ def dropout_rate_sweep(
     rates: Sequence[float] = (0.0, 0.1, 0.2, 0.3),
     run_no: int = training.BOOSTED_TREES,
 ) -> DataFrame:
-    """How the share of stub twins trades accuracy on complete records against thin ones."""
+    """How the share of stub twins trades accuracy on complete records against thin ones.
+
+    Features and model are fitted anew for each rate, on the same split. The runs are appended to
+    ``runs`` in a role that bars them from becoming champion.
+    """
     experiment = Experiment(training_rows(spark, data_dir), stop_words(spark, data_dir))
     steps = (partial(experiment.train, [run_no], rate, role=SWEEP_ROLE) for rate in rates)
     trained = [run for (run,) in concurrently(spark, *steps)]
@@ -134,10 +174,14 @@ def package_champion(
     output: str | None = None,
     run_no: int = training.BOOSTED_TREES,
 ) -> DataFrame:
-    """Save the champion to ``models``, and show that the loaded copy scores every row alike."""
+    """Save the champion to ``models``, and show that the loaded copy scores every row alike.
+
+    The artifact holds the classifier and all fitted features, and needs no training table.
+    ``drift_baseline`` gets the model inputs that live data is later compared with.
+    """
     split = split_for_training(training_rows(spark, data_dir))
-    model = TrainingSet.build(split, stop_words(spark, data_dir), [run_no]).fit(run_no)
-    return package_model(model, split, output_folder(spark, output))
+    data = TrainingSet.build(split.where(_IS_TRAIN), stop_words(spark, data_dir), [run_no])
+    return package_model(data.fit(run_no), split, output_folder(spark, output))
 
 
 def package_model(model: ProductModel, clean: DataFrame, output: str) -> DataFrame:
@@ -166,13 +210,15 @@ def package_model(model: ProductModel, clean: DataFrame, output: str) -> DataFra
     return verified
 
 
-def training_set(spark: SparkSession, data_dir: str, *runs: int) -> TrainingSet:
-    """The features that ``runs`` need, fitted on the train side of the clean table."""
+def training_set(spark: SparkSession, data_dir: str, run_no: int) -> TrainingSet:
+    """The train side of the clean table alone, with the features that ``run_no`` needs."""
     split = split_for_training(training_rows(spark, data_dir))
-    return TrainingSet.build(split, stop_words(spark, data_dir), runs)
+    return TrainingSet.build(split.where(_IS_TRAIN), stop_words(spark, data_dir), [run_no])
 
 
-def serving_model(spark: SparkSession, data_dir: str, models: str | None, run_no: int) -> ProductModel:
+def serving_model(
+    spark: SparkSession, data_dir: str, models: str | None, run_no: int
+) -> ProductModel:
     """The champion saved in ``models``. Without that folder, run ``run_no`` is packaged first."""
     store = ModelStore(spark, output_folder(spark, models))
     if models is None:
@@ -181,7 +227,8 @@ def serving_model(spark: SparkSession, data_dir: str, models: str | None, run_no
 
 
 def _test_predictions(spark: SparkSession, data_dir: str, *runs: int) -> DataFrame:
-    data = training_set(spark, data_dir, *runs)
+    split = split_for_training(training_rows(spark, data_dir))
+    data = TrainingSet.build(split, stop_words(spark, data_dir), runs)
 
     def scored(run_no: int) -> DataFrame:
         return data.score_test_rows(data.fit(run_no)).withColumn("run_no", F.lit(run_no))

@@ -38,7 +38,7 @@ def build_session(
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """For the length of a block, apply those of the ``settings`` that the session has not chosen."""
+    """For the length of a block, apply those ``settings`` that the session has not chosen."""
     unchosen = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unchosen:
         spark.conf.set(key, settings[key])

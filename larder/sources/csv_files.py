@@ -83,11 +83,12 @@ def _typed(fields: DataFrame, kept: list[str]) -> DataFrame:
 def read_barcode_list(
     spark: SparkSession, location: str, column: str = "barcode", *, or_first_column: bool = False
 ) -> DataFrame:
-    """A CSV list with every field as text, so leading zeros stay, and ``column`` as ``barcode``."""
+    """The ``barcode`` in ``column``, as text so that leading zeros stay, and its ``file_name``."""
     workspace.attach(spark)
     rows = spark.read.csv(location, **READ_OPTIONS)
     if column not in rows.columns:
         if not (or_first_column and rows.columns):
             raise ValueError(f"{location} has no column {column!r}, only {rows.columns}")
         column = rows.columns[0]
-    return rows if column == "barcode" else rows.drop("barcode").withColumnRenamed(column, "barcode")
+    names = ("barcode" if name == column else f"_{n}" for n, name in enumerate(rows.columns))
+    return rows.toDF(*names).select("barcode", "_metadata.file_name")

@@ -30,7 +30,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     line = F.col("line_text")
     opens_object = line.rlike(r"\A\s*\{")
     declared = ", ".join(f"{name} variant" for name in SCAN_FIELDS)
-    parsed = J.with_json_object(lines, F.when(opens_object, line), "json", f"event string, {declared}")
+    candidate = F.when(opens_object, line)
+    parsed = J.with_json_object(lines, candidate, "json", f"event string, {declared}")
     typed = parsed.withColumns({name: read(f"json.{name}") for name, read in _READERS.items()})
     is_scan = F.col("json.event") == SCAN_EVENT
     kind = (

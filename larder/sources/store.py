@@ -54,7 +54,7 @@ class VersionedFolder:
         return next(self.newest_first(tag), None)
 
     def publish(self, write: Callable[[str], dict], tag: str | None = None) -> Version:
-        """Let ``write`` fill a new version and give its record. A ``tag`` is published only once."""
+        """Let ``write`` fill a new version and give its record. A ``tag`` is published once."""
         if tag is not None:
             if not _TAG.fullmatch(tag):
                 raise ValueError(f"a tag holds only letters, digits, '_', '.' and '-': {tag!r}")

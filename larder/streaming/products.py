@@ -12,8 +12,7 @@ from larder.functions import nutrition, scans
 from larder.operators import drift
 from larder.operators.cleaning import clean_serving_rows
 from larder.operators.joins import lookup
-from larder.plans.common import output_folder
-from larder.plans.drift import baseline_rows
+from larder.plans.common import baseline_rows, output_folder
 from larder.plans.scoring import SERVING_RUN, served
 from larder.plans.training import serving_model
 from larder.sources.product_responses import flatten_responses, is_found
@@ -39,8 +38,9 @@ def stream_score_lookups(
 ) -> DataFrame:
     """Answers scored as they arrive, by a model that is loaded once, into ``scored_lookups``.
 
-    ``scan_lines`` gets one JSON line per answer, failures included. Its latency is the time that
-    the answer's batch took.
+    Each response gets one row, with the result that batch scoring would give it or with its failure
+    status. ``scan_lines`` gets one JSON line for each; its latency is the time that the answer's
+    batch took.
     """
     folder = output_folder(spark, output)
     model = serving_model(spark, data_dir, models, run_no)
@@ -54,11 +54,14 @@ def stream_score_lookups(
         with temporary_scratch(spark):
             answers = materialize(batch)
             found = served(model, answers.where(is_found())).withColumns(nutrition.bands())
-            scored = found.select(*envelope, NAME, "data_sparse", "predicted_nova", "confidence", headline)
+            scored = found.select(
+                *envelope, NAME, "data_sparse", "predicted_nova", "confidence", headline
+            )
             failed = answers.where(~is_found()).select(*envelope)
             stored = results.append(scored.unionByName(failed, allowMissingColumns=True), tag)
         latency = round(1000 * (time.monotonic() - started), 1)
-        log.append(stored.withColumn("latency_ms", F.lit(latency)).select(scan_line().alias("value")), tag)
+        timed = stored.withColumn("latency_ms", F.lit(latency))
+        log.append(timed.select(scan_line().alias("value")), tag)
 
     answers = _clean_answers(spark, data_dir, stream)
     stream.run(spark, answers.writeStream.foreachBatch(score), f"{folder}/scored_lookups")
@@ -72,7 +75,10 @@ def stream_latest_facts(
     output: str | None = None,
     stream: StreamSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """Each product's current name and nutrient bands, kept up to date in ``latest_facts``."""
+    """Each product's current name and nutrient bands, kept up to date in ``latest_facts``.
+
+    The most recently fetched find wins, whenever it arrives. Failed lookups change nothing.
+    """
     found = _clean_answers(spark, data_dir, stream).where(is_found()).withColumns(nutrition.bands())
     facts = F.struct("response_id", "fetched_at", NAME, "data_sparse", *nutrition.BANDS)
     totals = found.groupBy("barcode").agg(
@@ -109,8 +115,9 @@ def stream_daily_drift(
             table.upsert(drift.compare_groups(reference, live, day).select(*table.keys, *figures))
 
     found = _clean_answers(spark, data_dir, stream).where(is_found())
-    totals = drift.value_counts(found.withColumn("fetch_date", scans.utc_date("fetched_at")), by=day)
-    stream.run(spark, totals.writeStream.outputMode("update").foreachBatch(refresh), f"{folder}/daily_drift")
+    dated = found.withColumn("fetch_date", scans.utc_date("fetched_at"))
+    writer = drift.value_counts(dated, by=day).writeStream.outputMode("update")
+    stream.run(spark, writer.foreachBatch(refresh), f"{folder}/daily_drift")
     return table.read(empty_as=_DAILY_DRIFT)
 
 

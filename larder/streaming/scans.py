@@ -12,8 +12,8 @@ from larder.sources.service_logs import parse_lines
 from larder.sources.store import StoredTable
 from larder.streaming.runner import DEFAULT_SETTINGS, StreamSettings
 
-_HISTORIES = """session_id bigint,
-    scans array<struct<scanned_at timestamp, event_id bigint, barcode string, predicted_nova int>>"""
+_HISTORIES = """session_id bigint, scans array<
+    struct<scanned_at timestamp, event_id bigint, barcode string, predicted_nova int>>"""
 
 
 def stream_scan_log_ingest(
@@ -33,7 +33,8 @@ def stream_scan_log_ingest(
     kept = lines.where(~F.col("kind").isin("start", "other"))
     rows = kept.withColumn("line_text", F.when(~is_scan, F.col("line_text")))
     writer = stream.once_each(rows, "line_id", "logged_at").writeStream
-    stream.run(spark, writer.format("parquet").partitionBy("kind").option("path", location), location)
+    to_files = writer.format("parquet").partitionBy("kind").option("path", location)
+    stream.run(spark, to_files, location)
     return spark.read.schema(rows.schema).parquet(location).where(is_scan).drop("kind", "line_text")
 
 
@@ -44,11 +45,15 @@ def stream_service_counters(
     output: str | None = None,
     stream: StreamSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """The service's counters per minute, kept in ``minute_counters`` across restarts."""
+    """The service's counters per minute, kept in ``minute_counters`` across restarts.
+
+    An event counts once, in the minute of its scan, however late or often it is delivered.
+    """
     minutes = _events(spark, data_dir, stream).groupBy(F.window("scanned_at", "1 minute"))
     counters = minutes.agg(*scans.service_counters())
     totals = counters.select(F.col("window.start").alias("window_start"), "*").drop("window")
-    return stream.upsert(totals, f"{output_folder(spark, output)}/minute_counters", ["window_start"])
+    location = f"{output_folder(spark, output)}/minute_counters"
+    return stream.upsert(totals, location, ["window_start"])
 
 
 def stream_error_rates(
@@ -58,15 +63,19 @@ def stream_error_rates(
     output: str | None = None,
     stream: StreamSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """Sliding hours that tell upstream outages from unknown barcodes and the service's own faults."""
-    status = F.col("status")
+    """Sliding hours that tell upstream outages from unknown barcodes and the service's faults.
+
+    A window starts every quarter of an hour, so each scan counts in four. They are kept in
+    ``error_rates``, where a rising ``unavailable_share`` is the signal to alert on.
+    """
+    status, expected = F.col("status"), (scans.OK, scans.NOT_FOUND, scans.UNAVAILABLE)
     unavailable = F.count_if(status == scans.UNAVAILABLE)
     hours = _events(spark, data_dir, stream).groupBy(F.window("scanned_at", "1 hour", "15 minutes"))
     totals = hours.agg(
         F.count(status).alias("requests"),
         F.count_if(status == scans.NOT_FOUND).alias("not_found"),
         unavailable.alias("unavailable"),
-        F.count_if(~status.isin(scans.OK, scans.NOT_FOUND, scans.UNAVAILABLE)).alias("other_errors"),
+        F.count_if(~status.isin(*expected)).alias("other_errors"),
         (unavailable / F.count(status)).alias("unavailable_share"),
     )
     bounds = (F.col(f"window.{end}").alias(f"window_{end}") for end in ("start", "end"))
@@ -91,7 +100,8 @@ def stream_scan_history(
 
     def merge(batch: DataFrame, _: int) -> None:
         if table.exists():
-            held = table.read().join(batch.select("session_id").distinct(), "session_id", "left_semi")
+            touched = batch.select("session_id").distinct()
+            held = table.read().join(touched, "session_id", "left_semi")
             batch = batch.unionByName(held.select("session_id", F.inline("scans")))
         latest_first = F.sort_array(F.collect_list(F.struct(*SCAN)), asc=False)
         table.upsert(recent_products(batch).groupBy("session_id").agg(latest_first.alias("scans")))

@@ -29,7 +29,11 @@ def found(product: object) -> str:
 
 
 def response(
-    response_id: int, barcode: str, body: str | None, minute: float = 0, http_status: int | None = 200
+    response_id: int,
+    barcode: str,
+    body: str | None,
+    minute: float = 0,
+    http_status: int | None = 200,
 ) -> dict:
     return {
         "response_id": response_id,

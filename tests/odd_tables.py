@@ -14,7 +14,7 @@ NAN = float("nan")
 CODES = [f"{n:06d}" for n in range(25)] + ["", " 000001", "000001.0", "12", "1" * 15]
 NAMES = [None, "", "\xa0", "Oat &amp; rye", " Oat bar ", "oat BAR", "Crème of the 2_b", "牛乳 milk"]
 BRANDS = [None, "", "N/A", "['A &amp; B', 'C']", "a & b", " A, B", ", B", "[]", '["O\'x"]', "É\tx"]
-TAGS = [None, [], [None], [""], ["en:beverages-x"], ["en:a-b", None, "en:a-b"], ["unknown"], ["a:b:c"]]
+TAGS = [None, [], [None], [""], ["en:beverages-x"], ["en:a-b", None, "en:a-b"], ["a:b:c", "d"]]
 AMOUNTS = [None, None, NAN, -1.0, 0.0, 0.0, 0.15, 1.5, 2.5, 5.0, 17.5, 100.0, 101.0, 900.0, 901.0]
 SCORES = [None, NAN, 0.0, 0.5, 0.5, 0.75, 1.0]
 RATES = [None, "None", "0", "-0.0", "0.2", " 0.20 ", "2e-1", "0.200002", "0.200003", ".1", "NaN"]
@@ -52,6 +52,9 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         }
         return {name: value for name, value in fields.items() if pick(range(8))}
 
+    def amounts() -> dict:
+        return {name: pick(AMOUNTS) for name in ("energy_kcal_100g", *MASSES)}
+
     def at_times_broken(text: str) -> str | None:
         return pick([text] * 6 + [None, text[:-1], "<html>", "{}", '{"status": 0}'])
 
@@ -76,7 +79,7 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         categories_tags=TAGS,
         ingredients_tags=TAGS,
         ingredients_text=NAMES,
-        nutriments=lambda: pick([None] + [{n: pick(AMOUNTS) for n in ("energy_kcal_100g", *MASSES)}] * 4),
+        nutriments=lambda: pick([None, amounts(), amounts(), amounts()]),
         nova_group=[None, 0, *classes],
         **dict.fromkeys(COUNTS, [None, 0, 3]),
     )
@@ -91,7 +94,7 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
             ingredients_pseudo_text=NAMES,
             nova_group=classes,
             **dict.fromkeys(COUNTS, [None, NAN, 1.0, 4.0]),
-            **dict.fromkeys(NUTRIENTS, AMOUNTS) | {"proteins_100g": [None] if seed % 2 else AMOUNTS},
+            **dict.fromkeys(NUTRIENTS, AMOUNTS) | {"sodium_100g": [None]},
         ),
         "product_docs": [row | {"code": CODES[row["code"] - 5]} for row in documents],
         "search_pages": rows(
@@ -112,7 +115,9 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
                 body=lambda: at_times_broken(found(product())),
             )
         ),
-        "barcode_requests": rows(60, "request_id", list_id=[0] * 9 + [*range(20)], barcode=[None, *CODES]),
+        "barcode_requests": rows(
+            60, "request_id", list_id=[0] * 9 + [*range(20)], barcode=[None, *CODES]
+        ),
         "scan_events": redelivered(
             rows(200, "event_id", scanned_at=times, session_id=[None, 1, 1, 1, 2, 3], **scan)
         ),

@@ -53,8 +53,8 @@ def test_drift_needs_live_rows(spark, tables):
 def test_each_csv_file_is_a_list(spark, folder, tmp_path, output, caplog):
     lists = tmp_path / "lists"
     lists.mkdir()
-    (lists / "shop.csv").write_text("ean,note\n004.0,a\n004,b\n4,c\n")
-    (lists / "other.csv").write_text("ean,note\nunknown,a\n")
+    (lists / "shop.csv").write_text("Barcode,note\n004.0,a\n004,b\n4,c\n")
+    (lists / "other.csv").write_text("Barcode,note\nunknown,a\n")
     verdicts = drift.drift_check_barcode_lists(spark, folder, lists=str(lists), output=output)
     assert values_of(verdicts, "list_id", "requested", "live_rows", "worst_ks", "verdict") == {
         "shop.csv": (3, 2, 0.8, "DRIFT"),

@@ -24,7 +24,8 @@ def inputs(spark, rows, schema):
 @pytest.fixture(scope="module")
 def clean(data_dir):
     """The clean table with its row features, computed without Spark."""
-    both = f"FROM ({statement('clean_training_table')}) NATURAL JOIN ({statement('ratio_features')})"
+    table, ratios = statement("clean_training_table"), statement("ratio_features")
+    both = f"FROM ({table}) NATURAL JOIN ({ratios})"
     return run_sql(data_dir, both).to_pandas().set_index("row_id").sort_index()
 
 
@@ -32,7 +33,8 @@ def clean(data_dir):
 def weights(data_dir, clean):
     """The dense TF-IDF matrix, computed without Spark."""
     cells = run_sql(data_dir, statement("tfidf_weights")).to_pandas()
-    return cells.pivot(index="row_id", columns="term", values="weight").reindex(clean.index).fillna(0)
+    dense = cells.pivot(index="row_id", columns="term", values="weight")
+    return dense.reindex(clean.index).fillna(0)
 
 
 def test_ratios(spark):
@@ -105,7 +107,8 @@ def test_the_matrix_equals_a_direct_computation(spark, data_dir, output, clean,
     numbers = numbers.fillna(numbers.median())
     scaled = (numbers - numbers.mean()) / numbers.std(ddof=0)
     assert np.allclose(np.stack(matrix.numeric_features), scaled)
-    assert np.allclose(matrix.brand_freq, clean.brands.map(clean.brands.value_counts(normalize=True)))
+    brand_shares = clean.brands.value_counts(normalize=True)
+    assert np.allclose(matrix.brand_freq, clean.brands.map(brand_shares))
     directions = np.linalg.svd(weights.values, full_matrices=False).Vh[:25]
     assert np.allclose(abs(np.stack(matrix.text_features)), abs(weights.values @ directions.T))
 

@@ -156,7 +156,7 @@ def test_boosting_ignores_partitions_blocks_and_checkpoints(sample, examples, mo
     monkeypatch.setattr(base, "MAX_EXAMPLES_PER_TASK", 100)
     monkeypatch.setattr(boosting, "_ROUNDS_PER_CHECKPOINT", 2)
     monkeypatch.setattr(boosting, "_HISTOGRAMS_PER_MERGE", 3)
-    again = BoostedClassifier.fit(examples.orderBy(F.desc("example_id")), FEW_TREES)
+    again = BoostedClassifier.fit(examples.repartition(13), FEW_TREES)
     assert np.array_equal(again.margins(sample[0]), models["boosted"].margins(sample[0]))
 
 
@@ -172,7 +172,8 @@ def expectation(trees, tree, bins, known, node=0):
     if node >= inner:
         return trees.cover[tree, node - inner], trees.value[tree, node - inner]
     left, right = (expectation(trees, tree, bins, known, 2 * node + side) for side in (1, 2))
-    feature, edge, cover = trees.feature[tree, node], trees.last_left[tree, node], left[0] + right[0]
+    feature, edge = trees.feature[tree, node], trees.last_left[tree, node]
+    cover = left[0] + right[0]
     if feature in known or edge == LAST_BIN:
         return cover, (right if bins[feature] > edge else left)[1]
     return cover, (left[0] * left[1] + right[0] * right[1]) / cover

@@ -5,7 +5,8 @@ from tests.helpers import rows_of
 
 
 def test_latency_percentiles_keep_their_rank_error(spark, data_dir):
-    events = pq.read_table(f"{data_dir}/scan_events.parquet").to_pandas().drop_duplicates("event_id")
+    delivered = pq.read_table(f"{data_dir}/scan_events.parquet").to_pandas()
+    events = delivered.drop_duplicates("event_id")
     groups = events.groupby([events.scanned_at.dt.date, "status"]).latency_ms
     rows = rows_of(monitoring.latency_percentiles(spark, data_dir))
     assert len(rows) == groups.ngroups

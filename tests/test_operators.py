@@ -96,7 +96,9 @@ def test_salting_evens_out_the_partitions(spark, frame, many_slices, monkeypatch
 
 
 @pytest.mark.parametrize("small_group_rows", [0, 100, 10_000])
-def test_medians_are_exact_on_either_path(frame, skewed, many_slices, monkeypatch, small_group_rows):
+def test_medians_are_exact_on_either_path(
+    frame, skewed, many_slices, monkeypatch, small_group_rows
+):
     monkeypatch.setattr(medians, "SMALL_GROUP_ROWS", small_group_rows)
     rows = frame.withColumn("never", F.lit(None).cast("double"))
     found = medians.exact_medians(rows, ["value", "never"], ["key"])
@@ -228,7 +230,8 @@ def search(spark, queries, points, k, reach=1.0):
 def cloud():
     """Queries and points in clusters; a third of each share one vector, and a few lie far out."""
     draw = np.random.default_rng(3)
-    vectors = draw.normal(size=(2100, 6)) + 3 * draw.normal(size=(7, 6))[draw.integers(7, size=2100)]
+    scatter, clusters = draw.normal(size=(2100, 6)), 3 * draw.normal(size=(7, 6))
+    vectors = scatter + clusters[draw.integers(7, size=2100)]
     vectors[::3] = vectors[0]
     vectors[1::500] *= 1000
     return vectors[:300], vectors[300:]

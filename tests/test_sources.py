@@ -33,7 +33,8 @@ def test_tables_may_be_json_or_csv(spark, tmp_path):
     document = {"code": "007", "ingredients_tags": ["en:sea-salt"], "nutriments": {"salt_100g": 2}}
     (tmp_path / "product_docs.json").write_text(json.dumps(document))
     live = cleaning.live_feature_rows(spark, str(tmp_path))
-    assert values_of(live, "code", "ingredients_pseudo_text", "salt_100g") == {"007": ("sea salt", 2)}
+    (row,) = rows_of(live)
+    assert (row["code"], row["ingredients_pseudo_text"], row["salt_100g"]) == ("007", "sea salt", 2)
 
     with pytest.raises(FileNotFoundError, match="barcode_requests.csv"):
         read_table(spark, str(tmp_path), "barcode_requests")
@@ -49,7 +50,12 @@ def test_a_bad_value_costs_only_itself(spark, tables, output):
         "ingredients_tags": ["en:sea-salt", None],
         "additives_n": True,
         "ingredients_n": " 3 ",
-        "nutriments": {"energy-kcal_100g": "1e2", "energy_100g": 418, "fat_100g": [1], "salt_100g": 2},
+        "nutriments": {
+            "energy-kcal_100g": "1e2",
+            "energy_100g": 418,
+            "fat_100g": [1],
+            "salt_100g": 2,
+        },
     }
     hits = [7, odd_hit, {"code": "1", "nutriscore_grade": None}, None, {"nutriments": []}]
     folder = tables(
@@ -88,7 +94,7 @@ def test_the_pull_keeps_the_first_hits_of_each_class_as_csv(spark, tables, outpu
         search_pages=[
             page(9, [{"code": "late"}]),
             page(5, [{"code": "b"}, {"code": "c"}]),
-            page(1, [{"code": "x", "nutrition_grades": "a"}, {"code": "007", "product_name": name}]),
+            page(1, [{"nutrition_grades": "a"}, {"code": "007", "product_name": name}]),
             page(2, "<html>"),
             page(3, [{"code": "only"}], nova_class=4),
         ]
@@ -190,7 +196,8 @@ def test_an_outage_never_reads_as_a_missing_product(spark, tables):
 def test_unavailable_responses_are_quarantined(spark, tables, output):
     product = {"brands": " A , B", "ingredients_tags": [None], "ingredients_text": "Oats."}
     answers = [response(1, "1", found(product)), response(2, "2", "busy", http_status=503)]
-    parsed = catalog.parse_product_responses(spark, tables(product_responses=answers), output=output)
+    folder = tables(product_responses=answers)
+    parsed = catalog.parse_product_responses(spark, folder, output=output)
     kept = "product_name", "brands", "ingredients_pseudo_text", "data_sparse"
     assert values_of(parsed, "code", *kept) == {"1": ("", "A", "Oats.", False)}
     quarantine = StoredTable(spark, f"{output}/unavailable_responses").read()
@@ -212,7 +219,8 @@ def test_stripping_keeps_everything_else(spark, tables):
 
 def test_a_number_beyond_any_double_does_not_stop_stripping(spark, tables):
     body = '{"status": 1, "product": {"a": 1e999, "nutriments": {"b": -1e999, "nova-group": 1}}}'
-    stripped = catalog.strip_leaking_fields(spark, tables(product_responses=[response(1, "1", body)]))
+    folder = tables(product_responses=[response(1, "1", body)])
+    stripped = catalog.strip_leaking_fields(spark, folder)
     (row,) = rows_of(stripped)
     assert json.loads(row["product_json"])["nutriments"].keys() == {"b"}
 

@@ -84,7 +84,8 @@ def test_streamed_scores_equal_batch_scores_and_are_logged_once(
     spark, tiny_dir, tables, packaged, output, monkeypatch
 ):
     def run(**arrived):
-        return products.stream_score_lookups(spark, tables(**arrived), output=output, models=packaged)
+        folder = tables(**arrived)
+        return products.stream_score_lookups(spark, folder, output=output, models=packaged)
 
     early, late = deliveries(tiny_dir, "product_responses")
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
