@@ -11,7 +11,9 @@ from larder.functions.numbers import all_of
 
 BROADCAST_BYTES = 16 << 20
 TASK_BYTES = 64 << 20
-HOT_SHARE = 0.001
+MAX_HOT_KEYS = 1000
+
+_SAMPLE_SHARE = 0.01
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -52,12 +54,12 @@ def lookup(
     if is_small:
         return rows.join(F.broadcast(entries), matches, how).select(*rows.columns, *added)
 
-    hot = _hot_key_hashes(rows if keyed_like is None else keyed_like, keys)
+    hot = ", ".join(map(str, _hot_key_hashes(rows if keyed_like is None else keyed_like, keys)))
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def salts(prefix: str) -> Column:
-        is_hot = F.xxhash64(*(prefix + key for key in keys)).isin(hot)
-        return F.when(is_hot, partitions).otherwise(1)
+        key_hash = f"hash({', '.join(prefix + key for key in keys)})"
+        return F.expr(f"if({key_hash} IN ({hot or 'NULL'}), {partitions}, 1)")
 
     # Hot rows stay as spread out as they came in, and a retried task salts them the same way.
     salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), salts("")))
@@ -67,6 +69,7 @@ def lookup(
 
 
 def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """At most ``1 / HOT_SHARE`` hashes, among them those of all keys with that share of rows."""
-    hashes = rows.select(F.xxhash64(*keys).alias("key"))
-    return hashes.freqItems(["key"], HOT_SHARE).first()[0]
+    """Hashes of the commonest keys, going by a sample. They decide only where rows are joined."""
+    sample = rows.select(F.hash(*keys).alias("key")).sample(_SAMPLE_SHARE, seed=0)
+    repeated = sample.groupBy("key").count().where("count > 2")
+    return [row.key for row in repeated.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]

@@ -160,6 +160,22 @@ def test_boosting_ignores_partitions_blocks_and_checkpoints(sample, examples, mo
     assert np.array_equal(again.margins(sample[0]), models["boosted"].margins(sample[0]))
 
 
+def test_boosting_survives_the_loss_of_all_cached_blocks(
+    spark, sample, examples, models, monkeypatch
+):
+    grow = boosting._grow
+
+    def lose_blocks_and_grow(*arguments):
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+        grow(*arguments)
+
+    monkeypatch.setattr(boosting, "_grow", lose_blocks_and_grow)
+    monkeypatch.setattr(boosting, "_ROUNDS_PER_CHECKPOINT", 2)
+    again = BoostedClassifier.fit(examples, FEW_TREES)
+    assert np.array_equal(again.margins(sample[0]), models["boosted"].margins(sample[0]))
+
+
 def test_boosting_stops_when_held_out_rows_stop_improving(spark, sample):
     noise = as_examples(spark, sample[0], np.random.default_rng(1).integers(1, 5, 900))
     model = BoostedClassifier.fit(noise, replace(FEW_TREES, rounds=60, patience=3))
