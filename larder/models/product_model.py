@@ -18,6 +18,7 @@ from larder.operators.leakage import forbid_leaks
 from larder.sources.store import VersionedFolder
 
 CHAMPION = "champion"
+CANDIDATE = "candidate"
 
 _CLASSIFIER_TYPES = {
     kind.__name__: kind
@@ -63,20 +64,30 @@ class ProductModel:
 
 
 class ModelStore:
-    """Saved models under aliases. A version is a folder of Parquet and JSON that can be moved."""
+    """Saved models, and aliases that point at them. The folder can be moved as a whole."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location
+        self.artifacts = VersionedFolder(spark, f"{location}/artifacts")
 
-    def publish(self, model: ProductModel, alias: str = CHAMPION) -> None:
-        self._versions(alias).publish(model.save)
+    def publish(self, model: ProductModel, alias: str = CHAMPION) -> str:
+        """Save ``model`` under ``alias``, and return the name of its artifact."""
+        artifact = self.artifacts.publish(model.save).name
+        self.point(alias, artifact)
+        return artifact
+
+    def point(self, alias: str, artifact: str) -> None:
+        """Move ``alias`` to a saved artifact, to promote it or to roll back to it."""
+        name = self.artifacts.named(artifact).name
+        self._history(alias).publish(lambda _: {"artifact": name})
 
     def load(self, alias: str = CHAMPION) -> ProductModel:
-        version = self._versions(alias).latest()
-        if version is None:
+        pointer = self._history(alias).latest()
+        if pointer is None:
             raise FileNotFoundError(f"no model {alias!r} in {self.location}; package one first")
+        version = self.artifacts.named(pointer.record["artifact"])
         return ProductModel.load(self.spark, version.folder, version.record)
 
-    def _versions(self, alias: str) -> VersionedFolder:
-        return VersionedFolder(self.spark, f"{self.location}/{alias}")
+    def _history(self, alias: str) -> VersionedFolder:
+        return VersionedFolder(self.spark, f"{self.location}/aliases/{alias}")

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from larder.functions.arrays import masked_lists, row_runs, squared_distances, to_matrix
 from larder.operators.joins import lookup, spread
 from larder.operators.ranking import top_per_group
+from larder.session import shuffle_partitions
 from larder.sources.workspace import materialize
 
 FAN_OUT = 1000
@@ -133,7 +134,7 @@ def compare_in_tiles(
 
     lanes, shards = parts(rows, TILE_ROWS, "lanes"), parts(partners, TILE_PARTNERS, "shards")
     grid = materialize(lanes.join(shards, "cell"))
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
 
     def tiled(side: DataFrame, own: str, other: str) -> GroupedData:
         dealt = lookup(side, grid, ["cell"], "inner").select(

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from larder.operators.medians import column_medians
 from larder.operators.profiling import correlations
+from larder.session import shuffle_partitions
 
 
 class Moments(NamedTuple):
@@ -35,8 +36,9 @@ def second_moments(
         i, j = np.nonzero(np.triu(products))
         yield pa.record_batch({"i": i, "j": j, "product": products[i, j]})
 
-    # Every task sends a whole matrix, so there are only a few tasks per core.
-    tasks = 4 * rows.sparkSession.sparkContext.defaultParallelism
+    # Every task sends a whole matrix, so their number follows the cluster and not the data.
+    spark = rows.sparkSession
+    tasks = max(4 * spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
     cells = rows.coalesce(tasks).mapInArrow(partial_sums, "i bigint, j bigint, product double")
     i, j, summed = (part.to_numpy() for part in cells.groupBy("i", "j").sum("product").toArrow())
     products = np.zeros((width + 1, width + 1))

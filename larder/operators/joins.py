@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.numbers import all_of
+from larder.session import shuffle_partitions
 
 BROADCAST_BYTES = 16 << 20
 TASK_BYTES = 64 << 20
@@ -55,7 +56,7 @@ def lookup(
         return rows.join(F.broadcast(entries), matches, how).select(*rows.columns, *added)
 
     hot = ", ".join(map(str, _hot_key_hashes(rows if keyed_like is None else keyed_like, keys)))
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
 
     def salts(prefix: str) -> Column:
         key_hash = f"hash({', '.join(prefix + key for key in keys)})"

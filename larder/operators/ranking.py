@@ -54,7 +54,7 @@ def running_sums(rows: DataFrame, by: Sequence[str], order: Order, **amounts: Co
     for name, amount in amounts.items():
         carried[f"_before_{name}"] = F.sum(F.sum(amount)).over(earlier)
         carried[f"_all_{name}"] = F.sum(F.sum(amount)).over(group)
-        sums[name] = F.sum(amount).over(so_far) + F.zeroifnull(f"_before_{name}")
+        sums[name] = F.sum(amount).over(so_far) + F.coalesce(f"_before_{name}", F.lit(0))
         sums[f"{name}_total"] = F.coalesce(f"_all_{name}", F.sum(amount).over(whole))
     return _with_carried(sliced, by, carried).withColumns(sums).drop(_SLICE, *carried)
 
@@ -89,7 +89,9 @@ def _with_carried(sliced: DataFrame, by: Sequence[str], carried: dict[str, Colum
     Only the first and last group of a slice can reach into another, so what is broadcast has at
     most two rows per slice.
     """
-    keys = [_SLICE, *by]
+    keys, slices = [_SLICE, *by], sliced.rdd.getNumPartitions()
+    if slices <= 1:
+        return sliced.withColumns(dict.fromkeys(carried, F.lit(None)))
     spanning = (
         sliced.groupBy(*keys)
         .agg(
@@ -101,5 +103,5 @@ def _with_carried(sliced: DataFrame, by: Sequence[str], carried: dict[str, Colum
     )
     same_place = all_of(F.col(key).eqNullSafe(F.col(f"_of_{key}")) for key in keys)
     # One slice per task. Left to itself, the window would hash them and pile several onto one.
-    placed = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), _SLICE)
+    placed = sliced.repartitionById(slices, _SLICE)
     return placed.join(F.broadcast(spanning), same_place, "left").select(*sliced.columns, *carried)

@@ -13,7 +13,7 @@ from larder.features.text import TEXT_COMPONENTS
 from larder.functions.numbers import array_sum
 from larder.functions.predictions import likeliest_class
 from larder.models import training
-from larder.models.product_model import ModelStore, ProductModel
+from larder.models.product_model import CANDIDATE, CHAMPION, ModelStore, ProductModel
 from larder.models.registry import SWEEP_ROLE
 from larder.models.tracking import STUB_METRICS, Experiment
 from larder.models.training import TrainingSet, split_for_training
@@ -185,28 +185,18 @@ def package_champion(
 
 
 def package_model(model: ProductModel, clean: DataFrame, output: str) -> DataFrame:
-    """Publish ``model`` as champion with its ``drift_baseline``; fail if it loads differently."""
-    store = ModelStore(clean.sparkSession, f"{output}/models")
-    store.publish(model)
-    publish(clean.select(*MODEL_INPUTS), output, "drift_baseline")
+    """Save ``model`` with its ``drift_baseline``, and return how its loaded copy compares.
 
-    inputs = clean.select("row_id", *MODEL_INPUTS)
-    fitted = model.predict(inputs).select("row_id", "predicted_nova", "confidence")
-    reloaded = (
-        store.load()
-        .predict(inputs)
-        .select("row_id", "predicted_nova", "confidence", "probabilities")
-        .toDF("row_id", "reloaded_nova", "reloaded_confidence", "probabilities")
-    )
-    agrees = (
-        (F.col("predicted_nova") == F.col("reloaded_nova"))
-        & (F.abs(F.col("confidence") - F.col("reloaded_confidence")) <= ROUND_TRIP_TOLERANCE)
-        & (F.abs(array_sum("probabilities") - 1) <= ROUND_TRIP_TOLERANCE)
-    )
-    both = clean.select("row_id", LABEL).join(fitted, "row_id").join(reloaded, "row_id")
-    verified = materialize(both.withColumn("round_trip_ok", agrees).drop("probabilities"))
+    It is saved as a candidate, and the champion alias moves to it only if all rows agree.
+    """
+    store = ModelStore(clean.sparkSession, f"{output}/models")
+    artifact = store.publish(model, CANDIDATE)
+    verified = materialize(_round_trip(model, store.load(CANDIDATE), clean))
     if differing := verified.where(~F.col("round_trip_ok")).first():
         raise RuntimeError(f"the saved model scores row {differing.row_id} differently")
+    publish(clean.select(*MODEL_INPUTS), output, "drift_baseline")
+    store.point(CHAMPION, artifact)
+    report("packaged", artifact=artifact, features=len(store.load(CHAMPION).featurizer.names))
     return verified
 
 
@@ -226,6 +216,24 @@ def serving_model(
     return store.load()
 
 
+def _round_trip(model: ProductModel, loaded: ProductModel, clean: DataFrame) -> DataFrame:
+    inputs = clean.select("row_id", *MODEL_INPUTS)
+    fitted = model.predict(inputs).select("row_id", "predicted_nova", "confidence")
+    reloaded = loaded.predict(inputs).select(
+        "row_id",
+        F.col("predicted_nova").alias("reloaded_nova"),
+        F.col("confidence").alias("reloaded_confidence"),
+        array_sum("probabilities").alias("total"),
+    )
+    agrees = (
+        (F.col("predicted_nova") == F.col("reloaded_nova"))
+        & (F.abs(F.col("confidence") - F.col("reloaded_confidence")) <= ROUND_TRIP_TOLERANCE)
+        & (F.abs(F.col("total") - 1) <= ROUND_TRIP_TOLERANCE)
+    )
+    both = clean.select("row_id", LABEL).join(fitted, "row_id").join(reloaded, "row_id")
+    return both.withColumn("round_trip_ok", agrees).drop("total")
+
+
 def _test_predictions(spark: SparkSession, data_dir: str, *runs: int) -> DataFrame:
     split = split_for_training(training_rows(spark, data_dir))
     data = TrainingSet.build(split, stop_words(spark, data_dir), runs)

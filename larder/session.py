@@ -36,6 +36,10 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """For the length of a block, apply those ``settings`` that the session has not chosen."""

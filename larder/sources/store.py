@@ -34,6 +34,10 @@ class Version:
     folder: str
     record: dict
 
+    @property
+    def name(self) -> str:
+        return self.folder.rpartition("/")[2]
+
 
 class VersionedFolder:
     """A folder of numbered versions, each finished by a JSON record."""
@@ -46,9 +50,13 @@ class VersionedFolder:
     def newest_first(self, tag: str | None = None) -> Iterator[Version]:
         """The finished versions; with ``tag``, only those published under it."""
         for name in reversed(self._names()):
-            folder = f"{self.location}/{name[0]}"
-            if tag in (None, name[2]) and files.exists(self.spark, f"{folder}/{RECORD_FILE}"):
-                yield Version(folder, files.read_json(self.spark, f"{folder}/{RECORD_FILE}"))
+            if tag in (None, name[2]) and (version := self._finished(name[0])):
+                yield version
+
+    def named(self, name: str) -> Version:
+        if version := self._finished(name):
+            return version
+        raise FileNotFoundError(f"no finished version {name!r} in {self.location}")
 
     def latest(self, tag: str | None = None) -> Version | None:
         return next(self.newest_first(tag), None)
@@ -66,6 +74,12 @@ class VersionedFolder:
         files.write_json(self.spark, f"{folder}/{RECORD_FILE}", record)
         return Version(folder, record)
 
+    def _finished(self, name: str) -> Version | None:
+        folder = f"{self.location}/{name}"
+        if not files.exists(self.spark, f"{folder}/{RECORD_FILE}"):
+            return None
+        return Version(folder, files.read_json(self.spark, f"{folder}/{RECORD_FILE}"))
+
     def _names(self) -> list[re.Match]:
         matches = map(_VERSION_NAME.fullmatch, files.child_names(self.spark, self.location))
         return [match for match in matches if match]

@@ -71,6 +71,16 @@ def test_a_grade_column_stops_cleaning(spark, tiny_dir, output, column):
         cleaning.clean_table(spark, f"{output}/graded", output)
 
 
+def test_the_data_version_ignores_what_cleaning_removes(spark, tables):
+    def version(folder, *products):
+        data_dir = tables(folder, raw_products=raw_rows(*products))
+        return cleaning.clean_table_fingerprint(spark, data_dir).first()
+
+    plain = version("plain", {"brands": "a"})
+    assert version("dirty", {"brands": "['A']"}, {"code": "0"}) == plain
+    assert version("other", {"brands": "b"}) != plain
+
+
 def test_a_nested_class_field_stops_serving(spark):
     rows = small_table(spark, [], "code string, extra array<struct<`nova-group_100g` int>>")
     with pytest.raises(LeakageError, match="extra.nova-group_100g"):

@@ -63,6 +63,17 @@ def test_gaps_take_the_category_median_and_then_the_overall_one(spark):
     }
 
 
+def test_sketched_medians_cover_the_same_groups_within_their_rank_error(spark, data_dir, clean):
+    sketched = features.category_medians_approx(spark, data_dir).toArrow()
+    exact = run_sql(data_dir, statement("category_medians"))
+    assert_same_rows(sketched.drop_columns("median_value"), exact.drop_columns("median_value"))
+    groups = dict(iter(clean.groupby("category")))
+    for row in sketched.to_pylist():
+        values = (clean if row["is_overall"] else groups[row["category"]])[row["feature"]].values
+        beside = (values < row["median_value"]).sum(), (values > row["median_value"]).sum()
+        assert max(beside) <= 0.505 * row["observed"]
+
+
 def test_unseen_values_and_tags_get_the_mean_frequency(spark):
     def column(*values):
         return small_table(spark, [[value] for value in values], "v string")

@@ -1,3 +1,5 @@
+"""Column expressions, case by case. All garbled texts here are made up for the tests."""
+
 import sys
 
 import pytest

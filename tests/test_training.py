@@ -127,6 +127,20 @@ def test_the_packaged_champion_is_portable_and_explains_its_margins(spark, data_
     assert (rebuilt - scores.class_score.first()).abs().max() < 1e-9
 
 
+def test_a_model_that_loads_differently_does_not_become_champion(
+    spark, tiny_dir, packaged, output, monkeypatch
+):
+    model, store = ModelStore(spark, packaged).load(), ModelStore(spark, f"{output}/models")
+    store.publish(model)
+    damaged = model.classifier.save(output) | {"intercepts": [9.0, 0.0, 0.0, 0.0]}
+    monkeypatch.setattr(type(model.classifier), "save", lambda *_: damaged)
+    with pytest.raises(RuntimeError, match="differently"):
+        training.package_model(model, clean_rows(spark, tiny_dir), output)
+    assert list(store.load().classifier.intercepts) == list(model.classifier.intercepts)
+    with pytest.raises(FileNotFoundError, match="no finished version"):
+        store.point("champion", "00000009")
+
+
 @pytest.mark.slow
 def test_retraining_redoes_only_what_changed(spark, tiny_dir):
     passes = rows_of(retraining.retrain_with_resume(spark, tiny_dir, runs=[1]))
