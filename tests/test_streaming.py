@@ -10,14 +10,25 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from larder.models.product_model import ModelStore
+from larder.models.training import EARLY_STOPPED_TREES, RANDOM_FOREST
 from larder.operators.cleaning import clean_serving_rows
 from larder.plans import catalog
-from larder.plans.scoring import served
+from larder.plans.scoring import scan_responses, served
+from larder.plans.training import package_champion
 from larder.sources.store import StoredTable
 from larder.statements import statement
 from larder.streaming import products, scans
 from larder.streaming.runner import STATE_SETTINGS, StreamSettings
-from tests.helpers import assert_same_rows, at, found, response, rows_of, run_sql, values_of
+from tests.helpers import (
+    assert_same_rows,
+    at,
+    found,
+    macro_f1,
+    response,
+    rows_of,
+    run_sql,
+    values_of,
+)
 
 SOURCES = {
     products.stream_latest_facts: "product_responses",
@@ -100,6 +111,11 @@ def test_streamed_scores_equal_batch_scores_and_are_logged_once(
     shared = "response_id", "product_name", "data_sparse", "predicted_nova", "confidence"
     assert values_of(streamed.where("status = 200"), *shared) == values_of(batch, *shared)
 
+    stored = "SELECT response_id, body->>'$.product.nova_group' AS nova FROM product_responses"
+    labelled = run_sql(tiny_dir, f"{stored} WHERE json_valid(body)").drop_null().to_pylist()
+    predicted = values_of(streamed, "response_id", "predicted_nova")
+    assert macro_f1((int(row["nova"]), predicted[row["response_id"]]) for row in labelled) >= 0.55
+
     log = rows_of(StoredTable(spark, f"{output}/scan_lines").read())
     lines = [json.loads(row["value"]) for row in log]
     assert sorted(line["status"] for line in lines) == sorted(statuses.values())
@@ -121,6 +137,27 @@ def test_no_response_stops_the_scoring_stream(spark, tables, packaged):
     assert values_of(scored, "response_id", "status") == dict(enumerate(bodies.values()))
 
 
+@pytest.mark.slow
+@pytest.mark.parametrize("run_no", [RANDOM_FOREST, EARLY_STOPPED_TREES])
+def test_a_tree_model_serves_streams_and_scans_too(spark, tiny_dir, output, run_no):
+    package_champion(spark, tiny_dir, output=output, run_no=run_no)
+    for job in products.stream_score_lookups, scan_responses:
+        answered = rows_of(job(spark, tiny_dir, models=f"{output}/models").where("status = 200"))
+        assert {row["predicted_nova"] for row in answered} == {1, 2, 3, 4}
+
+
+def test_broken_scan_lines_are_quarantined_once(spark, tables, output):
+    # Damaged log lines, made up for the test.
+    texts = ['{"event": "predict", "barc', '{"event": "predict"}', "GET /health 200"]
+    lines = [
+        {"line_id": n, "logged_at": at(0), "instance_id": 1, "line_text": text}
+        for n, text in enumerate(texts)
+    ]
+    assert scans.stream_scan_log_ingest(spark, tables(log_lines=lines * 2), output=output).isEmpty()
+    kept = values_of(spark.read.parquet(f"{output}/scan_log"), "kind", "line_text")
+    assert kept == {"broken_json": texts[0], "incomplete_scan": texts[1]}
+
+
 def test_a_product_returns_to_a_history_that_it_has_left(spark, tables, output):
     folder = tables(scan_events=[scan(n, n, str(n)) for n in range(12)])
     scans.stream_scan_history(spark, folder, output=output)
