@@ -12,31 +12,22 @@ rounds leave. Gradients are summed as integers, so the model is the same for any
 
 from __future__ import annotations
 
-import gc
 import math
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, fields
-from functools import cache, reduce
-from typing import NamedTuple
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.sql import Column, DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from larder.columns import CLASSES, LABEL
-from larder.functions.arrays import to_matrix
-from larder.models.base import class_sizes, contributions_by, softmax, task_count, with_softmax_of
+from larder.columns import CLASSES
+from larder.models.base import class_sizes, contributions_by, task_count, with_softmax_of
 from larder.models.binning import bin_edges, to_bins
+from larder.models.histograms import UNITS, Block, Pass, Sums, to_blocks
 from larder.models.trees import LAST_BIN, Trees
-from larder.operators.sampling import SEED, ticket
+from larder.operators.sampling import SEED
 from larder.sources import workspace
 
-# Weights and gradients are whole multiples of 1 / _UNITS. A block's two sums fit one double.
-_BLOCK_ROWS = 2**13
-_UNITS = 2**14
-_WEIGHT_BITS = 26
 _ROUNDS_PER_CHECKPOINT = 20
 _HISTOGRAMS_PER_MERGE = 32
 _WIDTH = len(CLASSES)
@@ -81,7 +72,7 @@ class BoostedClassifier:
         priors = np.log(smoothed / smoothed.sum())
         edges = bin_edges(examples, settings.bins)
         tasks = task_count(examples, sum(sizes.values()))
-        blocks = _blocks(examples.coalesce(tasks), edges, priors, settings.seed)
+        blocks = to_blocks(examples.coalesce(tasks), edges, priors, settings.seed)
         return cls(edges, priors, _boost(blocks, len(edges), settings))
 
     def margins(self, matrix: np.ndarray) -> np.ndarray:
@@ -115,109 +106,12 @@ class BoostedClassifier:
         return cls(np.array(record["edges"]), np.array(record["priors"]), trees)
 
 
-class _Block(NamedTuple):
-    """Some examples: their bins as features by rows, and their margins as classes by rows."""
-
-    bins: np.ndarray
-    labels: np.ndarray
-    tickets: np.ndarray
-    margins: np.ndarray
-
-    def after(self, trees: Trees) -> _Block:
-        return self._replace(margins=self.margins + trees.margins(self.bins))
-
-
-class _Sums(NamedTuple):
-    """Weights and gradients by usable feature, open node and bin, and the held-out rows' loss."""
-
-    histograms: np.ndarray
-    holdout_loss: int
-
-    def plus(self, other: _Sums) -> _Sums:
-        histograms = np.add(self.histograms, other.histograms, dtype=np.int64)
-        return _Sums(histograms, self.holdout_loss + other.holdout_loss)
-
-    def compact(self) -> _Sums:
-        narrow = self.histograms.astype(np.int32, copy=False)
-        return self._replace(histograms=narrow) if np.array_equal(narrow, self.histograms) else self
-
-
-@dataclass(frozen=True)
-class _Pass:
-    """What a task needs to sum up its blocks for the nodes that are open.
+def _boost(blocks: RDD, features: int, settings: BoostingSettings) -> Trees:
+    """Run passes until all trees are finished or the held-out rows stop improving.
 
-    ``finished`` are the trees that the blocks' margins don't include yet. ``slots`` numbers the
-    open node above each leaf of a ``growing`` tree from 1; slot 0 takes all other rows.
-    ``usable`` lists the features that each of those trees may split on.
+    Of the trees, the first ``stored`` are in the blocks' margins, the first ``finished`` are
+    complete, and the others up to ``started`` are growing.
     """
-
-    settings: BoostingSettings
-    finished: Trees
-    growing: Trees
-    first_growing: int
-    slots: np.ndarray
-    usable: np.ndarray
-
-    def __call__(self, blocks: Iterable[_Block]) -> Iterator[_Sums]:
-        _settle_worker()
-        sums = map(self._sum_up, blocks)
-        if first := next(sums, None):
-            yield reduce(_Sums.plus, sums, first).compact()
-
-    def _sum_up(self, block: _Block) -> _Sums:
-        settings = self.settings
-        chances = softmax(block.after(self.finished).margins)
-        is_true = block.labels == np.array(CLASSES)[:, None]
-        gradient = np.rint((chances - is_true) * _UNITS)
-        weight = np.ceil(chances * (1 - chances) * _UNITS).clip(min=1)
-        # Weight and gradient share one number, so that one addition sums both.
-        both, loss = gradient * 2**_WEIGHT_BITS + weight, 0
-        if settings.patience:
-            held_out = _uniform(block.tickets, 0) < settings.holdout_share
-            both[:, held_out] = 0
-            loss = int(np.ceil(-np.log(chances[is_true & held_out] + 1e-300) * _UNITS).sum())
-
-        sums = []
-        for tree, leaf in enumerate(self.growing.leaves(block.bins)):
-            slots, nodes = self.slots[tree], self.slots[tree].max() + 1
-            sampled = _uniform(block.tickets, self.first_growing + tree + 1) < settings.row_share
-            first_cell = (slots * settings.bins).take(leaf) * sampled
-            cells = np.zeros((len(self.usable[tree]), nodes * settings.bins), np.int64)
-            for row, feature in zip(cells, self.usable[tree], strict=True):
-                cell = first_cell + block.bins[feature]
-                row[:] = np.bincount(cell, both[tree % _WIDTH], minlength=len(row))
-            sums.append(cells.reshape(-1, nodes, settings.bins)[:, 1:])
-        packed = np.concatenate(sums, axis=1)
-        parts = packed & (2**_WEIGHT_BITS - 1), packed >> _WEIGHT_BITS
-        return _Sums(np.array(parts, np.int32), loss)
-
-
-@cache
-def _settle_worker() -> None:
-    """Keep a worker's imports out of the garbage collection that follows each of its many tasks."""
-    gc.freeze()
-
-
-def _blocks(examples: DataFrame, edges: np.ndarray, priors: np.ndarray, seed: int) -> RDD:
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, _BLOCK_ROWS):
-                features, labels, tickets = batch.slice(start, _BLOCK_ROWS).columns
-                arrays = to_bins(to_matrix(features), edges), labels.to_numpy(), tickets.to_numpy()
-                yield pa.record_batch([[array.tobytes()] for array in arrays], _Block._fields[:3])
-
-    def unpack(packed: Row) -> _Block:
-        labels = np.frombuffer(packed.labels, np.int8)
-        bins = np.frombuffer(packed.bins, np.uint8).reshape(len(edges), len(labels))
-        margins = np.repeat(priors[:, None], len(labels), axis=1)
-        return _Block(bins, labels, np.frombuffer(packed.tickets, np.uint64), margins)
-
-    label = F.col(LABEL).cast("byte")
-    rows = examples.select("features", label, ticket("example_id", "rows", seed))
-    return rows.mapInArrow(pack, "bins binary, labels binary, tickets binary").rdd.map(unpack)
-
-
-def _boost(blocks: RDD, features: int, settings: BoostingSettings) -> Trees:
     trees = Trees.unsplit(settings.rounds * _WIDTH, settings.depth)
     draws = np.random.default_rng(settings.seed).random((len(trees), features)).argsort(axis=1)
     usable = np.sort(draws[:, : max(1, round(features * settings.feature_share))])
@@ -234,9 +128,17 @@ def _boost(blocks: RDD, features: int, settings: BoostingSettings) -> Trees:
                 open_nodes[started : started + _WIDTH, 0] = True
                 started += _WIDTH
             now = slice(finished, started)
-            slots = _slots(open_nodes[now], levels_done[now])
-            work = _Pass(settings, trees[stored:finished], trees[now], finished, slots, usable[now])
-            sums = kept[-1].mapPartitions(work).treeReduce(_Sums.plus, merge_depth)
+            work = Pass(
+                finished=trees[stored:finished],
+                growing=trees[now],
+                first_growing=finished,
+                slots=_slots(open_nodes[now], levels_done[now]),
+                usable=usable[now],
+                bins=settings.bins,
+                row_share=settings.row_share,
+                holdout_share=settings.holdout_share if settings.patience else 0,
+            )
+            sums = kept[-1].mapPartitions(work).treeReduce(Sums.plus, merge_depth)
             while len(kept) > 1:
                 kept.pop(0).unpersist()
 
@@ -250,8 +152,8 @@ def _boost(blocks: RDD, features: int, settings: BoostingSettings) -> Trees:
             levels_done[now] += 1
             finished = np.count_nonzero(levels_done == settings.depth)
             if finished - stored >= _ROUNDS_PER_CHECKPOINT * _WIDTH and finished < len(trees):
-                new = trees[stored:finished]
-                kept.append(_checkpointed(kept[-1].map(lambda block, new=new: block.after(new))))
+                catch_up = partial(Block.after, trees=trees[stored:finished])
+                kept.append(_checkpointed(kept[-1].map(catch_up)))
                 stored = finished
         return trees
     finally:
@@ -286,12 +188,12 @@ def _grow(
     level become leaves, with a Newton step as their value.
     """
     tree, node = np.nonzero(open_nodes)
-    weight, gradient = histograms.transpose(0, 2, 1, 3).cumsum(axis=3) * (1 / _UNITS)
+    weight, gradient = histograms.transpose(0, 2, 1, 3).cumsum(axis=3) * (1 / UNITS)
     weights = weight, weight[:, :, -1:] - weight
     gradients = gradient, gradient[:, :, -1:] - gradient
     penalty = max(settings.l2_penalty, 1e-9)
     merit = sum(g * g / (w + penalty) for w, g in zip(weights, gradients, strict=True))
-    possible = np.minimum(*weights) >= max(settings.min_leaf_weight, 1 / _UNITS)
+    possible = np.minimum(*weights) >= max(settings.min_leaf_weight, 1 / UNITS)
     gain = (merit - merit[:, :, -1:]) * possible
 
     best = gain.reshape(len(tree), usable.shape[1] * settings.bins).argmax(axis=1)
@@ -310,11 +212,3 @@ def _grow(
         cover, pull = weights[side][chosen][~inner], gradients[side][chosen][~inner]
         trees.cover[leaves] = cover
         trees.value[leaves] = -settings.learning_rate * pull / (cover + penalty)
-
-
-def _uniform(tickets: np.ndarray, stream: int) -> np.ndarray:
-    """For each row, a number in [0, 1) that only its ticket and ``stream`` decide (SplitMix64)."""
-    mixed = tickets + np.uint64(int(stream) * 0x9E3779B97F4A7C15 % 2**64)
-    mixed = (mixed ^ (mixed >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    mixed = (mixed ^ (mixed >> 27)) * np.uint64(0x94D049BB133111EB)
-    return (mixed >> 11).view(np.int64) * 2.0**-53
