@@ -38,26 +38,41 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margins / 2)
 
 
-def fit_sigmoid(
-    margins: np.ndarray, labels: np.ndarray, weights: np.ndarray | None = None
-) -> tuple[float, float]:
+def fit_sigmoid(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     """Slope and intercept that turn margins into probabilities of label 1 (Platt, 1999).
 
-    The targets stop short of 0 and 1, so the fit stays finite where the margins separate the labels.
+    The targets stop short of 0 and 1, so the fit is finite even if margins part the labels.
     """
-    weights = np.ones(len(labels)) if weights is None else weights
     positives = np.count_nonzero(labels)
     targets = np.where(labels, (positives + 1) / (positives + 2), 1 / (len(labels) - positives + 2))
     design, fitted = np.column_stack([margins, np.ones(len(margins))]), np.zeros(2)
 
     def loss(at: np.ndarray) -> float:
-        return weights @ (np.logaddexp(0, design @ at) - targets * (design @ at))
+        return (np.logaddexp(0, design @ at) - targets * (design @ at)).sum()
 
     for _ in range(_NEWTON_STEPS):
         p = sigmoid(design @ fitted)
-        curvature = (design.T * (weights * p * (1 - p))) @ design + 1e-9 * np.eye(2)
-        step = np.linalg.solve(curvature, design.T @ (weights * (p - targets)))
+        curvature = (design.T * (p * (1 - p))) @ design + 1e-9 * np.eye(2)
+        step = np.linalg.solve(curvature, design.T @ (p - targets))
         while loss(fitted - step) > loss(fitted):
             step /= 2
         fitted -= step
     return float(fitted[0]), float(fitted[1])
+
+
+def fit_isotonic(
+    margins: np.ndarray, labels: np.ndarray, weights: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Points of the rising curve closest to the labels, found by pooling adjacent violators.
+
+    Each point is a pool's mean margin and its share of label 1.
+    """
+    distinct, place = np.unique(margins, return_inverse=True)
+    mass, hits = np.bincount(place, weights), np.bincount(place, weights * labels)
+    pools = []
+    for pool in np.column_stack([mass, hits, mass * distinct]):
+        while pools and pools[-1][1] / pools[-1][0] >= pool[1] / pool[0]:
+            pool = pool + pools.pop()
+        pools.append(pool)
+    mass, hits, moment = np.transpose(pools)
+    return moment / mass, hits / mass

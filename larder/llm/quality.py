@@ -11,26 +11,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm import batches
-from larder.llm.learning import ROW_BYTES, fit_sigmoid, sample_per_label, sigmoid
+from larder.llm.learning import ROW_BYTES, fit_isotonic, sample_per_label, sigmoid
 from larder.llm.staging import staged
 from larder.sources.tables import small_table
 
 SAMPLE_ROWS = 6000
-SAMPLE_BYTES = 12 << 20
-DICTIONARY_BYTES = 64 << 10
+SAMPLE_BYTES = 16 << 20
+DICTIONARY_BYTES = 256 << 10
 LEVEL = 3
 
-_FOLDS = 3
+# Added to a text's length, so that a byte more or less does not decide on a short text.
+_STEADYING_BYTES = 200
+# The margin's own part in a score, which orders the texts where the calibration curve is flat.
+_MARGIN_SHARE = 0.002
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Zstandard dictionaries of bad and good text, and the sigmoid that calibrates their contest."""
+    """Zstandard dictionaries of bad and good text, and the curve from margin to probability."""
 
     bad: bytes
     good: bytes
-    slope: float = 0.0
-    intercept: float = 0.0
+    curve: tuple[np.ndarray, np.ndarray]
 
     @classmethod
     def fit(
@@ -46,12 +48,12 @@ class QualityModel:
         """Learn from at most ``sample_rows`` labels, and ``sample_bytes`` of their whole texts.
 
         Labels are 1 for good and 0 for bad; others are ignored, and a text with both counts as
-        both. The sigmoid is fitted on margins from dictionaries that had not seen the text, and
-        weighted back to the true shares of the labels. Without enough texts of each label, every
-        score is the share of good ones.
+        both. Two texts in three build the dictionaries. The third calibrates, weighted back to the
+        true shares of the labels. With fewer than three texts of either label, every score is the
+        share of good ones.
         """
-        known = labels.select(F.col(doc_id).cast("long"), F.col(label).cast("int")).toDF("id", "label")
-        known = known.where("id IS NOT NULL AND label IN (0, 1)")
+        known = labels.select(F.col(doc_id).cast("long"), F.col(label).cast("int"))
+        known = known.toDF("id", "label").where("id IS NOT NULL AND label IN (0, 1)")
         chosen, totals = sample_per_label(known, F.lit(0), sample_rows * ROW_BYTES)
         chosen = small_table(docs.sparkSession, chosen.to_pylist(), "id long, label int")
         rows = docs.select(F.col(doc_id).alias("id"), F.coalesce(text, F.lit("")).alias("text"))
@@ -59,14 +61,20 @@ class QualityModel:
         sample, _ = sample_per_label(labelled, F.octet_length("text"), sample_bytes)
 
         texts, marks = sample["text"].cast(pa.binary()), sample["label"].to_numpy()
-        examples = [texts.filter(marks == mark).to_pylist() for mark in (0, 1)]
-        model, counts = cls(*map(_dictionary, examples)), np.array([len(own) for own in examples])
+        bad, good = (texts.filter(marks == mark).to_pylist() for mark in (0, 1))
         shares = np.array([totals.get(mark, 0) + 1 for mark in (0, 1)])
-        if counts.min() < _FOLDS:
-            return replace(model, intercept=float(np.log(shares[1] / shares[0])))
-        margins, truths = cls._margins_out_of_fold(examples)
-        slope, intercept = fit_sigmoid(margins, truths, (shares / counts)[truths])
-        return replace(model, slope=slope, intercept=intercept)
+        undecided = cls(b"", b"", (np.zeros(1), shares[1:] / shares.sum()))
+        if min(len(bad), len(good)) < 3:
+            return undecided
+
+        # Dictionaries of one size, or the label with more text would win on that alone.
+        material = [own[1::3] + own[2::3] for own in (bad, good)]
+        size = min(DICTIONARY_BYTES, *(sum(map(len, own)) // 2 + 1 for own in material))
+        model = cls(*(_dictionary(own, size) for own in material), undecided.curve)
+        truths = np.repeat([0, 1], [len(bad[::3]), len(good[::3])])
+        weights = (shares / np.bincount(truths))[truths]
+        curve = fit_isotonic(model.margins(bad[::3] + good[::3]), truths, weights)
+        return replace(model, curve=curve)
 
     def score(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Add ``score``, the probability that the text is good, replacing a column of that name.
@@ -76,37 +84,26 @@ class QualityModel:
         return batches.with_text_columns(docs, text, "score double", self._scores)
 
     def margins(self, texts: list[bytes]) -> np.ndarray:
-        """Size under the bad dictionary less size under the good one, over their sum."""
+        """The bytes that the good dictionary saves over the bad one, per byte of text."""
         bad, good = (_compressed_sizes(content, texts) for content in (self.bad, self.good))
-        return (bad - good) / (bad + good)
+        return (bad - good) / (np.array([len(text) for text in texts]) + _STEADYING_BYTES)
 
     def _scores(self, texts: pa.Array) -> list[np.ndarray]:
         margins = self.margins(texts.cast(pa.binary()).to_pylist())
-        return [sigmoid(self.slope * margins + self.intercept)]
+        calibrated = np.interp(margins, *self.curve)
+        return [calibrated + _MARGIN_SHARE * (sigmoid(margins) - calibrated)]
 
-    @classmethod
-    def _margins_out_of_fold(cls, examples: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
-        margins, truths = [], []
-        for fold in range(_FOLDS):
-            others = ([x for n, x in enumerate(own) if n % _FOLDS != fold] for own in examples)
-            model = cls(*map(_dictionary, others))
-            for truth, own in enumerate(examples):
-                margins.append(model.margins(own[fold::_FOLDS]))
-                truths.append(np.full(len(margins[-1]), truth))
-        return np.concatenate(margins), np.concatenate(truths)
-
-
-def _dictionary(texts: list[bytes]) -> bytes:
+
+def _dictionary(texts: list[bytes], size: int) -> bytes:
     """The commonest segments of ``texts``, or the texts themselves if too few to choose from."""
     try:
-        trained = zstandard.train_dictionary(DICTIONARY_BYTES, texts, k=200, d=6, level=LEVEL)
+        return zstandard.train_dictionary(size, texts, k=200, d=6, level=LEVEL).as_bytes()
     except zstandard.ZstdError:
-        return b"\n".join(texts)[-DICTIONARY_BYTES:]
-    return trained.as_bytes()
+        return b"\n".join(texts)[-size:]
 
 
 def _compressed_sizes(dictionary: bytes, texts: list[bytes]) -> np.ndarray:
     compressor = zstandard.ZstdCompressor(
         LEVEL, zstandard.ZstdCompressionDict(dictionary), write_dict_id=False
     )
-    return np.array([len(compressor.compress(text)) for text in texts], np.float64)
+    return np.array([len(compressor.compress(text)) for text in texts])
