@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from larder.llm.staging import staged
 from larder.llm.suffix_tree import PATH_BITS, Leaves, Subtree, Suffixes
 from larder.sources import workspace
 
-_STEP_BITS = 12
+_MOST_BITS_PER_PASS = 12
 
 # A packet holds the packed leaves for one group or, without paths, the copies for one bucket of
 # documents.
@@ -48,6 +49,13 @@ class RepeatSearch:
     waves: int = 2
 
 
+class Partition(NamedTuple):
+    """The least path of each group and the end of all paths; and how many buckets copies need."""
+
+    bounds: np.ndarray
+    buckets: int
+
+
 def remove_repeats(
     docs: DataFrame,
     search: RepeatSearch = RepeatSearch(),
@@ -65,9 +73,10 @@ def remove_repeats(
     workspace.attach(docs.sparkSession)
     rows = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
     named = rows.where("id IS NOT NULL")
-    bounds = prefix_groups(named, search)
-    waves = np.array_split(np.arange(len(bounds) - 1), min(search.waves, len(bounds) - 1))
-    copies = reduce(DataFrame.union, (_find_copies(named, search, bounds, wave) for wave in waves))
+    plan = prefix_groups(named, search)
+    groups = len(plan.bounds) - 1
+    waves = np.array_split(np.arange(groups), min(search.waves, groups))
+    copies = reduce(DataFrame.union, (_find_copies(named, search.window, plan, w) for w in waves))
 
     by_bucket = copies.repartition("address").sortWithinPartitions("address")
     seals = by_bucket.mapInArrow(_seals_per_document, "id long, seals binary")
@@ -75,31 +84,35 @@ def remove_repeats(
     return marked.mapInArrow(partial(_cut, search.window), _RESULT).withColumnRenamed("id", doc_id)
 
 
-def prefix_groups(rows: DataFrame, search: RepeatSearch) -> np.ndarray:
-    """The least path of each group, and the end of all paths.
+def prefix_groups(rows: DataFrame, search: RepeatSearch) -> Partition:
+    """Cut the tree into groups of neighbouring prefixes that each fit a task.
 
-    Each pass counts all suffixes under the prefixes that are still too large, by 12 more bits of
-    their paths: three words, at a window of 13. Only these counts are collected.
+    A pass counts all suffixes under the prefixes that are still too large, by as many more bits of
+    their paths as each one's size calls for. Only these counts are collected: a few per group.
     """
-    fitting, too_large, free_bits = [], np.zeros(1, np.uint64), PATH_BITS
-    while len(too_large):
-        step = min(_STEP_BITS, free_bits)
-        count = partial(_count_prefixes, search.window, too_large, free_bits, step)
-        counted = rows.select("text").mapInArrow(count, "prefix long, leaves long")
-        totals = counted.groupBy("prefix").agg(F.sum("leaves").alias("leaves")).toArrow()
-        prefixes, sizes = totals["prefix"].to_numpy(), totals["leaves"].to_numpy()
-        free_bits -= step
+    fitting, suffixes = [], 0
+    least, free_bits, steps = np.array([[0], [PATH_BITS], [_MOST_BITS_PER_PASS]])
+    while len(least):
+        count = partial(_count_prefixes, search.window, least, free_bits, steps)
+        counted = rows.select("text").mapInArrow(count, "least long, leaves long, suffixes long")
+        totals = counted.groupBy("least").sum("leaves", "suffixes").toArrow().sort_by("least")
+        children, sizes, with_copies = (column.to_numpy() for column in totals)
+        suffixes = suffixes or int(with_copies.sum())
+        free_bits = (free_bits - steps)[np.searchsorted(least, children, "right") - 1]
         fits = (sizes <= search.group_leaves) | (free_bits == 0)
-        fitting.append(np.column_stack([prefixes[fits] << free_bits, sizes[fits]]))
-        too_large = np.sort(prefixes[~fits]).astype(np.uint64)
+        fitting.append(np.column_stack([children[fits], sizes[fits]]))
+        least, free_bits = children[~fits], free_bits[~fits]
+        needed = np.frexp(sizes[~fits] / search.group_leaves)[1] + 1
+        steps = np.minimum(needed, free_bits).clip(max=_MOST_BITS_PER_PASS)
 
     table = np.concatenate(fitting)
-    least_paths, sizes = table[np.argsort(table[:, 0])].T
+    least, sizes = table[np.argsort(table[:, 0])].T
     before, firsts = batches.offsets_of(sizes), [0]
     while firsts[-1] < len(sizes):
         fit = np.searchsorted(before, before[firsts[-1]] + search.group_leaves, "right") - 1
         firsts.append(max(fit, firsts[-1] + 1))
-    return np.array([0, *least_paths[firsts[1:-1]], 1 << PATH_BITS], np.uint64)
+    bounds = np.array([0, *least[firsts[1:-1]], 1 << PATH_BITS], np.uint64)
+    return Partition(bounds, suffixes // search.group_leaves + 1)
 
 
 def _blocks(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,38 +120,45 @@ def _blocks(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _count_prefixes(
-    window: int, parents: np.ndarray, free_bits: int, step: int, rows: Iterator[pa.RecordBatch]
+    window: int,
+    least: np.ndarray,
+    free_bits: np.ndarray,
+    steps: np.ndarray,
+    rows: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
+    """Per block and lengthened prefix: its least path, its distinct paths and all its suffixes."""
     for block in _blocks(rows):
-        paths = np.sort(Suffixes(block["text"], window).paths())
-        paths = paths[batches.run_offsets(paths)[:-1]]
-        first, end = (np.searchsorted(paths, prefix << free_bits) for prefix in (parents, parents + 1))
-        prefixes = (paths[batches.ranges(first, end - first)] >> (free_bits - step)).view(np.int64)
+        paths = np.sort(Suffixes(block["text"], window).paths().view(np.int64))
+        first, end = np.searchsorted(paths, [least, least + (1 << free_bits)])
+        paths = paths[batches.ranges(first, end - first)]
+        cut = np.repeat(free_bits - steps, end - first)
+        prefixes = paths >> cut << cut
         offsets = batches.run_offsets(prefixes)
-        yield pa.record_batch({"prefix": prefixes[offsets[:-1]], "leaves": np.diff(offsets)})
+        distinct = np.searchsorted(batches.run_offsets(paths), offsets)
+        counts = {"leaves": np.diff(distinct), "suffixes": np.diff(offsets)}
+        yield pa.record_batch({"least": prefixes[offsets[:-1]], **counts})
 
 
-def _find_copies(
-    rows: DataFrame, search: RepeatSearch, bounds: np.ndarray, wave: np.ndarray
-) -> DataFrame:
+def _find_copies(rows: DataFrame, window: int, plan: Partition, wave: np.ndarray) -> DataFrame:
     """Packets of the copies under the prefixes of the groups in ``wave``; one task per group."""
-    packets = rows.mapInArrow(partial(_send_leaves, search.window, bounds, wave), _PACKETS)
+    lowest, end = plan.bounds[[wave[0], wave[-1] + 1]]
+    packets = rows.mapInArrow(partial(_send_leaves, window, plan, lowest, end), _PACKETS)
     place = F.pmod("address", F.lit(len(wave))).cast("int")
-    grow = partial(_grow_subtree, search.window, len(bounds) - 1)
+    grow = partial(_grow_subtree, window, plan.buckets)
     return staged(packets.repartitionById(len(wave), place).mapInArrow(grow, _PACKETS))
 
 
 def _send_leaves(
-    window: int, bounds: np.ndarray, wave: np.ndarray, rows: Iterator[pa.RecordBatch]
+    window: int, plan: Partition, lowest: int, end: int, rows: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for block in _blocks(rows):
         suffixes = Suffixes(block["text"], window)
         paths, docs = suffixes.paths(), np.repeat(block["id"].to_numpy(), suffixes.counts)
-        in_wave = np.flatnonzero((paths >= bounds[wave[0]]) & (paths < bounds[wave[-1] + 1]))
+        in_wave = np.flatnonzero((paths >= lowest) & (paths < end))
         leaves = Leaves(paths, suffixes.seals(), docs).take(in_wave)
         originals, copies = map(leaves.take, Subtree(leaves, window).judge())
-        yield _packets(np.searchsorted(bounds, originals.path, "right") - 1, originals)
-        yield _copy_packets(copies, len(bounds) - 1)
+        yield _packets(np.searchsorted(plan.bounds, originals.path, "right") - 1, originals)
+        yield _copy_packets(copies, plan.buckets)
 
 
 def _grow_subtree(

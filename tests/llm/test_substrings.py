@@ -23,12 +23,12 @@ def test_a_subtree_forks_where_its_suffixes_differ():
 
 @pytest.mark.parametrize(
     "search",
-    [RepeatSearch(), RepeatSearch(13, 3000, waves=3), RepeatSearch(1, 9000), RepeatSearch(60, 9000, 1)],
+    [RepeatSearch(), RepeatSearch(13, 3000, 3), RepeatSearch(1, 9000), RepeatSearch(60, 9000, 1)],
 )
 def test_shared_passages_and_odd_rows_equal_brute_force(frame, search):
     rng, passage = random.Random(1), prose(0, 70)
-    texts = [prose(n, 30) + passage[: rng.randrange(10, 71)] + prose(-n - 99, 9) for n in range(1, 99)]
-    texts += [prose(n, 300, vocabulary=2) for n in range(20)] + [["a"] * 900, ["a"] * 13, ["a"] * 12]
+    texts = [prose(n, 30) + passage[: rng.randint(10, 70)] + prose(n + 99, 9) for n in range(1, 99)]
+    texts += [prose(n, 300, vocabulary=2) for n in range(20)] + [["a"] * n for n in (900, 13, 12)]
     texts += [prose(200, 20) * 3, prose(200, 20) * 2, prose(300, 30_000), prose(300, 29_000)[50:]]
     ids = rng.sample(range(-50, 1000), len(texts))
     rows = [(doc, rng.choice([" ", "\n", " \t"]).join(words)) for doc, words in zip(ids, texts)]
@@ -46,11 +46,17 @@ def test_spans_are_maximal(frame):
 
 def test_prefixes_grow_until_their_groups_fit(frame):
     texts = [" ".join(prose(n, 4000, vocabulary)) for n, vocabulary in enumerate([3, 5000, 5000])]
-    bounds = prefix_groups(frame(enumerate(texts)), RepeatSearch(group_leaves=100))
+    bounds, _ = prefix_groups(frame(enumerate(texts)), RepeatSearch(group_leaves=100))
     sizes, _ = np.histogram(np.unique(Suffixes(pa.array(texts), 13).paths()), bounds)
     assert sizes.max() <= 100 and len(sizes) < 2 * sizes.sum() / 100
     assert (bounds % 2 ** (PATH_BITS - 12) > 0).any()
 
 
+def test_a_corpus_of_copies_has_a_small_tree_but_many_buckets(frame):
+    copies = frame(enumerate([" ".join(prose(1, 112))] * 500))
+    bounds, buckets = prefix_groups(copies, RepeatSearch(group_leaves=1000))
+    assert (len(bounds) - 1, buckets) == (1, 51)
+
+
 def test_an_empty_table_has_no_repeats(frame):
     assert remove_repeats(frame([])).count() == 0
