@@ -109,7 +109,9 @@ class Merges:
 class Tokenizer:
     """A byte-level BPE tokenizer, with or without marked word ends. Other files are refused.
 
-    No special tokens are added, and those that a text spells out are encoded as such.
+    No special tokens are added, and those that a text spells out are encoded as such. Letters and
+    combining marks follow Python's Unicode tables, which may know other recent additions than
+    those of the ``tokenizers`` library.
     """
 
     def __init__(self, path: str):
@@ -126,13 +128,14 @@ class Tokenizer:
         triples = [(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs]
         self._merges, letters = Merges(np.array(triples).reshape(-1, 3)), _byte_letters()
         self._byte_ids = np.array([vocabulary[letter] for letter in letters], np.int32)
-        self._last_byte_ids = np.array([vocabulary[letter + suffix] for letter in letters], np.int32)
+        self._last_byte_ids = np.array([vocabulary[last + suffix] for last in letters], np.int32)
 
         self._special = {token["content"]: token["id"] for token in added}
         longest_first = sorted(map(regex.escape, self._special), key=len, reverse=True)
         self._special_pattern = regex.compile(f"({'|'.join(longest_first) or '(?!)'})")
 
-        self._decodes_bytes, byte_of = spec["decoder"] is not None, {c: n for n, c in enumerate(letters)}
+        self._decodes_bytes = spec["decoder"] is not None
+        byte_of = {letter: byte for byte, letter in enumerate(letters)}
         spelled = [b""] * (max([*vocabulary.values(), *self._special.values()]) + 1)
         for token, number in (vocabulary | self._special).items():
             is_bytes = self._decodes_bytes and all(letter in byte_of for letter in token)
@@ -196,7 +199,12 @@ class Tokenizer:
             case [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}]:
                 self._pattern = regex.compile(_BYTE_LEVEL_PATTERN)
             case [
-                {"type": "Split", "pattern": {"Regex": kept}, "behavior": "Removed", "invert": True},
+                {
+                    "type": "Split",
+                    "pattern": {"Regex": kept},
+                    "behavior": "Removed",
+                    "invert": True,
+                },
                 {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
             ]:
                 self._pattern = regex.compile(kept)
@@ -258,4 +266,5 @@ def _lower_case(text: str) -> str:
 def _byte_letters() -> list[str]:
     """The letter for each byte: its own if that is visible, else the next one from U+0100."""
     spare = iter(range(256, 512))
-    return [chr(b if 33 <= b <= 126 or (b >= 161 and b != 173) else next(spare)) for b in range(256)]
+    visible = {*range(33, 127), *range(161, 256)} - {173}
+    return [chr(byte if byte in visible else next(spare)) for byte in range(256)]

@@ -50,7 +50,8 @@ class CharNetwork:
         weights = (self.kernel, self.head)
         moments = [(np.zeros_like(values), np.zeros_like(values)) for values in weights]
         odds = 1 / np.bincount(labels)[labels]
-        for step, batch in enumerate(rng.choice(len(odds), (_STEPS, _BATCH), p=odds / odds.sum()), 1):
+        drawn = rng.choice(len(odds), (_STEPS, _BATCH), p=odds / odds.sum())
+        for step, batch in enumerate(drawn, 1):
             gradients = self.gradients(codes[batch], labels[batch])
             rate = _RATE * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
             for values, gradient, (mean, square) in zip(weights, gradients, moments, strict=True):

@@ -77,7 +77,8 @@ def close_nodes(
         cosines = np.einsum("ij,ij->i", left.centres(a), right.centres(b))
         if left is right:
             cosines[a == b] = 1
-        distances, spread = np.sqrt(np.maximum(2 - 2 * cosines, 0)), left.radius[a] + right.radius[b]
+        distances = np.sqrt(np.maximum(2 - 2 * cosines, 0))
+        spread = left.radius[a] + right.radius[b]
         may_be_close = distances - spread <= reach + _SLACK
         are_points = (left.size[a] == 1) & (right.size[b] == 1)
         close_points = np.where(spread > 0, may_be_close, cosines >= threshold)

@@ -146,14 +146,12 @@ def _deal(points: DataFrame, count: int, width: int, tree_points: int) -> DataFr
         f"array({', '.join(map(str, numbers))})[landmark]"
         for numbers in (batches.offsets_of(sizes), sizes)
     )
-    return placed.selectExpr("*", f"({ahead} + pmod(version, {queueing})) div {tree_points} AS tree")
+    place = f"{ahead} + pmod(version, {queueing})"
+    return placed.withColumn("tree", F.expr(f"({place}) div {tree_points}"))
 
 
 def _directions(given: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    matrix = vectors.to_padded(given, width)
-    # Scaling by a power of two is exact, and keeps the squares within range.
-    matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    return vectors.directions(vectors.to_padded(given, width))
 
 
 def _unpacked(pairs: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Planted, _Planted]]:

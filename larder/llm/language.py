@@ -78,8 +78,9 @@ class LanguageModel:
         """Add ``lang_pred``, its probability ``score``, and ``rejected`` if that is too low.
 
         A text that is null or has no letter is ``und``, with score 0, and rejected. Ties go to the
-        language that sorts first. A model that saw no language calls every text ``und``, and rejects
-        only those without a letter. Each row stands alone; columns of these names are replaced.
+        language that sorts first. A model that saw no language calls every text ``und``, and
+        rejects only those without a letter. Each row stands alone, and columns of these names are
+        replaced.
         """
         schema = "lang_pred string, score double, rejected boolean"
         return batches.with_text_columns(docs, text, schema, self._classify, _BLOCK_BYTES)
@@ -125,7 +126,8 @@ def _subwords(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     letters = pc.utf8_lower(words).cast(pa.string())
     is_mixed = pc.invert(pc.utf8_is_alpha(letters))
     cleaned = pc.replace_substring_regex(letters.filter(is_mixed), r"[^\pL\pM]+", "")
-    marked = pc.binary_join_element_wise("<", pc.replace_with_mask(letters, is_mixed, cleaned), ">", "")
+    letters = pc.replace_with_mask(letters, is_mixed, cleaned)
+    marked = pc.binary_join_element_wise("<", letters, ">", "")
     content, offsets = batches.raw_bytes(marked)
     sizes = np.diff(offsets)
 

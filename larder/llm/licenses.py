@@ -41,7 +41,8 @@ class LicenseIndex:
         texts = [_words(template.text) for template in templates]
         frequency = Counter(word for words in texts for word in set(words))
         frequency |= Counter(dict.fromkeys(_FUNCTION_WORDS, len(texts)))
-        idf = {word: math.ceil(100 * math.log((len(texts) + 1) / n)) for word, n in frequency.items()}
+        odds = {word: (len(texts) + 1) / count for word, count in frequency.items()}
+        idf = {word: math.ceil(100 * math.log(odds[word])) for word in odds}
 
         self.entries, self.anchors = [], defaultdict(list)
         for number, (template, words) in enumerate(zip(templates, texts, strict=True)):
@@ -92,11 +93,13 @@ class LicenseIndex:
             return F.slice(words, lowest + 1, F.greatest(first + count + slack - lowest, F.lit(0)))
 
         def add_if_found(weight: Column, posting: Column) -> Column:
-            is_found = F.array_contains(around(start + posting["offset"], F.lit(1)), posting["word"])
+            nearby = around(start + posting["offset"], F.lit(1))
+            is_found = F.array_contains(nearby, posting["word"])
             return weight + F.when(is_found, posting["weight"]).otherwise(0)
 
         def verified(weight: Column) -> Column:
-            region = F.concat_ws(" ", F.lit(""), around(start, F.size(entry["postings"])), F.lit(""))
+            covered = around(start, F.size(entry["postings"]))
+            region = F.concat_ws(" ", F.lit(""), covered, F.lit(""))
             has_phrases = F.forall(entry["key_phrases"], lambda phrase: region.contains(phrase))
             found = F.struct(
                 entry["label"].alias("label"),
@@ -120,7 +123,8 @@ def scan_licenses(
     stands alone, and columns of these two names are replaced.
     """
     index, name = LicenseIndex(templates), unused_name(docs, "words")
-    lower_case = F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+    given = F.coalesce(text, F.lit(""))
+    lower_case = F.translate(given, string.ascii_uppercase, string.ascii_lowercase)
     with_words = docs.withColumn(name, F.regexp_extract_all(lower_case, F.lit(WORD), 0))
     words = F.col(name)
     matches = F.transform(index.alignments(words), lambda alignment: index.match(words, alignment))

@@ -45,9 +45,9 @@ class Recipe:
 
     def weight(self, path: Column, depth: int) -> Column:
         """The weight of the node that the first ``depth`` steps of ``path`` lead to."""
-        named = sorted((key for key in self.weights if len(key) == depth), key=lambda k: k.count(ANY))
+        named = [key for key in self.weights if len(key) == depth]
         choices = []
-        for key in named:
+        for key in sorted(named, key=lambda key: key.count(ANY)):
             steps = (path[n].eqNullSafe(step) | F.lit(step == ANY) for n, step in enumerate(key))
             choices.append(F.when(all_of(steps), float(self.weights[key])))
         return F.coalesce(*choices, F.lit(1.0))
@@ -105,7 +105,7 @@ def leaf_budgets(leaves: DataFrame, recipe: Recipe) -> DataFrame:
             {"parent": F.slice("node", 1, depth - 1), "weight": recipe.weight(F.col("node"), depth)}
         )
         budgets = _share_out(nodes.join(budgets, "parent")).toDF("parent", "budget")
-    whole = budgets.select(F.col("parent").alias("leaf"), F.round("budget").cast("long").alias("budget"))
+    whole = budgets.selectExpr("parent AS leaf", "bigint(round(budget)) AS budget")
     return leaves.join(whole, "leaf")
 
 
@@ -122,7 +122,8 @@ def _share_out(children: DataFrame) -> DataFrame:
     )
     guess = (F.col("budget") - spent) / F.sum("weight").over(from_last)
     level = F.max("guess").over(Window.partitionBy("parent"))
-    return children.withColumn("guess", guess).select("node", F.least("capacity", level * F.col("weight")))
+    share = F.least("capacity", level * F.col("weight"))
+    return children.withColumn("guess", guess).select("node", share)
 
 
 def _draw(recipe: Recipe, epoch: Column, identity: Column) -> Column:

@@ -49,12 +49,14 @@ class HashSearch:
 
 
 class BinaryCodes:
-    """Signs of centred vectors, after the rotation that brings a sample closest to its signs."""
+    """Signs of centred vectors, after the rotation that brings a sample closest to its signs.
+
+    The centre is the median and the sample is brought to one scale, so no outlier sways either.
+    """
 
     def __init__(self, sample: np.ndarray, bits: int, seed: int):
-        self.mean = sample.sum(axis=0) / max(len(sample), 1)
-        centred = sample - self.mean
-        centred /= np.abs(centred).max(initial=0) or 1
+        self.middle = np.median(sample, axis=0) if len(sample) else np.zeros(sample.shape[1])
+        centred = vectors.directions(sample - self.middle)
         axes = np.linalg.eigh(centred.T @ centred).eigenvectors[:, -bits:]
         projected = centred @ axes
         target = np.random.default_rng(seed).normal(size=(axes.shape[1], bits))
@@ -66,7 +68,7 @@ class BinaryCodes:
 
     def encode(self, points: np.ndarray) -> np.ndarray:
         """A row of 16-bit substrings for each point."""
-        return np.packbits((points - self.mean) @ self.projection > 0, axis=1).view(np.uint16)
+        return np.packbits((points - self.middle) @ self.projection > 0, axis=1).view(np.uint16)
 
 
 class MultiIndex:
@@ -162,7 +164,8 @@ def _search(
 def _search_shard(
     shard: pa.Table, block: pa.Table, coder: BinaryCodes, radius: int, k: int
 ) -> pa.Table:
-    points, targets = (vectors.to_padded(side["vector"], len(coder.mean)) for side in (shard, block))
+    width = len(coder.middle)
+    points, targets = (vectors.to_padded(side["vector"], width) for side in (shard, block))
     ids, index = shard["id"].to_numpy(), MultiIndex(coder.encode(points))
     answers = [(ids[:0], ids[:0], np.zeros(0), ids[:0])]
     for asker, target, code in zip(block["id"].to_numpy(), targets, coder.encode(targets)):

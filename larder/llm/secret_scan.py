@@ -126,7 +126,7 @@ class SecretScanner:
         return batches.with_text_columns(docs, text, _SPANS, lambda texts: [self._secrets(texts)])
 
     def redact(self, docs: DataFrame, text: str = "text") -> DataFrame:
-        """Put ``PLACEHOLDER`` for each stretch of secrets. Other texts stay as they are, even null."""
+        """Put ``PLACEHOLDER`` for each stretch of secrets. Other texts, and null, are unchanged."""
         name = batches.unused_name(docs, "redacted")
         redacted = batches.with_text_columns(docs, text, f"{name} string", self._redacted)
         return redacted.withColumn(text, F.coalesce(name, text)).drop(name)

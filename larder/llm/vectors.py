@@ -37,6 +37,13 @@ def to_padded(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return matrix
 
 
+def directions(matrix: np.ndarray) -> np.ndarray:
+    """Rows scaled to length 1; a row of zeros stays."""
+    # Scaling by a power of two is exact, and keeps the squares within range.
+    matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
+    return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 0.5)
+
+
 def draw_rows(rows: DataFrame, count: int, wanted: int) -> DataFrame:
     """At most ``wanted`` of the ``count`` rows, the same ones however they are partitioned."""
     draw = F.xxhash64("id", "vector") / 2.0**64 + 0.5

@@ -54,7 +54,8 @@ def shingle_components(rows, length):
         for shingle in sets[-1]:
             holders[shingle].append(index)
     root = least_reachable(links)
-    return Counter((doc, len(own), root(doc), root(doc) == doc) for (doc, _), own in zip(rows, sets))
+    sizes = ((doc, len(own)) for (doc, _), own in zip(rows, sets, strict=True))
+    return Counter((doc, size, root(doc), root(doc) == doc) for doc, size in sizes)
 
 
 def without_repeats(rows, window):

@@ -36,7 +36,8 @@ def check(both, texts):
     ids = own.to_ids(pa.array(texts, pa.string()))
     expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
     assert ids.to_pylist() == expected
-    assert own.to_texts(ids).to_pylist() == library.decode_batch(expected, skip_special_tokens=False)
+    decoded = library.decode_batch(expected, skip_special_tokens=False)
+    assert own.to_texts(ids).to_pylist() == decoded
 
 
 def test_odd_texts_equal_the_library(both):
@@ -56,7 +57,8 @@ def test_a_table_is_encoded_and_decoded_row_by_row(both, frame):
         rows = rows_of(result)
         assert len(rows) == len(texts)
         for row in rows:
-            assert row["token_ids"] == library.encode(row["text"] or "", add_special_tokens=False).ids
+            expected = library.encode(row["text"] or "", add_special_tokens=False)
+            assert row["token_ids"] == expected.ids
             assert row["decoded"] == library.decode(row["token_ids"], skip_special_tokens=False)
     assert own.decode(own.encode(frame([]))).collect() == []
 

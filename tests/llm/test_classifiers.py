@@ -15,7 +15,8 @@ LABELLED, LABELS = "doc_id long, text string, lang string", "doc_id long, qualit
 
 def written(lang, seed, words):
     rng = random.Random(seed)
-    return " ".join("".join(rng.choices(SYLLABLES[lang], k=rng.randint(1, 3))) for _ in range(words))
+    drawn = (rng.choices(SYLLABLES[lang], k=rng.randint(1, 3)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 def junk(seed):
@@ -30,7 +31,8 @@ def languages(frame):
 
 
 def test_texts_are_named_or_rejected(frame, languages):
-    texts = [written("xa", 1000, 50_000), written("yo", 1001, 20).upper(), "sala", "привет мир " * 9]
+    texts = [written("xa", 1000, 50_000), written("yo", 1001, 20).upper()]
+    texts += ["sala", "привет мир " * 9]
     rows = rows_of(languages.predict(frame(enumerate([*texts, None, "", "12 — 3!"]))), "doc_id")
     assert [row["rejected"] for row in rows] == [False] * 2 + [True] * 5
     assert [row["lang_pred"] for row in rows[:2]] == ["xa", "yo"]
@@ -60,17 +62,20 @@ def test_without_languages_to_learn_only_letterless_texts_are_rejected(frame):
 
 def test_junk_scores_low_and_odd_texts_get_a_score(frame):
     rows = [(n, written("xa", n, 80) if n % 4 else junk(n)) for n in range(400)]
-    labels = [(n, int(n % 4 > 0)) for n in range(300)] + [(None, 1), (1, None), (2, 7), (3, 1), (999, 0)]
+    labels = [(n, int(n % 4 > 0)) for n in range(300)]
+    labels += [(None, 1), (1, None), (2, 7), (3, 1), (999, 0)]
     odd = [(500, None), (501, ""), (502, "é"), (503, written("xa", 0, 50_000)), (503, "twice")]
     model = QualityModel.fit(frame(rows + odd), frame([*labels, (500, 0)], LABELS))
     scores = np.array([row["score"] for row in rows_of(model.score(frame(rows + odd)), "doc_id")])
     assert np.mean((scores[300:400] > 0.5) == (np.arange(100) % 4 > 0)) >= 0.97
-    assert len(scores) == 405 and scores[400] == scores[401] and 0 <= scores.min() < scores.max() <= 1
+    assert len(scores) == 405 and scores[400] == scores[401]
+    assert 0 <= scores.min() < scores.max() <= 1
 
 
 @pytest.mark.parametrize(("marks", "share"), [([], 1 / 2), ([1, 1, 1], 4 / 5)])
 def test_with_too_few_labels_every_score_is_their_share(frame, marks, share):
     docs = frame(enumerate(["one", "two", "three", None]))
     model = QualityModel.fit(docs, frame(enumerate(marks), LABELS))
-    assert [row.score for row in model.score(docs).collect()] == pytest.approx([share] * 4, abs=0.001)
+    scores = [row.score for row in model.score(docs).collect()]
+    assert scores == pytest.approx([share] * 4, abs=0.001)
     assert model.score(frame([])).collect() == []

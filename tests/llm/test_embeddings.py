@@ -18,7 +18,8 @@ UNUSABLE = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]
 def clustered(seed, count, width, centres=12):
     rng = np.random.default_rng(seed)
     spread = rng.choice([0.01, 0.2, 0.35, 2], (count, 1))
-    points = rng.choice(rng.normal(size=(centres, width)), count) + spread * rng.normal(size=(count, width))
+    points = rng.choice(rng.normal(size=(centres, width)), count)
+    points += spread * rng.normal(size=(count, width))
     return points / np.linalg.norm(points, axis=1, keepdims=True)
 
 
@@ -30,7 +31,8 @@ def test_a_cover_tree_nests_covers_and_separates():
         scale = 2.0 ** math.ceil(math.log2(0.99 * tree.radius[node])) / 2
         apart = np.linalg.norm(tree.centres(children)[:, None] - tree.centres(children), axis=2)
         assert np.linalg.norm(held - held[0], axis=1).max() == pytest.approx(tree.radius[node])
-        assert tree.first[children[0]] == tree.first[node] and tree.size[children].sum() == len(held)
+        assert tree.first[children[0]] == tree.first[node]
+        assert tree.size[children].sum() == len(held)
         assert tree.radius[children].max() <= scale < apart[apart > 0].min()
 
 

@@ -30,7 +30,8 @@ def fold(doc_id, folds):
 
 @pytest.fixture(scope="module")
 def library():
-    return tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], jobs.TOKENIZER_FILE))
+    path = os.path.join(os.environ["TOKENIZER_DIR"], jobs.TOKENIZER_FILE)
+    return tokenizers.Tokenizer.from_file(path)
 
 
 @pytest.fixture
@@ -54,7 +55,7 @@ def test_nearest_embeddings_have_high_recall(spark, data_dir):
     table = pq.read_table(f"{data_dir}/embeddings.parquet").to_pydict()
     rows = list(zip(table["vec_id"], table["embedding"], strict=True))
     truth = plain.nearest(rows, [vec_id for vec_id, _ in rows if vec_id % 100 == 0])
-    found = {(r["query_id"], r["vec_id"]) for r in rows_of(jobs.nearest_embeddings(spark, data_dir))}
+    found = plain.as_counter(jobs.nearest_embeddings(spark, data_dir).select("query_id", "vec_id"))
     assert len(found) == 10 * len(truth)
     assert np.mean([(query, n) in found for query in truth for _, n in truth[query]]) >= 0.9
 
@@ -66,7 +67,8 @@ def test_licences(per_document):
         assert (row["n_words"], row["n_base"]) == (words, len(places))
         assert row["first_word"] == min(starts, default=None)
         assert row["last_word"] == max(starts, default=None)
-        assert row["base_labels"] == ",".join(labels) and set(labels) <= set(row["labels"].split(","))
+        assert row["base_labels"] == ",".join(labels)
+        assert set(labels) <= set(row["labels"].split(","))
         assert ("gpl-3" in row["labels"]) == ("General Public License" in row["text"])
         assert row["score"] == bool(row["labels"])
 
@@ -98,7 +100,8 @@ def test_secrets(per_document):
 
 def test_quality_of_held_out_documents(per_document, data_dir):
     labels = pq.read_table(f"{data_dir}/labels.parquet").to_pydict()
-    quality, rows = dict(zip(labels["doc_id"], labels["quality"])), per_document(jobs.document_quality)
+    quality = dict(zip(labels["doc_id"], labels["quality"], strict=True))
+    rows = per_document(jobs.document_quality)
     assert all(row["held_out"] == (fold(row["doc_id"], 5) == 0) for row in rows)
     assert all(row["predicted"] == (row["score"] >= 0.3) for row in rows)
     held = [row for row in rows if row["held_out"] and row["doc_id"] in quality]
@@ -130,7 +133,8 @@ def test_each_stage_does_its_part(spark, data_dir, corpus, frame, library):
         kept.append(rows_of(docs, "doc_id"))
     known, distinct, redacted, mixed, encoded = kept
 
-    assert len(known) >= 0.99 * len(rows) and [row["doc_id"] for row in known[-3:]] == [999, 5002, 5003]
+    assert len(known) >= 0.99 * len(rows)
+    assert [row["doc_id"] for row in known[-3:]] == [999, 5002, 5003]
     assert known[-1]["lang"] == corpus[1]["lang"] and known[-1]["score"] == "x"
     groups = plain.shingle_components([(row["doc_id"], row["text"]) for row in known], 5)
     assert [row["doc_id"] for row in distinct] == sorted(doc for doc, *_, stays in groups if stays)

@@ -13,21 +13,25 @@ def scanned(frame, texts):
 
 
 def best_scores(row):
-    return {match["label"]: match["score"] for match in sorted(row["licenses"], key=lambda m: m["score"])}
+    rising = sorted(row["licenses"], key=lambda match: match["score"])
+    return {match["label"]: match["score"] for match in rising}
 
 
 def test_literal_mentions_equal_brute_force(frame):
     rng = random.Random(0)
-    pieces = "under the MIT|License|Apache|license, version 2|CC BY-NC|cc|by|nc|2.0|20|é|mİt|_".split("|")
-    texts = ["".join(rng.choice(pieces) + rng.choice(" \n-_.\xa0") for _ in range(40)) for _ in range(200)]
-    texts += [None, "", "...", "the mit license", "by nc", " ".join(prose(1, 40_000)) + " cc by nc" * 500]
+    words = "under the MIT|License|Apache|license, version 2|CC BY-NC|cc|by|nc|2.0|20|é|mİt|_"
+    pieces = [word + gap for word in words.split("|") for gap in " \n-_.\xa0"]
+    texts = ["".join(rng.choices(pieces, k=40)) for _ in range(200)]
+    texts += [None, "", "...", "the mit license", "by nc"]
+    texts += [" ".join(prose(1, 40_000)) + " cc by nc" * 500]
     for text, row in zip(texts, scanned(frame, texts), strict=True):
         literal = sorted((m["start"], m["label"]) for m in row["licenses"] if m["literal"])
         assert (row["n_words"], literal) == literal_licenses(text)
 
 
 def test_each_notice_is_found_as_itself_in_a_comment(frame):
-    texts = [f"int x;\n/* {template.text.upper()} */".replace("\n", "\n * ") for template in TEMPLATES]
+    notices = (template.text.upper().replace("\n", "\n * ") for template in TEMPLATES)
+    texts = [f"int x;\n/* {notice} */" for notice in notices]
     for template, row in zip(TEMPLATES, scanned(frame, texts), strict=True):
         assert best_scores(row) == {template.label: 1}
 

@@ -35,7 +35,8 @@ def test_shortages_fall_to_siblings_before_ancestors(spark, tokens, expected):
 @pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, -1])
 def test_a_leaf_takes_whole_epochs_and_the_shortest_prefix(frame, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
-    docs = frame([(n, "w " * (n % 9), "web", None, "hot" if n % 10 else None) for n in range(2000)], COLUMNS)
+    rows = [(n, "w " * (n % 9), "web", None, "hot" if n % 10 else None) for n in range(2000)]
+    docs = frame(rows, COLUMNS)
     recipe, expected = Recipe(tokens=4000, max_epochs=3, seed=5, bin_rows=50), Counter()
     for source in "hot", None:
         spent, own = 0, docs.where(F.col("source").eqNullSafe(source))
@@ -48,11 +49,13 @@ def test_a_leaf_takes_whole_epochs_and_the_shortest_prefix(frame, monkeypatch, b
     mixed = mix(docs, recipe)
     assert as_counter(mixed.select("doc_id", "epoch", "n_tokens")) == expected
     assert "Python" not in physical_plan(mixed) and set(mixed.columns) == set(docs.columns)
-    assert as_counter(mix(docs, replace(recipe, seed=6)).select("doc_id", "epoch", "n_tokens")) != expected
+    reseeded = mix(docs, replace(recipe, seed=6))
+    assert as_counter(reseeded.select("doc_id", "epoch", "n_tokens")) != expected
 
 
 def test_repeated_rows_go_together_and_empty_ones_never(frame):
-    rows = [(None, "a b", None, None, None)] * 3 + [(1, None, "x", "y", "z"), (2, " ", "x", "y", "z")]
+    rows = [(None, "a b", None, None, None)] * 3
+    rows += [(1, None, "x", "y", "z"), (2, " ", "x", "y", "z")]
     assert as_counter(mix(frame(rows, COLUMNS), Recipe(tokens=1)).select("text")) == {("a b",): 3}
     assert mix(frame([], COLUMNS), Recipe()).collect() == []
     with pytest.raises(ValueError, match="not negative"):

@@ -48,7 +48,7 @@ def test_gradients_equal_finite_differences(monkeypatch):
 
 def test_the_rules_equal_brute_force(frame, scanner):
     rng = random.Random(0)
-    pieces = ["Token", "API_KEY'", "paſſword", "secret", " = ", ":", '="', "AKIA", "👩é", " ", "\n", "."]
+    pieces = ["Token", "API_KEY'", "paſſword", "secret", " = ", '="', "AKIA", "👩é", *": \n."]
     pieces += ["abcdef0123", "456789", "ABCDEFG", "token=", "apikey: x"]
     texts = ["".join(rng.choices(pieces, k=60)) for _ in range(300)]
     texts += [None, "", "f" * 15, "f" * 16, "AKIA" + "A" * 13, "word " * 50_000 + "0a" * 20_000]
@@ -59,7 +59,8 @@ def test_the_rules_equal_brute_force(frame, scanner):
 
 
 def test_the_network_adds_keys_that_no_rule_knows_and_spares_words(frame, scanner):
-    keys = [f"use Bearer {key(n)} here" for n in range(200)] + [f"x {'the' * 90}{key(0, length=60)}"]
+    keys = [f"use Bearer {key(n)} here" for n in range(200)]
+    keys += [f"x {'the' * 90}{key(0, length=60)}"]
     words = [f"the {word} of it" for word in ("internationalisation", "Counterrevolutionaries")]
     found = secrets_in(frame, scanner, keys + words)
     assert np.mean([bool(spans) for spans in found[:200]]) >= 0.98
@@ -72,7 +73,8 @@ def test_given_labels_teach_context_and_set_the_threshold_by_recall(frame):
         before = "signing key " if is_secret and n % 20 > 1 else "image digest "
         return before, key(n), None, int(is_secret)
 
-    findings = frame([*map(finding, range(2000)), (None, None, None, 1), ("", "x", "", None)], FINDINGS)
+    odd = [(None, None, None, 1), ("", "x", "", None)]
+    findings = frame([*map(finding, range(2000)), *odd], FINDINGS)
     unseen = [before + value for before, value, _, _ in map(finding, range(2000, 3000))]
     caught = {}
     for recall in 0.8, 0.97:
