@@ -1,44 +1,39 @@
-"""Features cut into a few bins of about equal size, which is all that a boosted tree looks at."""
+"""Features cut into bins of about equal size, which is all that a boosted tree looks at."""
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Values are counted on a grid with steps of 1% that turns linear within this distance from 0.
-_LINEAR_RANGE = 0.001
-_STEPS_PER_UNIT = 100
+from larder.operators.ranking import running_sums
 
 
-def bin_edges(examples: DataFrame, bins: int) -> np.ndarray:
-    """For each of the ``features``, ``bins - 1`` rising edges; unused ones are infinite.
+def bin_edges(examples: DataFrame, rows: int, bins: int) -> np.ndarray:
+    """For each of the ``features`` of ``rows`` examples, ``bins - 1`` rising edges.
 
-    Exact counts on a fixed grid stay small for any number of rows and, unlike a quantile sketch,
-    don't depend on the order in which rows are read.
+    Edges follow the exact ranks of the values, so neither an outlier nor the order of the rows
+    moves them. A feature with few values keeps them all apart, and its unused edges are infinite.
+    A very common value counts as one bin's worth of rows, and leaves the other bins to the rest.
     """
-    values = examples.select(F.posexplode("features"))
-    step = F.rint(F.asinh(F.col("col") / _LINEAR_RANGE) * _STEPS_PER_UNIT)
-    feature, steps, counts = (c.to_numpy() for c in values.groupBy("pos", step).count().toArrow())
+    counts = examples.select(F.posexplode("features")).groupBy("pos", "col").count()
+    masses = counts.withColumn("mass", F.least("count", F.lit(math.ceil(rows / bins))))
+    ranked = running_sums(masses, ["pos"], ["col"], reached=F.col("mass"), rank=F.lit(1))
+    by_mass = f"(2 * reached - mass) * {bins} div (2 * reached_total)"
+    number = F.expr(f"if(rank_total <= {bins}, rank, {by_mass})")
+    spans = ranked.groupBy("pos", number).agg(F.min("col").alias("low"), F.max("col").alias("high"))
+
+    table = spans.toArrow().sort_by("low")
+    feature, low, high = (table[name].to_numpy() for name in ("pos", "low", "high"))
     edges = np.full((feature.max(initial=-1) + 1, bins - 1), np.inf)
     for position in range(len(edges)):
-        order = np.argsort(steps[feature == position])
-        occupied, sizes = steps[feature == position][order], counts[feature == position][order]
-        after = _boundaries(sizes, bins)
-        middle = (occupied[after] + occupied[after + 1]) / 2
-        edges[position, : len(after)] = np.sinh(middle / _STEPS_PER_UNIT) * _LINEAR_RANGE
+        below, above = high[feature == position][:-1], low[feature == position][1:]
+        edges[position, : len(below)] = below / 2 + above / 2
     return edges
 
 
-def _boundaries(sizes: np.ndarray, bins: int) -> np.ndarray:
-    """The grid steps after which a bin ends. A very common value uses up one bin, not many."""
-    if len(sizes) <= bins:
-        return np.arange(len(sizes) - 1)
-    reached = np.minimum(sizes, sizes.sum() / bins).cumsum()
-    ends = np.searchsorted(reached, reached[-1] * np.arange(1, bins) / bins)
-    return np.unique(np.minimum(ends, len(sizes) - 2))
-
-
 def to_bins(matrix: np.ndarray, edges: np.ndarray) -> np.ndarray:
     """The bin of every value, as features by rows."""
     binned = np.zeros(matrix.shape[::-1], np.uint8)

@@ -1,20 +1,21 @@
 """Gradient-boosted trees for four classes, which Spark's own two-class booster doesn't offer.
 
-The examples stay in their partitions as blocks of bin numbers. A pass is one Spark job: each task
-sums the gradients of its rows per node, feature and bin, and the sums are added up in a tree. Only
-those histograms, whose size the settings fix, ever leave the executors.
-
-A tree needs one pass per level. To keep the passes few, rounds overlap: every pass starts the
-trees of a new round and adds a level to those still growing. A tree's upper splits are thus chosen
-a few rounds early, while its last splits and its leaf values use the gradients that all earlier
-rounds leave. Gradients are summed as integers, so the model is the same for any partitioning.
+The examples stay in their partitions as blocks of bin numbers, together with their margins,
+gradients and nodes. A round grows one tree per class, level by level. For each level, the tasks sum
+the gradients of their rows per node, feature and bin; only those histograms, whose size the
+settings fix, leave the executors. Of two siblings only the lighter is summed, and the other is
+their parent less that.
+
+Gradients are summed as integers, so the model is the same to the last bit for any partitioning.
 """
 
 from __future__ import annotations
 
+import gc
 import math
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, fields
-from functools import partial
+from functools import cache, partial, reduce
 
 import numpy as np
 from pyspark import RDD, StorageLevel
@@ -23,15 +24,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from larder.columns import CLASSES
 from larder.models.base import class_sizes, contributions_by, task_count, with_softmax_of
 from larder.models.binning import bin_edges, to_bins
-from larder.models.histograms import UNITS, Block, Pass, Sums, to_blocks
+from larder.models.histograms import UNITS, Block, Sums, to_blocks
 from larder.models.trees import LAST_BIN, Trees
 from larder.operators.sampling import SEED
 from larder.sources import workspace
 
-_ROUNDS_PER_CHECKPOINT = 20
+# Up to here, about 30 MB of blocks, a level's sums cost less than the Spark job that would fetch
+# them. Such a table is one partition, and its task runs all rounds without a round trip.
+ONE_TASK_EXAMPLES = 250_000
+
+_LEVELS_PER_CHECKPOINT = 24
 _HISTOGRAMS_PER_MERGE = 32
+_MIN_EXAMPLES_PER_TASK = 50_000
 _WIDTH = len(CLASSES)
 
+Step = Callable[[Block], Block]
+Measure = Callable[[Block], Sums]
+
 
 @dataclass(frozen=True)
 class BoostingSettings:
@@ -42,12 +51,11 @@ class BoostingSettings:
     learning_rate: float = 0.1
     row_share: float = 0.9
     feature_share: float = 0.9
-    bins: int = 32
+    bins: int = LAST_BIN
     l2_penalty: float = 1.0
     min_leaf_weight: float = 1.0
     patience: int | None = None
     holdout_share: float = 0.1
-    overlap_rounds: bool = True
     seed: int = SEED
 
     def __post_init__(self):
@@ -70,10 +78,22 @@ class BoostedClassifier:
         sizes = class_sizes(examples)
         smoothed = np.array([sizes.get(nova, 0) + 0.5 for nova in CLASSES])
         priors = np.log(smoothed / smoothed.sum())
-        edges = bin_edges(examples, settings.bins)
-        tasks = task_count(examples, sum(sizes.values()))
-        blocks = to_blocks(examples.coalesce(tasks), edges, priors, settings.seed)
-        return cls(edges, priors, _boost(blocks, len(edges), settings))
+        count = sum(sizes.values())
+        edges = bin_edges(examples, count, settings.bins)
+        boost = partial(_boost, features=len(edges), settings=settings)
+
+        def in_blocks(tasks: int) -> RDD:
+            dealt = examples.repartition(tasks, "example_id")
+            return to_blocks(dealt, edges, priors, settings.seed)
+
+        if count <= ONE_TASK_EXAMPLES:
+            (trees,) = in_blocks(1).mapPartitions(lambda own: [boost(_TaskBlocks(own))]).collect()
+            return cls(edges, priors, trees)
+        blocks = _ClusterBlocks(in_blocks(task_count(examples, count, _MIN_EXAMPLES_PER_TASK)))
+        try:
+            return cls(edges, priors, boost(blocks))
+        finally:
+            blocks.current.unpersist()
 
     def margins(self, matrix: np.ndarray) -> np.ndarray:
         """The class scores before the softmax, as classes by rows."""
@@ -106,109 +126,139 @@ class BoostedClassifier:
         return cls(np.array(record["edges"]), np.array(record["priors"]), trees)
 
 
-def _boost(blocks: RDD, features: int, settings: BoostingSettings) -> Trees:
-    """Run passes until all trees are finished or the held-out rows stop improving.
+class _TaskBlocks:
+    """The blocks of one task."""
 
-    Of the trees, the first ``stored`` are in the blocks' margins, the first ``finished`` are
-    complete, and the others up to ``started`` are growing.
-    """
+    def __init__(self, blocks: Iterable[Block]):
+        self.current = list(blocks)
+
+    def advance(self, step: Step, measure: Measure) -> Sums:
+        self.current = list(map(step, self.current))
+        return reduce(Sums.plus, map(measure, self.current))
+
+
+class _ClusterBlocks:
+    """Blocks that are cached, and checkpointed so that a lost executor costs a few levels."""
+
+    def __init__(self, blocks: RDD):
+        self.current, self.levels = blocks, 0
+        merges = math.log(blocks.getNumPartitions(), _HISTOGRAMS_PER_MERGE)
+        self.merge_depth = max(1, math.ceil(merges))
+
+    def advance(self, step: Step, measure: Measure) -> Sums:
+        previous = self.current
+        self.current = previous.map(step).persist(StorageLevel.MEMORY_AND_DISK)
+        if self.levels % _LEVELS_PER_CHECKPOINT == 0:
+            self.current.checkpoint()
+        self.levels += 1
+        try:
+            per_task = self.current.mapPartitions(partial(_measure_all, measure))
+            return per_task.treeReduce(Sums.plus, self.merge_depth)
+        finally:
+            previous.unpersist()
+
+
+def _measure_all(measure: Measure, blocks: Iterator[Block]) -> Iterator[Sums]:
+    _settle_worker()
+    if first := next(blocks, None):
+        yield reduce(Sums.plus, map(measure, blocks), measure(first))
+
+
+@cache
+def _settle_worker() -> None:
+    """Keep a worker's imports out of the garbage collection that follows each of its many tasks."""
+    gc.freeze()
+
+
+def _boost(
+    blocks: _TaskBlocks | _ClusterBlocks, features: int, settings: BoostingSettings
+) -> Trees:
+    """Grow one round after the other, until all are done or the held-out rows stop improving."""
     trees = Trees.unsplit(settings.rounds * _WIDTH, settings.depth)
     draws = np.random.default_rng(settings.seed).random((len(trees), features)).argsort(axis=1)
-    usable = np.sort(draws[:, : max(1, round(features * settings.feature_share))])
-    merge_depth = max(1, math.ceil(math.log(blocks.getNumPartitions(), _HISTOGRAMS_PER_MERGE)))
-
-    open_nodes = np.zeros(trees.feature.shape, bool)
-    levels_done = np.zeros(len(trees), int)
-    started = finished = stored = 0
-    best_loss, best_size = math.inf, len(trees)
-    kept = [_checkpointed(blocks)]
-    try:
-        while finished < len(trees):
-            if started < len(trees) and (settings.overlap_rounds or started == finished):
-                open_nodes[started : started + _WIDTH, 0] = True
-                started += _WIDTH
-            now = slice(finished, started)
-            work = Pass(
-                finished=trees[stored:finished],
-                growing=trees[now],
-                first_growing=finished,
-                slots=_slots(open_nodes[now], levels_done[now]),
-                usable=usable[now],
-                bins=settings.bins,
-                row_share=settings.row_share,
-                holdout_share=settings.holdout_share if settings.patience else 0,
-            )
-            sums = kept[-1].mapPartitions(work).treeReduce(Sums.plus, merge_depth)
-            while len(kept) > 1:
-                kept.pop(0).unpersist()
-
-            if finished and sums.holdout_loss:
-                if sums.holdout_loss < best_loss:
-                    best_loss, best_size = sums.holdout_loss, finished
-                elif finished - best_size >= settings.patience * _WIDTH:
-                    return trees[:best_size]
-
-            _grow(trees[now], open_nodes[now], usable[now], sums.histograms, settings)
-            levels_done[now] += 1
-            finished = np.count_nonzero(levels_done == settings.depth)
-            if finished - stored >= _ROUNDS_PER_CHECKPOINT * _WIDTH and finished < len(trees):
-                catch_up = partial(Block.after, trees=trees[stored:finished])
-                kept.append(_checkpointed(kept[-1].map(catch_up)))
-                stored = finished
-        return trees
-    finally:
-        for rdd in kept:
-            rdd.unpersist()
-
-
-def _checkpointed(blocks: RDD) -> RDD:
-    """Cached for speed, and checkpointed so that a lost executor costs a read and no retraining."""
-    blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
-    return blocks
-
-
-def _slots(open_nodes: np.ndarray, levels: np.ndarray) -> np.ndarray:
-    """For each tree and leaf, the number of the open node above it, from 1; 0 if there is none."""
-    depth, level = open_nodes.shape[1].bit_length(), levels[:, None]
-    numbers = open_nodes.cumsum(axis=1) * open_nodes
-    above = (np.arange(2**depth) >> (depth - level)) + 2**level - 1
-    return np.take_along_axis(numbers, above, axis=1)
-
-
-def _grow(
+    usable = draws < max(1, round(features * settings.feature_share))
+    shares = {
+        "row_share": settings.row_share,
+        "holdout_share": settings.holdout_share if settings.patience else 0,
+    }
+
+    def summed(step: Step, tree: np.ndarray, node: np.ndarray) -> Sums:
+        slots = np.full((_WIDTH, trees.feature.shape[1]), -1, np.int16)
+        slots[tree, node] = np.arange(len(tree))
+        return blocks.advance(step, partial(Block.sums, slots=slots, bins=settings.bins))
+
+    best_loss, best_rounds, growing = math.inf, 0, trees[:0]
+    for round_no in range(settings.rounds):
+        tree, node = np.arange(_WIDTH), np.zeros(_WIDTH, int)
+        start = partial(Block.at_roots, finished=growing, round_no=round_no, **shares)
+        histograms, loss = summed(start, tree, node)
+        if round_no and loss:
+            if loss < best_loss:
+                best_loss, best_rounds = loss, round_no
+            elif round_no - best_rounds >= settings.patience:
+                return trees[: best_rounds * _WIDTH]
+
+        own = slice(round_no * _WIDTH, (round_no + 1) * _WIDTH)
+        growing = trees[own]
+        for level in range(settings.depth):
+            sides = _split(growing, tree, node, histograms, usable[own][tree], settings)
+            weights = sides[:, :, 0] / UNITS
+            can_split_again = weights.max(axis=1) >= 2 * settings.min_leaf_weight
+            goes_on = (weights.min(axis=1) > 0) & can_split_again & (level + 1 < settings.depth)
+            _set_leaves(growing, tree[~goes_on], node[~goes_on], level, sides[~goes_on], settings)
+            if level + 1 < settings.depth:
+                tree, node, lighter = tree[goes_on], node[goes_on], weights[goes_on].argmin(axis=1)
+                down = partial(Block.one_level_down, growing=growing)
+                light = summed(down, tree, 2 * node + 1 + lighter).histograms
+                histograms = np.concatenate([light, histograms[goes_on] - light])
+                node = np.concatenate([2 * node + 1 + lighter, 2 * node + 2 - lighter])
+                tree = np.tile(tree, 2)
+    return trees
+
+
+def _split(
     trees: Trees,
-    open_nodes: np.ndarray,
-    usable: np.ndarray,
+    tree: np.ndarray,
+    node: np.ndarray,
     histograms: np.ndarray,
+    usable: np.ndarray,
     settings: BoostingSettings,
-) -> None:
-    """Split each open node where that lowers the loss most, then open its children.
+) -> np.ndarray:
+    """Split each node where that lowers the loss most; return its sides' weights and gradients.
 
-    A node that is not worth splitting hands all rows to its left child. Children on the last
-    level become leaves, with a Newton step as their value.
+    A node that is not worth splitting hands all rows to its left side.
     """
-    tree, node = np.nonzero(open_nodes)
-    weight, gradient = histograms.transpose(0, 2, 1, 3).cumsum(axis=3) * (1 / UNITS)
-    weights = weight, weight[:, :, -1:] - weight
-    gradients = gradient, gradient[:, :, -1:] - gradient
-    penalty = max(settings.l2_penalty, 1e-9)
-    merit = sum(g * g / (w + penalty) for w, g in zip(weights, gradients, strict=True))
-    possible = np.minimum(*weights) >= max(settings.min_leaf_weight, 1 / UNITS)
-    gain = (merit - merit[:, :, -1:]) * possible
-
-    best = gain.reshape(len(tree), usable.shape[1] * settings.bins).argmax(axis=1)
-    feature, last_left = np.divmod(best, settings.bins)
-    is_split = gain[np.arange(len(tree)), feature, last_left] > 1e-9
-    trees.feature[tree, node] = usable[tree, feature]
-    trees.last_left[tree, node] = np.where(is_split, last_left, LAST_BIN)
-
-    open_nodes[:] = False
-    chosen = np.arange(len(tree)), feature, np.where(is_split, last_left, -1)
-    for side, reached in enumerate((True, is_split)):
-        child = 2 * node + 1 + side
-        inner = child < open_nodes.shape[1]
-        open_nodes[tree[inner & reached], child[inner & reached]] = True
-        leaves = tree[~inner], child[~inner] - open_nodes.shape[1]
-        cover, pull = weights[side][chosen][~inner], gradients[side][chosen][~inner]
-        trees.cover[leaves] = cover
-        trees.value[leaves] = -settings.learning_rate * pull / (cover + penalty)
+    penalty = max(settings.l2_penalty, 1e-9) * UNITS
+    least = max(settings.min_leaf_weight * UNITS, 1)
+    sides = np.zeros((len(tree), 2, 2), np.int64)
+    sides[:, 0] = histograms[:, 0].sum(axis=1)
+    for index, (weight, gradient) in enumerate(sides[:, 0].tolist()):
+        features = np.flatnonzero(usable[index])
+        left = histograms[index, features].cumsum(axis=1, dtype=histograms.dtype).reshape(-1, 2)
+        cuts = np.flatnonzero((left[:, 0] >= least) & (left[:, 0] <= weight - least))
+        if len(cuts) == 0:
+            continue
+        w, g = left.take(cuts, axis=0).T.astype(np.float64)
+        merit = g * g / (w + penalty) + (gradient - g) ** 2 / (weight + penalty - w)
+        best = merit.argmax()
+        if merit[best] - gradient**2 / (weight + penalty) > 1e-9 * UNITS:
+            feature, trees.last_left[tree[index], node[index]] = divmod(cuts[best], settings.bins)
+            trees.feature[tree[index], node[index]] = features[feature]
+            sides[index] = left[cuts[best]], sides[index, 0] - left[cuts[best]]
+    return sides
+
+
+def _set_leaves(
+    trees: Trees,
+    tree: np.ndarray,
+    node: np.ndarray,
+    level: int,
+    sides: np.ndarray,
+    settings: BoostingSettings,
+) -> None:
+    """Give both sides of each node a Newton step, in the leftmost leaf below the side."""
+    places = 2 * (node[:, None] - (2**level - 1)) + [0, 1]
+    leaves = tree[:, None], places << (settings.depth - level - 1)
+    cover, pull = np.moveaxis(sides / UNITS, 2, 0)
+    trees.cover[leaves] = cover
+    trees.value[leaves] = -settings.learning_rate * pull / (cover + max(settings.l2_penalty, 1e-9))

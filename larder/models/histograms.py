@@ -1,11 +1,8 @@
-"""The tasks' part in boosting: summing the gradients of their rows per node, feature and bin."""
+"""The rows' part in boosting: following the growing trees, and summing gradients per node."""
 
 from __future__ import annotations
 
-import gc
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from functools import cache, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -21,22 +18,81 @@ from larder.models.binning import to_bins
 from larder.models.trees import Trees
 from larder.operators.sampling import ticket
 
-# Weights and gradients are whole multiples of 1 / UNITS. A block's two sums fit one double.
+# Weights and gradients are whole multiples of 1 / UNITS. A block's two sums fit one integer.
 UNITS = 2**14
-_BLOCK_ROWS = 2**13
-_WEIGHT_BITS = 26
+_BLOCK_ROWS = 2**16
+_CACHED_ROWS = 2**10
+
+
+class Sums(NamedTuple):
+    """Weight and gradient by node, feature and bin, and the loss of the held-out rows."""
+
+    histograms: np.ndarray
+    holdout_loss: int
+
+    def plus(self, other: Sums) -> Sums:
+        histograms = np.add(self.histograms, other.histograms, dtype=np.int64)
+        return Sums(histograms, self.holdout_loss + other.holdout_loss)
 
 
 class Block(NamedTuple):
-    """Some examples: their bins as features by rows, and their margins as classes by rows."""
+    """Some examples, with their bins as rows by features, and their state in the current round.
+
+    That state is, as classes by rows: the margins; weight and gradient, packed into ``amounts`` and
+    zero outside the tree's sample; and the node that the row has reached in the class's tree.
+    """
 
     bins: np.ndarray
     labels: np.ndarray
     tickets: np.ndarray
     margins: np.ndarray
+    amounts: np.ndarray | None = None
+    nodes: np.ndarray | None = None
+    holdout_loss: int = 0
+
+    def at_roots(
+        self, finished: Trees, round_no: int, row_share: float, holdout_share: float
+    ) -> Block:
+        """Add the leaves of the last round's trees to the margins, and start a new round."""
+        margins = self.margins
+        if len(finished):
+            leaves = self.one_level_down(finished).nodes - finished.feature.shape[1]
+            margins = margins + _per_tree(finished.value, leaves)
+        chances, is_true = softmax(margins), self.labels == np.array(CLASSES)[:, None]
+        held_out = _uniform(self.tickets, np.zeros(1, np.uint64)) < holdout_share
+        loss = np.ceil(-np.log(chances[is_true & held_out] + 1e-300) * UNITS).sum()
 
-    def after(self, trees: Trees) -> Block:
-        return self._replace(margins=self.margins + trees.margins(self.bins))
+        gradient = np.rint((chances - is_true) * UNITS).astype(np.int64)
+        weight = np.ceil(chances * (1 - chances) * UNITS).astype(np.int64).clip(min=1)
+        streams = np.arange(len(CLASSES), dtype=np.uint64) + (round_no * len(CLASSES) + 1)
+        sampled = (_uniform(self.tickets, streams) < row_share) & ~held_out
+        amounts, roots = ((gradient << 32) + weight) * sampled, np.zeros(margins.shape, np.int16)
+        return self._replace(margins=margins, amounts=amounts, nodes=roots, holdout_loss=int(loss))
+
+    def one_level_down(self, growing: Trees) -> Block:
+        row_starts = np.arange(len(self.bins)) * self.bins.shape[1]
+        tested = self.bins.take(row_starts + _per_tree(growing.feature, self.nodes))
+        goes_right = tested > _per_tree(growing.last_left, self.nodes)
+        return self._replace(nodes=2 * self.nodes + 1 + goes_right)
+
+    def sums(self, slots: np.ndarray, bins: int) -> Sums:
+        """Histograms of the nodes that ``slots``, as trees by nodes, numbers; -1 skips a node."""
+        features, slot = self.bins.shape[1], _per_tree(slots, self.nodes)
+        packed = np.zeros((slots.max() + 1, features * bins), np.int64)
+        counted = np.flatnonzero((slot >= 0) & (self.amounts != 0))
+        counted = counted[np.argsort(slot.take(counted), kind="stable")]
+        ends = np.searchsorted(slot.take(counted), np.arange(len(packed) + 1))
+        rows, amounts = counted % len(self.bins), self.amounts.take(counted)
+
+        first_cells = np.tile(np.arange(features) * bins, _CACHED_ROWS)
+        for node, histogram in enumerate(packed):
+            for start in range(ends[node], ends[node + 1], _CACHED_ROWS):
+                run = slice(start, min(start + _CACHED_ROWS, ends[node + 1]))
+                cells = self.bins.take(rows[run], axis=0).ravel()
+                cells = cells + first_cells[: len(cells)]
+                np.add.at(histogram, cells, amounts[run].repeat(features))
+        halves = packed.astype("<i8", copy=False).view("<i4")
+        return Sums(halves.reshape(len(packed), features, bins, 2), self.holdout_loss)
 
 
 def to_blocks(examples: DataFrame, edges: np.ndarray, priors: np.ndarray, seed: int) -> RDD:
@@ -44,99 +100,33 @@ def to_blocks(examples: DataFrame, edges: np.ndarray, priors: np.ndarray, seed:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, _BLOCK_ROWS):
-                features, labels, tickets = batch.slice(start, _BLOCK_ROWS).columns
-                arrays = to_bins(to_matrix(features), edges), labels.to_numpy(), tickets.to_numpy()
-                yield pa.record_batch([[array.tobytes()] for array in arrays], Block._fields[:3])
-
-    def unpack(packed: Row) -> Block:
-        labels = np.frombuffer(packed.labels, np.int8)
-        bins = np.frombuffer(packed.bins, np.uint8).reshape(len(edges), len(labels))
-        margins = np.repeat(priors[:, None], len(labels), axis=1)
-        return Block(bins, labels, np.frombuffer(packed.tickets, np.uint64), margins)
+            features, labels, tickets = batch.columns
+            arrays = to_bins(to_matrix(features), edges).T, labels.to_numpy(), tickets.to_numpy()
+            yield pa.record_batch([[array.tobytes()] for array in arrays], Block._fields[:3])
+
+    def unpack(packed: Iterable[Row]) -> Iterator[Block]:
+        columns = [b"".join(parts) for parts in zip(*packed, strict=True)] or [b""] * 3
+        bins, labels, tickets = map(np.frombuffer, columns, (np.uint8, np.int8, np.uint64))
+        bins = bins.reshape(len(labels), len(edges))
+        for start in range(0, len(labels), _BLOCK_ROWS):
+            own = slice(start, start + _BLOCK_ROWS)
+            margins = np.repeat(priors[:, None], len(labels[own]), axis=1)
+            yield Block(bins[own], labels[own], tickets[own], margins)
 
     label = F.col(LABEL).cast("byte")
     rows = examples.select("features", label, ticket("example_id", "rows", seed))
-    return rows.mapInArrow(pack, "bins binary, labels binary, tickets binary").rdd.map(unpack)
+    packed = rows.mapInArrow(pack, "bins binary, labels binary, tickets binary")
+    return packed.rdd.mapPartitions(unpack)
 
 
-class Sums(NamedTuple):
-    """Weights and gradients by usable feature, open node and bin, and the held-out rows' loss."""
-
-    histograms: np.ndarray
-    holdout_loss: int
-
-    def plus(self, other: Sums) -> Sums:
-        histograms = np.add(self.histograms, other.histograms, dtype=np.int64)
-        return Sums(histograms, self.holdout_loss + other.holdout_loss)
-
-    def compact(self) -> Sums:
-        """The same sums in half the bytes, if they fit."""
-        narrow = self.histograms.astype(np.int32, copy=False)
-        return self._replace(histograms=narrow) if np.array_equal(narrow, self.histograms) else self
-
-
-@dataclass(frozen=True)
-class Pass:
-    """What a task needs to sum up its blocks for the nodes that are open.
+def _per_tree(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Each tree's entries of ``table`` at that tree's ``places``."""
+    return np.array([entries.take(own) for entries, own in zip(table, places, strict=True)])
 
-    ``finished`` are the trees that the blocks' margins don't include yet. ``slots`` numbers the
-    open node above each leaf of a ``growing`` tree from 1; slot 0 takes all other rows.
-    ``usable`` lists the features that each of those trees may split on.
-    """
-
-    finished: Trees
-    growing: Trees
-    first_growing: int
-    slots: np.ndarray
-    usable: np.ndarray
-    bins: int
-    row_share: float
-    holdout_share: float
-
-    def __call__(self, blocks: Iterable[Block]) -> Iterator[Sums]:
-        _settle_worker()
-        sums = map(self._sum_up, blocks)
-        if first := next(sums, None):
-            yield reduce(Sums.plus, sums, first).compact()
-
-    def _sum_up(self, block: Block) -> Sums:
-        chances = softmax(block.after(self.finished).margins)
-        is_true = block.labels == np.array(CLASSES)[:, None]
-        held_out = _uniform(block.tickets, 0) < self.holdout_share
-        loss = np.ceil(-np.log(chances[is_true & held_out] + 1e-300) * UNITS).sum()
 
-        gradient = np.rint((chances - is_true) * UNITS)
-        weight = np.ceil(chances * (1 - chances) * UNITS).clip(min=1)
-        # Weight and gradient share one number, so that one addition sums both.
-        both = (gradient * 2**_WEIGHT_BITS + weight) * ~held_out
-        trees = range(len(self.growing))
-        packed = np.hstack([self._of_tree(n, block, both[n % len(CLASSES)]) for n in trees])
-        parts = packed & (2**_WEIGHT_BITS - 1), packed >> _WEIGHT_BITS
-        return Sums(np.array(parts, np.int32), int(loss))
-
-    def _of_tree(self, tree: int, block: Block, amounts: np.ndarray) -> np.ndarray:
-        """The ``amounts`` of the tree's sample of rows, by usable feature, open node and bin."""
-        (leaf,) = self.growing[tree : tree + 1].leaves(block.bins)
-        sampled = _uniform(block.tickets, self.first_growing + tree + 1) < self.row_share
-        first_cell = (self.slots[tree] * self.bins).take(leaf) * sampled
-        cells = (self.slots[tree].max() + 1) * self.bins
-        sums = [
-            np.bincount(first_cell + block.bins[feature], amounts, minlength=cells)
-            for feature in self.usable[tree]
-        ]
-        return np.array(sums, np.int64).reshape(len(sums), -1, self.bins)[:, 1:]
-
-
-@cache
-def _settle_worker() -> None:
-    """Keep a worker's imports out of the garbage collection that follows each of its many tasks."""
-    gc.freeze()
-
-
-def _uniform(tickets: np.ndarray, stream: int) -> np.ndarray:
-    """For each row, a number in [0, 1) that only its ticket and ``stream`` decide (SplitMix64)."""
-    mixed = tickets + np.uint64(int(stream) * 0x9E3779B97F4A7C15 % 2**64)
+def _uniform(tickets: np.ndarray, streams: np.ndarray) -> np.ndarray:
+    """For each stream and row, a number in [0, 1) that only those two decide (SplitMix64)."""
+    mixed = tickets + streams[:, None] * np.uint64(0x9E3779B97F4A7C15)
     mixed = (mixed ^ (mixed >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
     mixed = (mixed ^ (mixed >> 27)) * np.uint64(0x94D049BB133111EB)
     return (mixed >> 11).view(np.int64) * 2.0**-53

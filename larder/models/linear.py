@@ -14,16 +14,16 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 from larder.columns import CLASSES, LABEL
 from larder.functions.arrays import to_lists, to_matrix
-from larder.functions.numbers import double_array
-from larder.models.base import balanced_weight, class_sizes, task_count, with_softmax_of
+from larder.functions.numbers import double_array, sql_double
+from larder.models.base import balanced_weight, class_sizes, task_count
 from larder.operators.components import principal_directions, second_moments
 
 MAX_ITERATIONS = 2000
 # The score of a class without training rows: low enough for a probability of exactly 0.
 _NEVER = -1e30
 _NO_VARIANCE = 1e-12
-# Keeps the scores of a record with an absurd count finite.
-_LARGEST_FEATURE = 1e15
+# Just short of overflow, so that the sum of a record's contributions is a number.
+_FARTHEST = 1e290
 
 
 @dataclass(frozen=True)
@@ -77,21 +77,36 @@ class LinearClassifier:
     def intercept_of(self, nova: Column) -> Column:
         return F.element_at(double_array(self.intercepts), nova)
 
-    def margins(self, matrix: np.ndarray) -> np.ndarray:
-        """The class scores, as classes by rows. Unlike BLAS, einsum rounds equal rows alike."""
-        bounded = matrix.clip(-_LARGEST_FEATURE, _LARGEST_FEATURE)
-        return self.intercepts[:, None] + np.einsum("cf,rf->cr", self.coefficients, bounded)
-
     def transform(self, rows: DataFrame) -> DataFrame:
-        return with_softmax_of(self.margins, rows)
+        """A class's score is its base value plus its contributions, summed in the JVM."""
+        scores = []
+        for base, coefficients in zip(self.base_values(), self.coefficients, strict=True):
+            terms = (f"_centred[{n}] * {sql_double(c)}" for n, c in enumerate(coefficients))
+            scores.append(" + ".join([sql_double(base), *terms]))
+        each = range(len(CLASSES))
+        raised = ", ".join(f"exp(_scores[{n}] - array_max(_scores))" for n in each)
+        whole = " + ".join(f"_raised[{n}]" for n in each)
+        shares = ", ".join(f"_raised[{n}] / ({whole})" for n in each)
+        return (
+            rows.withColumn("_centred", self._centred(F.col("features")))
+            .withColumn("_scores", F.expr(f"array({', '.join(scores)})"))
+            .withColumn("_raised", F.expr(f"array({raised})"))
+            .withColumn("probabilities", F.expr(f"array({shares})"))
+            .drop("_centred", "_scores", "_raised")
+        )
 
     def base_values(self) -> np.ndarray:
         return self.intercepts + self.coefficients @ self.feature_means
 
     def contributions(self, features: Column, nova: Column) -> Column:
         """Coefficient times distance from the training mean: a linear score's Shapley values."""
-        centred = F.zip_with(features, double_array(self.feature_means), lambda x, mean: x - mean)
-        return F.zip_with(centred, self.coefficients_of(nova), lambda x, c: x * c)
+        return F.zip_with(self._centred(features), self.coefficients_of(nova), lambda x, c: x * c)
+
+    def _centred(self, features: Column) -> Column:
+        def distance(value: Column, mean: Column) -> Column:
+            return F.greatest(F.least(value - mean, F.lit(_FARTHEST)), F.lit(-_FARTHEST))
+
+        return F.zip_with(features, double_array(self.feature_means), distance)
 
     def save(self, folder: str) -> dict:
         return {name: values.tolist() for name, values in asdict(self).items()}

@@ -9,15 +9,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from larder.models import base, boosting
+from larder.models import base, boosting, histograms
 from larder.models.binning import bin_edges, to_bins
 from larder.models.boosting import BoostedClassifier, BoostingSettings
 from larder.models.forest import ForestClassifier
 from larder.models.linear import LinearClassifier
 from larder.models.trees import LAST_BIN
 from larder.models.voting import NeighbourClassifier
+from larder.operators.sampling import ticket
 from larder.sources.tables import small_table
-from tests.helpers import rows_of
+from tests.helpers import physical_plan, rows_of
 
 FEW_TREES = BoostingSettings(rounds=6, depth=4, learning_rate=0.3)
 FITS = {
@@ -37,6 +38,12 @@ def column(rows, name):
     return np.array([row[name] for row in rows_of(rows, "example_id")])
 
 
+def margins_of(model, matrix):
+    if isinstance(model, LinearClassifier):
+        return model.intercepts[:, None] + model.coefficients @ matrix.T
+    return model.margins(matrix)
+
+
 @pytest.fixture(scope="module")
 def sample():
     """Uneven classes that two features decide. One feature is noise, and one is constant."""
@@ -91,7 +98,7 @@ def test_contributions_add_up_and_spare_unused_features(sample, examples, models
     if name == "forest":
         scores = column(model.transform(examples), "probabilities")
     else:
-        scores = model.margins(sample[0]).T
+        scores = margins_of(model, sample[0]).T
     rebuilt = model.base_values()[position] + contributions.sum(axis=1)
     assert rebuilt == pytest.approx(scores[np.arange(len(scores)), position], abs=1e-9)
     assert not contributions[:, 3].any()
@@ -100,11 +107,21 @@ def test_contributions_add_up_and_spare_unused_features(sample, examples, models
 def test_the_linear_model_minimises_the_balanced_penalised_loss(sample, models):
     (matrix, labels), model = sample, models["linear"]
     weights = len(labels) / (4 * np.bincount(labels)[labels])
-    errors = (base.softmax(model.margins(matrix)) - (labels == np.c_[1:5])) * weights
+    errors = (base.softmax(margins_of(model, matrix)) - (labels == np.c_[1:5])) * weights
     assert np.abs(errors @ matrix + model.coefficients).max() < 0.05
     assert np.abs(errors.sum(axis=1)).max() < 0.05
 
 
+@pytest.mark.parametrize("value", [3.0, 1e17, -1.7e308, float("inf")])
+def test_linear_scores_equal_their_explanations_for_any_value(spark, models, value):
+    model, row = models["linear"], as_examples(spark, np.array([[value, 1e16, 0, 1]]), [1])
+    splits = (model.contributions(F.col("features"), F.lit(nova)) for nova in (1, 2, 3, 4))
+    scores = model.base_values() + np.sum(row.select(*splits).first(), axis=1)
+    scored = model.transform(row)
+    assert column(scored, "probabilities")[0] == pytest.approx(base.softmax(scores))
+    assert "Python" not in physical_plan(scored)
+
+
 def test_voting_equals_brute_force(sample, examples, models):
     matrix, labels = sample
     nearest = np.linalg.norm(matrix[:, None] - matrix, axis=2).argsort(axis=1)[:, :15]
@@ -115,11 +132,21 @@ def test_voting_equals_brute_force(sample, examples, models):
 def test_a_common_value_takes_one_bin_and_rare_ones_keep_theirs(spark):
     values = np.concatenate([np.zeros(900), np.linspace(1, 50, 300)])
     matrix = np.column_stack([values, np.arange(1200) == 0])
-    binned = to_bins(matrix, bin_edges(as_examples(spark, matrix, [1] * 1200), 16))
+    binned = to_bins(matrix, bin_edges(as_examples(spark, matrix, [1] * 1200), 1200, 16))
     assert len(set(binned[0][:900])) == 1 and len(set(binned[0][900:])) >= 12
     assert len(set(binned[1])) == 2
 
 
+def test_one_absurd_count_leaves_a_feature_its_bins(spark):
+    draw = np.random.default_rng(3)
+    matrix = np.column_stack([draw.integers(30, size=25_000), draw.random(25_000)])
+    matrix[0] = 2e9
+    scaled = (matrix - matrix.mean(axis=0)) / matrix.std(axis=0)
+    edges = bin_edges(as_examples(spark, scaled, [1] * 25_000), 25_000, BoostingSettings().bins)
+    counts, evenly = map(np.bincount, to_bins(scaled, edges))
+    assert len(counts) == 31 and len(evenly) == 255 and np.ptp(evenly) <= 1
+
+
 def greedy_tree(bins, gradient, weight, depth):
     """Each row's Newton step under the best splits, found by trying them all."""
 
@@ -136,9 +163,9 @@ def greedy_tree(bins, gradient, weight, depth):
     return steps
 
 
-def test_boosting_equals_the_textbook_loop_and_overlap_costs_little(sample, examples):
+def test_boosting_equals_the_textbook_loop(sample, examples):
     matrix, labels = sample
-    plain = BoostingSettings(rounds=6, depth=2, row_share=1, feature_share=1, overlap_rounds=False)
+    plain = BoostingSettings(rounds=6, depth=2, row_share=1, feature_share=1)
     model = BoostedClassifier.fit(examples, plain)
     bins, is_true = to_bins(matrix, model.edges), labels == np.c_[1:5]
     margins = np.repeat(model.priors[:, None], len(labels), axis=1)
@@ -147,14 +174,26 @@ def test_boosting_equals_the_textbook_loop_and_overlap_costs_little(sample, exam
             margin += 0.1 * greedy_tree(bins, chance - truth, chance * (1 - chance), plain.depth)
     assert np.allclose(model.margins(matrix), margins, atol=2e-3)
 
-    overlapped = BoostedClassifier.fit(examples, replace(plain, overlap_rounds=True))
-    losses = [-np.log(base.softmax(m.margins(matrix))[is_true]).mean() for m in (overlapped, model)]
-    assert losses[0] < 1.03 * losses[1]
+
+def test_default_trees_are_the_textbook_trees_of_their_samples(sample, examples):
+    (matrix, labels), model = sample, BoostedClassifier.fit(examples)
+    bins, is_true = to_bins(matrix, model.edges), labels == np.c_[1:5]
+    tickets = column(examples.withColumn("ticket", ticket("example_id", "rows", 42)), "ticket")
+    assert (len(model.trees), model.trees.depth, model.edges.shape[1] + 1) == (1200, 6, 255)
+    for tree in [*range(12), 121, 602, 1199]:
+        position = tree % 4
+        chance = base.softmax(replace(model, trees=model.trees[: tree - position]).margins(matrix))
+        (drawn,) = histograms._uniform(tickets.view(np.uint64), np.uint64([tree + 1])) < 0.9
+        gradient = np.rint((chance - is_true) * histograms.UNITS) / histograms.UNITS
+        weight = np.ceil(chance * (1 - chance) * histograms.UNITS) / histograms.UNITS
+        steps = greedy_tree(bins[:, drawn], gradient[position, drawn], weight[position, drawn], 6)
+        assert model.trees[tree : tree + 1].margins(bins)[0, drawn] == pytest.approx(0.1 * steps)
 
 
 def test_boosting_ignores_partitions_blocks_and_checkpoints(sample, examples, models, monkeypatch):
     monkeypatch.setattr(base, "MAX_EXAMPLES_PER_TASK", 100)
-    monkeypatch.setattr(boosting, "_ROUNDS_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(boosting, "ONE_TASK_EXAMPLES", 0)
+    monkeypatch.setattr(boosting, "_LEVELS_PER_CHECKPOINT", 7)
     monkeypatch.setattr(boosting, "_HISTOGRAMS_PER_MERGE", 3)
     again = BoostedClassifier.fit(examples.repartition(13), FEW_TREES)
     assert np.array_equal(again.margins(sample[0]), models["boosted"].margins(sample[0]))
@@ -163,15 +202,16 @@ def test_boosting_ignores_partitions_blocks_and_checkpoints(sample, examples, mo
 def test_boosting_survives_the_loss_of_all_cached_blocks(
     spark, sample, examples, models, monkeypatch
 ):
-    grow = boosting._grow
+    split = boosting._split
 
-    def lose_blocks_and_grow(*arguments):
+    def lose_blocks_and_split(*arguments):
         for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
             cached.unpersist(True)
-        grow(*arguments)
+        return split(*arguments)
 
-    monkeypatch.setattr(boosting, "_grow", lose_blocks_and_grow)
-    monkeypatch.setattr(boosting, "_ROUNDS_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(boosting, "_split", lose_blocks_and_split)
+    monkeypatch.setattr(boosting, "ONE_TASK_EXAMPLES", 0)
+    monkeypatch.setattr(boosting, "_LEVELS_PER_CHECKPOINT", 5)
     again = BoostedClassifier.fit(examples, FEW_TREES)
     assert np.array_equal(again.margins(sample[0]), models["boosted"].margins(sample[0]))
 
