@@ -1,7 +1,8 @@
 """Vectors divided into Voronoi cells, so that near ones can meet by an ordinary shuffle on a key.
 
-The cells lie around randomly picked points. Where ``FAN_OUT`` cells would be too full, each is
-divided again in the same way. Only the top level is broadcast; deeper ones stay tables.
+Cells hold about ``CELL_POINTS`` points however large the table, around centres that k-means has
+refined. Where that takes more than ``FAN_OUT`` cells, larger ones are divided again in the same
+way. Only the top level is broadcast; deeper ones stay tables.
 """
 
 from __future__ import annotations
@@ -17,19 +18,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from larder.functions.arrays import masked_lists, row_runs, squared_distances, to_matrix
+from larder.functions.arrays import masked_lists, row_runs, squared_distances, to_lists, to_matrix
 from larder.operators.joins import lookup, spread
-from larder.operators.ranking import top_per_group
 from larder.session import shuffle_partitions
 from larder.sources.workspace import materialize
 
 FAN_OUT = 1000
-CELL_POINTS = 2048
+CELL_POINTS = 64
 TILE_ROWS = 16_384
 TILE_PARTNERS = 8_192
 # Covers the rounding of distances that are computed from dot products.
 SLACK = 1e-6
 
+_SAMPLE_PER_CENTRE = 16
+_REFINEMENTS = 6
+
 Compare = Callable[[pa.Table, pa.Table], pa.Table]
 
 
@@ -78,17 +81,12 @@ class CellIndex:
     @classmethod
     def build(cls, points: DataFrame) -> CellIndex:
         """Index a stored, non-empty table with ``point_id`` first and a ``vector``."""
-        count = points.count()
-        # With 2√n points in each, finding cells costs about as much as searching them.
-        cells = math.ceil(count / min(CELL_POINTS, 2 * math.sqrt(count)))
+        cells = math.ceil(points.count() / CELL_POINTS)
         depth = max(1, math.ceil(math.log(cells, FAN_OUT)))
-        children = min(FAN_OUT, math.ceil(cells ** (1 / depth)))
 
         placed, levels = spread(points).withColumn("cell", F.lit(0).cast("bigint")), []
         for level in range(depth):
-            drawn = [F.xxhash64(F.lit(level), "point_id"), "point_id"]
-            picked = top_per_group(placed, ["cell"], drawn, children, "child")
-            centres = materialize(picked.select("child", "cell", "vector"))
+            centres = materialize(_centres(placed, depth - level))
             assigned = _extend(placed, centres, level, _assign, "child int, offset double")
             extents = assigned.groupBy("child", "cell").agg(
                 F.count("offset").alias("size"), F.max("offset").alias("radius")
@@ -156,6 +154,39 @@ def compare_in_tiles(
     return tiles.applyInArrow(compare_tile, schema)
 
 
+def _centres(placed: DataFrame, levels_left: int) -> DataFrame:
+    """The centres of each cell's children, as many as its size asks for, fitted on a sample."""
+    needed = F.ceil((F.count("point_id") / CELL_POINTS) ** (1 / levels_left))
+    cells = placed.groupBy("cell").agg(
+        F.least(needed, F.lit(FAN_OUT)).alias("children"),
+        F.count("point_id").alias("size"),
+        F.min("point_id").alias("first"),
+    )
+    drawn = lookup(placed, materialize(cells), ["cell"], "inner")
+    sample = drawn.withColumn("draw", F.xxhash64(F.lit(levels_left), "point_id")).where(
+        f"pmod(draw, size) < {_SAMPLE_PER_CENTRE} * children OR point_id <=> first"
+    )
+    schema = "child int, cell long, vector array<double>"
+    return sample.groupBy("cell").applyInArrow(_k_means, schema)
+
+
+def _k_means(sample: pa.Table) -> pa.Table:
+    matrix = to_matrix(sample.sort_by("draw")["vector"])
+    centres = matrix[: sample["children"][0].as_py()]
+    for _ in range(_REFINEMENTS):
+        _, members = np.unique(_nearest_centres(matrix, centres), return_inverse=True)
+        sums = [np.bincount(members, coordinates) for coordinates in matrix.T]
+        centres = np.reshape(sums, (-1, members.max() + 1)).T / np.bincount(members)[:, None]
+    cell = np.full(len(centres), sample["cell"][0].as_py())
+    numbers = np.arange(1, len(centres) + 1, dtype=np.int32)
+    return pa.table({"child": numbers, "cell": cell, "vector": to_lists(centres)})
+
+
+def _nearest_centres(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    runs = row_runs(len(matrix), len(centres))
+    return np.concatenate([squared_distances(matrix[run], centres).argmin(1) for run in runs])
+
+
 def _extend(
     rows: DataFrame, cells: DataFrame, level: int, compare: Compare, added: str
 ) -> DataFrame:
@@ -176,8 +207,7 @@ def _assign(points: pa.Table, cells: pa.Table) -> pa.Table:
     """Points with their nearest ``child`` and their ``offset`` from its centre."""
     cells = cells.sort_by("child")
     matrix, centres = to_matrix(points["vector"]), to_matrix(cells["vector"])
-    runs = row_runs(len(matrix), len(centres))
-    nearest = np.concatenate([squared_distances(matrix[run], centres).argmin(1) for run in runs])
+    nearest = _nearest_centres(matrix, centres)
     offset = np.linalg.norm(matrix - centres[nearest], axis=1)
     assigned = points.append_column("child", cells["child"].take(nearest))
     return assigned.append_column("offset", pa.array(offset))

@@ -3,7 +3,7 @@
 A query first searches its nearest cells, which bounds its k-th distance, and then every other cell
 that the triangle inequality cannot rule out (Lu, Shen, Chen and Ooi, "Efficient Processing of k
 Nearest Neighbor Joins using MapReduce", 2012). Distances stay inside the tasks: a tile hands on at
-most k points per query.
+most k points per query. Queries that share a vector are searched once.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from larder.functions.arrays import row_runs, squared_distances, to_matrix
 from larder.operators.cells import SLACK, CellIndex, compare_in_tiles
+from larder.operators.joins import lookup
 from larder.operators.ranking import top_per_group
 from larder.session import concurrently
 from larder.sources.workspace import materialize
@@ -42,6 +43,15 @@ def nearest_neighbours(
         lambda: materialize(needed.select("point_id", "label", "vector")),
         lambda: materialize(queries.select("query_id", "vector")),
     )
+    distinct = materialize(queries.groupBy("vector").agg(F.min("query_id").alias("query_id")))
+    found = _search(distinct.select("query_id", "vector"), points, k, reach)
+    neighbours = F.collect_list(F.struct("point_id", "label", "distance", "neighbour_rank"))
+    answers = found.groupBy("query_id").agg(neighbours.alias("found")).join(distinct, "query_id")
+    answered = lookup(queries, materialize(answers.drop("query_id")), ["vector"], "inner")
+    return answered.select("query_id", F.inline("found"))
+
+
+def _search(queries: DataFrame, points: DataFrame, k: int, reach: float) -> DataFrame:
     fields = [queries.schema["query_id"], points.schema["point_id"], points.schema["label"]]
     schema = StructType(fields).add("cell", "long").add("distance", "double")
     if points.isEmpty():
