@@ -8,25 +8,29 @@ the storage's retention rules. A location has one writer at a time.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from larder.operators.joins import same_keys
 from larder.operators.ranking import first_per_group
-from larder.operators.reshaping import union_all
 from larder.sources import csv_files, files, workspace
 
 RECORD_FILE = "_FINISHED.json"
-MAX_PENDING_UPSERTS = 16
+LAYERS_PER_FOLD = 16
 
 _VERSION_NAME = re.compile(r"(\d{8})(?:-(.+))?")
 _TAG = re.compile(r"[\w.-]+")
 _WRITE_OPTIONS = {"csv": csv_files.WRITE_OPTIONS, "json": {"ignoreNullFields": "false"}}
 _READ_OPTIONS = {"csv": csv_files.READ_OPTIONS}
+_PART = "part"
+
+# For each part's folder name, its layers from old to new: the version, and how often it was folded.
+Layers = dict[str, list[tuple[str, int]]]
 
 
 @dataclass(frozen=True)
@@ -40,18 +44,16 @@ class Version:
 
 
 class VersionedFolder:
-    """A folder of numbered versions, each finished by a JSON record."""
+    """A folder of numbered versions, each finished by a JSON record.
+
+    As the ``sole_writer``, such as a running stream, it lists the folder once and then keeps track.
+    """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, sole_writer: bool = False):
         workspace.attach(spark)
         self.spark = spark
         self.location = location
-
-    def newest_first(self, tag: str | None = None) -> Iterator[Version]:
-        """The finished versions; with ``tag``, only those published under it."""
-        for name in reversed(self._names()):
-            if tag in (None, name[2]) and (version := self._finished(name[0])):
-                yield version
+        self._known = self._list() if sole_writer else None
 
     def named(self, name: str) -> Version:
         if version := self._finished(name):
@@ -59,7 +61,8 @@ class VersionedFolder:
         raise FileNotFoundError(f"no finished version {name!r} in {self.location}")
 
     def latest(self, tag: str | None = None) -> Version | None:
-        return next(self.newest_first(tag), None)
+        """The newest finished version; with ``tag``, the one published under it."""
+        return next(filter(None, map(self._finished, reversed(self._names(tag)))), None)
 
     def publish(self, write: Callable[[str], dict], tag: str | None = None) -> Version:
         """Let ``write`` fill a new version and give its record. A ``tag`` is published once."""
@@ -68,8 +71,11 @@ class VersionedFolder:
                 raise ValueError(f"a tag holds only letters, digits, '_', '.' and '-': {tag!r}")
             if published := self.latest(tag):
                 return published
-        number = max((int(name[1]) for name in self._names()), default=0) + 1
-        folder = f"{self.location}/{number:08d}" + (f"-{tag}" if tag else "")
+        earlier = self._names()
+        name = f"{int(earlier[-1][:8]) + 1 if earlier else 1:08d}" + (f"-{tag}" if tag else "")
+        if self._known is not None:
+            _file_under_tags(self._known, name, tag)
+        folder = f"{self.location}/{name}"
         record = write(folder)
         files.write_json(self.spark, f"{folder}/{RECORD_FILE}", record)
         return Version(folder, record)
@@ -80,16 +86,31 @@ class VersionedFolder:
             return None
         return Version(folder, files.read_json(self.spark, f"{folder}/{RECORD_FILE}"))
 
-    def _names(self) -> list[re.Match]:
-        matches = map(_VERSION_NAME.fullmatch, files.child_names(self.spark, self.location))
-        return [match for match in matches if match]
+    def _names(self, tag: str | None = None) -> list[str]:
+        return (self._list() if self._known is None else self._known).get(tag, [])
+
+    def _list(self) -> dict[str | None, list[str]]:
+        by_tag = {}
+        for name in files.child_names(self.spark, self.location):
+            if match := _VERSION_NAME.fullmatch(name):
+                _file_under_tags(by_tag, name, match[2])
+        return by_tag
+
+
+def _file_under_tags(by_tag: dict[str | None, list[str]], name: str, tag: str | None) -> None:
+    for key in {None, tag}:
+        by_tag.setdefault(key, []).append(name)
 
 
 class StoredTable:
-    """A table made of its latest full version and the rows appended or upserted since.
+    """A table made of its latest full version and the rows either appended or upserted since.
+
+    A write stores only its own rows, as a new layer. Sixteen layers of one age are folded into an
+    older one, so a row is rewritten once for every sixteenfold growth of the table's history.
 
-    A write with a ``tag`` happens at most once, which makes a restarted job or a replayed
-    micro-batch harmless.
+    ``part``, an expression over the keys with few values such as a day, divides the table into
+    parts that are read and folded apart. A write with a ``tag`` happens at most once, which makes a
+    restarted job or a replayed micro-batch harmless.
     """
 
     def __init__(
@@ -98,78 +119,116 @@ class StoredTable:
         location: str,
         keys: Sequence[str] = (),
         file_format: str = "parquet",
+        *,
+        part: Column | None = None,
+        sole_writer: bool = False,
     ):
         self.spark = spark
         self.keys = list(keys)
         self.file_format = file_format
-        self.versions = VersionedFolder(spark, location)
+        self.part = None if part is None else F.coalesce(part.cast("string"), F.lit("none"))
+        self.versions = VersionedFolder(spark, location, sole_writer)
 
     def exists(self, tag: str | None = None) -> bool:
         return self.versions.latest(tag) is not None
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        return self._load([self._write(rows, "replace")])
+        return self._rows_of(self._write(rows, "replace", {}))
 
     def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Add ``rows``, and return them as stored."""
-        return self._load([self._write(rows, "append", tag)])
+        return self._add_layer(rows, "append", tag)
 
     def upsert(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
-        """Insert or replace ``rows``, which hold each key once, and return them as stored.
-
-        Only the changes are written. Now and then they are folded into a full version, which
-        keeps reads short.
-        """
+        """Insert or replace ``rows``, which hold each key once, and return them as stored."""
         if not self.keys:
             raise ValueError("an upsert needs the table's keys")
-        pending = len(self._current())
-        version = self._write(rows, "upsert" if pending else "replace", tag)
-        if pending >= MAX_PENDING_UPSERTS:
-            self.replace(self.read())
-        return self._load([version])
+        return self._add_layer(rows, "upsert", tag)
 
     def read(self, empty_as: StructType | str | None = None) -> DataFrame:
         """The table. Before its first write that is an error, or no rows of schema ``empty_as``."""
-        current = self._current()
-        if not current and empty_as:
+        last = self.versions.latest()
+        if last is None and empty_as:
             return self.spark.createDataFrame([], empty_as)
-        if not current:
+        if last is None:
             raise FileNotFoundError(f"no finished table at {self.versions.location}")
-        if current[-1].record["mode"] != "upsert":
-            return self._load(current)
-        keys = current[-1].record["keys"]
-        base, *upserts = (self._load([version]) for version in current)
-        numbered = (rows.withColumn("_upsert", F.lit(n)) for n, rows in enumerate(upserts))
-        changes = first_per_group(union_all(numbered), keys, [F.desc("_upsert")])
-        untouched = base.join(changes, same_keys(base, changes, keys), "left_anti")
-        return untouched.unionByName(changes.drop("_upsert"))
-
-    def _current(self) -> list[Version]:
-        """The versions that make up the table, oldest first."""
-        current = []
-        for version in self.versions.newest_first():
-            current.append(version)
-            if version.record["mode"] == "replace":
-                break
-        return current[::-1]
-
-    def _write(self, rows: DataFrame, mode: str, tag: str | None = None) -> Version:
+        return self._merged(last.record, last.record["layers"])
+
+    def read_parts_of(self, rows: DataFrame) -> DataFrame:
+        """Those parts of a written table that ``rows`` fall into. No other part is even listed."""
+        record = self.versions.latest().record
+        touched = {f"{_PART}={value}" for (value,) in rows.select(self.part).distinct().collect()}
+        return self._merged(record, {p: own for p, own in record["layers"].items() if p in touched})
+
+    def _add_layer(self, rows: DataFrame, mode: str, tag: str | None) -> DataFrame:
+        last = self.versions.latest()
+        if last and last.record["mode"] not in ("replace", mode):
+            raise ValueError(f"{self.versions.location} takes appends or upserts, but not both")
+        version = self._write(rows, mode, last.record["layers"] if last else {}, tag=tag)
+        while self._fold(self.versions.latest().record):
+            pass
+        return self._rows_of(version)
+
+    def _fold(self, record: dict) -> bool:
+        """Merge the youngest layers of each part that has enough of them; say whether any had."""
+        due, kept = {}, dict(record["layers"])
+        for part, layers in record["layers"].items():
+            _, youngest = next(groupby(age for _, age in reversed(layers)))
+            if (young := len(list(youngest))) >= LAYERS_PER_FOLD:
+                kept[part], due[part] = layers[:-young], layers[-young:]
+        if due:
+            ages = {part: layers[-1][1] + 1 for part, layers in due.items()}
+            self._write(self._merged(record, due), record["mode"], kept, ages)
+        return bool(due)
+
+    def _write(
+        self,
+        rows: DataFrame,
+        mode: str,
+        kept: Layers,
+        ages: dict[str, int] | None = None,
+        tag: str | None = None,
+    ) -> Version:
         def write(folder: str) -> dict:
-            rows.write.save(folder, self.file_format, **_WRITE_OPTIONS.get(self.file_format, {}))
+            writer, parts = rows.write, [""]
+            if self.part is not None:
+                parted = rows.withColumn(_PART, self.part).hint("rebalance", _PART)
+                writer = parted.write.partitionBy(_PART)
+            writer.save(folder, self.file_format, **_WRITE_OPTIONS.get(self.file_format, {}))
+            if self.part is not None:
+                parts = [p for p in files.child_names(self.spark, folder) if p.startswith(_PART)]
+            name = folder.rpartition("/")[2]
+            grown = {p: [*kept.get(p, []), (name, ages[p] if ages else 0)] for p in parts}
             return {
                 "mode": mode,
                 "keys": self.keys,
                 "format": self.file_format,
                 "schema": rows.schema.jsonValue(),
+                "layers": kept | grown,
             }
 
         return self.versions.publish(write, tag)
 
-    def _load(self, versions: Sequence[Version]) -> DataFrame:
-        record = versions[-1].record
+    def _rows_of(self, version: Version) -> DataFrame:
+        layers = version.record["layers"]
+        written = {part: own[-1:] for part, own in layers.items() if own[-1][0] == version.name}
+        return self._load(version.record, written)
+
+    def _merged(self, record: dict, layers: Layers) -> DataFrame:
+        later = {part: own[1:] for part, own in layers.items()}
+        if record["mode"] != "upsert" or not any(later.values()):
+            return self._load(record, layers)
+        base, keys = self._load(record, {p: own[:1] for p, own in layers.items()}), record["keys"]
+        # Versions are numbered, so of two paths the newer sorts last.
+        located = self._load(record, later).withColumn("_path", F.col("_metadata.file_path"))
+        changes = first_per_group(located, keys, [F.desc("_path")]).drop("_path")
+        return base.join(changes, same_keys(base, changes, keys), "left_anti").unionByName(changes)
+
+    def _load(self, record: dict, layers: Layers) -> DataFrame:
+        location = self.versions.location
         return self.spark.read.load(
-            [version.folder for version in versions],
+            [f"{location}/{name}/{part}" for part, own in layers.items() for name, _ in own],
             record["format"],
             StructType.fromJson(record["schema"]),
             **_READ_OPTIONS.get(record["format"], {}),

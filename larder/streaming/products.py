@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import time
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.columns import NAME
+from larder.columns import MODEL_INPUTS, NAME
 from larder.functions import nutrition, scans
 from larder.operators import drift
 from larder.operators.cleaning import clean_serving_rows
-from larder.operators.joins import lookup
 from larder.plans.common import baseline_rows, output_folder
 from larder.plans.scoring import SERVING_RUN, served
 from larder.plans.training import serving_model
@@ -44,8 +44,8 @@ def stream_score_lookups(
     """
     folder = output_folder(spark, output)
     model = serving_model(spark, data_dir, models, run_no)
-    results = StoredTable(spark, f"{folder}/scored_lookups")
-    log = StoredTable(spark, f"{folder}/scan_lines", file_format="text")
+    results = StoredTable(spark, f"{folder}/scored_lookups", sole_writer=True)
+    log = StoredTable(spark, f"{folder}/scan_lines", file_format="text", sole_writer=True)
     envelope = "response_id", "barcode", F.col("service_status").alias("status")
     headline = nutrition.headline(F.col("predicted_nova"), F.col("data_sparse")).alias("headline")
 
@@ -53,17 +53,19 @@ def stream_score_lookups(
         started, tag = time.monotonic(), f"batch-{batch_id}"
         with temporary_scratch(spark):
             answers = materialize(batch)
-            found = served(model, answers.where(is_found())).withColumns(nutrition.bands())
+            found = served(model, answers.where("found")).withColumns(nutrition.bands())
             scored = found.select(
                 *envelope, NAME, "data_sparse", "predicted_nova", "confidence", headline
             )
-            failed = answers.where(~is_found()).select(*envelope)
+            failed = answers.where("NOT found").select(*envelope)
             stored = results.append(scored.unionByName(failed, allowMissingColumns=True), tag)
         latency = round(1000 * (time.monotonic() - started), 1)
         timed = stored.withColumn("latency_ms", F.lit(latency))
         log.append(timed.select(scan_line().alias("value")), tag)
 
-    answers = _clean_answers(spark, data_dir, stream)
+    cleaned = _clean_answers(spark, data_dir, stream)
+    needed = "response_id", "barcode", "service_status", *MODEL_INPUTS, "data_sparse"
+    answers = stream.once_each(cleaned.select(*needed, is_found().alias("found")), "response_id")
     stream.run(spark, answers.writeStream.foreachBatch(score), f"{folder}/scored_lookups")
     return results.read(empty_as=_SCORED_LOOKUPS)
 
@@ -81,9 +83,11 @@ def stream_latest_facts(
     """
     found = _clean_answers(spark, data_dir, stream).where(is_found()).withColumns(nutrition.bands())
     facts = F.struct("response_id", "fetched_at", NAME, "data_sparse", *nutrition.BANDS)
-    totals = found.groupBy("barcode").agg(
+    narrow = found.select("response_id", "barcode", "fetched_at", facts.alias("facts"))
+    distinct = stream.once_each(narrow, "response_id")
+    totals = distinct.groupBy("barcode").agg(
         F.count(F.lit(1)).alias("found_responses"),
-        F.max_by(facts, F.struct("fetched_at", "response_id")).alias("facts"),
+        F.max_by("facts", F.struct("fetched_at", "response_id")).alias("facts"),
     )
     current = totals.select("barcode", "found_responses", "facts.*")
     return stream.upsert(current, f"{output_folder(spark, output)}/latest_facts", ["barcode"])
@@ -100,27 +104,27 @@ def stream_daily_drift(
     """Each day's arriving products against the training baseline, kept in ``daily_drift``.
 
     The stream keeps value counts per day, not rows. A batch recomputes the days that it touches,
-    so late answers correct their own day.
+    so late answers correct their own day, and reads no other day's counts.
     """
     folder, day = output_folder(spark, output), ["fetch_date"]
     reference = materialize(drift.value_counts(baseline_rows(spark, data_dir, baseline)))
-    counts = StoredTable(spark, f"{folder}/daily_value_counts", [*day, "column_name", "value"])
-    table = StoredTable(spark, f"{folder}/daily_drift", [*day, "column_name"])
+    by_day = partial(StoredTable, spark, part=F.col("fetch_date"), sole_writer=True)
+    counts = by_day(f"{folder}/daily_value_counts", [*day, "column_name", "value"])
+    table = by_day(f"{folder}/daily_drift", [*day, "column_name"])
     figures = "live_rows", "ks_stat", "live_null_frac", "null_delta", "drifted"
 
     def refresh(batch: DataFrame, _: int) -> None:
         with temporary_scratch(spark):
-            touched = materialize(counts.upsert(batch).select(*day).distinct())
-            live = lookup(counts.read(), touched, day, "inner")
+            live = counts.read_parts_of(counts.upsert(batch))
             table.upsert(drift.compare_groups(reference, live, day).select(*table.keys, *figures))
 
     found = _clean_answers(spark, data_dir, stream).where(is_found())
     dated = found.withColumn("fetch_date", scans.utc_date("fetched_at"))
-    writer = drift.value_counts(dated, by=day).writeStream.outputMode("update")
+    distinct = stream.once_each(dated.select("response_id", *day, *MODEL_INPUTS), "response_id")
+    writer = drift.value_counts(distinct, by=day).writeStream.outputMode("update")
     stream.run(spark, writer.foreachBatch(refresh), f"{folder}/daily_drift")
     return table.read(empty_as=_DAILY_DRIFT)
 
 
 def _clean_answers(spark: SparkSession, data_dir: str, stream: StreamSettings) -> DataFrame:
-    flat = flatten_responses(stream.read(spark, data_dir, "product_responses")).drop("body")
-    return clean_serving_rows(stream.once_each(flat, "response_id", "fetched_at"))
+    return clean_serving_rows(flatten_responses(stream.read(spark, data_dir, "product_responses")))

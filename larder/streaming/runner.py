@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from larder.session import default_settings
@@ -29,32 +29,28 @@ class StreamSettings:
     """How a stream is driven.
 
     By default it works off the files that have arrived and stops; with ``poll_every``, such as
-    '1 minute', it keeps running. By default it also remembers every id, so that no row is too
-    late. ``max_delay``, such as '3 days', bounds that state at the price of dropping later rows.
+    '1 minute', it keeps running. It remembers every id, so that no row is too late.
     """
 
     files_per_batch: int | None = None
     poll_every: str | None = None
-    max_delay: str | None = None
 
     def read(self, spark: SparkSession, data_dir: str, table: str) -> DataFrame:
         return stream_table(spark, data_dir, table, self.files_per_batch)
 
-    def once_each(self, rows: DataFrame, key: str, event_time: str) -> DataFrame:
+    def once_each(self, rows: DataFrame, key: str) -> DataFrame:
         """Drop redelivered rows.
 
         A stream's ``dropDuplicates`` sends every copy to the task that owns the id. So copies are
-        first thinned out where they are read, and a storm of redeliveries swamps no task.
+        first thinned out where they are read, and a storm of redeliveries swamps no task. No
+        filter or projection is pushed through this, so pass only the rows and columns needed.
         """
 
         def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
 
-        thinned = rows.mapInArrow(thin_out, rows.schema)
-        if self.max_delay is None:
-            return thinned.dropDuplicates([key])
-        return thinned.withWatermark(event_time, self.max_delay).dropDuplicates([key, event_time])
+        return rows.mapInArrow(thin_out, rows.schema).dropDuplicates([key])
 
     def run(self, spark: SparkSession, writer: DataStreamWriter, location: str) -> None:
         """Run the stream that fills ``location``, from where its checkpoint says it stopped."""
@@ -66,12 +62,14 @@ class StreamSettings:
         finally:
             query.stop()
 
-    def upsert(self, totals: DataFrame, location: str, keys: list[str]) -> DataFrame:
+    def upsert(
+        self, totals: DataFrame, location: str, keys: list[str], part: Column | None = None
+    ) -> DataFrame:
         """Keep a running aggregate in a stored table, and return that table.
 
         A batch carries the new totals of the keys that it touched, so a replay changes nothing.
         """
-        table = StoredTable(totals.sparkSession, location, keys)
+        table = StoredTable(totals.sparkSession, location, keys, part=part, sole_writer=True)
         writer = totals.writeStream.outputMode("update")
         self.run(table.spark, writer.foreachBatch(lambda batch, _: table.upsert(batch)), location)
         return table.read(empty_as=totals.schema)

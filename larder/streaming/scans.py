@@ -12,6 +12,11 @@ from larder.sources.service_logs import parse_lines
 from larder.sources.store import StoredTable
 from larder.streaming.runner import DEFAULT_SETTINGS, StreamSettings
 
+# Sessions are numbered as they start, so those that a batch touches share a few buckets. A table
+# must keep the numbers that it was started with.
+SESSIONS_PER_RUN = 10_000
+SESSION_BUCKETS = 1024
+
 _HISTORIES = """session_id bigint, scans array<
     struct<scanned_at timestamp, event_id bigint, barcode string, predicted_nova int>>"""
 
@@ -32,7 +37,7 @@ def stream_scan_log_ingest(
     lines = parse_lines(stream.read(spark, data_dir, "log_lines"))
     kept = lines.where(~F.col("kind").isin("start", "other"))
     rows = kept.withColumn("line_text", F.when(~is_scan, F.col("line_text")))
-    writer = stream.once_each(rows, "line_id", "logged_at").writeStream
+    writer = stream.once_each(rows, "line_id").writeStream
     to_files = writer.format("parquet").partitionBy("kind").option("path", location)
     stream.run(spark, to_files, location)
     return spark.read.schema(rows.schema).parquet(location).where(is_scan).drop("kind", "line_text")
@@ -49,11 +54,11 @@ def stream_service_counters(
 
     An event counts once, in the minute of its scan, however late or often it is delivered.
     """
-    minutes = _events(spark, data_dir, stream).groupBy(F.window("scanned_at", "1 minute"))
-    counters = minutes.agg(*scans.service_counters())
+    events = _events(spark, data_dir, stream, "latency_ms", "predicted_nova", "data_sparse")
+    counters = events.groupBy(F.window("scanned_at", "1 minute")).agg(*scans.service_counters())
     totals = counters.select(F.col("window.start").alias("window_start"), "*").drop("window")
     location = f"{output_folder(spark, output)}/minute_counters"
-    return stream.upsert(totals, location, ["window_start"])
+    return stream.upsert(totals, location, ["window_start"], scans.utc_date("window_start"))
 
 
 def stream_error_rates(
@@ -80,7 +85,8 @@ def stream_error_rates(
     )
     bounds = (F.col(f"window.{end}").alias(f"window_{end}") for end in ("start", "end"))
     windows = totals.select(*bounds, "*").drop("window")
-    return stream.upsert(windows, f"{output_folder(spark, output)}/error_rates", ["window_start"])
+    location = f"{output_folder(spark, output)}/error_rates"
+    return stream.upsert(windows, location, ["window_start"], scans.utc_date("window_start"))
 
 
 def stream_scan_history(
@@ -93,15 +99,17 @@ def stream_scan_history(
     """Each session's last ten distinct products, kept in ``scan_histories``.
 
     The stored histories are the only state. A batch is merged into those of its sessions, which
-    gives the same result however often and in whichever order scans arrive.
+    gives the same result however often and in whichever order scans arrive. They are stored in
+    buckets of sessions, and a batch reads only the buckets that it touches.
     """
     location = f"{output_folder(spark, output)}/scan_histories"
-    table = StoredTable(spark, location, ["session_id"])
+    bucket = F.expr(f"pmod(session_id div {SESSIONS_PER_RUN}, {SESSION_BUCKETS})")
+    table = StoredTable(spark, location, ["session_id"], part=bucket, sole_writer=True)
 
     def merge(batch: DataFrame, _: int) -> None:
         if table.exists():
             touched = batch.select("session_id").distinct()
-            held = table.read().join(touched, "session_id", "left_semi")
+            held = table.read_parts_of(batch).join(touched, "session_id", "left_semi")
             batch = batch.unionByName(held.select("session_id", F.inline("scans")))
         latest_first = F.sort_array(F.collect_list(F.struct(*SCAN)), asc=False)
         table.upsert(recent_products(batch).groupBy("session_id").agg(latest_first.alias("scans")))
@@ -117,6 +125,6 @@ def stream_scan_history(
     )
 
 
-def _events(spark: SparkSession, data_dir: str, stream: StreamSettings) -> DataFrame:
-    events = stream.read(spark, data_dir, "scan_events").drop("session_id", "barcode")
-    return stream.once_each(events, "event_id", "scanned_at")
+def _events(spark: SparkSession, data_dir: str, stream: StreamSettings, *more: str) -> DataFrame:
+    events = stream.read(spark, data_dir, "scan_events")
+    return stream.once_each(events.select("event_id", "scanned_at", "status", *more), "event_id")

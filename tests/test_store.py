@@ -5,7 +5,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from larder.sources import store, workspace
+from larder.sources import files, store, workspace
 from larder.sources.store import StoredTable
 from larder.sources.tables import small_table
 from tests.helpers import values_of
@@ -42,7 +42,7 @@ def test_a_failed_write_leaves_the_previous_table(spark, output, pairs):
 
 
 def test_upserts_replace_by_key_and_are_folded_in(spark, output, pairs, monkeypatch):
-    monkeypatch.setattr(store, "MAX_PENDING_UPSERTS", 3)
+    monkeypatch.setattr(store, "LAYERS_PER_FOLD", 3)
     table, expected = StoredTable(spark, output, ["key"]), {}
     for step in range(6):
         changes = {None: step, f"key {step % 4}": step}
@@ -52,6 +52,44 @@ def test_upserts_replace_by_key_and_are_folded_in(spark, output, pairs, monkeypa
     assert len({Path(name).parent for name in table.read().inputFiles()}) <= 3
 
 
+def test_appends_and_upserts_do_not_mix(spark, output, pairs):
+    table = StoredTable(spark, output, ["key"])
+    for allowed, refused in (table.upsert, table.append), (table.append, table.upsert):
+        table.replace(pairs({"a": 1}))
+        allowed(pairs({"b": 2}))
+        with pytest.raises(ValueError, match="not both"):
+            refused(pairs({"a": 3}))
+        assert content(table) == {"a": 1, "b": 2}
+
+
+def test_appends_are_folded_without_rewriting_older_folds(spark, output, pairs, monkeypatch):
+    monkeypatch.setattr(store, "LAYERS_PER_FOLD", 3)
+    table = StoredTable(spark, output, sole_writer=True)
+    monkeypatch.delattr(files, "child_names")
+    for step in [*range(7), 1]:
+        table.append(pairs({str(step): step}), f"batch-{step}")
+    assert content(table) == {str(step): step for step in range(7)}
+    layers = {Path(name).parent.name for name in table.read().inputFiles()}
+    assert layers == {"00000004", "00000008", "00000009-batch-6"}
+
+
+def test_a_write_reads_and_folds_only_its_own_part(spark, output, pairs):
+    table = StoredTable(spark, output, ["key"], part=F.substring("key", 1, 1), sole_writer=True)
+    expected = {}
+    for step in range(48):
+        changes = {f"{'abc'[step % 3]}{step % 4}": step}
+        table.upsert(pairs(changes))
+        expected |= changes
+    assert content(StoredTable(spark, output)) == expected
+    *_, last_write, last_fold = sorted(Path(output).iterdir())
+    for version in last_write, last_fold:
+        assert [part.name for part in version.glob("part=*")] == ["part=c"]
+    touched = table.read_parts_of(pairs({"c9": 0}))
+    read = {Path(urlparse(name).path).parent for name in touched.inputFiles()}
+    assert read == {last_fold / "part=c"}
+    assert table.read_parts_of(pairs({"z": 0})).isEmpty() and table.upsert(pairs({})).isEmpty()
+
+
 def test_a_tagged_write_happens_once(spark, output, pairs):
     table = StoredTable(spark, output)
     for key, tag in [("a", "batch-0"), ("b", "batch-1"), ("c", "batch-0")]:

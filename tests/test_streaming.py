@@ -1,6 +1,7 @@
 """Streams give the batch answer for any arrival order, batching, redelivery and restart."""
 
 import json
+from contextlib import contextmanager
 from pathlib import Path
 
 import numpy as np
@@ -166,9 +167,56 @@ def test_a_product_returns_to_a_history_that_it_has_left(spark, tables, output):
     assert history["recent_barcodes"] == "0 11 10 late 9 8 7 6 5 4".split()
 
 
-def test_a_maximum_delay_drops_only_later_rows(spark, tables, output):
-    given = {"output": output, "stream": StreamSettings(max_delay="1 hour")}
-    scans.stream_service_counters(spark, tables(scan_events=[scan(1, 0), scan(2, 600)]), **given)
-    folder = tables(scan_events=[scan(3, 0), scan(4, 570), scan(2, 600)])
-    counters = scans.stream_service_counters(spark, folder, **given)
-    assert values_of(counters, "window_start", "requests") == {at(0): 1, at(570): 1, at(600): 1}
+def test_no_row_is_too_late(spark, tables, output):
+    folder = tables(scan_events=[scan(1, 0), scan(2, 600_000)])
+    scans.stream_service_counters(spark, folder, output=output)
+    tables(scan_events=[scan(3, 0), scan(1, 0), scan(2, 600_000)])
+    counters = scans.stream_service_counters(spark, folder, output=output)
+    assert values_of(counters, "window_start", "requests") == {at(0): 2, at(600_000): 1}
+
+
+@contextmanager
+def unreadable_except(table, part):
+    """Spoil the files of a table's other parts, so that whoever reads one fails."""
+    others = [path for path in Path(table).glob("*/part=*/*.parquet") if path.parent.name != part]
+    contents = {path: path.read_bytes() for path in others}
+    assert contents
+    for path in others:
+        path.write_bytes(b"spoiled")
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+
+@pytest.mark.slow
+def test_after_forty_batches_one_more_touches_only_its_bucket(spark, tables, output):
+    def scan_in(bucket, n):
+        return scan(n, n, str(n)) | {"session_id": bucket * scans.SESSIONS_PER_RUN}
+
+    for n in range(40):
+        folder = tables(scan_events=[scan_in(0 if n < 15 else n % 2 + 1, n)])
+    given = {"output": output, "stream": StreamSettings(files_per_batch=1)}
+    scans.stream_scan_history(spark, folder, **given)
+    table = Path(output) / "scan_histories"
+    before = set(table.glob("*/part=*"))
+    with unreadable_except(table, "part=0"):
+        scans.stream_scan_history(spark, tables(scan_events=[scan_in(0, 40)]), **given)
+    histories = scans.stream_scan_history(spark, folder, **given)
+    written_and_folded = set(table.glob("*/part=*")) - before
+    assert [part.name for part in written_and_folded] == ["part=0"] * 2
+    latest = [row["recent_barcodes"][:2] for row in rows_of(histories, "session_id")]
+    assert latest == [["40", "14"], ["38", "36"], ["39", "37"]]
+
+
+def test_a_late_answer_reads_only_its_own_day(spark, tiny_dir, tables, output):
+    def answer(n, day):
+        return response(n, "1", found({"additives_n": n}), minute=1440 * day)
+
+    tables(raw_products=pq.read_table(f"{tiny_dir}/raw_products.parquet"))
+    folder = tables(product_responses=[answer(n, n) for n in range(3)])
+    products.stream_daily_drift(spark, folder, output=output)
+    tables(product_responses=[answer(3, 0)])
+    with unreadable_except(f"{output}/daily_value_counts", f"part={at(0).date()}"):
+        days = products.stream_daily_drift(spark, folder, output=output)
+    counted = rows_of(days.where("column_name = 'additives_n'"), "fetch_date")
+    assert [day["live_rows"] for day in counted] == [2, 1, 1]
