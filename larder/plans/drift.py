@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from larder.columns import MEASURES, MODEL_INPUTS
 from larder.functions.scans import OK, without_float_suffix
 from larder.operators import drift
+from larder.operators.cleaning import clean_serving_rows
 from larder.operators.joins import lookup
 from larder.operators.sampling import random_rows
-from larder.plans.common import baseline_rows, distinct_scans, live_rows, publish
+from larder.plans.common import baseline_rows, distinct_scans, live_records, live_rows, publish
 from larder.sources.csv_files import read_barcode_list
 from larder.sources.tables import read_table
 from larder.sources.workspace import checkpoint, materialize
@@ -108,7 +109,8 @@ def drift_check_barcode_lists(
         requests = read_table(spark, data_dir, "barcode_requests")
     code = without_float_suffix("barcode").alias("code")
     asked = materialize(requests.groupBy("list_id", code).count())
-    products = live_rows(spark, data_dir).select("code", *MODEL_INPUTS)
+    listed_records = live_records(spark, data_dir).join(asked.select("code"), "code", "left_semi")
+    products = materialize(clean_serving_rows(listed_records).select("code", *MODEL_INPUTS))
     known = products.select("code", F.lit(True).alias("known"))
     skipped = lookup(asked, known, ["code"]).where(F.isnull("known")).drop("known")
     publish(skipped, output, "skipped_barcodes")

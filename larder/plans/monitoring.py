@@ -38,11 +38,11 @@ def scan_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Only successful scans count. A product is shown by its catalog name, or else by its barcode.
     """
-    recent = recent_products(session_scans(read_table(spark, data_dir, "scan_events")))
+    scans = session_scans(read_table(spark, data_dir, "scan_events"))
     documents = read_table(spark, data_dir, "product_docs")
     names = documents.select(F.col("code").alias("barcode"), display_text(NAME).alias("name"))
     shown = F.when(F.col("name") != "", F.col("name")).otherwise(F.col("barcode"))
-    return lookup(recent, names, ["barcode"]).select(
+    return lookup(recent_products(scans), names, ["barcode"], keyed_like=scans).select(
         "session_id",
         "recency",
         "barcode",

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.columns import CLASSES, LABEL, MEASURES, RAW_COLUMNS
 from larder.functions.numbers import any_of, parse_decimal
+from larder.operators.joins import lookup
 from larder.sources import workspace
 
 # Field values that stand for a missing value.
@@ -17,6 +18,8 @@ _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWh
 WRITE_OPTIONS = {**_DIALECT, "header": "true"}
 READ_OPTIONS = {**WRITE_OPTIONS, "multiLine": "true"}
 
+# A field and its comma: quoted if the quotes close properly, otherwise taken as it stands.
+_FIELD = r'\G("(?:[^"]++|"")*+"|[^,]*+),'
 _HEADER = ",".join(RAW_COLUMNS)
 _FIELDS_AS_TEXT = ", ".join(f"{name} string" for name in RAW_COLUMNS)
 
@@ -39,8 +42,8 @@ def parse_training_records(records: DataFrame) -> DataFrame:
 def read_training_csv(spark: SparkSession, location: str) -> DataFrame:
     """Like :func:`parse_training_records`, for CSV files with a header.
 
-    A file is read by one task, since quoted line breaks rule out splitting it. So ``row_id`` rises
-    through each file.
+    A file is read by one task, since quoted line breaks rule out splitting it. ``row_id`` rises
+    through each file, and through the files in the order of their names.
     """
     workspace.attach(spark)
     fields = spark.read.csv(
@@ -51,13 +54,8 @@ def read_training_csv(spark: SparkSession, location: str) -> DataFrame:
         **READ_OPTIONS,
     )
     text = F.coalesce("_malformed", F.to_csv(F.struct(*RAW_COLUMNS), _DIALECT))
-    records = fields.withColumns(
-        {
-            "row_id": F.monotonically_increasing_id(),
-            "record_text": text,
-            "_miscounted": F.isnotnull("_malformed"),
-        }
-    )
+    described = fields.withColumns({"record_text": text, "_miscounted": F.isnotnull("_malformed")})
+    records = _in_file_order(described, "row_id")
     return _typed(records.where(F.col("record_text") != _HEADER), ["row_id", "record_text"])
 
 
@@ -83,12 +81,50 @@ def _typed(fields: DataFrame, kept: list[str]) -> DataFrame:
 def read_barcode_list(
     spark: SparkSession, location: str, column: str = "barcode", *, or_first_column: bool = False
 ) -> DataFrame:
-    """The ``barcode`` in ``column``, as text so that leading zeros stay, and its ``file_name``."""
+    """``request_id``, ``barcode`` as text so that leading zeros stay, and ``file_name``.
+
+    Each file's own header says where its ``column`` is. A line is a request, so a stray quote
+    spoils no other row and a large file is split between tasks; a quoted line break is not
+    honoured. Ids rise through the lines, and through the files in the order of their names.
+    """
     workspace.attach(spark)
-    rows = spark.read.csv(location, **READ_OPTIONS)
-    if column not in rows.columns:
-        if not (or_first_column and rows.columns):
-            raise ValueError(f"{location} has no column {column!r}, only {rows.columns}")
-        column = rows.columns[0]
-    names = ("barcode" if name == column else f"_{n}" for n, name in enumerate(rows.columns))
-    return rows.toDF(*names).select("barcode", "_metadata.file_name")
+    lines = _in_file_order(spark.read.text(location).where("value != ''"), "request_id")
+    names = _fields(F.min_by("value", "request_id"))
+    first = F.min("request_id")
+    headers = lines.groupBy("file_path").agg(first.alias("first"), names.alias("names"))
+    headers = workspace.materialize(headers.withColumn("place", F.array_position("names", column)))
+    if not or_first_column:
+        if lacking := headers.where("place = 0").orderBy("file_path").first():
+            raise ValueError(f"{lacking.file_path} has no column {column!r}, only {lacking.names}")
+        if headers.isEmpty():
+            raise ValueError(f"{location} has no column {column!r}, nor any header")
+
+    rows = lookup(lines, headers.drop("names"), ["file_path"]).where("request_id > first")
+    field = F.get(_fields(F.col("value")), F.greatest(F.col("place").cast("int") - 1, F.lit(0)))
+    return rows.select("request_id", F.nullif(field, F.lit("")).alias("barcode"), "file_name")
+
+
+def _fields(line: Column) -> Column:
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.rlike('(?s)^".*"$'), inner).otherwise(field)
+
+    return F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD)), unquoted)
+
+
+def _in_file_order(scanned: DataFrame, number: str) -> DataFrame:
+    """Number the rows of a file scan from 0, and add their ``file_path`` and ``file_name``.
+
+    Spark reads the largest files first, so its own numbers rise only within one piece of a file.
+    They are stored, and then moved by the sizes of the earlier pieces, of which there is one row
+    per task and file.
+    """
+    piece = ["file_path", "file_block_start"]
+    places = (F.col(f"_metadata.{name}") for name in (*piece, "file_name"))
+    rows = scanned.select("*", *places, F.monotonically_increasing_id().alias(number))
+    rows = workspace.materialize(rows)
+    size = F.count(number)
+    shift = F.sum(size).over(Window.orderBy(*piece)) - size - F.min(number)
+    shifts = workspace.materialize(rows.groupBy(*piece).agg(shift.alias("_shift")))
+    numbered = lookup(rows, shifts, piece).withColumn(number, F.col(number) + F.col("_shift"))
+    return numbered.drop("_shift", "file_block_start")
