@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from larder.functions.numbers import all_of
 from larder.session import shuffle_partitions
 
-BROADCAST_BYTES = 16 << 20
+BROADCAST_BYTES = 32 << 20
 TASK_BYTES = 64 << 20
 MAX_HOT_KEYS = 1000
 
 _SAMPLE_SHARE = 0.01
+_ROW_BYTES = 32
+# A table of distinct keys is taken to shrink by at most this factor on disk.
+_COMPRESSION = 32
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -22,6 +25,20 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the rows take at most ``BROADCAST_BYTES`` once they are unpacked.
+
+    Spark's estimate is that of compressed files. So unless it settles the matter either way, the
+    rows are counted and their widths summed.
+    """
+    estimate = estimated_bytes(table)
+    if not estimate <= BROADCAST_BYTES < estimate * _COMPRESSION:
+        return estimate <= BROADCAST_BYTES
+    short_names = table.toDF(*(f"c{n}" for n in range(len(table.columns))))
+    width = F.octet_length(F.to_json(F.struct("*"))) + _ROW_BYTES + 8 * len(table.columns)
+    return short_names.agg(F.zeroifnull(F.sum(width))).first()[0] <= BROADCAST_BYTES
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out to all cores before costly row work. A large one is left alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -44,15 +61,14 @@ def lookup(
 ) -> DataFrame:
     """Add the columns of ``table``, which holds each key once, to ``rows``. Null equals null.
 
-    A table under ``BROADCAST_BYTES`` is broadcast. Otherwise both sides are shuffled: the rows of
+    A table that ``fits_broadcast`` is broadcast. Otherwise both sides are shuffled: the rows of
     hot keys are dealt out over all partitions, each of which gets a copy of their table row.
     Finding those keys takes a pass over ``rows``, or over the cheaper ``keyed_like`` if given.
     """
     added = [name for name in table.columns if name not in keys]
-    is_small = estimated_bytes(table) <= BROADCAST_BYTES
     entries = table.withColumnsRenamed({key: f"_entry_{key}" for key in keys})
     matches = all_of(F.col(key).eqNullSafe(F.col(f"_entry_{key}")) for key in keys)
-    if is_small:
+    if fits_broadcast(table):
         return rows.join(F.broadcast(entries), matches, how).select(*rows.columns, *added)
 
     hot = ", ".join(map(str, _hot_key_hashes(rows if keyed_like is None else keyed_like, keys)))
