@@ -10,9 +10,9 @@ def with_json_object(rows: DataFrame, text: Column | str, name: str, fields: str
     """Add the struct ``name`` with the declared ``fields`` of the JSON in ``text``.
 
     It is null unless the text is exactly one complete object. A value that doesn't fit its
-    declared type is null and leaves its neighbours alone. Of repeated keys, the last one counts.
+    declared type is null and leaves its neighbours alone. Of repeated keys, the last one counts,
+    given ``session.REQUIRED_SETTINGS``.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Spark's parser stops after the first value, so a second one proves that nothing trails it.
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',{"_end_of_text":true}]')))
     declared = as_type(pair, f"array<struct<{fields}, _end_of_text boolean>>")

@@ -14,7 +14,12 @@ from pyspark.sql import SparkSession
 
 LOG = logging.getLogger("larder")
 
+# What results depend on. A session that was built elsewhere gets these when a job first reads a
+# table in it. Without this one, Spark would reject a whole JSON document for one repeated key.
+REQUIRED_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 RECOMMENDED_SETTINGS = {
+    **REQUIRED_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -36,6 +41,11 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def adopt_session(spark: SparkSession) -> None:
+    for key, value in REQUIRED_SETTINGS.items():
+        spark.conf.set(key, value)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from larder.columns import LABEL, MASSES, MEASURES, RAW_COLUMNS
+from larder.session import adopt_session
 from larder.sources import csv_files, files, workspace
 
 RAW_TYPES = {
@@ -62,6 +63,7 @@ _READ_OPTIONS = {
 
 def locate_table(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
     """A table's location and format. It is a file or a folder whose suffix names the format."""
+    adopt_session(spark)
     workspace.attach(spark)
     for file_format in _READ_OPTIONS:
         if files.exists(spark, location := f"{data_dir}/{name}.{file_format}"):
