@@ -20,7 +20,7 @@ from larder.session import concurrently
 from larder.sources.workspace import checkpoint, scratch_folder
 
 TREES = 300
-DEPTH = 10
+DEPTH = 16
 
 _GROVES = 4
 _MIN_EXAMPLES_PER_TASK = 32_000

@@ -63,6 +63,11 @@ class ProductModel:
         )
 
 
+def run_alias(run_id: int) -> str:
+    """The alias that ties a registered run to its verified artifact."""
+    return f"run-{run_id}"
+
+
 class ModelStore:
     """Saved models, and aliases that point at them. The folder can be moved as a whole."""
 
@@ -82,11 +87,14 @@ class ModelStore:
         name = self.artifacts.named(artifact).name
         self._history(alias).publish(lambda _: {"artifact": name})
 
-    def load(self, alias: str = CHAMPION) -> ProductModel:
+    def artifact_of(self, alias: str) -> str:
         pointer = self._history(alias).latest()
         if pointer is None:
             raise FileNotFoundError(f"no model {alias!r} in {self.location}; package one first")
-        version = self.artifacts.named(pointer.record["artifact"])
+        return pointer.record["artifact"]
+
+    def load(self, alias: str = CHAMPION) -> ProductModel:
+        version = self.artifacts.named(self.artifact_of(alias))
         return ProductModel.load(self.spark, version.folder, version.record)
 
     def _history(self, alias: str) -> VersionedFolder:

@@ -19,7 +19,6 @@ REGISTRY_KEYS = ("version_id", "experiment_id", "version_no")
 
 # A recorded rate matches within this absolute plus relative tolerance.
 RATE_TOLERANCE = (1e-8, 1e-5)
-_EXPERIMENTS_NAMED = 20
 
 
 def merit() -> Column:
@@ -73,17 +72,20 @@ def promote_winners(
     runs: DataFrame,
     registry: StoredTable,
     run_log: StoredTable,
+    passed_over: StoredTable,
     promotion: str,
     dropout_rate: float = DROPOUT_RATE,
 ) -> DataFrame:
     """Register each winner as a new version, move the alias to it and log a packaging run.
 
     ``promotion`` names this promotion. Run again under that name, it only completes what a stop
-    left undone. Returns the registry, with ``is_new`` on the versions that it added.
+    left undone. ``passed_over`` gets all experiments without a winner. Returns the registry, with
+    ``is_new`` on the versions that it added.
     """
     if not registry.exists(promotion):
         selection = materialize(select_winners(runs, dropout_rate))
-        _report_missing_winners(selection)
+        without = selection.where(F.isnull("run_id")).select("experiment_id", "current_data")
+        report("experiments without a winner", experiments=passed_over.replace(without).count())
         winners = selection.where(F.isnotnull("run_id")).select("experiment_id", "run_id")
         registry.upsert(_registry_changes(registry.read(), winners, promotion), promotion)
 
@@ -109,6 +111,24 @@ def open_registry(versions: DataFrame, location: str) -> StoredTable:
     return registry
 
 
+def registered_run(registry: StoredTable, experiment_id: int, version_no: int | None = None) -> int:
+    """The run behind a version of an experiment; by default, behind its champion."""
+    own = registry.read().where(F.col("experiment_id") == experiment_id)
+    name, value = ("alias_name", CHAMPION) if version_no is None else ("version_no", version_no)
+    version = own.where(F.col(name) == value).first()
+    if version is None:
+        raise LookupError(f"experiment {experiment_id} has no version {version_no or CHAMPION}")
+    return version.source_run_id
+
+
+def move_alias(registry: StoredTable, experiment_id: int, version_no: int) -> None:
+    """Make an existing version its experiment's only champion."""
+    is_chosen = F.col("version_no") == version_no
+    own = registry.read().where(F.col("experiment_id") == experiment_id)
+    changed = own.where(is_chosen | (F.col("alias_name") == CHAMPION))
+    registry.upsert(changed.withColumn("alias_name", F.when(is_chosen, CHAMPION)))
+
+
 def _registry_changes(versions: DataFrame, winners: DataFrame, promotion: str) -> DataFrame:
     highest = versions.groupBy("experiment_id").agg(F.max("version_no").alias("highest"))
     added = winners.join(highest, "experiment_id", "left").select(
@@ -124,12 +144,6 @@ def _registry_changes(versions: DataFrame, winners: DataFrame, promotion: str) -
     return added.unionByName(dethroned.withColumn("alias_name", F.lit(None)))
 
 
-def _report_missing_winners(selection: DataFrame) -> None:
-    without = selection.where(F.isnull("run_id")).select("experiment_id")
-    named = [row[0] for row in without.orderBy("experiment_id").take(_EXPERIMENTS_NAMED)]
-    report("experiments without a winner", experiments=without.count(), first_ids=named)
-
-
 def _check_aliases(promoted: DataFrame) -> None:
     holds_alias, is_new = F.col("alias_name").eqNullSafe(CHAMPION), F.col("is_new")
     verdicts = promoted.groupBy("experiment_id").agg(

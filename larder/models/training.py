@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
-from functools import partial
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,42 +11,80 @@ from pyspark.sql import functions as F
 from larder.columns import LABEL
 from larder.features.matrix import Featurizer
 from larder.features.text import TEXT_COMPONENTS
+from larder.models import forest, linear, voting
 from larder.models.base import Classifier
 from larder.models.boosting import BoostedClassifier, BoostingSettings
-from larder.models.forest import ForestClassifier
-from larder.models.linear import LinearClassifier
 from larder.models.product_model import ProductModel
-from larder.models.voting import NeighbourClassifier
 from larder.operators.leakage import forbid_leaks
-from larder.operators.sampling import DROPOUT_RATE, twin_draw, with_split_side, with_stub_twins
+from larder.operators.sampling import (
+    DROPOUT_RATE,
+    SEED,
+    twin_draw,
+    with_split_side,
+    with_stub_twins,
+)
 from larder.sources.workspace import materialize
 
-# Smaller trees on all rows and features, grown until held-out rows stop improving.
-EARLY_STOPPING = BoostingSettings(depth=5, row_share=1.0, feature_share=1.0, bins=64, patience=10)
+_BOOSTING = BoostingSettings()
+
+
+@dataclass(frozen=True)
+class ModelSettings:
+    """The choices that jobs leave open. Spark's forests go no deeper than 30."""
+
+    forest_trees: int = forest.TREES
+    forest_depth: int = forest.DEPTH
+    boosting_rounds: int = _BOOSTING.rounds
+    learning_rate: float = _BOOSTING.learning_rate
+    bins: int = _BOOSTING.bins
+    neighbours: int = voting.NEIGHBOURS
+
+    def of_run(self, run_no: int) -> dict:
+        """Everything that the run's classifier is fitted with, as its record keeps it."""
+        boosted = replace(
+            _BOOSTING, rounds=self.boosting_rounds, learning_rate=self.learning_rate, bins=self.bins
+        )
+        # Smaller trees on all rows and features, grown until held-out rows stop improving.
+        early_stopped = replace(boosted, depth=5, row_share=1.0, feature_share=1.0, patience=10)
+        return {
+            NUTRIENTS_ONLY: {"max_iterations": linear.MAX_ITERATIONS},
+            WITH_TEXT: {"max_iterations": linear.MAX_ITERATIONS},
+            RANDOM_FOREST: {"trees": self.forest_trees, "depth": self.forest_depth, "seed": SEED},
+            EARLY_STOPPED_TREES: asdict(early_stopped),
+            BOOSTED_TREES: asdict(boosted),
+            VOTING: {"neighbours": self.neighbours},
+        }[run_no]
+
+
+DEFAULT_MODELS = ModelSettings()
 
 
 @dataclass(frozen=True)
 class Configuration:
     model_family: str
-    fit: Callable[[DataFrame], Classifier]
+    fit: Callable[..., Classifier]
     role: str = "model-comparison"
     include_text: bool = True
     include_frequencies: bool = True
     has_trees: bool = False
 
 
+def _fit_boosted(examples: DataFrame, **settings) -> Classifier:
+    return BoostedClassifier.fit(examples, BoostingSettings(**settings))
+
+
 NUTRIENTS_ONLY, WITH_TEXT, RANDOM_FOREST, EARLY_STOPPED_TREES, BOOSTED_TREES, VOTING = range(1, 7)
 
-_LINEAR = Configuration("logreg", LinearClassifier.fit, "text-ablation", include_frequencies=False)
+_LINEAR = Configuration(
+    "logreg", linear.LinearClassifier.fit, "text-ablation", include_frequencies=False
+)
 CONFIGURATIONS = {
     NUTRIENTS_ONLY: replace(_LINEAR, include_text=False),
     WITH_TEXT: _LINEAR,
-    RANDOM_FOREST: Configuration("random_forest", ForestClassifier.fit, has_trees=True),
-    EARLY_STOPPED_TREES: Configuration(
-        "hist_gbdt", partial(BoostedClassifier.fit, settings=EARLY_STOPPING), has_trees=True
-    ),
-    BOOSTED_TREES: Configuration("boosted_trees", BoostedClassifier.fit, has_trees=True),
-    VOTING: Configuration("knn", NeighbourClassifier.fit),
+    RANDOM_FOREST: Configuration("random_forest", forest.ForestClassifier.fit, has_trees=True),
+    EARLY_STOPPED_TREES: Configuration("hist_gbdt", _fit_boosted, has_trees=True),
+    BOOSTED_TREES: Configuration("boosted_trees", _fit_boosted, has_trees=True),
+    VOTING: Configuration("knn", voting.NeighbourClassifier.fit),
 }
 
 
@@ -93,12 +130,13 @@ class TrainingSet:
         kept = "row_id", "side", "is_twin", LABEL, *featurizer.blocks
         return cls(featurizer, materialize(featurizer.transform(rows).select(*kept)))
 
-    def fit(self, run_no: int) -> ProductModel:
-        chosen = CONFIGURATIONS[run_no]
+    def fit(self, run_no: int, settings: dict | None = None) -> ProductModel:
+        """Fit a configuration with ``settings`` as :meth:`ModelSettings.of_run` gives them."""
+        chosen, settings = CONFIGURATIONS[run_no], settings or DEFAULT_MODELS.of_run(run_no)
         featurizer = self.featurizer.narrowed(
             include_text=chosen.include_text, include_frequencies=chosen.include_frequencies
         )
-        return ProductModel(featurizer, chosen.fit(self.examples(featurizer)))
+        return ProductModel(featurizer, chosen.fit(self.examples(featurizer), **settings))
 
     def examples(self, featurizer: Featurizer) -> DataFrame:
         """The rows that models are fitted on, with the features of ``featurizer``."""

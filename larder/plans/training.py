@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from functools import partial
 
@@ -13,10 +14,11 @@ from larder.features.text import TEXT_COMPONENTS
 from larder.functions.numbers import array_sum
 from larder.functions.predictions import likeliest_class
 from larder.models import training
-from larder.models.product_model import CANDIDATE, CHAMPION, ModelStore, ProductModel
-from larder.models.registry import SWEEP_ROLE
-from larder.models.tracking import STUB_METRICS, Experiment
-from larder.models.training import TrainingSet, split_for_training
+from larder.models.product_model import CANDIDATE, CHAMPION, ModelStore, ProductModel, run_alias
+from larder.models.registry import SWEEP_ROLE, registered_run
+from larder.models.tracking import OWN_EXPERIMENT, STUB_METRICS, Experiment
+from larder.models.training import DEFAULT_MODELS, ModelSettings, TrainingSet, split_for_training
+from larder.operators.fingerprint import fingerprint
 from larder.operators.metrics import METRICS
 from larder.operators.reshaping import union_all
 from larder.operators.sampling import DROPOUT_RATE, twin_draw, with_split_side, with_stub_twins
@@ -29,6 +31,7 @@ from larder.plans.common import (
     training_rows,
 )
 from larder.session import concurrently, report
+from larder.sources.store import StoredTable
 from larder.sources.workspace import checkpoint, materialize
 
 ROUND_TRIP_TOLERANCE = 1e-6
@@ -68,42 +71,50 @@ def logistic_text_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Both runs share split, twins and model family, so their gap is what names and ingredients add.
     """
-    return _test_predictions(spark, data_dir, training.NUTRIENTS_ONLY, training.WITH_TEXT)
+    return _test_predictions(spark, data_dir, [training.NUTRIENTS_ONLY, training.WITH_TEXT])
 
 
-def random_forest_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def random_forest_model(
+    spark: SparkSession, data_dir: str, *, settings: ModelSettings = DEFAULT_MODELS
+) -> DataFrame:
     """Test predictions of the class-balanced random forest, for complete rows and for stubs.
 
     Its 300 trees use all features. Features and trees are fitted on the train side and its twins.
     """
-    return _test_predictions(spark, data_dir, training.RANDOM_FOREST).drop("run_no")
+    return _one_run(spark, data_dir, training.RANDOM_FOREST, settings)
 
 
-def boosted_trees_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def boosted_trees_model(
+    spark: SparkSession, data_dir: str, *, settings: ModelSettings = DEFAULT_MODELS
+) -> DataFrame:
     """Test predictions of the champion's boosted trees, for complete rows and for stubs.
 
     It grows 300 trees of depth 6 for each class, each on 90% of the rows and features. Features and
     trees are fitted on the train side and its twins.
     """
-    return _test_predictions(spark, data_dir, training.BOOSTED_TREES).drop("run_no")
+    return _one_run(spark, data_dir, training.BOOSTED_TREES, settings)
 
 
-def early_stopped_trees_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def early_stopped_trees_model(
+    spark: SparkSession, data_dir: str, *, settings: ModelSettings = DEFAULT_MODELS
+) -> DataFrame:
     """Test predictions of boosted trees that stop growing once held-out rows stop improving.
 
-    This is run 4: smaller trees on finer bins, for when the champion's fixed number of trees is
-    more than the data needs.
+    This is run 4: smaller trees on all rows, for when the champion's fixed number of trees is more
+    than the data needs.
     """
-    return _test_predictions(spark, data_dir, training.EARLY_STOPPED_TREES).drop("run_no")
+    return _one_run(spark, data_dir, training.EARLY_STOPPED_TREES, settings)
 
 
-def nearest_neighbour_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def nearest_neighbour_model(
+    spark: SparkSession, data_dir: str, *, settings: ModelSettings = DEFAULT_MODELS
+) -> DataFrame:
     """Test predictions by the vote of the 15 nearest training rows, complete and as stubs.
 
     The search is exact and over all features. As a model without parameters, it shows how much the
     features alone separate the classes.
     """
-    return _test_predictions(spark, data_dir, training.VOTING).drop("run_no")
+    return _one_run(spark, data_dir, training.VOTING, settings)
 
 
 def train_run_matrix(
@@ -114,6 +125,7 @@ def train_run_matrix(
     runs: Sequence[int] = tuple(training.CONFIGURATIONS),
     dropout_rate: float = DROPOUT_RATE,
     text_components: int = TEXT_COMPONENTS,
+    settings: ModelSettings = DEFAULT_MODELS,
 ) -> DataFrame:
     """The model configurations compared on one split, on complete and stub-shaped test rows.
 
@@ -125,7 +137,7 @@ def train_run_matrix(
     a missing label, or a test row among the train rows.
     """
     experiment = Experiment(training_rows(spark, data_dir), stop_words(spark, data_dir))
-    trained = experiment.train(runs, dropout_rate, text_components)
+    trained = experiment.train(runs, dropout_rate, text_components, models=settings)
     return experiment.record(trained, output_folder(spark, output)).select(
         F.col("run_no").cast("int"),
         "model_family",
@@ -144,6 +156,7 @@ def dropout_rate_sweep(
     output: str | None = None,
     rates: Sequence[float] = (0.0, 0.1, 0.2, 0.3),
     run_no: int = training.BOOSTED_TREES,
+    settings: ModelSettings = DEFAULT_MODELS,
 ) -> DataFrame:
     """How the share of stub twins trades accuracy on complete records against thin ones.
 
@@ -151,8 +164,8 @@ def dropout_rate_sweep(
     ``runs`` in a role that bars them from becoming champion.
     """
     experiment = Experiment(training_rows(spark, data_dir), stop_words(spark, data_dir))
-    steps = (partial(experiment.train, [run_no], rate, role=SWEEP_ROLE) for rate in rates)
-    trained = [run for (run,) in concurrently(spark, *steps)]
+    train = partial(experiment.train, [run_no], role=SWEEP_ROLE, models=settings)
+    trained = [run for (run,) in concurrently(spark, *(partial(train, rate) for rate in rates))]
     percent = F.round(100 * F.col("text_dropout_frac").cast("double"))
     return experiment.record(trained, output_folder(spark, output)).select(
         percent.cast("int").alias("dropout_percent"),
@@ -172,22 +185,45 @@ def package_champion(
     data_dir: str,
     *,
     output: str | None = None,
-    run_no: int = training.BOOSTED_TREES,
+    run_no: int | None = None,
+    dropout_rate: float = DROPOUT_RATE,
+    text_components: int = TEXT_COMPONENTS,
+    settings: ModelSettings = DEFAULT_MODELS,
 ) -> DataFrame:
     """Save the champion to ``models``, and show that the loaded copy scores every row alike.
 
+    The champion is the run that the ``registry`` in ``output`` names, fitted again as its record in
+    ``runs`` says; it fails if the data has changed since. Without a registry it is the boosted
+    trees, and ``run_no`` names another configuration in either case. Only then do the other options
+    apply.
+
     The artifact holds the classifier and all fitted features, and needs no training table.
     ``drift_baseline`` gets the model inputs that live data is later compared with.
     """
-    split = split_for_training(training_rows(spark, data_dir))
-    data = TrainingSet.build(split.where(_IS_TRAIN), stop_words(spark, data_dir), [run_no])
-    return package_model(data.fit(run_no), split, output_folder(spark, output))
-
-
-def package_model(model: ProductModel, clean: DataFrame, output: str) -> DataFrame:
+    folder, split = output_folder(spark, output), split_for_training(training_rows(spark, data_dir))
+    registry, run_id = StoredTable(spark, f"{folder}/registry"), None
+    if run_no is None and registry.exists():
+        run_id = registered_run(registry, OWN_EXPERIMENT)
+        run = StoredTable(spark, f"{folder}/runs").read().where(F.col("run_id") == run_id).first()
+        if run is None or run.data_sha256 != fingerprint(split.drop("side")).fingerprint:
+            raise ValueError(f"the champion, run {run_id}, was not trained on this data")
+        run_no, dropout_rate = int(run.run_no), float(run.text_dropout_frac)
+        text_components, fitted_with = run.text_components, json.loads(run.model_settings)
+    else:
+        run_no = run_no or training.BOOSTED_TREES
+        fitted_with = settings.of_run(run_no)
+    words = stop_words(spark, data_dir)
+    data = TrainingSet.build(split.where(_IS_TRAIN), words, [run_no], dropout_rate, text_components)
+    return package_model(data.fit(run_no, fitted_with), split, folder, run_id)
+
+
+def package_model(
+    model: ProductModel, clean: DataFrame, output: str, run_id: int | None = None
+) -> DataFrame:
     """Save ``model`` with its ``drift_baseline``, and return how its loaded copy compares.
 
-    It is saved as a candidate, and the champion alias moves to it only if all rows agree.
+    It is saved as a candidate. Only if all rows agree does the champion alias move to it, and the
+    alias of its ``run_id``, by which a rollback finds it.
     """
     store = ModelStore(clean.sparkSession, f"{output}/models")
     artifact = store.publish(model, CANDIDATE)
@@ -195,6 +231,8 @@ def package_model(model: ProductModel, clean: DataFrame, output: str) -> DataFra
     if differing := verified.where(~F.col("round_trip_ok")).first():
         raise RuntimeError(f"the saved model scores row {differing.row_id} differently")
     publish(clean.select(*MODEL_INPUTS), output, "drift_baseline")
+    if run_id is not None:
+        store.point(run_alias(run_id), artifact)
     store.point(CHAMPION, artifact)
     report("packaged", artifact=artifact, features=len(store.load(CHAMPION).featurizer.names))
     return verified
@@ -234,12 +272,22 @@ def _round_trip(model: ProductModel, loaded: ProductModel, clean: DataFrame) ->
     return both.withColumn("round_trip_ok", agrees).drop("total")
 
 
-def _test_predictions(spark: SparkSession, data_dir: str, *runs: int) -> DataFrame:
+def _one_run(spark: SparkSession, data_dir: str, run_no: int, settings: ModelSettings) -> DataFrame:
+    return _test_predictions(spark, data_dir, [run_no], settings).drop("run_no")
+
+
+def _test_predictions(
+    spark: SparkSession,
+    data_dir: str,
+    runs: Sequence[int],
+    settings: ModelSettings = DEFAULT_MODELS,
+) -> DataFrame:
     split = split_for_training(training_rows(spark, data_dir))
     data = TrainingSet.build(split, stop_words(spark, data_dir), runs)
 
     def scored(run_no: int) -> DataFrame:
-        return data.score_test_rows(data.fit(run_no)).withColumn("run_no", F.lit(run_no))
+        model = data.fit(run_no, settings.of_run(run_no))
+        return data.score_test_rows(model).withColumn("run_no", F.lit(run_no))
 
     views = union_all(concurrently(spark, *(partial(scored, run_no) for run_no in runs)))
     is_stub, predicted = F.col("is_stub"), likeliest_class("probabilities")

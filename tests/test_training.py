@@ -1,5 +1,6 @@
 """Training end to end, judged on rows that the models have not seen."""
 
+import json
 from collections import Counter
 
 import pytest
@@ -7,9 +8,9 @@ from pyspark.sql import functions as F
 
 from larder.columns import COUNTS, MODEL_INPUTS
 from larder.models.product_model import ModelStore
-from larder.models.training import WITH_TEXT, TrainingSet, split_for_training
+from larder.models.training import WITH_TEXT, ModelSettings, TrainingSet, split_for_training
 from larder.operators.leakage import LeakageError
-from larder.plans import explanations, retraining, scoring, training
+from larder.plans import experiments, explanations, retraining, scoring, training
 from larder.plans.common import clean_rows
 from larder.sources.store import StoredTable
 from larder.sources.tables import read_table
@@ -172,3 +173,64 @@ def test_a_stage_that_broke_off_is_run_again(spark, tiny_dir, output, monkeypatc
     assert version["alias_name"] == "champion"
     assert scores[version["source_run_id"]] == max(scores.values())
     assert ModelStore(spark, f"{output}/models").load().featurizer.names
+
+    runs = StoredTable(spark, f"{output}/runs").read()
+    trained = values_of(runs.where("run_role != 'champion'"), "run_no", "run_id")
+    assert sorted(trained) == ["1", "2"] and len(scores) == 3
+    matrices = rows_of(StoredTable(spark, f"{output}/confusion_matrices").read())
+    assert Counter(row["run_id"] for row in matrices) == dict.fromkeys(trained.values(), 4)
+
+
+@pytest.mark.slow
+def test_the_registered_run_is_served_until_it_is_rolled_back(spark, tiny_dir, output):
+    def promote(**choices):
+        training.train_run_matrix(spark, tiny_dir, output=output, dropout_rate=0.1, **choices)
+        logged = {"run_log": f"{output}/runs", "dropout_rate": 0.1}
+        experiments.register_champion(spark, tiny_dir, output=output, **logged)
+
+    def answers():
+        scored = scoring.batch_score_barcodes(spark, tiny_dir, models=store.location)
+        return values_of(scored, "request_id", "predicted_nova", "confidence")
+
+    store = ModelStore(spark, f"{output}/models")
+    promote(runs=[1])
+    training.package_champion(spark, tiny_dir, output=output)
+    first_answers = answers()
+
+    settings = ModelSettings(forest_trees=60, forest_depth=9, boosting_rounds=1, learning_rate=1e-3)
+    promote(runs=[3, 5], settings=settings, text_components=8)
+    with pytest.raises(FileNotFoundError, match="package one first"):
+        experiments.roll_back_champion(spark, output, 2)
+    packaged = training.package_champion(spark, tiny_dir, output=output)
+    (winner,) = rows_of(StoredTable(spark, f"{output}/runs").read().where("run_no = '3'"))
+    assert json.loads(winner["model_settings"]) == {"trees": 60, "depth": 9, "seed": 42}
+    assert sum(grove.getNumTrees for grove in store.load().classifier.groves) == 60
+    tested = packaged.join(training.stratified_split(spark, tiny_dir), ["row_id", "nova_group"])
+    pairs = tested.where("side = 'test'").select("nova_group", "reloaded_nova").collect()
+    assert macro_f1(pairs) == pytest.approx(winner["f1_macro"])
+    assert answers() != first_answers
+
+    registry = experiments.roll_back_champion(spark, output, 1)
+    assert values_of(registry, "version_no", "alias_name") == {1: "champion", 2: None}
+    assert answers() == first_answers
+
+
+@pytest.mark.slow
+@pytest.mark.parametrize(
+    ("job", "complete", "thin"),
+    [
+        (training.random_forest_model, 0.8, 0.58),
+        (training.boosted_trees_model, 0.82, 0.65),
+        (training.early_stopped_trees_model, 0.82, 0.65),
+        (training.nearest_neighbour_model, 0.7, 0.5),
+    ],
+)
+def test_a_model_job_scores_every_test_row_well(spark, data_dir, job, complete, thin):
+    rows = rows_of(job(spark, data_dir), "row_id")
+    test_side = training.stratified_split(spark, data_dir).where("side = 'test'")
+    assert [row["row_id"] for row in rows] == sorted(values_of(test_side, "row_id", "side"))
+    for row in rows:
+        assert sum(row["probabilities"]) == pytest.approx(1)
+        assert row["predicted_nova"] == row["probabilities"].index(max(row["probabilities"])) + 1
+    assert macro_f1((row["nova_group"], row["predicted_nova"]) for row in rows) >= complete
+    assert macro_f1((row["nova_group"], row["stub_predicted_nova"]) for row in rows) >= thin
