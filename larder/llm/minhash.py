@@ -32,6 +32,9 @@ _CACHED_SHINGLES = 1 << 15
 _LEAST_WEIGHT = 250
 _SIGNATURE_MISS_RATE = 1e-7
 
+# A text goes by its id and its hash, since an id may come with several.
+_TEXT = ["id", "version"]
+
 
 @dataclass(frozen=True)
 class MinHash:
@@ -133,12 +136,12 @@ def near_duplicates(
     sketches = staged(batches.with_text_columns(rows, "text", schema, method.sketch).drop("text"))
 
     linkable = sketches.where("id IS NOT NULL AND n_shingles > 0")
-    sets = staged(first_per_group(linkable, ["digest"], ["id", "version"]))
+    sets = staged(first_per_group(linkable, ["digest"], _TEXT))
     copies = beside(linkable, sets.selectExpr("digest", "id AS original"), "digest")
     seats = staged(_shared_buckets(sets, method))
-    seated = beside(sets.select("id", "version", "signature"), seats.select("id"), "id", "semi")
-    with_texts = rows.join(seated.hint("shuffle_hash"), ["id", "version"])
-    candidates = staged(first_per_group(with_texts, ["id", "signature"], ["version"]))
+    seated = beside(sets.select(*_TEXT, "signature"), seats.select(_TEXT), _TEXT, "semi")
+    with_texts = rows.join(seated.hint("shuffle_hash"), _TEXT)
+    candidates = staged(first_per_group(with_texts, _TEXT, ["signature"]))
 
     first_links = _verified_links(_central_pairs(seats), candidates, method)
     components = connected_components(first_links.union(copies.select("id", "original")))
@@ -176,26 +179,28 @@ def _shared_buckets(sets: DataFrame, method: MinHash) -> DataFrame:
     width = 2 * method.band_rows
     minima = F.substring("signature", F.col("band") * width + 1, width)
     seats = sets.withColumn("band", F.explode(F.lit(list(range(method.bands))))).select(
-        "id",
+        *_TEXT,
         "band",
         F.xxhash64("band", minima).alias("bucket"),
         F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)).alias("weight"),
     )
     shared = beside(seats, seats.groupBy("bucket").count().where("count > 1"), "bucket")
-    return shared.withColumn("company", F.sum("count").over(Window.partitionBy("id"))).drop("count")
+    company = F.sum("count").over(Window.partitionBy(_TEXT))
+    return shared.withColumn("company", company).drop("count")
 
 
 def _central_pairs(seats: DataFrame) -> DataFrame:
     """Tiles of two: a set, and the one that leads most of its buckets by having most company."""
-    leaders = seats.groupBy("bucket").agg(F.expr("min_by(id, (-company, id)) AS leader"))
-    led = beside(seats, leaders, "bucket").where("id != leader")
-    pairs = led.groupBy("id").agg(F.mode("leader", deterministic=True).alias("leader"))
-    return pairs.selectExpr(
-        "id AS tile",
-        "0 AS band",
-        "stack(2, leader, leader, true, false, id, id, false, true)"
-        " AS (member, component, is_left, is_right)",
-    ).withColumnRenamed("member", "id")
+    seats = seats.withColumn("member", F.struct(_TEXT))
+    leaders = seats.groupBy("bucket").agg(F.expr("min_by(member, (-company, member)) AS leader"))
+    led = beside(seats, leaders, "bucket").where("member != leader")
+    pairs = led.groupBy("member").agg(F.mode("leader", deterministic=True).alias("leader"))
+    sides = pairs.selectExpr(
+        "xxhash64(member) AS tile", "stack(2, leader, true, member, false) AS (side, is_left)"
+    )
+    return sides.selectExpr(
+        "tile", "0 AS band", "side.*", "side.id AS component", "is_left", "NOT is_left AS is_right"
+    )
 
 
 def _open_tiles(seats: DataFrame, components: DataFrame, method: MinHash) -> DataFrame:
@@ -223,7 +228,7 @@ def _open_tiles(seats: DataFrame, components: DataFrame, method: MinHash) -> Dat
     return chunks.selectExpr(
         "xxhash64(bucket, least(chunk, met), greatest(chunk, met)) AS tile",
         "band",
-        "id",
+        *_TEXT,
         "component",
         "chunk <= met AS is_left",
         "chunk >= met AS is_right",
@@ -234,12 +239,12 @@ def _verified_links(tiles: DataFrame, candidates: DataFrame, method: MinHash) ->
     """Enough links between components to join all similar left and right members of each tile."""
 
     def by_tile(members: DataFrame) -> DataFrame:
-        return members.repartition("tile").sortWithinPartitions("tile", "id")
+        return members.repartition("tile").sortWithinPartitions("tile", *_TEXT)
 
-    signed = beside(tiles, candidates.drop("text"), "id")
+    signed = beside(tiles, candidates.drop("text"), _TEXT)
     likely = by_tile(signed).mapInArrow(partial(_likely_members, method), signed.schema)
-    texts = candidates.select("id", "version", F.make_valid_utf8("text").alias("text"))
-    fetched = by_tile(beside(likely, texts, ["id", "version"]))
+    texts = candidates.select(*_TEXT, F.make_valid_utf8("text").alias("text"))
+    fetched = by_tile(beside(likely, texts, _TEXT))
     return fetched.mapInArrow(partial(_confirmed_links, method), "a long, b long")
 
 

@@ -55,13 +55,19 @@ def test_crowds_chains_and_odd_rows_equal_brute_force(frame):
 
 
 def test_a_settled_crowd_meets_only_its_strays(spark):
-    seats = spark.range(3000).selectExpr("id", "0 AS band", "1L AS bucket", "1L AS weight")
+    seats = spark.range(3000).selectExpr("id", "0 version", "0 band", "1L bucket", "1L weight")
     settled = spark.range(1, 2990).selectExpr("id", "0L AS component")
     tiles = minhash._open_tiles(seats, settled, MinHash(tile_shingles=100))
     sizes = Counter(row.tile for row in tiles.collect())
     assert len(sizes) == 31 and max(sizes.values()) < 150
 
 
+def test_one_id_with_many_texts_joins_all_their_partners(frame):
+    rows = [(7, " ".join(prose(n, 100))) for n in range(300)]
+    rows += [(n, edited(prose(n, 100), n % 4, n)) for n in range(300)]
+    assert as_counter(near_duplicates(frame(rows))) == shingle_components(rows, 5)
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(frame):
     rows = [(2, "same"), (1, "Same"), (1, "Same"), (3, None), (4, None), (None, "same")]
     kept = drop_near_duplicates(frame(rows))
