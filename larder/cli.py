@@ -10,6 +10,7 @@ import logging
 import pkgutil
 import typing
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,14 +27,17 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     for package in (plans, streaming):
         for entry in pkgutil.iter_modules(package.__path__):
             if entry.name not in _NO_JOBS:
-                module = importlib.import_module(f"{package.__name__}.{entry.name}")
-                members = inspect.getmembers(module, inspect.isfunction)
-                found |= {name: job for name, job in members if _is_job(job, module.__name__)}
+                found |= jobs_of(importlib.import_module(f"{package.__name__}.{entry.name}"))
     return dict(sorted(found.items()))
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    available = jobs()
+def jobs_of(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    members = inspect.getmembers(module, inspect.isfunction)
+    return {name: job for name, job in members if _is_job(job, module.__name__)}
+
+
+def main(argv: Sequence[str] | None = None, available: dict[str, Callable] | None = None) -> None:
+    available = available or jobs()
     given = vars(_parser(available).parse_args(argv))
     logging.basicConfig(format="%(message)s")
     LOG.setLevel(logging.INFO)
