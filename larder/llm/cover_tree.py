@@ -12,7 +12,7 @@ from larder.llm import batches
 # Bounds give way by this much, so that rounding never decides a pair; only its own cosine does.
 _SLACK = 1e-6
 _DENSE_PAIRS = 512
-_PAIRS_AT_ONCE = 1 << 13
+_PAIRS_AT_ONCE = 1 << 11
 
 
 class CoverTree:
@@ -48,7 +48,17 @@ class CoverTree:
         self.first_child, self.children = np.array(children).T
 
     def centres(self, nodes: np.ndarray) -> np.ndarray:
-        return self.points[self.first[nodes]]
+        return self.points.take(self.first[nodes], axis=0)
+
+    def descend(self, node: int, radius: float) -> np.ndarray:
+        """The highest nodes below ``node`` that are leaves or no wider than ``radius``."""
+        reached, wide = [], np.array([node])
+        while len(wide):
+            below = batches.ranges(self.first_child[wide], self.children[wide])
+            is_wide = (self.radius[below] > radius) & (self.size[below] > 1)
+            reached.append(below[~is_wide])
+            wide = below[is_wide]
+        return np.concatenate(reached)
 
     def sum_over_points(self, nodes: np.ndarray, amounts: np.ndarray) -> np.ndarray:
         """For each point, the sum of the ``amounts`` of those ``nodes`` that hold it."""
@@ -108,10 +118,10 @@ def _child_pairs(
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The pairs of children of the nodes ``a`` and ``b``, a bounded number at a time."""
     counts = left.children[a] * right.children[b]
-    is_wide = counts >= _DENSE_PAIRS
-    for i, j in zip(a[is_wide], b[is_wide], strict=True):
+    is_dense = counts >= _DENSE_PAIRS
+    for i, j in zip(a[is_dense], b[is_dense], strict=True):
         yield from _unpruned_children(left, right, i, j, reach)
-    a, b, counts = a[~is_wide], b[~is_wide], counts[~is_wide]
+    a, b, counts = a[~is_dense], b[~is_dense], counts[~is_dense]
     for run in batches.even_runs(counts, _PAIRS_AT_ONCE):
         i, j = np.repeat(a[run], counts[run]), np.repeat(b[run], counts[run])
         row, column = np.divmod(batches.ranges(0, counts[run]), right.children[j])
@@ -121,12 +131,12 @@ def _child_pairs(
 def _unpruned_children(
     left: CoverTree, right: CoverTree, i: int, j: int, reach: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Prune the pairs of children of two wide nodes by one matrix product.
+    """Prune the pairs below two nodes with many children by one matrix product.
 
-    For unit vectors, ``|x - y| <= r + s`` is ``x.y + r s + (r^2 + s^2) / 2 >= 1``.
+    For unit vectors, ``|x - y| <= r + s`` is ``x.y + r s + (r^2 + s^2) / 2 >= 1``. A child wider
+    than the reach is never taken whole and seldom pruned, so its own children enter in its place.
     """
-    a = left.first_child[i] + np.arange(left.children[i])
-    b = right.first_child[j] + np.arange(right.children[j])
+    a, b = left.descend(i, reach), right.descend(j, reach)
     r, s = left.radius[a] + reach + _SLACK, right.radius[b]
     rows = np.column_stack([left.centres(a), r, r * r / 2, np.ones(len(a))])
     columns = np.column_stack([right.centres(b), s, np.ones(len(b)), s * s / 2])

@@ -27,6 +27,7 @@ from larder.llm.staging import beside, staged
 
 TREE_POINTS = 2048
 LANDMARKS = 1024
+TILE_TREES = 8
 
 
 class _Planted(NamedTuple):
@@ -100,7 +101,11 @@ def _point_pairs(points: DataFrame, threshold: float, tree_points: int) -> DataF
 
 
 def _tree_pairs(points: DataFrame, threshold: float, tree_points: int) -> DataFrame:
-    """Plant trees, and bring together the pairs ``a <= b`` that the layer above cannot prune."""
+    """Plant trees, and bring together the pairs that the layer above cannot prune.
+
+    A ``tile`` holds the pairs between two runs of trees, so that a tree travels once for all its
+    ``partners`` there. Rows come sorted by tile.
+    """
     count, width = vectors.count_and_width(points)
     schema = "id long, vector array<double>, extent double, planted binary"
 
@@ -114,11 +119,14 @@ def _tree_pairs(points: DataFrame, threshold: float, tree_points: int) -> DataFr
     dealt = _deal(points, count, width, tree_points)
     trees = staged(dealt.groupBy("tree").applyInArrow(plant, schema))
     if count <= tree_points:
-        return trees.selectExpr("id AS a", "id AS b", "planted AS left", "planted AS right")
+        return trees.selectExpr("id AS tile", "id", "array(id) AS partners", "planted")
     roots = trees.selectExpr("id", "vector", "extent", "xxhash64(id) AS version", "1L AS weight")
     pairs = _point_pairs(roots, threshold, tree_points)
-    with_left = beside(pairs, trees.selectExpr("id AS a", "planted AS left"), "a")
-    return beside(with_left, trees.selectExpr("id AS b", "planted AS right"), "b")
+    tile = f"shiftleft(a div {TILE_TREES}, 32) + b div {TILE_TREES} AS tile"
+    ends = pairs.selectExpr(tile, "stack(2, a, b, b, bigint(NULL)) AS (id, partner)")
+    needed = ends.groupBy("tile", "id").agg(F.collect_list("partner").alias("partners"))
+    fetched = beside(needed, trees.select("id", "planted"), "id")
+    return fetched.repartition("tile").sortWithinPartitions("tile")
 
 
 def _deal(points: DataFrame, count: int, width: int, tree_points: int) -> DataFrame:
@@ -155,10 +163,13 @@ def _directions(given: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
 
 
 def _unpacked(pairs: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Planted, _Planted]]:
-    for batch in pairs:
-        for a, b, left, right in zip(*batch.select(["a", "b", "left", "right"]), strict=True):
-            planted = pickle.loads(left.as_buffer())
-            yield planted, planted if a == b else pickle.loads(right.as_buffer())
+    for batch in batches.whole_groups(pairs, "tile"):
+        for tile in batches.equal_runs(batch["tile"].to_numpy()):
+            ids, partners = batch["id"][tile].to_pylist(), batch["partners"][tile].to_pylist()
+            planted = map(pickle.loads, batch["planted"][tile].to_pylist())
+            trees = dict(zip(ids, planted, strict=True))
+            for own, others in zip(ids, partners, strict=True):
+                yield from ((trees[own], trees[other]) for other in others)
 
 
 def _list_pairs(threshold: float, pairs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
