@@ -7,12 +7,16 @@ from pyspark.sql import DataFrame
 from larder.session import default_settings
 from larder.sources import workspace
 
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+_ALL_PARTITIONS = 2**31 - 1
 
 
 def staged(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared scratch folder, and let Spark free the shuffles behind them."""
-    with default_settings(rows.sparkSession, _FREE_SHUFFLES):
+    with default_settings(rows.sparkSession, _STEP_SETTINGS):
         return workspace.materialize(rows)
 
 
@@ -22,6 +26,7 @@ def beside(
     """Join two tables that both grow with the corpus.
 
     A sort-merge join spills where memory is short, and adaptive execution splits the partitions of
-    keys that are hot in ``rows``.
+    keys that are hot in ``rows``. It does so only if both sides are shuffled for this very join.
+    So ``table`` is made to forget that it may already be partitioned by the key, as a sum is.
     """
-    return rows.join(table.hint("merge"), keys, how)
+    return rows.join(table.coalesce(_ALL_PARTITIONS).hint("merge"), keys, how)
