@@ -28,7 +28,8 @@ DIMENSIONS = 16
 _EPOCHS, _LEAST_STEPS = 2, 3000
 _EMBEDDING_RATE, _HEAD_RATE = 2.0, 0.02
 _SNIPPET_WORDS = (1, 2, 4, 8, 16, 32, 64, 128)
-_FALSE_REJECTIONS = 0.02
+# The share of rightly named held-out snippets that the threshold may reject.
+_FALSE_REJECTIONS = 0.005
 _THRESHOLD_RANGE = (0.6, 0.9)
 _BLOCK_BYTES = 1 << 20
 _ROWS_AT_ONCE = 1 << 15

@@ -42,7 +42,7 @@ RULES = (
     ),
     Rule("access", r"(AKIA[A-Z0-9]+)", 18),
     Rule("hex", r"([0-9a-f]{16,})", 16),
-    Rule(LEARNED, r"([A-Za-z0-9+/_=-]{16,})", 16),
+    Rule(LEARNED, r"([A-Za-z0-9+/_-]{16,}={0,2})", 16),
 )
 
 # The alphabets in which machines write keys.

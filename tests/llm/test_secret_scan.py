@@ -67,6 +67,11 @@ def test_the_network_adds_keys_that_no_rule_knows_and_spares_words(frame, scanne
     assert found[200] and found[201:] == [[], []]
 
 
+def test_the_name_of_a_secret_is_not_redacted(frame, scanner):
+    line = f"password={key(3, '0123456789abcdef')} here"
+    assert scanner.redact(frame([(1, line)])).first().text == "password=[SECRET] here"
+
+
 def test_given_labels_teach_context_and_set_the_threshold_by_recall(frame):
     def finding(n):
         is_secret = n % 2 == 1
