@@ -28,7 +28,7 @@ class Recipe:
     ``weights`` maps paths, such as ``("web", "en")`` or ``(ANY, "en")``, to a node's weight among
     its siblings. The path with the fewest ``ANY`` counts, a node that none names weighs 1, and 0
     leaves a branch out. The budget is ``tokens``, or else ``size`` times the corpus. No document is
-    used more than ``max_epochs`` times. A task sorts about ``bin_rows`` rows of a leaf.
+    used more than ``max_epochs`` times.
     """
 
     weights: Mapping[tuple[str | None, ...], float] = field(default_factory=dict)
@@ -37,7 +37,6 @@ class Recipe:
     size: float = 1.0
     max_epochs: int = 2
     seed: int = 0
-    bin_rows: int = 10_000
 
     def __post_init__(self):
         if not all(0 <= weight < math.inf for weight in self.weights.values()):
@@ -69,7 +68,7 @@ def mix(
     the two added names are replaced.
     """
     if tokens is None:
-        tokens = F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+"))
+        tokens = F.regexp_count(text, F.lit(r"\S+"))
     tokens = F.greatest(tokens.cast("long"), F.lit(0))
     path = F.array(*(F.col(level).cast("string") for level in recipe.levels))
     identity = F.xxhash64(doc_id, text)
@@ -133,14 +132,14 @@ def _draw(recipe: Recipe, epoch: Column, identity: Column) -> Column:
 def _cutoffs(sizes: DataFrame, budgets: DataFrame, recipe: Recipe) -> DataFrame:
     """Each ``leaf``, its whole ``epochs``, and the draw at which its last epoch is cut off.
 
-    Draws are summed in bins first, and only the bin in which the budget runs out is sorted. So a
-    leaf that holds a third of the corpus never meets in one task.
+    Draws are summed in bins first, and only the bin in which the budget runs out is sorted. So of
+    a leaf with ``n`` documents, no task sees more than about ``√n`` bins or draws.
     """
     plan = budgets.selectExpr(
         "leaf",
         "budget div supply AS epochs",
         "budget % supply AS remainder",
-        f"ceil(docs / {recipe.bin_rows}) AS bins",
+        "ceil(sqrt(docs)) AS bins",
     )
     draw = _draw(recipe, F.col("epochs"), F.col("identity"))
     drawn = lookup(sizes, plan.where("remainder > 0"), ["leaf"], "inner").withColumns(

@@ -37,7 +37,7 @@ def test_a_leaf_takes_whole_epochs_and_the_shortest_prefix(frame, monkeypatch, b
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     rows = [(n, "w " * (n % 9), "web", None, "hot" if n % 10 else None) for n in range(2000)]
     docs = frame(rows, COLUMNS)
-    recipe, expected = Recipe(tokens=4000, max_epochs=3, seed=5, bin_rows=50), Counter()
+    recipe, expected = Recipe(tokens=4000, max_epochs=3, seed=5), Counter()
     for source in "hot", None:
         spent, own = 0, docs.where(F.col("source").eqNullSafe(source))
         for epoch in range(3):
