@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from larder.llm.batches import unused_name
 from larder.llm.license_templates import TEMPLATES, Template
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Java matches this several times faster than the same class written as a negation.
+WORD = "[a-z0-9\x80-\U0010ffff]++"
 
 # Words that are common in any English text, however few of the templates have them.
 _FUNCTION_WORDS = """a all an and any are as at be by can for from in into is it may must not of on
