@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.numbers import all_of
-from larder.llm.batches import unused_name
 from larder.llm.staging import staged
 from larder.operators.joins import lookup
 
@@ -69,22 +68,22 @@ def mix(
     """
     if tokens is None:
         tokens = F.regexp_count(text, F.lit(r"\S+"))
-    tokens = F.greatest(tokens.cast("long"), F.lit(0))
-    path = F.array(*(F.col(level).cast("string") for level in recipe.levels))
-    identity = F.xxhash64(doc_id, text)
-
-    sizes = staged(docs.select(path, identity, tokens).toDF("leaf", "identity", "tokens"))
-    sizes = sizes.where("tokens > 0")
+    described = docs.select(
+        F.struct("*").alias("document"),
+        F.array(*(F.col(level).cast("string") for level in recipe.levels)).alias("leaf"),
+        F.xxhash64(doc_id, text).alias("identity"),
+        tokens.cast("long").alias("tokens"),
+    )
+    sizes = staged(described.drop("document")).where("tokens > 0")
     leaves = sizes.groupBy("leaf").agg(F.sum("tokens").alias("supply"), F.count("*").alias("docs"))
     plan = staged(_cutoffs(sizes, staged(leaf_budgets(staged(leaves), recipe)), recipe))
 
-    leaf, epochs, cutoff = (unused_name(docs, "mix") + name for name in plan.columns)
-    planned = lookup(docs.withColumn(leaf, path), plan.toDF(leaf, epochs, cutoff), [leaf])
-    in_prefix = _draw(recipe, F.col(epochs), identity) <= F.col(cutoff)
-    uses = F.when(F.col("n_tokens") > 0, F.col(epochs) + F.when(in_prefix, 1).otherwise(0))
-    each_use = F.explode(F.when(uses > 0, F.sequence(F.lit(0), uses.cast("int") - 1)))
-    drawn = planned.withColumn("n_tokens", tokens).withColumn("epoch", each_use)
-    return drawn.drop(leaf, epochs, cutoff)
+    in_prefix = F.when(_draw(recipe) <= F.col("cutoff"), 1).otherwise(0)
+    uses = (F.col("epochs") + in_prefix).cast("int")
+    epochs = F.when((F.col("tokens") > 0) & (uses > 0), F.sequence(F.lit(0), uses - 1))
+    drawn = lookup(described, plan, ["leaf"]).withColumn("epoch", F.explode(epochs))
+    counted = F.col("document").withField("n_tokens", F.col("tokens"))
+    return drawn.select(counted.withField("epoch", F.col("epoch")).alias("row")).select("row.*")
 
 
 def leaf_budgets(leaves: DataFrame, recipe: Recipe) -> DataFrame:
@@ -125,8 +124,9 @@ def _share_out(children: DataFrame) -> DataFrame:
     return children.withColumn("guess", guess).select("node", share)
 
 
-def _draw(recipe: Recipe, epoch: Column, identity: Column) -> Column:
-    return F.xxhash64(F.lit(recipe.seed), epoch, identity)
+def _draw(recipe: Recipe) -> Column:
+    """A document's place in the order of the epoch that follows its leaf's whole ``epochs``."""
+    return F.xxhash64(F.lit(recipe.seed), "epochs", "identity")
 
 
 def _cutoffs(sizes: DataFrame, budgets: DataFrame, recipe: Recipe) -> DataFrame:
@@ -141,7 +141,7 @@ def _cutoffs(sizes: DataFrame, budgets: DataFrame, recipe: Recipe) -> DataFrame:
         "budget % supply AS remainder",
         "ceil(sqrt(docs)) AS bins",
     )
-    draw = _draw(recipe, F.col("epochs"), F.col("identity"))
+    draw = _draw(recipe)
     drawn = lookup(sizes, plan.where("remainder > 0"), ["leaf"], "inner").withColumns(
         {"draw": draw, "bin": F.floor((draw / 2.0**64 + 0.5) * F.col("bins"))}
     )

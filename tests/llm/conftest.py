@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from larder.sources.tables import small_table
 from tests.llm.plain import DOCUMENTS
 
-# Names that the operators use for their own columns.
-CLASHING = """id text_ version rank label words computed redacted mixleaf leaf bucket count vector
-    component score seals tile weight domain_ licenses secrets token_ids epoch n_tokens""".split()
+# Names that the operators use for their own columns, and one that needs quoting.
+CLASHING = """id version rank label words computed redacted document leaf bucket count vector _copy
+    component score seals tile weight doc.id licenses secrets token_ids epoch n_tokens""".split()
 
 
 @pytest.fixture
