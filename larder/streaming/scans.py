@@ -12,8 +12,8 @@ from larder.sources.service_logs import parse_lines
 from larder.sources.store import StoredTable
 from larder.streaming.runner import DEFAULT_SETTINGS, StreamSettings
 
-# Sessions are numbered as they start, so those that a batch touches share a few buckets. A table
-# must keep the numbers that it was started with.
+# Neighbouring ids share a bucket: where sessions are numbered as they start, a batch touches few.
+# A table must keep the numbers that it was started with.
 SESSIONS_PER_RUN = 10_000
 SESSION_BUCKETS = 1024
 
