@@ -6,6 +6,7 @@
    of near copies in linear time.
 4. Within each bucket, the pairs that still lie in different components are compared, in tiles of
    bounded size. So no bucket is capped, and only links that join components ever become rows.
+   A bucket crowded by boilerplate is first rid of the sets that provably link with no other.
 
 A comparison first verifies the signatures, and only then fetches the texts.
 """
@@ -31,6 +32,8 @@ from larder.operators.ranking import first_per_group
 _CACHED_SHINGLES = 1 << 15
 _LEAST_WEIGHT = 250
 _SIGNATURE_MISS_RATE = 1e-7
+# From so many chunks of strays on, counting a bucket's shingles is cheaper than its tiles.
+_CROWDED_CHUNKS = 8
 
 # A text goes by its id and its hash, since an id may come with several.
 _TEXT = ["id", "version"]
@@ -72,6 +75,10 @@ class MinHash:
         digests = batches.as_binary(np.column_stack(sums), each)
         return np.diff(offsets), digests, batches.as_binary(signatures, each)
 
+    def shingle_hashes(self, texts: pa.Array) -> list[pa.Array]:
+        shingles, offsets = self._distinct_shingles(texts)
+        return [batches.as_lists(shingles.view(np.int64), offsets)]
+
     def shingle_set(self, text: bytes) -> set[tuple[bytes, ...]]:
         words = text.split()
         shifted = (words[step:] for step in range(min(self.shingle_words, len(words))))
@@ -145,7 +152,7 @@ def near_duplicates(
 
     first_links = _verified_links(_central_pairs(seats), candidates, method)
     components = connected_components(first_links.union(copies.select("id", "original")))
-    tiles = _open_tiles(seats, components, method)
+    tiles = _tiles(_open_seats(seats, components, candidates, method))
     other_links = staged(_verified_links(tiles, candidates, method))
     if not other_links.isEmpty():
         components = connected_components(components.union(other_links))
@@ -203,28 +210,54 @@ def _central_pairs(seats: DataFrame) -> DataFrame:
     )
 
 
-def _open_tiles(seats: DataFrame, components: DataFrame, method: MinHash) -> DataFrame:
+def _open_seats(
+    seats: DataFrame, components: DataFrame, candidates: DataFrame, method: MinHash
+) -> DataFrame:
+    """The seats that may still gain a link, with their component and their bucket's chunks."""
+    seats = beside(seats, components, "id", "left")
+    seats = seats.withColumn("component", F.coalesce("component", "id"))
+    mixed = staged(_mixed_buckets(seats, method))
+    crowded = mixed.where(F.col("strays") >= _CROWDED_CHUNKS)
+    if not crowded.isEmpty():
+        crowd = staged(beside(seats, crowded, "bucket", "semi"))
+        hopeless = beside(crowd, _loners(crowd, candidates, method), _TEXT, "semi")
+        seats = staged(beside(seats, hopeless, [*_TEXT, "bucket"], "anti"))
+        mixed = _mixed_buckets(seats, method)
+    return beside(seats, mixed, "bucket")
+
+
+def _mixed_buckets(seats: DataFrame, method: MinHash) -> DataFrame:
+    """Buckets of several components: the ``heaviest``, its chunks, and those of the other sets."""
+    weights = seats.groupBy("bucket", "component").agg(F.sum("weight").alias("weight"))
+    buckets = weights.groupBy("bucket").agg(
+        F.expr("max_by(component, (weight, component)) AS heaviest"),
+        F.ceil(F.max("weight") / method.tile_shingles).alias("settled"),
+        F.ceil((F.sum("weight") - F.max("weight")) / method.tile_shingles).alias("strays"),
+    )
+    return buckets.where("strays > 0")
+
+
+def _loners(crowd: DataFrame, candidates: DataFrame, method: MinHash) -> DataFrame:
+    """The sets of which all other components of the crowd together hold too little for a link."""
+    members = beside(candidates, crowd.select(*_TEXT, "component").distinct(), _TEXT)
+    hashed = batches.with_text_columns(members, "text", "hashes array<long>", method.shingle_hashes)
+    stored = staged(hashed.select(*_TEXT, "component", "hashes"))
+    shingles = stored.select(*_TEXT, "component", F.explode("hashes").alias("shingle"))
+    owners = shingles.groupBy("shingle").agg(F.expr("min(component) < max(component) AS shared"))
+    judged = beside(shingles, owners.where("shared"), "shingle", "left").groupBy(_TEXT)
+    is_alone = 100 * F.count("shared") < method.percent * F.count("*")
+    return judged.agg(is_alone.alias("is_alone")).where("is_alone")
+
+
+def _tiles(seats: DataFrame) -> DataFrame:
     """Tiles that cover each bucket's pairs from different components.
 
     A bucket's heaviest component and its other members are cut into chunks apart, and chunks of
     the heaviest never meet each other. A settled crowd with a few strays is thus linear work.
     """
-    seats = beside(seats, components, "id", "left")
-    seats = seats.withColumn("component", F.coalesce("component", "id"))
-    mixed = (
-        seats.groupBy("bucket", "component")
-        .agg(F.sum("weight").alias("weight"))
-        .groupBy("bucket")
-        .agg(
-            F.expr("max_by(component, (weight, component)) AS heaviest"),
-            F.ceil(F.max("weight") / method.tile_shingles).alias("settled"),
-            F.ceil((F.sum("weight") - F.max("weight")) / method.tile_shingles).alias("strays"),
-        )
-        .where("strays > 0")
-    )
-    chunk = "if(component = heaviest, strays + pmod(hash(id), settled), pmod(hash(id), strays))"
+    chunk = "if(component = heaviest, strays + pmod(version, settled), pmod(version, strays))"
     met = "explode(sequence(0, strays - 1 + if(component = heaviest, 0, settled)))"
-    chunks = beside(seats, mixed, "bucket").selectExpr("*", f"{chunk} AS chunk", f"{met} AS met")
+    chunks = seats.selectExpr("*", f"{chunk} AS chunk", f"{met} AS met")
     return chunks.selectExpr(
         "xxhash64(bucket, least(chunk, met), greatest(chunk, met)) AS tile",
         "band",

@@ -55,13 +55,32 @@ def test_crowds_chains_and_odd_rows_equal_brute_force(frame):
 
 
 def test_a_settled_crowd_meets_only_its_strays(spark):
-    seats = spark.range(3000).selectExpr("id", "0 version", "0 band", "1L bucket", "1L weight")
+    seats = spark.range(3000).selectExpr("id", "id version", "0 band", "1L bucket", "1L weight")
     settled = spark.range(1, 2990).selectExpr("id", "0L AS component")
-    tiles = minhash._open_tiles(seats, settled, MinHash(tile_shingles=100))
+    tiles = minhash._tiles(minhash._open_seats(seats, settled, None, MinHash(tile_shingles=100)))
     sizes = Counter(row.tile for row in tiles.collect())
     assert len(sizes) == 31 and max(sizes.values()) < 150
 
 
+def test_boilerplate_is_ruled_out_before_tiling_and_no_link_is_lost(frame, monkeypatch):
+    def without_central_pairs(seats):
+        return central_pairs(seats).limit(0)
+
+    def counted(seats):
+        tiled.extend(row.id for row in seats.select("id").collect())
+        return tiles(seats)
+
+    tiled, tiles, central_pairs = [], minhash._tiles, minhash._central_pairs
+    monkeypatch.setattr(minhash, "_central_pairs", without_central_pairs)
+    monkeypatch.setattr(minhash, "_tiles", counted)
+    texts = [prose(0, 150) + prose(n, 50) for n in range(1, 801)]
+    rows = [(n, " ".join(words)) for n, words in enumerate(texts)]
+    rows += [(900 + n, edited(texts[n], n, n)) for n in range(8)]
+    found = near_duplicates(frame(rows), MinHash(tile_shingles=500))
+    assert as_counter(found) == shingle_components(rows, 5)
+    assert {901, 902, 903} <= set(tiled) and len(set(tiled)) < 80
+
+
 def test_one_id_with_many_texts_joins_all_their_partners(frame):
     rows = [(7, " ".join(prose(n, 100))) for n in range(300)]
     rows += [(n, edited(prose(n, 100), n % 4, n)) for n in range(300)]
