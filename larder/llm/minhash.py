@@ -14,9 +14,11 @@ A comparison first verifies the signatures, and only then fetches the texts.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, cached_property, partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -79,14 +81,15 @@ class MinHash:
         shingles, offsets = self._distinct_shingles(texts)
         return [batches.as_lists(shingles.view(np.int64), offsets)]
 
-    def shingle_set(self, text: bytes) -> set[tuple[bytes, ...]]:
-        words = text.split()
+    def shingle_set(self, text: bytes, numbers: dict[tuple[bytes, ...], int]) -> int:
+        """The true shingles of a text with words, as the bits that ``numbers`` gives them."""
+        words = text.lower().split()
         shifted = (words[step:] for step in range(min(self.shingle_words, len(words))))
-        return set(zip(*shifted, strict=False))
+        own = np.fromiter(map(numbers.__getitem__, zip(*shifted, strict=False)), np.int64)
+        return int.from_bytes(np.packbits(np.bincount(own) > 0, bitorder="little"), "little")
 
-    def are_similar(self, a: set, b: set) -> bool:
-        shared = len(a & b)
-        return 100 * shared >= self.percent * (len(a) + len(b) - shared)
+    def are_similar(self, a: int, b: int) -> bool:
+        return 100 * (a & b).bit_count() >= self.percent * (a | b).bit_count()
 
     def _distinct_shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words, offsets = batches.split_words(pc.ascii_lower(texts))
@@ -300,15 +303,17 @@ class _Members:
         A pair that shares an earlier band is left to the bucket of that band.
         """
         right = tile.start + np.flatnonzero(self.is_right[tile])
-        for member in tile.start + np.flatnonzero(self.is_left[tile]):
-            others = right[right > member] if self.is_right[member] else right
-            others = others[self.component[others] != self.component[member]]
-            if len(others):
-                equal = self.signatures[others] == self.signatures[member]
-                close = equal.sum(axis=(1, 2)) >= self.method.least_agreement
-                met_before = equal[close, : self.band[member]].all(axis=2).any(axis=1)
-                if not met_before.all():
-                    yield int(member), others[close][~met_before]
+        minima, components = self.signatures[right].transpose(1, 2, 0).copy(), self.component[right]
+        for member in (tile.start + np.flatnonzero(self.is_left[tile])).tolist():
+            equal = minima == self.signatures[member, :, :, None]
+            per_band = equal.view(np.uint8).sum(axis=1, dtype=np.uint8)
+            likely = per_band.sum(axis=0, dtype=np.uint16) >= self.method.least_agreement
+            likely &= per_band[: self.band[member]].max(axis=0, initial=0) < self.method.band_rows
+            likely &= components != self.component[member]
+            if self.is_right[member]:
+                likely &= right > member
+            if likely.any():
+                yield member, right[likely]
 
 
 def _likely_members(method: MinHash, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -330,15 +335,19 @@ def _confirmed_links(method: MinHash, rows: Iterator[pa.RecordBatch]) -> Iterato
 
 def _spanning_links(members: _Members, tile: slice, texts: pa.Array) -> Iterator[tuple[int, int]]:
     """Compare a tile's likely pairs word by word, except those that it has connected already."""
-    method, joined = members.method, members.component[tile].copy()
+    method, numbers = members.method, defaultdict(count().__next__)
+    joined, texts = members.component[tile].copy(), texts[tile]
 
     @cache
-    def shingles(member: int) -> set:
-        return method.shingle_set(texts[member].as_py().lower())
+    def shingles(member: int) -> int:
+        return method.shingle_set(texts[member].as_py(), numbers)
 
     for member, partners in members.likely_pairs(tile):
-        for partner in partners.tolist():
-            a, b = joined[member - tile.start], joined[partner - tile.start]
-            if a != b and method.are_similar(shingles(member), shingles(partner)):
-                joined[joined == max(a, b)] = min(a, b)
-                yield a, b
+        member, partners = member - tile.start, partners - tile.start
+        own = shingles(member)
+        for partner in partners[joined[partners] != joined[member]].tolist():
+            if method.are_similar(own, shingles(partner)):
+                a, b = sorted((joined.item(member), joined.item(partner)))
+                if a != b:
+                    joined[joined == b] = a
+                    yield a, b
