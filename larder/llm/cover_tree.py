@@ -11,8 +11,13 @@ from larder.llm import batches
 
 # Bounds give way by this much, so that rounding never decides a pair; only its own cosine does.
 _SLACK = 1e-6
-_DENSE_PAIRS = 512
-_PAIRS_AT_ONCE = 1 << 11
+_DENSE_PAIRS = 1 << 12
+_CROWD_POINTS = 128
+_PAIRS_AT_ONCE = 1 << 12
+_ROWS_AT_ONCE = 64
+
+# Nodes of the left tree, nodes of the right one, and the cosines of their centres.
+NodePairs = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 class CoverTree:
@@ -51,15 +56,22 @@ class CoverTree:
         return self.points.take(self.first[nodes], axis=0)
 
     def descend(self, node: int, radius: float) -> np.ndarray:
-        """The highest nodes below ``node`` that are leaves or no wider than ``radius``."""
-        reached, wide = [], np.array([node])
-        while len(wide):
-            below = batches.ranges(self.first_child[wide], self.children[wide])
-            is_wide = (self.radius[below] > radius) & (self.size[below] > 1)
-            reached.append(below[~is_wide])
-            wide = below[is_wide]
+        """The highest nodes below ``node`` that are leaves, or crowds no wider than ``radius``."""
+        reached, opened = [], np.array([node])
+        while len(opened):
+            below = batches.ranges(self.first_child[opened], self.children[opened])
+            is_crowd = (self.radius[below] <= radius) & (self.size[below] >= _CROWD_POINTS)
+            stays = is_crowd | (self.size[below] == 1)
+            reached.append(below[stays])
+            opened = below[~stays]
         return np.concatenate(reached)
 
+    def points_and_centres(self, nodes: np.ndarray) -> np.ndarray:
+        """Two rows: the points of those ``nodes`` that have several, and their centres."""
+        nodes = np.unique(nodes[self.size[nodes] > 1])
+        first, size = self.first[nodes], self.size[nodes]
+        return np.array([batches.ranges(first, size), np.repeat(first, size)])
+
     def sum_over_points(self, nodes: np.ndarray, amounts: np.ndarray) -> np.ndarray:
         """For each point, the sum of the ``amounts`` of those ``nodes`` that hold it."""
         steps = np.zeros(len(self.points) + 1, np.int64)
@@ -78,13 +90,12 @@ def close_nodes(
     all must be. Points with extents are paired if anything within them can be close.
     """
     reach = math.sqrt(2 - 2 * threshold)
-    pending = [iter([(np.zeros(1, np.int64), np.zeros(1, np.int64))])]
+    pending = [iter([_measured(left, right, np.zeros(1, np.int64), np.zeros(1, np.int64))])]
     while pending:
         if (pairs := next(pending[-1], None)) is None:
             pending.pop()
             continue
-        a, b = pairs
-        cosines = np.einsum("ij,ij->i", left.centres(a), right.centres(b))
+        a, b, cosines = pairs
         if left is right:
             cosines[a == b] = 1
         distances = np.sqrt(np.maximum(2 - 2 * cosines, 0))
@@ -104,8 +115,8 @@ def _cover(points: np.ndarray, farthest: float) -> np.ndarray:
         return np.arange(len(points))
     scale = 2.0 ** (math.ceil(math.log2(farthest * 0.99)) - 1)
     centre_of = np.full(len(points), -1)
-    for start in range(0, len(points), 256):
-        uncovered = start + np.flatnonzero(centre_of[start : start + 256] < 0)
+    for start in range(0, len(points), _ROWS_AT_ONCE):
+        uncovered = start + np.flatnonzero(centre_of[start : start + _ROWS_AT_ONCE] < 0)
         covers = points[uncovered] @ points.T >= 1 - scale**2 / 2
         for point, covered in zip(uncovered, covers, strict=True):
             if centre_of[point] < 0:
@@ -113,9 +124,13 @@ def _cover(points: np.ndarray, farthest: float) -> np.ndarray:
     return centre_of
 
 
+def _measured(left: CoverTree, right: CoverTree, a: np.ndarray, b: np.ndarray) -> NodePairs:
+    return a, b, np.einsum("ij,ij->i", left.centres(a), right.centres(b))
+
+
 def _child_pairs(
     left: CoverTree, right: CoverTree, a: np.ndarray, b: np.ndarray, reach: float
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+) -> Iterator[NodePairs]:
     """The pairs of children of the nodes ``a`` and ``b``, a bounded number at a time."""
     counts = left.children[a] * right.children[b]
     is_dense = counts >= _DENSE_PAIRS
@@ -125,23 +140,24 @@ def _child_pairs(
     for run in batches.even_runs(counts, _PAIRS_AT_ONCE):
         i, j = np.repeat(a[run], counts[run]), np.repeat(b[run], counts[run])
         row, column = np.divmod(batches.ranges(0, counts[run]), right.children[j])
-        yield left.first_child[i] + row, right.first_child[j] + column
+        yield _measured(left, right, left.first_child[i] + row, right.first_child[j] + column)
 
 
 def _unpruned_children(
     left: CoverTree, right: CoverTree, i: int, j: int, reach: float
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+) -> Iterator[NodePairs]:
     """Prune the pairs below two nodes with many children by one matrix product.
 
     For unit vectors, ``|x - y| <= r + s`` is ``x.y + r s + (r^2 + s^2) / 2 >= 1``. A child wider
-    than the reach is never taken whole and seldom pruned, so its own children enter in its place.
+    than the reach is seldom decided whole, and a small one saves little if it is, so their own
+    children enter in their place.
     """
     a, b = left.descend(i, reach), right.descend(j, reach)
     r, s = left.radius[a] + reach + _SLACK, right.radius[b]
     rows = np.column_stack([left.centres(a), r, r * r / 2, np.ones(len(a))])
     columns = np.column_stack([right.centres(b), s, np.ones(len(b)), s * s / 2])
-    for start in range(0, len(a), 256):
-        unpruned = np.flatnonzero(rows[start : start + 256] @ columns.T >= 1)
-        for offset in range(0, len(unpruned), _PAIRS_AT_ONCE):
-            row, column = np.divmod(unpruned[offset : offset + _PAIRS_AT_ONCE], len(b))
-            yield a[start + row], b[column]
+    for start in range(0, len(a), _ROWS_AT_ONCE):
+        sums = rows[start : start + _ROWS_AT_ONCE] @ columns.T
+        if len(unpruned := np.flatnonzero(sums >= 1)):
+            row, column = np.divmod(unpruned + start * len(b), len(b))
+            yield a[row], b[column], sums.take(unpruned) - (r[row] + s[column]) ** 2 / 2

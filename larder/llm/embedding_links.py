@@ -27,7 +27,7 @@ from larder.llm.staging import beside, staged
 
 TREE_POINTS = 2048
 LANDMARKS = 1024
-TILE_TREES = 8
+TILE_TREES = 4
 
 
 class _Planted(NamedTuple):
@@ -38,6 +38,10 @@ class _Planted(NamedTuple):
     version: np.ndarray
     weight: np.ndarray
 
+    def rows_under(self, nodes: np.ndarray) -> np.ndarray:
+        before, first = batches.offsets_of(self.weight), self.tree.first
+        return (before[first + self.tree.size] - before[first])[nodes]
+
 
 def near_duplicate_vectors(
     rows: DataFrame,
@@ -186,27 +190,21 @@ def _list_pairs(threshold: float, pairs: Iterator[pa.RecordBatch]) -> Iterator[p
 def _tally(threshold: float, pairs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each point with links in a pair of trees, their number and a point that it reaches."""
     for left, right in _unpacked(pairs):
-        sides = [(left, right)] if left is right else [(left, right), (right, left)]
-        shift = 0 if left is right else len(left.id)
-        links, roots = np.zeros(shift + len(right.id), np.int64), np.arange(shift + len(right.id))
+        # The points of both trees are numbered in one row, unless the two are the same.
+        both, shift = ([left], 0) if left is right else ([left, right], len(left.id))
+        ids = np.concatenate([planted.id for planted in both])
+        links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
         for a, b in close_nodes(left.tree, right.tree, threshold):
-            if not len(a):
-                continue
-            views = [(a, b, 0, shift), (b, a, shift, 0)]
-            for (own, other), (nodes, partners, at, other_at) in zip(sides, views, strict=False):
-                before, first = batches.offsets_of(other.weight), other.tree.first[partners]
-                weights = before[first + other.tree.size[partners]] - before[first]
-                links[at : at + len(own.id)] += own.tree.sum_over_points(nodes, weights)
-                distinct, seen = np.unique(nodes, return_index=True)
-                sizes = own.tree.size[distinct]
-                held = batches.ranges(own.tree.first[distinct], sizes)
-                _unite(roots, at + held, other_at + np.repeat(first[seen], sizes))
+            links[: len(left.id)] += left.tree.sum_over_points(a, right.rows_under(b))
+            if left is not right:
+                links[shift:] += right.tree.sum_over_points(b, left.rows_under(a))
             _unite(roots, left.tree.first[a], shift + right.tree.first[b])
+            _unite(roots, *left.tree.points_and_centres(a))
+            _unite(roots, *(shift + right.tree.points_and_centres(b)))
 
-        ids = np.concatenate([own.id for own, _ in sides])
         least = ids.copy()
         np.minimum.at(least, roots, ids)
-        versions = np.concatenate([own.version for own, _ in sides])
+        versions = np.concatenate([planted.version for planted in both])
         tally = {"original": ids, "version": versions, "links": links, "root": least[roots]}
         yield pa.record_batch(tally).filter(links > 0)
 
