@@ -117,7 +117,7 @@ def test_the_mix_meets_its_weights(spark, data_dir, corpus):
     budget = 0.8 * sum(len(plain.words_of(row["text"])) for row in corpus.values())
     assert budget <= tokens.total() <= 1.2 * budget
     shares = {domain: count / tokens.total() for domain, count in tokens.items()}
-    assert shares == pytest.approx({"web": 0.5, "books": 0.3, "reference": 0.2}, abs=0.04)
+    assert shares == pytest.approx({"web": 0.5, "books": 0.3, "wiki": 0.2}, abs=0.04)
 
 
 def test_each_stage_does_its_part(spark, data_dir, corpus, frame, library):
