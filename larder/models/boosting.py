@@ -12,6 +12,7 @@ Gradients are summed as integers, so the model is the same to the last bit for a
 from __future__ import annotations
 
 import gc
+import heapq
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, fields
@@ -44,10 +45,14 @@ Measure = Callable[[Block], Sums]
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """With ``patience``, some rows are held out and training stops once they stop improving."""
+    """With ``patience``, some rows are held out and training stops once they stop improving.
+
+    With ``max_leaves``, a tree takes its best splits first, as far as its ``depth`` allows.
+    """
 
     rounds: int = 300
     depth: int = 6
+    max_leaves: int | None = None
     learning_rate: float = 0.1
     row_share: float = 0.9
     feature_share: float = 0.9
@@ -200,12 +205,15 @@ def _boost(
 
         own = slice(round_no * _WIDTH, (round_no + 1) * _WIDTH)
         growing = trees[own]
+        sides, gains = np.zeros((*growing.feature.shape, 2, 2)), np.zeros(growing.feature.shape)
         for level in range(settings.depth):
-            sides = _split(growing, tree, node, histograms, usable[own][tree], settings)
-            weights = sides[:, :, 0] / UNITS
-            can_split_again = weights.max(axis=1) >= 2 * settings.min_leaf_weight
-            goes_on = (weights.min(axis=1) > 0) & can_split_again & (level + 1 < settings.depth)
-            _set_leaves(growing, tree[~goes_on], node[~goes_on], level, sides[~goes_on], settings)
+            found = _split(growing, tree, node, histograms, usable[own][tree], settings)
+            sides[tree, node], gains[tree, node] = found
+            if settings.max_leaves:
+                _keep_best_splits(growing, gains, settings.max_leaves - 1)
+            weights = sides[tree, node, :, 0] / UNITS
+            goes_on = growing.last_left[tree, node] < LAST_BIN
+            goes_on &= weights.max(axis=1) >= 2 * settings.min_leaf_weight
             if level + 1 < settings.depth:
                 tree, node, lighter = tree[goes_on], node[goes_on], weights[goes_on].argmin(axis=1)
                 down = partial(Block.one_level_down, growing=growing)
@@ -213,6 +221,7 @@ def _boost(
                 histograms = np.concatenate([light, histograms[goes_on] - light])
                 node = np.concatenate([2 * node + 1 + lighter, 2 * node + 2 - lighter])
                 tree = np.tile(tree, 2)
+        _set_leaves(growing, sides / UNITS, settings)
     return trees
 
 
@@ -223,14 +232,14 @@ def _split(
     histograms: np.ndarray,
     usable: np.ndarray,
     settings: BoostingSettings,
-) -> np.ndarray:
-    """Split each node where that lowers the loss most; return its sides' weights and gradients.
+) -> tuple[np.ndarray, np.ndarray]:
+    """Split each node where that lowers the loss most; return its sides' sums, and the gain.
 
     A node that is not worth splitting hands all rows to its left side.
     """
     penalty = max(settings.l2_penalty, 1e-9) * UNITS
     least = max(settings.min_leaf_weight * UNITS, 1)
-    sides = np.zeros((len(tree), 2, 2), np.int64)
+    sides, gains = np.zeros((len(tree), 2, 2), np.int64), np.zeros(len(tree))
     sides[:, 0] = histograms[:, 0].sum(axis=1)
     for index, (weight, gradient) in enumerate(sides[:, 0].tolist()):
         features = np.flatnonzero(usable[index])
@@ -241,24 +250,33 @@ def _split(
         w, g = left.take(cuts, axis=0).T.astype(np.float64)
         merit = g * g / (w + penalty) + (gradient - g) ** 2 / (weight + penalty - w)
         best = merit.argmax()
-        if merit[best] - gradient**2 / (weight + penalty) > 1e-9 * UNITS:
+        if (gain := merit[best] - gradient**2 / (weight + penalty)) > 1e-9 * UNITS:
+            gains[index] = gain
             feature, trees.last_left[tree[index], node[index]] = divmod(cuts[best], settings.bins)
             trees.feature[tree[index], node[index]] = features[feature]
             sides[index] = left[cuts[best]], sides[index, 0] - left[cuts[best]]
-    return sides
-
-
-def _set_leaves(
-    trees: Trees,
-    tree: np.ndarray,
-    node: np.ndarray,
-    level: int,
-    sides: np.ndarray,
-    settings: BoostingSettings,
-) -> None:
-    """Give both sides of each node a Newton step, in the leftmost leaf below the side."""
-    places = 2 * (node[:, None] - (2**level - 1)) + [0, 1]
-    leaves = tree[:, None], places << (settings.depth - level - 1)
-    cover, pull = np.moveaxis(sides / UNITS, 2, 0)
-    trees.cover[leaves] = cover
-    trees.value[leaves] = -settings.learning_rate * pull / (cover + max(settings.l2_penalty, 1e-9))
+    return sides, gains
+
+
+def _keep_best_splits(trees: Trees, gains: np.ndarray, allowed: int) -> None:
+    """Undo all splits but those that growing best first makes. Deeper ones never revive them."""
+    for last_left, own in zip(trees.last_left, gains, strict=True):
+        kept, open_nodes = [], [(-own[0], 0)]
+        while open_nodes and open_nodes[0][0] < 0 and len(kept) < allowed:
+            kept.append(node := heapq.heappop(open_nodes)[1])
+            for child in range(2 * node + 1, min(2 * node + 3, len(own))):
+                heapq.heappush(open_nodes, (-own[child], child))
+        last_left[~np.isin(np.arange(len(own)), kept)] = LAST_BIN
+
+
+def _set_leaves(trees: Trees, sides: np.ndarray, settings: BoostingSettings) -> None:
+    """Hand weight and gradient down the splits, and give each leaf its Newton step."""
+    held = sides[:, :1].sum(axis=2)
+    for level in range(settings.depth):
+        nodes = slice(2**level - 1, 2 ** (level + 1) - 1)
+        is_split = trees.last_left[:, nodes, None, None] < LAST_BIN
+        all_left = np.stack([held, np.zeros_like(held)], axis=2)
+        held = np.where(is_split, sides[:, nodes], all_left).reshape(len(trees), -1, 2)
+    cover, pull = held[:, :, 0], held[:, :, 1]
+    trees.cover[:] = cover
+    trees.value[:] = -settings.learning_rate * pull / (cover + max(settings.l2_penalty, 1e-9))

@@ -21,6 +21,7 @@ from larder.sources.workspace import checkpoint, scratch_folder
 
 TREES = 300
 DEPTH = 16
+BINS = 32
 
 _GROVES = 4
 _MIN_EXAMPLES_PER_TASK = 32_000
@@ -64,7 +65,12 @@ class ForestClassifier:
 
     @classmethod
     def fit(
-        cls, examples: DataFrame, trees: int = TREES, depth: int = DEPTH, seed: int = SEED
+        cls,
+        examples: DataFrame,
+        trees: int = TREES,
+        depth: int = DEPTH,
+        bins: int = BINS,
+        seed: int = SEED,
     ) -> ForestClassifier:
         sizes = class_sizes(examples)
         tasks = task_count(examples, sum(sizes.values()), _MIN_EXAMPLES_PER_TASK)
@@ -87,6 +93,7 @@ class ForestClassifier:
                 numTrees=len(range(grove, trees, _GROVES)),
                 featureSubsetStrategy="sqrt",
                 maxDepth=depth,
+                maxBins=bins,
                 cacheNodeIds=True,
                 # Spark adds the partition's number to the seed, so seeds must lie far apart.
                 seed=seed + (grove << 32),

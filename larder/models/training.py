@@ -45,11 +45,14 @@ class ModelSettings:
             _BOOSTING, rounds=self.boosting_rounds, learning_rate=self.learning_rate, bins=self.bins
         )
         # Smaller trees on all rows and features, grown until held-out rows stop improving.
-        early_stopped = replace(boosted, depth=5, row_share=1.0, feature_share=1.0, patience=10)
+        early_stopped = replace(
+            boosted, depth=8, max_leaves=31, row_share=1.0, feature_share=1.0, patience=10
+        )
+        grown = {"trees": self.forest_trees, "depth": self.forest_depth, "bins": forest.BINS}
         return {
             NUTRIENTS_ONLY: {"max_iterations": linear.MAX_ITERATIONS},
             WITH_TEXT: {"max_iterations": linear.MAX_ITERATIONS},
-            RANDOM_FOREST: {"trees": self.forest_trees, "depth": self.forest_depth, "seed": SEED},
+            RANDOM_FOREST: {**grown, "seed": SEED},
             EARLY_STOPPED_TREES: asdict(early_stopped),
             BOOSTED_TREES: asdict(boosted),
             VOTING: {"neighbours": self.neighbours},

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from functools import partial
 
@@ -16,9 +15,8 @@ from larder.functions.predictions import likeliest_class
 from larder.models import training
 from larder.models.product_model import CANDIDATE, CHAMPION, ModelStore, ProductModel, run_alias
 from larder.models.registry import SWEEP_ROLE, registered_run
-from larder.models.tracking import OWN_EXPERIMENT, STUB_METRICS, Experiment
+from larder.models.tracking import OWN_EXPERIMENT, STUB_METRICS, Experiment, recorded_run
 from larder.models.training import DEFAULT_MODELS, ModelSettings, TrainingSet, split_for_training
-from larder.operators.fingerprint import fingerprint
 from larder.operators.metrics import METRICS
 from larder.operators.reshaping import union_all
 from larder.operators.sampling import DROPOUT_RATE, twin_draw, with_split_side, with_stub_twins
@@ -164,7 +162,7 @@ def dropout_rate_sweep(
     ``runs`` in a role that bars them from becoming champion.
     """
     experiment = Experiment(training_rows(spark, data_dir), stop_words(spark, data_dir))
-    train = partial(experiment.train, [run_no], role=SWEEP_ROLE, models=settings)
+    train = partial(experiment.train, [run_no], role=SWEEP_ROLE, models=settings, rank=False)
     trained = [run for (run,) in concurrently(spark, *(partial(train, rate) for rate in rates))]
     percent = F.round(100 * F.col("text_dropout_frac").cast("double"))
     return experiment.record(trained, output_folder(spark, output)).select(
@@ -200,21 +198,15 @@ def package_champion(
     The artifact holds the classifier and all fitted features, and needs no training table.
     ``drift_baseline`` gets the model inputs that live data is later compared with.
     """
-    folder, split = output_folder(spark, output), split_for_training(training_rows(spark, data_dir))
-    registry, run_id = StoredTable(spark, f"{folder}/registry"), None
+    folder, words = output_folder(spark, output), stop_words(spark, data_dir)
+    clean, registry = training_rows(spark, data_dir), StoredTable(spark, f"{folder}/registry")
     if run_no is None and registry.exists():
-        run_id = registered_run(registry, OWN_EXPERIMENT)
-        run = StoredTable(spark, f"{folder}/runs").read().where(F.col("run_id") == run_id).first()
-        if run is None or run.data_sha256 != fingerprint(split.drop("side")).fingerprint:
-            raise ValueError(f"the champion, run {run_id}, was not trained on this data")
-        run_no, dropout_rate = int(run.run_no), float(run.text_dropout_frac)
-        text_components, fitted_with = run.text_components, json.loads(run.model_settings)
-    else:
-        run_no = run_no or training.BOOSTED_TREES
-        fitted_with = settings.of_run(run_no)
-    words = stop_words(spark, data_dir)
+        experiment, run_id = Experiment(clean, words), registered_run(registry, OWN_EXPERIMENT)
+        ((model, _),) = experiment.refit([recorded_run(spark, folder, run_id)])
+        return package_model(model, experiment.split, folder, run_id)
+    split, run_no = split_for_training(clean), run_no or training.BOOSTED_TREES
     data = TrainingSet.build(split.where(_IS_TRAIN), words, [run_no], dropout_rate, text_components)
-    return package_model(data.fit(run_no, fitted_with), split, folder, run_id)
+    return package_model(data.fit(run_no, settings.of_run(run_no)), split, folder)
 
 
 def package_model(

@@ -190,6 +190,19 @@ def test_default_trees_are_the_textbook_trees_of_their_samples(sample, examples)
         assert model.trees[tree : tree + 1].margins(bins)[0, drawn] == pytest.approx(0.1 * steps)
 
 
+def test_a_leaf_limit_keeps_the_best_splits(sample, examples):
+    def first_trees(**limit):
+        whole = BoostingSettings(rounds=1, depth=8, row_share=1, feature_share=1, l2_penalty=0)
+        model = BoostedClassifier.fit(examples, replace(whole, **limit))
+        return model.trees.cover > 0, (model.trees.value**2 * model.trees.cover).sum(axis=1)
+
+    (stump, least), (two, same), (five, more), (_, most) = (
+        first_trees(**limit) for limit in ({"depth": 1}, {"max_leaves": 2}, {"max_leaves": 5}, {})
+    )
+    assert [set(leaves.sum(axis=1)) for leaves in (stump, two, five)] == [{2}, {2}, {5}]
+    assert same == pytest.approx(least) and (least < more).all() and (more < most).all()
+
+
 def test_boosting_ignores_partitions_blocks_and_checkpoints(sample, examples, models, monkeypatch):
     monkeypatch.setattr(base, "MAX_EXAMPLES_PER_TASK", 100)
     monkeypatch.setattr(boosting, "ONE_TASK_EXAMPLES", 0)

@@ -203,7 +203,7 @@ def test_the_registered_run_is_served_until_it_is_rolled_back(spark, tiny_dir, o
         experiments.roll_back_champion(spark, output, 2)
     packaged = training.package_champion(spark, tiny_dir, output=output)
     (winner,) = rows_of(StoredTable(spark, f"{output}/runs").read().where("run_no = '3'"))
-    assert json.loads(winner["model_settings"]) == {"trees": 60, "depth": 9, "seed": 42}
+    assert json.loads(winner["model_settings"]) == {"trees": 60, "depth": 9, "bins": 32, "seed": 42}
     assert sum(grove.getNumTrees for grove in store.load().classifier.groves) == 60
     tested = packaged.join(training.stratified_split(spark, tiny_dir), ["row_id", "nova_group"])
     pairs = tested.where("side = 'test'").select("nova_group", "reloaded_nova").collect()
