@@ -20,17 +20,20 @@ from larder.llm.learning import sample_per_label
 from larder.session import report
 
 UNDETERMINED = "und"
-SAMPLE_BYTES = 2 << 20
+SAMPLE_BYTES = 16 << 20
+LANGUAGE_BYTES = 512 << 10
 SUBWORD_BYTES = (2, 3, 4)
 BUCKET_BITS = 17
 DIMENSIONS = 16
 
-_EPOCHS, _LEAST_STEPS = 2, 3000
+_EPOCHS, _LEAST_STEPS_PER_LANGUAGE = 2, 1500
 _EMBEDDING_RATE, _HEAD_RATE = 2.0, 0.02
 _SNIPPET_WORDS = (1, 2, 4, 8, 16, 32, 64, 128)
 # The share of rightly named held-out snippets that the threshold may reject.
 _FALSE_REJECTIONS = 0.02
 _THRESHOLD_RANGE = (0.6, 0.9)
+_LONG_TEXT_BYTES = 16_000
+_PASSAGE = r"(?s).{1,3900}+\S{0,100}+"
 _BLOCK_BYTES = 1 << 20
 _ROWS_AT_ONCE = 1 << 15
 
@@ -55,15 +58,20 @@ class LanguageModel:
         text: str = "text",
         lang: str = "lang",
         sample_bytes: int = SAMPLE_BYTES,
+        language_bytes: int = LANGUAGE_BYTES,
         seed: int = 0,
     ) -> LanguageModel:
-        """Learn from at most ``sample_bytes`` of whole texts that have a language and a letter.
+        """Learn from at most ``language_bytes`` of each language, and ``sample_bytes`` in all.
 
-        One text in five of each language is set aside to calibrate on.
+        Texts without a language or a letter are ignored. A long text enters the draw as all its
+        passages, so that it neither fills its language's share nor is too long for it. One text in
+        five of each language is set aside to calibrate on.
         """
         rows = docs.select(F.col(lang).alias("label"), F.make_valid_utf8(text).alias("text"))
-        rows = rows.where(F.col("text").rlike(r"\p{L}"))
-        sample, _ = sample_per_label(rows, F.octet_length("text"), sample_bytes)
+        size, passages = F.octet_length("text"), F.regexp_extract_all("text", F.lit(_PASSAGE), 0)
+        pieces = F.when(size > _LONG_TEXT_BYTES, passages).otherwise(F.array("text"))
+        rows = rows.withColumn("text", F.explode(pieces)).where(F.col("text").rlike(r"\p{L}"))
+        sample, _ = sample_per_label(rows, size, sample_bytes, language_bytes)
         languages, rng = sorted(set(sample["label"].to_pylist())), np.random.default_rng(seed)
 
         training, held = [], []
@@ -165,7 +173,7 @@ def _descend(
     """Embeddings start at zero, so that subwords never seen speak for no language."""
     embeddings = np.zeros((1 << BUCKET_BITS, DIMENSIONS), np.float32)
     head = rng.normal(size=(DIMENSIONS, classes)).astype(np.float32)
-    steps = max(_EPOCHS * len(snippets), _LEAST_STEPS) if snippets else 0
+    steps = max(_EPOCHS * len(snippets), _LEAST_STEPS_PER_LANGUAGE * classes) if snippets else 0
     for step, index in enumerate(np.resize(rng.permutation(len(snippets)), steps)):
         label, buckets, counts = snippets[index]
         shares, vectors = counts / counts.sum(), embeddings[buckets]

@@ -13,11 +13,13 @@ ROW_BYTES = 64
 _NEWTON_STEPS = 50
 
 
-def sample_per_label(rows: DataFrame, size: Column, budget: int) -> tuple[pa.Table, dict]:
+def sample_per_label(
+    rows: DataFrame, size: Column, budget: int, label_budget: int | None = None
+) -> tuple[pa.Table, dict]:
     """Whole distinct rows in random order, and the number of rows of each non-null ``label``.
 
-    The labels share ``budget`` bytes evenly; a row counts ``size`` plus ``ROW_BYTES``. The draw
-    depends on the content of the rows alone, not on their order or partitions.
+    The labels share ``budget`` bytes evenly, up to ``label_budget`` each; a row counts ``size``
+    plus ``ROW_BYTES``. The draw depends on the rows' content, not on their order or partitions.
     """
     draw = F.xxhash64(*rows.columns) / 2.0**64 + 0.5
     sized = rows.where("label IS NOT NULL").withColumns({"bytes": size + ROW_BYTES, "draw": draw})
@@ -26,7 +28,7 @@ def sample_per_label(rows: DataFrame, size: Column, budget: int) -> tuple[pa.Tab
     if len(totals) > MAX_LABELS:
         raise ValueError(f"there are more than {MAX_LABELS} different labels")
 
-    share = budget // max(len(totals), 1)
+    share = min(budget // max(len(totals), 1), label_budget or budget)
     rates = (F.when(F.col("label") == label, 3 * share / total) for label, total, _ in totals)
     drawn = sized.where((F.col("draw") <= F.coalesce(*rates, F.lit(0))) & (F.col("bytes") <= share))
     so_far = F.sum("bytes").over(Window.partitionBy("label").orderBy("draw"))

@@ -45,6 +45,24 @@ def test_a_long_text_is_judged_whole(frame, languages):
     assert languages.predict(frame([(1, text)])).first().lang_pred == "yo"
 
 
+def test_a_language_with_only_one_very_long_text_is_learned(frame):
+    rows = [(n, written("xa", n, 60), "xa") for n in range(400)]
+    model = LanguageModel.fit(frame([*rows, (400, written("yo", 0, 250_000), "yo")], LABELLED))
+    unseen = frame(enumerate(written(lang, 999, 30) for lang in SYLLABLES))
+    assert [row["lang_pred"] for row in rows_of(model.predict(unseen), "doc_id")] == ["xa", "yo"]
+
+
+def test_sixty_languages_are_told_apart(frame, monkeypatch):
+    pool, names = [a + b for a in "bdfgklmnprst" for b in "aeiou"], [f"l{n}" for n in range(60)]
+    for name in names:
+        monkeypatch.setitem(SYLLABLES, name, random.Random(name).sample(pool, 20))
+    rows = [(n, written(lang, n, 100), lang) for n, lang in enumerate(names * 55)]
+    model = LanguageModel.fit(frame(rows[300:], LABELLED))
+    judged = rows_of(model.predict(frame(rows[:300], LABELLED)))
+    assert np.mean([row["lang_pred"] == row["lang"] for row in judged]) >= 0.99
+    assert np.mean([row["rejected"] for row in judged]) <= 0.02
+
+
 def test_scores_of_single_words_are_calibrated(frame, languages):
     words = [(n, written(lang, n + 5000, 1), lang) for n in range(1500) for lang in SYLLABLES]
     rows = rows_of(languages.predict(frame(words, LABELLED)))
