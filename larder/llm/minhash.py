@@ -100,14 +100,7 @@ class MinHash:
         spaced[batches.ranges(starts, lengths)] = batches.word_hashes(words)
         counts = np.maximum(lengths - gap, lengths > 0)
         shingles = batches.run_hashes(spaced, self.shingle_words)[batches.ranges(starts, counts)]
-
-        offsets = batches.offsets_of(counts)
-        for own in np.split(shingles, offsets[1:-1]):
-            own.sort()
-        is_new = np.ones(len(shingles) + 1, bool)
-        is_new[1:-1] = shingles[1:] != shingles[:-1]
-        is_new[offsets] = True
-        return shingles[is_new[:-1]], offsets - np.searchsorted(np.flatnonzero(~is_new), offsets)
+        return batches.sorted_distinct(shingles, batches.offsets_of(counts))
 
     def _minima(self, keys: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Minima of ``a * key + b`` modulo 2^64, whose upper half is a universal hash of a key."""

@@ -41,12 +41,14 @@ class RepeatSearch:
     """A repeat has ``window`` words or more. The other settings never change the result.
 
     A task holds a subtree of ``group_leaves`` leaves, at about 120 bytes each. The groups are built
-    in ``waves``: each reads the texts once more, and shuffles its share of 17 bytes per word.
+    in ``waves``: each reads the texts once more, and shuffles its share of 17 bytes per word. Where
+    a wave has more than ``wave_tasks`` groups, a task builds several, one after the other.
     """
 
     window: int = 13
     group_leaves: int = 1_000_000
     waves: int = 2
+    wave_tasks: int = 32_768
 
 
 class Partition(NamedTuple):
@@ -76,7 +78,7 @@ def remove_repeats(
     plan = prefix_groups(named, search)
     groups = len(plan.bounds) - 1
     waves = np.array_split(np.arange(groups), min(search.waves, groups))
-    copies = reduce(DataFrame.union, (_find_copies(named, search.window, plan, w) for w in waves))
+    copies = reduce(DataFrame.union, (_find_copies(named, search, plan, w) for w in waves))
 
     by_bucket = copies.repartition("address").sortWithinPartitions("address")
     seals = by_bucket.mapInArrow(_seals_per_document, "id long, seals binary")
@@ -139,13 +141,17 @@ def _count_prefixes(
         yield pa.record_batch({"least": prefixes[offsets[:-1]], **counts})
 
 
-def _find_copies(rows: DataFrame, window: int, plan: Partition, wave: np.ndarray) -> DataFrame:
-    """Packets of the copies under the prefixes of the groups in ``wave``; one task per group."""
+def _find_copies(
+    rows: DataFrame, search: RepeatSearch, plan: Partition, wave: np.ndarray
+) -> DataFrame:
+    """Packets of the copies under the prefixes of the groups in ``wave``."""
     lowest, end = plan.bounds[[wave[0], wave[-1] + 1]]
-    packets = rows.mapInArrow(partial(_send_leaves, window, plan, lowest, end), _PACKETS)
-    place = F.pmod("address", F.lit(len(wave))).cast("int")
-    grow = partial(_grow_subtree, window, plan.buckets)
-    return staged(packets.repartitionById(len(wave), place).mapInArrow(grow, _PACKETS))
+    packets = rows.mapInArrow(partial(_send_leaves, search.window, plan, lowest, end), _PACKETS)
+    tasks = min(len(wave), search.wave_tasks)
+    placed = packets.repartitionById(tasks, F.pmod("address", F.lit(tasks)).cast("int"))
+    if tasks < len(wave):
+        placed = placed.sortWithinPartitions("address")
+    return staged(placed.mapInArrow(partial(_grow_subtrees, search.window, plan.buckets), _PACKETS))
 
 
 def _send_leaves(
@@ -161,17 +167,29 @@ def _send_leaves(
         yield _copy_packets(copies, plan.buckets)
 
 
-def _grow_subtree(
+def _grow_subtrees(
     window: int, buckets: int, packets: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    columns = {name: bytearray() for name in Leaves._fields}
+    """Judge the groups, which arrive one after the other. Copies found earlier pass through."""
+
+    def copies_among(columns: list[bytearray]) -> pa.RecordBatch:
+        leaves = Leaves(*map(np.frombuffer, columns, (np.uint64, np.uint64, np.int64)))
+        return _copy_packets(leaves.take(Subtree(leaves, window).judge()[1]), buckets)
+
+    group, held = None, []
     for batch in packets:
         yield batch.filter(batch["path"].is_null())
-        for name, content in columns.items():
-            content += batches.raw_bytes(batch[name].filter(batch["path"].is_valid()))[0].data
-    leaves = Leaves(*map(np.frombuffer, columns.values(), (np.uint64, np.uint64, np.int64)))
-    _, copies = Subtree(leaves, window).judge()
-    yield _copy_packets(leaves.take(copies), buckets)
+        sent = batch.filter(batch["path"].is_valid())
+        addresses = sent["address"].to_numpy()
+        for run in batches.equal_runs(addresses):
+            if addresses[run.start] != group:
+                if held:
+                    yield copies_among(held)
+                group, held = addresses[run.start], [bytearray() for _ in Leaves._fields]
+            for name, content in zip(Leaves._fields, held, strict=True):
+                content += batches.raw_bytes(sent[name][run])[0].data
+    if held:
+        yield copies_among(held)
 
 
 def _packets(addresses: np.ndarray, leaves: Leaves) -> pa.RecordBatch:
@@ -189,14 +207,15 @@ def _copy_packets(copies: Leaves, buckets: int) -> pa.RecordBatch:
 
 
 def _seals_per_document(packets: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document's copied windows, sorted, and once however often its row is repeated."""
     for batch in batches.whole_groups(packets, "address"):
         for bucket in batches.equal_runs(batch["address"].to_numpy()):
             docs = batches.raw_bytes(batch["doc"][bucket])[0].view(np.int64)
             seals = batches.raw_bytes(batch["seal"][bucket])[0].view(np.uint64)
             order = np.argsort(docs)
             offsets = batches.run_offsets(docs[order])
-            ids = docs[order[offsets[:-1]]]
-            yield pa.record_batch({"id": ids, "seals": batches.as_binary(seals[order], offsets)})
+            distinct = batches.as_binary(*batches.sorted_distinct(seals[order], offsets))
+            yield pa.record_batch({"id": docs[order[offsets[:-1]]], "seals": distinct})
 
 
 def _cut(window: int, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -228,7 +247,7 @@ def _maximal_spans(block: pa.RecordBatch, window: int) -> tuple[np.ndarray, ...]
     seals, offsets = suffixes.seals(), batches.offsets_of(suffixes.counts)
     is_copy = np.zeros(len(seals), bool)
     for index, packed in enumerate(block["seals"].take(marked).to_pylist()):
-        own, copied = slice(*offsets[index : index + 2]), np.sort(np.frombuffer(packed, np.uint64))
+        own, copied = slice(*offsets[index : index + 2]), np.frombuffer(packed, np.uint64)
         is_copy[own] = copied.take(np.searchsorted(copied, seals[own]), mode="clip") == seals[own]
 
     copies = np.flatnonzero(is_copy)

@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from larder.llm import substrings
 from larder.llm.substrings import RepeatSearch, prefix_groups, remove_repeats
 from larder.llm.suffix_tree import PATH_BITS, Leaves, Subtree, Suffixes
 from tests.llm.plain import as_counter, prose, without_repeats
@@ -23,7 +24,13 @@ def test_a_subtree_forks_where_its_suffixes_differ():
 
 @pytest.mark.parametrize(
     "search",
-    [RepeatSearch(), RepeatSearch(13, 3000, 3), RepeatSearch(1, 9000), RepeatSearch(60, 9000, 1)],
+    [
+        RepeatSearch(),
+        RepeatSearch(13, 3000, 3),
+        RepeatSearch(13, 3000, wave_tasks=3),
+        RepeatSearch(1, 9000),
+        RepeatSearch(60, 9000, 1),
+    ],
 )
 def test_shared_passages_and_odd_rows_equal_brute_force(frame, search):
     rng, passage = random.Random(1), prose(0, 70)
@@ -58,5 +65,13 @@ def test_a_corpus_of_copies_has_a_small_tree_but_many_buckets(frame):
     assert (len(bounds) - 1, buckets) == (1, 51)
 
 
+def test_a_repeated_row_gets_each_copied_window_once():
+    seals, docs = np.uint64([9, 3] * 500 + [9]), np.array([7] * 1000 + [8])
+    packets = substrings._copy_packets(Leaves(seals, seals, docs), buckets=1)
+    (found,) = substrings._seals_per_document([packets])
+    unpacked = {r["id"]: list(np.frombuffer(r["seals"], np.uint64)) for r in found.to_pylist()}
+    assert unpacked == {7: [3, 9], 8: [9]}
+
+
 def test_an_empty_table_has_no_repeats(frame):
     assert remove_repeats(frame([])).count() == 0
