@@ -15,7 +15,7 @@ from larder.models.forest import ForestClassifier
 from larder.models.linear import LinearClassifier
 from larder.models.voting import NeighbourClassifier
 from larder.operators.leakage import forbid_leaks
-from larder.sources.store import VersionedFolder
+from larder.sources.store import StoredTable, VersionedFolder
 
 CHAMPION = "champion"
 CANDIDATE = "candidate"
@@ -97,5 +97,9 @@ class ModelStore:
         version = self.artifacts.named(self.artifact_of(alias))
         return ProductModel.load(self.spark, version.folder, version.record)
 
+    def baseline_of(self, artifact: str) -> StoredTable:
+        """The model inputs of the table behind an artifact, against which its drift is judged."""
+        return StoredTable(self.spark, f"{self.location}/baselines/{artifact}")
+
     def _history(self, alias: str) -> VersionedFolder:
         return VersionedFolder(self.spark, f"{self.location}/aliases/{alias}")

@@ -34,6 +34,7 @@ class ModelSettings:
 
     forest_trees: int = forest.TREES
     forest_depth: int = forest.DEPTH
+    forest_bins: int = forest.BINS
     boosting_rounds: int = _BOOSTING.rounds
     learning_rate: float = _BOOSTING.learning_rate
     bins: int = _BOOSTING.bins
@@ -48,7 +49,7 @@ class ModelSettings:
         early_stopped = replace(
             boosted, depth=8, max_leaves=31, row_share=1.0, feature_share=1.0, patience=10
         )
-        grown = {"trees": self.forest_trees, "depth": self.forest_depth, "bins": forest.BINS}
+        grown = {"trees": self.forest_trees, "depth": self.forest_depth, "bins": self.forest_bins}
         return {
             NUTRIENTS_ONLY: {"max_iterations": linear.MAX_ITERATIONS},
             WITH_TEXT: {"max_iterations": linear.MAX_ITERATIONS},

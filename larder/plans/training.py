@@ -222,7 +222,8 @@ def package_model(
     verified = materialize(_round_trip(model, store.load(CANDIDATE), clean))
     if differing := verified.where(~F.col("round_trip_ok")).first():
         raise RuntimeError(f"the saved model scores row {differing.row_id} differently")
-    publish(clean.select(*MODEL_INPUTS), output, "drift_baseline")
+    baseline = store.baseline_of(artifact).replace(clean.select(*MODEL_INPUTS))
+    publish(baseline, output, "drift_baseline")
     if run_id is not None:
         store.point(run_alias(run_id), artifact)
     store.point(CHAMPION, artifact)

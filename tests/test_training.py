@@ -195,24 +195,30 @@ def test_the_registered_run_is_served_until_it_is_rolled_back(spark, tiny_dir, o
     store = ModelStore(spark, f"{output}/models")
     promote(runs=[1])
     training.package_champion(spark, tiny_dir, output=output)
-    first_answers = answers()
+    baseline = StoredTable(spark, f"{output}/drift_baseline")
+    first_answers, first_baseline = answers(), baseline.read()
 
-    settings = ModelSettings(forest_trees=60, forest_depth=9, boosting_rounds=1, learning_rate=1e-3)
+    settings = ModelSettings(
+        forest_trees=60, forest_depth=9, forest_bins=48, boosting_rounds=1, learning_rate=1e-3
+    )
     promote(runs=[3, 5], settings=settings, text_components=8)
     with pytest.raises(FileNotFoundError, match="package one first"):
         experiments.roll_back_champion(spark, output, 2)
     packaged = training.package_champion(spark, tiny_dir, output=output)
     (winner,) = rows_of(StoredTable(spark, f"{output}/runs").read().where("run_no = '3'"))
-    assert json.loads(winner["model_settings"]) == {"trees": 60, "depth": 9, "bins": 32, "seed": 42}
+    assert json.loads(winner["model_settings"]) == {"trees": 60, "depth": 9, "bins": 48, "seed": 42}
     assert sum(grove.getNumTrees for grove in store.load().classifier.groves) == 60
     tested = packaged.join(training.stratified_split(spark, tiny_dir), ["row_id", "nova_group"])
     pairs = tested.where("side = 'test'").select("nova_group", "reloaded_nova").collect()
     assert macro_f1(pairs) == pytest.approx(winner["f1_macro"])
     assert answers() != first_answers
 
+    baseline.replace(first_baseline.limit(5))
     registry = experiments.roll_back_champion(spark, output, 1)
     assert values_of(registry, "version_no", "alias_name") == {1: "champion", 2: None}
     assert answers() == first_answers
+    assert baseline.read().count() == first_baseline.count() > 5
+    assert baseline.read().exceptAll(first_baseline).isEmpty()
 
 
 @pytest.mark.slow
