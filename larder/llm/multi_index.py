@@ -10,8 +10,9 @@ true neighbours.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm import batches, vectors
-from larder.llm.staging import staged
+from larder.llm.staging import beside, staged
 from larder.operators.ranking import first_per_group, top_per_group
 from larder.session import report
 
 _SUBSTRING_BITS = 16
 _ROTATION_STEPS = 30
+# Probing costs the same however few codes a shard has, so idle cores don't justify smaller ones.
+_LEAST_SHARD_ROWS = 16_384
 _FOUND = "query_id long, id long, score double, hamming long"
 
 
@@ -34,7 +37,8 @@ class HashSearch:
 
     The rotation is learned from at most ``fit_rows`` vectors. Unless a ``radius`` is given, it is
     the least one that holds the share ``recall`` of the true neighbours of at most ``probe_rows``
-    queries. A task meets a shard of ``shard_rows`` vectors with ``block_queries`` queries.
+    queries. A task meets a shard of up to ``shard_rows`` vectors with up to ``block_queries``
+    queries, and fewer where either would exceed ``side_bytes``. These never change the result.
     """
 
     k: int = 10
@@ -43,10 +47,23 @@ class HashSearch:
     radius: int | None = None
     fit_rows: int = 4096
     probe_rows: int = 128
-    shard_rows: int = 16_384
-    block_queries: int = 4096
+    shard_rows: int = 65_536
+    block_queries: int = 65_536
+    side_bytes: int = 32 << 20
     seed: int = 0
 
+    @property
+    def bits(self) -> int:
+        return self.substrings * _SUBSTRING_BITS
+
+    def tiling(self, count: int, asked: int, width: int, cores: int) -> tuple[int, int]:
+        """The numbers of shards and blocks. Each is how often the other side is shuffled."""
+        fitting = max(self.side_bytes // (8 * width), 1)
+        per_core = max(math.ceil(count / cores), _LEAST_SHARD_ROWS)
+        shards = math.ceil(count / min(self.shard_rows, fitting, per_core))
+        blocks = math.ceil(asked / min(self.block_queries, fitting))
+        return max(shards, 1), max(blocks, 1)
+
 
 class BinaryCodes:
     """Signs of centred vectors, after the rotation that brings a sample closest to its signs.
@@ -114,18 +131,11 @@ def nearest_neighbours(
     rows, queries = (_one_per_id(table, vec_id, vector) for table in (rows, queries))
     (count, width), (asked, query_width) = map(vectors.count_and_width, (rows, queries))
     sample = vectors.draw_rows(rows, count, search.fit_rows).toArrow()["vector"]
-    bits = search.substrings * _SUBSTRING_BITS
-    coder = BinaryCodes(vectors.to_padded(sample, max(width, query_width)), bits, search.seed)
+    sample = vectors.to_padded(sample, max(width, query_width))
+    table = _ShardedTable(rows, count, BinaryCodes(sample, search.bits, search.seed), search)
 
-    radius = search.radius
-    if radius is None:
-        probes = vectors.draw_rows(queries, asked, search.probe_rows)
-        truth = _search(rows, count, probes, min(asked, search.probe_rows), coder, bits, search)
-        needed = truth.select("hamming").toArrow()["hamming"].to_numpy()
-        radius = int(np.quantile(needed, search.recall, method="higher")) if len(needed) else 0
-        held = int((needed <= radius).sum())
-        report("hamming_radius", radius=radius, bits=bits, true_neighbours=len(needed), held=held)
-    found = _search(rows, count, queries, asked, coder, radius, search)
+    radius = table.measured_radius(queries, asked) if search.radius is None else search.radius
+    found = reduce(DataFrame.union, table.answers(queries, asked, radius))
     return found.select("query_id", "rank", F.col("id").alias(vec_id), "score")
 
 
@@ -134,31 +144,59 @@ def _one_per_id(rows: DataFrame, vec_id: str, vector: str) -> DataFrame:
     return staged(first_per_group(usable, ["id"], ["vector"]))
 
 
-def _search(
-    rows: DataFrame,
-    count: int,
-    queries: DataFrame,
-    asked: int,
-    coder: BinaryCodes,
-    radius: int,
-    search: HashSearch,
-) -> DataFrame:
-    """Meet each block of queries with each shard. Both are dealt by id, so copies spread out."""
-    shards = max(math.ceil(count / search.shard_rows), 1)
-    blocks = max(math.ceil(asked / search.block_queries), 1)
-
-    def dealt(table: DataFrame, own: str, parts: int, other: str, copies: int):
-        table = table.withColumn(own, F.pmod(F.hash("id"), F.lit(parts)))
-        copied = table.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-        return copied.groupBy("shard", "block")
+@dataclass(frozen=True)
+class _ShardedTable:
+    """The ``count`` stored rows that are searched."""
 
-    def meet(shard: pa.Table, block: pa.Table) -> pa.Table:
-        return _search_shard(shard, block, coder, radius, search.k)
+    rows: DataFrame
+    count: int
+    coder: BinaryCodes
+    search: HashSearch
 
-    indexed = dealt(rows, "shard", shards, "block", blocks)
-    asking = dealt(queries, "block", blocks, "shard", shards)
-    found = indexed.cogroup(asking).applyInArrow(meet, _FOUND)
-    return top_per_group(found, ["query_id"], ["score", "id"], search.k, "rank")
+    def measured_radius(self, queries: DataFrame, asked: int) -> int:
+        """The least radius that holds the wanted share of some queries' true neighbours."""
+        search, bits = self.search, self.search.bits
+        probes = vectors.draw_rows(queries, asked, search.probe_rows)
+        truth = self.nearest_within(probes, min(asked, search.probe_rows), bits)
+        needed = truth.select("hamming").toArrow()["hamming"].to_numpy()
+        radius = int(np.quantile(needed, search.recall, method="higher")) if len(needed) else 0
+        held = int((needed <= radius).sum())
+        report("hamming_radius", radius=radius, bits=bits, true_neighbours=len(needed), held=held)
+        return radius
+
+    def answers(self, queries: DataFrame, asked: int, radius: int) -> Iterator[DataFrame]:
+        """Only the queries that all shards together leave short ask again, ever more widely."""
+        k, bits, step = self.search.k, self.search.bits, self.search.substrings
+        while radius < bits and self.count > k:
+            found = staged(self.nearest_within(queries, asked, radius))
+            served = found.where(F.col("rank") == k).select("query_id")
+            asked -= served.count()
+            if not asked:
+                yield found
+                return
+            yield beside(found, served, "query_id", "semi")
+            queries = staged(beside(queries, served.toDF("id"), "id", "anti"))
+            radius, step = radius + step, 2 * step
+        yield self.nearest_within(queries, asked, bits)
+
+    def nearest_within(self, queries: DataFrame, asked: int, radius: int) -> DataFrame:
+        """Meet each block of queries with each shard. Both are dealt by id, so copies spread."""
+        coder, search = self.coder, self.search
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        shards, blocks = search.tiling(self.count, asked, len(coder.middle), cores)
+
+        def dealt(table: DataFrame, own: str, parts: int, other: str, copies: int):
+            table = table.withColumn(own, F.pmod(F.hash("id"), F.lit(parts)))
+            copied = table.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+            return copied.groupBy("shard", "block")
+
+        def meet(shard: pa.Table, block: pa.Table) -> pa.Table:
+            return _search_shard(shard, block, coder, radius, search.k)
+
+        indexed = dealt(self.rows, "shard", shards, "block", blocks)
+        asking = dealt(queries, "block", blocks, "shard", shards)
+        found = indexed.cogroup(asking).applyInArrow(meet, _FOUND)
+        return top_per_group(found, ["query_id"], ["score", "id"], search.k, "rank")
 
 
 def _search_shard(
@@ -169,11 +207,7 @@ def _search_shard(
     ids, index = shard["id"].to_numpy(), MultiIndex(coder.encode(points))
     answers = [(ids[:0], ids[:0], np.zeros(0), ids[:0])]
     for asker, target, code in zip(block["id"].to_numpy(), targets, coder.encode(targets)):
-        reach = radius
-        found, hamming = index.within(code, reach)
-        while len(found) < min(k + 1, len(ids)):
-            reach += index.substrings
-            found, hamming = index.within(code, reach)
+        found, hamming = index.within(code, radius)
         gaps = points.take(found, axis=0)
         gaps -= target
         scores = np.sqrt(np.einsum("ij,ij->i", gaps, gaps))

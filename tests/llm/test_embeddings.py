@@ -4,7 +4,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from larder.llm import cover_tree
+from larder.llm import cover_tree, multi_index
 from larder.llm.cover_tree import CoverTree, close_nodes
 from larder.llm.embedding_links import near_duplicate_vectors, threshold_pairs
 from larder.llm.multi_index import BinaryCodes, HashSearch, MultiIndex, nearest_neighbours
@@ -114,6 +114,30 @@ def test_a_short_radius_grows_and_ties_go_to_the_smaller_id(frame):
     assert sorted(as_counter(found).elements()) == [(0, 1, 8, 0), (0, 2, 9, 0), (0, 3, 3, 5)]
 
 
+def test_only_queries_left_short_ask_again_and_shards_change_nothing(frame, monkeypatch):
+    def counted(table, queries, asked, radius):
+        passes.append(asked)
+        return nearest_within(table, queries, asked, radius)
+
+    passes, nearest_within = [], multi_index._ShardedTable.nearest_within
+    monkeypatch.setattr(multi_index._ShardedTable, "nearest_within", counted)
+    rng = np.random.default_rng(10)
+    points = rng.normal(size=(41, 32)).repeat([1] + [15] * 40, axis=0)
+    table = frame(enumerate((points + 0.01 * rng.normal(size=points.shape)).tolist()), EMBEDDINGS)
+    queries = table.where("vec_id % 20 = 0")
+    tiled = HashSearch(radius=12, shard_rows=50, block_queries=8)
+    found = as_counter(nearest_neighbours(table, queries, tiled))
+    assert len(found) == 310 and passes[0] == 31 and set(passes[1:]) == {1}
+    assert found == as_counter(nearest_neighbours(table, queries, HashSearch(radius=12)))
+
+
+def test_shards_fill_the_cores_and_grow_only_as_far_as_memory_allows():
+    tiling = HashSearch().tiling
+    assert tiling(count=2**18, asked=100, width=64, cores=8) == (8, 1)
+    assert tiling(count=2**26, asked=2**20, width=64, cores=8) == (2**10, 2**4)
+    assert tiling(count=2**26, asked=2**20, width=4096, cores=8) == (2**16, 2**10)
+
+
 @pytest.mark.parametrize("rows", [[], [(0, None)], [(0, [1.0])]])
 def test_tables_without_a_pair(frame, rows):
     table = frame(rows, EMBEDDINGS)
