@@ -9,6 +9,7 @@ dimensions leave every pair of trees to be traversed.
 
 from __future__ import annotations
 
+import math
 import pickle
 from collections.abc import Iterator
 from functools import partial
@@ -27,7 +28,11 @@ from larder.llm.staging import beside, staged
 
 TREE_POINTS = 2048
 LANDMARKS = 1024
-TILE_TREES = 4
+TILE_SIDE_BYTES = 32 << 20
+
+_TILES_PER_CORE = 2
+# What a tree holds for each point beside its vector: its id, its weight and up to two nodes.
+_POINT_BYTES = 112
 
 
 class _Planted(NamedTuple):
@@ -126,13 +131,21 @@ def _tree_pairs(points: DataFrame, threshold: float, tree_points: int) -> DataFr
         return trees.selectExpr("id AS tile", "id", "array(id) AS partners", "planted")
     roots = trees.selectExpr("id", "vector", "extent", "xxhash64(id) AS version", "1L AS weight")
     pairs = _point_pairs(roots, threshold, tree_points)
-    tile = f"shiftleft(a div {TILE_TREES}, 32) + b div {TILE_TREES} AS tile"
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    side = _tile_side(count // tree_points, tree_points * (8 * width + _POINT_BYTES), cores)
+    tile = f"shiftleft(a div {side}, 32) + b div {side} AS tile"
     ends = pairs.selectExpr(tile, "stack(2, a, b, b, bigint(NULL)) AS (id, partner)")
     needed = ends.groupBy("tile", "id").agg(F.collect_list("partner").alias("partners"))
     fetched = beside(needed, trees.select("id", "planted"), "id")
     return fetched.repartition("tile").sortWithinPartitions("tile")
 
 
+def _tile_side(trees: int, tree_bytes: int, cores: int) -> int:
+    """The longer a run of trees, the less often each travels; memory and idle cores limit it."""
+    runs = math.ceil(math.sqrt(2 * _TILES_PER_CORE * cores))
+    return max(min(math.ceil(trees / runs), TILE_SIDE_BYTES // tree_bytes), 1)
+
+
 def _deal(points: DataFrame, count: int, width: int, tree_points: int) -> DataFrame:
     """Give each point a ``tree``, so that trees are of even size and hold neighbours.
 

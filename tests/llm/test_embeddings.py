@@ -4,7 +4,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from larder.llm import cover_tree, multi_index
+from larder.llm import cover_tree, embedding_links, multi_index
 from larder.llm.cover_tree import CoverTree, close_nodes
 from larder.llm.embedding_links import near_duplicate_vectors, threshold_pairs
 from larder.llm.multi_index import BinaryCodes, HashSearch, MultiIndex, nearest_neighbours
@@ -66,6 +66,12 @@ def test_pairs_equal_brute_force_and_the_threshold_is_sharp(frame):
     assert (0, 1) in found and (0, 2) not in found
 
 
+def test_tiles_grow_with_the_table_until_memory_stops_them():
+    sides = [embedding_links._tile_side(trees, 1 << 20, cores=4) for trees in (2, 80, 10**6)]
+    assert sides == [1, 20, 32]
+    assert embedding_links._tile_side(10**6, 1 << 30, cores=4) == 1
+
+
 @pytest.mark.parametrize("radius", [0, 3, 4, 17, 26, 64])
 def test_probing_finds_every_code_within_the_radius(radius):
     rng = np.random.default_rng(radius)
