@@ -56,13 +56,14 @@ _KEY_ALPHABETS = (
     string.digits + string.ascii_letters + "-_",
 )
 _PATTERNS = [re.compile(rule.pattern, re.ASCII) for rule in RULES]
-_SPANS = "secrets array<struct<kind string, start long, end long, score double>>"
+_SPANS = "secrets array<struct<kind string, start long, end long, score double, match_start long>>"
 
 
 class Candidate(NamedTuple):
     kind: str
     start: int
     end: int
+    match_start: int
 
 
 @dataclass(frozen=True)
@@ -120,6 +121,7 @@ class SecretScanner:
         """Add ``secrets``: the ``kind``, ``start``, ``end`` and the network's ``score`` of each.
 
         Places count code points, end exclusive, and are ordered by start, then as in ``RULES``.
+        ``match_start`` is where the rule's whole match begins: for an assignment, at its name.
         Matches of a kind never overlap; a learned span is left out if a rule has that very span.
         A null text has none. Each row stands alone, and a column of that name is replaced.
         """
@@ -131,7 +133,7 @@ class SecretScanner:
         redacted = batches.with_text_columns(docs, text, f"{name} string", self._redacted)
         return redacted.withColumn(text, F.coalesce(name, text)).drop(name)
 
-    def _secrets(self, texts: pa.Array) -> list[list[tuple[str, int, int, float]]]:
+    def _secrets(self, texts: pa.Array) -> list[list[tuple[str, int, int, float, int]]]:
         found = [(row, text, one) for row, text, some in _candidates(texts) for one in some]
         scores = np.array([float(one.kind != LEARNED) for _, _, one in found])
         if self.network and found:
@@ -141,7 +143,7 @@ class SecretScanner:
         secrets = [[] for _ in range(len(texts))]
         for (row, _, one), score in zip(found, scores.tolist(), strict=True):
             if one.kind != LEARNED or score >= self.threshold:
-                secrets[row].append((*one, score))
+                secrets[row].append((one.kind, one.start, one.end, score, one.match_start))
         return secrets
 
     def _redacted(self, texts: pa.Array) -> list[list[str | None]]:
@@ -149,7 +151,7 @@ class SecretScanner:
         for row, secrets in enumerate(self._secrets(texts)):
             if secrets:
                 text, kept, done = texts[row].as_py(), [], 0
-                for _, start, end, _ in secrets:
+                for _, start, end, *_ in secrets:
                     if start > done or not kept:
                         kept.append(text[done:start])
                     done = max(done, end)
@@ -167,7 +169,7 @@ def rule_labelled_findings(docs: DataFrame, text: str = "text") -> DataFrame:
     def with_context(texts: pa.Array) -> list[list]:
         findings = [[] for _ in range(len(texts))]
         for row, content, candidates in _candidates(texts):
-            for kind, start, end in candidates:
+            for kind, start, end, _ in candidates:
                 before = content[max(start - CONTEXT_CHARS, 0) : start]
                 after = content[end : end + CONTEXT_CHARS]
                 findings[row].append((kind, before, content[start:end], after))
@@ -190,11 +192,11 @@ def _candidates(texts: pa.Array) -> Iterator[tuple[int, str, list[Candidate]]]:
     for row in np.flatnonzero(may_match.any(axis=1)).tolist():
         text, found, certain = texts[row].as_py(), [], set()
         for rule, pattern, may in zip(RULES, _PATTERNS, may_match[row], strict=True):
-            spans = [match.span(pattern.groups) for match in pattern.finditer(text)] if may else []
-            for start, end in spans:
+            for match in pattern.finditer(text) if may else []:
+                start, end = match.span(pattern.groups)
                 is_known = rule.kind == LEARNED and (start, end) in certain
                 if end - start >= rule.shortest and not is_known:
-                    found.append(Candidate(rule.kind, start, end))
+                    found.append(Candidate(rule.kind, start, end, match.start()))
                     certain.add((start, end))
         yield row, text, sorted(found, key=lambda one: one.start)
 

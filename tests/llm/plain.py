@@ -139,8 +139,8 @@ def literal_licenses(text):
     ]
 
 
-def certain_secrets(text):
-    """Kind, start and end of what the rules find."""
+def certain_secrets(text, whole_matches=False):
+    """Kind, start and end of the values that the rules find, or of their whole matches."""
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [
         ("assign", re.compile(assign, re.ASCII | re.IGNORECASE), 2, 12),
@@ -148,7 +148,7 @@ def certain_secrets(text):
         ("hex", re.compile("[0-9a-f]+"), 0, 16),
     ]
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, shortest in rules
         for match in pattern.finditer(text or "")
         if len(match[group]) >= shortest

@@ -90,7 +90,7 @@ def test_languages_of_held_out_documents(per_document):
 def test_secrets(per_document):
     rows = per_document(jobs.document_secrets)
     for row in rows:
-        spans = plain.certain_secrets(row["text"])
+        spans = plain.certain_secrets(row["text"], whole_matches=True)
         listed, kinds = [":".join(map(str, span)) for span in spans], Counter(s[0] for s in spans)
         assert all(row[f"n_{kind}"] == kinds[kind] for kind in ("assign", "access", "hex"))
         assert row["base_sha256"] == digest(",".join(listed))
@@ -98,6 +98,16 @@ def test_secrets(per_document):
     assert np.mean(["learned" in row["spans"] for row in rows]) <= 0.003
 
 
+def test_an_assignment_is_listed_from_its_name_on(spark, frame, tmp_path):
+    # The keys are made up for the test.
+    texts = ['é Token = "0123456789abcdef"', "0123456789abcdeapikey:AKIA00000000000000", None]
+    frame(enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = rows_of(jobs.document_secrets(spark, str(tmp_path)), "doc_id")
+    expected = ["assign:2:27,hex:11:27", "hex:0:16,assign:15:40,access:22:40", ""]
+    assert [row["base_sha256"] for row in rows] == list(map(digest, expected))
+    assert [row["spans"] for row in rows] == expected
+
+
 def test_quality_of_held_out_documents(per_document, data_dir):
     labels = pq.read_table(f"{data_dir}/labels.parquet").to_pydict()
     quality = dict(zip(labels["doc_id"], labels["quality"], strict=True))
