@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 
 from larder.llm.learning import sigmoid
@@ -44,13 +46,29 @@ class CharNetwork:
     """
 
     def __init__(self, codes: np.ndarray, labels: np.ndarray, rng: np.random.Generator):
-        """Train with Adam on the log loss, on batches in which both labels are equally likely."""
+        """Start from random weights, and :meth:`learn`."""
         self.kernel = rng.normal(0, 0.1, (3, 128, FILTERS)).astype(np.float32)
         self.head = rng.normal(0, 0.1, 4 * FILTERS + 1).astype(np.float32)
+        self.learn(codes, labels, rng)
+
+    @classmethod
+    def from_weights(cls, weights: np.ndarray) -> CharNetwork:
+        network = cls.__new__(cls)
+        kernel, network.head = np.split(weights.astype(np.float32), [3 * 128 * FILTERS])
+        network.kernel = kernel.reshape(3, 128, FILTERS)
+        return network
+
+    def weights(self) -> np.ndarray:
+        return np.concatenate([self.kernel.ravel(), self.head])
+
+    def learn(self, codes: np.ndarray, labels: np.ndarray, rng: np.random.Generator) -> None:
+        """Train with Adam on the log loss. Batches hold the labels evenly, and miss no window."""
         weights = (self.kernel, self.head)
         moments = [(np.zeros_like(values), np.zeros_like(values)) for values in weights]
-        odds = 1 / np.bincount(labels)[labels]
-        drawn = rng.choice(len(odds), (_STEPS, _BATCH), p=odds / odds.sum())
+        groups = [rng.permutation(np.flatnonzero(labels == label)) for label in np.unique(labels)]
+        each = _BATCH // len(groups)
+        steps = max(_STEPS, math.ceil(max(map(len, groups)) / each))
+        drawn = np.hstack([np.resize(group, (steps, each)) for group in groups])
         for step, batch in enumerate(drawn, 1):
             gradients = self.gradients(codes[batch], labels[batch])
             rate = _RATE * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)

@@ -40,22 +40,26 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margins / 2)
 
 
-def fit_sigmoid(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+def fit_sigmoid(
+    margins: np.ndarray, labels: np.ndarray, counts: np.ndarray | None = None
+) -> tuple[float, float]:
     """Slope and intercept that turn margins into probabilities of label 1 (Platt, 1999).
 
     The targets stop short of 0 and 1, so the fit is finite even if margins part the labels.
+    An entry stands for as many examples as ``counts`` says; for one, without it.
     """
-    positives = np.count_nonzero(labels)
-    targets = np.where(labels, (positives + 1) / (positives + 2), 1 / (len(labels) - positives + 2))
+    counts = np.ones(len(labels)) if counts is None else counts
+    positives, negatives = counts[labels != 0].sum(), counts[labels == 0].sum()
+    targets = np.where(labels, (positives + 1) / (positives + 2), 1 / (negatives + 2))
     design, fitted = np.column_stack([margins, np.ones(len(margins))]), np.zeros(2)
 
     def loss(at: np.ndarray) -> float:
-        return (np.logaddexp(0, design @ at) - targets * (design @ at)).sum()
+        return counts @ (np.logaddexp(0, design @ at) - targets * (design @ at))
 
     for _ in range(_NEWTON_STEPS):
         p = sigmoid(design @ fitted)
-        curvature = (design.T * (p * (1 - p))) @ design + 1e-9 * np.eye(2)
-        step = np.linalg.solve(curvature, design.T @ (p - targets))
+        curvature = (design.T * (counts * p * (1 - p))) @ design + 1e-9 * np.eye(2)
+        step = np.linalg.solve(curvature, design.T @ (counts * (p - targets)))
         while loss(fitted - step) > loss(fitted):
             step /= 2
         fitted -= step

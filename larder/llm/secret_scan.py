@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import re
 import string
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -16,10 +19,11 @@ from pyspark.sql import functions as F
 
 from larder.llm import batches
 from larder.llm.char_network import CONTEXT_CHARS, CharNetwork, to_codes, windows_of
-from larder.llm.learning import fit_sigmoid, sample_per_label, sigmoid
+from larder.llm.learning import ROW_BYTES, fit_sigmoid, sigmoid
+from larder.llm.staging import staged
 from larder.session import report
 
-SAMPLE_BYTES = 1 << 20
+PART_BYTES = 1 << 19
 RECALL = 0.99
 PLACEHOLDER = "[SECRET]"
 LEARNED = "learned"
@@ -55,6 +59,9 @@ _KEY_ALPHABETS = (
     string.digits + string.ascii_letters + "+/",
     string.digits + string.ascii_letters + "-_",
 )
+# Weights are summed in whole units, so their mean doesn't depend on the order of the tasks.
+_WEIGHT_UNITS = 2**24
+_MARGIN_UNITS = 2**8
 _PATTERNS = [re.compile(rule.pattern, re.ASCII) for rule in RULES]
 _SPANS = "secrets array<struct<kind string, start long, end long, score double, match_start long>>"
 
@@ -66,6 +73,15 @@ class Candidate(NamedTuple):
     match_start: int
 
 
+class _Examples(NamedTuple):
+    """The windows of some examples; and of each one its number of windows, label and side."""
+
+    codes: np.ndarray
+    sizes: np.ndarray
+    labels: np.ndarray
+    is_held: np.ndarray
+
+
 @dataclass(frozen=True)
 class SecretScanner:
     """Without a network, only the rules find secrets."""
@@ -81,11 +97,12 @@ class SecretScanner:
         findings: DataFrame,
         recall: float = RECALL,
         random_keys: bool = True,
-        sample_bytes: int = SAMPLE_BYTES,
+        part_bytes: int = PART_BYTES,
         seed: int = 0,
     ) -> SecretScanner:
-        """Learn from at most ``sample_bytes`` of ``before``, ``value``, ``after`` and ``label``.
+        """Learn from every distinct row of ``before``, ``value``, ``after`` and ``label``.
 
+        Each label's findings are dealt into parts of about ``part_bytes``, which tasks learn from.
         With ``random_keys``, each context is also shown around a random key, which teaches formats
         that the findings lack. A quarter of the examples is set aside to calibrate the scores, and
         to lower the threshold from 0.5 until it catches the share ``recall`` of their secrets.
@@ -94,27 +111,29 @@ class SecretScanner:
         """
         context = {side: F.coalesce(side, F.lit("")) for side in ("before", "after")}
         rows = findings.select("before", "value", "after", F.col("label").cast("int"))
-        rows = rows.withColumns(context).where("value != '' AND label IN (0, 1)")
-        size = F.octet_length(F.concat("before", "value", "after"))
-        sample, _ = sample_per_label(rows, size, sample_bytes)
-        examples, rng = list(zip(*sample.to_pydict().values())), np.random.default_rng(seed)
+        rows = staged(rows.withColumns(context).where("value != '' AND label IN (0, 1)").distinct())
+        size = F.octet_length(F.concat("before", "value", "after")) + ROW_BYTES
+        totals = rows.groupBy("label").agg(F.count("*"), F.sum(size)).collect()
+        counts = Counter({label: count for label, count, _ in totals})
         if random_keys:
-            examples += [(before, _random_key(rng), after, 1) for before, _, after, _ in examples]
-        labels = np.array([label for *_, label in examples], np.int64)
-        if np.bincount(labels, minlength=2).min() < 4:
+            counts[1] += counts.total()
+        if min(counts[0], counts[1]) < 4:
             return cls()
 
-        places = [(a + value + b, len(a), len(a + value)) for a, value, b, _ in examples]
-        is_held = np.where(labels, labels.cumsum(), (1 - labels).cumsum()) % 4 == 0
-        codes, sizes = _encode(places)
-        is_learned = np.repeat(~is_held, sizes)
-        network = CharNetwork(codes[is_learned], np.repeat(labels, sizes)[is_learned], rng)
-        margins = _highest(network.margins(codes[~is_learned]), sizes[is_held])
-        slope, intercept = fit_sigmoid(margins, labels[is_held])
-
-        of_secrets = np.sort(sigmoid(slope * margins + intercept)[labels[is_held] == 1])
-        threshold = min(0.5, float(of_secrets[int((1 - recall) * len(of_secrets))]))
-        report("secret_scanner", examples=len(examples), threshold=threshold)
+        parts = {label: math.ceil(held / part_bytes) for label, _, held in totals}
+        own_parts = F.get(F.lit([parts.get(0, 1), parts.get(1, 1)]), F.col("label"))
+        dealt = rows.withColumns({"draw": F.xxhash64(*rows.columns), "parts": own_parts})
+        dealt = dealt.withColumn("part", F.pmod("draw", "parts"))
+        examples = partial(_examples, random_keys=random_keys, seed=seed)
+        network = _train(dealt, max(parts.values()), examples, seed)
+        margins, labels, held = _held_out_margins(dealt, examples, network)
+        slope, intercept = fit_sigmoid(margins, labels, held)
+
+        scores, of_secrets = sigmoid(slope * margins + intercept), held * labels
+        order = scores.argsort()
+        is_needed = of_secrets[order].cumsum() > int((1 - recall) * of_secrets.sum())
+        threshold = float(scores[order][is_needed].min(initial=0.5))
+        report("secret_scanner", examples=counts.total(), threshold=threshold)
         return cls(network, slope, intercept, threshold)
 
     def scan(self, docs: DataFrame, text: str = "text") -> DataFrame:
@@ -185,6 +204,73 @@ def rule_labelled_findings(docs: DataFrame, text: str = "text") -> DataFrame:
     return found.select(F.inline("findings")).withColumn("label", label).where("label IS NOT NULL")
 
 
+def _examples(part: pa.Table, random_keys: bool, seed: int) -> _Examples:
+    """The examples of one part of one label's findings: the same in any task, in any order."""
+    rng = np.random.default_rng([seed, part["label"][0].as_py(), part["part"][0].as_py()])
+    ordered = part.sort_by("draw").select(["before", "value", "after", "label"])
+    examples = list(zip(*ordered.to_pydict().values()))
+    if random_keys:
+        examples += [(before, _random_key(rng), after, 1) for before, _, after, _ in examples]
+    labels = np.array([label for *_, label in examples], np.int64)
+    places = [(a + value + b, len(a), len(a + value)) for a, value, b, _ in examples]
+    is_held = np.where(labels, labels.cumsum(), (1 - labels).cumsum()) % 4 == 0
+    return _Examples(*_encode(places), labels, is_held)
+
+
+def _train(
+    dealt: DataFrame, shards: int, examples: Callable[[pa.Table], _Examples], seed: int
+) -> CharNetwork:
+    """The mean of the networks of all shards, each of which has one part of either label.
+
+    Networks can be averaged only if their filters mean the same, so all start from the one that the
+    first shard gives. The parts of the rarer label serve several shards.
+    """
+
+    def averaged(rows: DataFrame, tasks: int, start: np.ndarray | None) -> np.ndarray:
+        def learn(shard: pa.Table) -> pa.Table:
+            parts = (shard.filter(pc.field("label") == label) for label in (0, 1))
+            both = zip(*map(examples, filter(len, parts)), strict=True)
+            codes, sizes, labels, is_held = map(np.concatenate, both)
+            is_learned = np.repeat(~is_held, sizes)
+            rng = np.random.default_rng([seed, shard["shard"][0].as_py()])
+            lesson = codes[is_learned], np.repeat(labels, sizes)[is_learned], rng
+            if start is None:
+                network = CharNetwork(*lesson)
+            else:
+                network = CharNetwork.from_weights(start)
+                network.learn(*lesson)
+            units = np.rint(network.weights() * _WEIGHT_UNITS).astype(np.int64)
+            return pa.table({"place": np.arange(len(units)), "units": units})
+
+        by_shard = rows.repartitionById(tasks, "shard").groupBy("shard")
+        learned = by_shard.applyInArrow(learn, "place long, units long")
+        means = learned.groupBy("place").agg((F.sum("units") / F.count("*")).alias("units"))
+        return means.toArrow().sort_by("place")["units"].to_numpy() / _WEIGHT_UNITS
+
+    served = F.expr(f"explode(sequence(int(part), {shards - 1}, parts))")
+    sharded, first = dealt.withColumn("shard", served), dealt.agg(F.min("part")).first()[0]
+    weights = averaged(sharded.where(F.col("shard") == first), 1, None)
+    return CharNetwork.from_weights(averaged(sharded, shards, weights) if shards > 1 else weights)
+
+
+def _held_out_margins(
+    dealt: DataFrame, examples: Callable[[pa.Table], _Examples], network: CharNetwork
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A histogram of all examples that were set aside: margins, rounded down, labels and counts."""
+
+    def judge(part: pa.Table) -> pa.Table:
+        codes, sizes, labels, is_held = examples(part)
+        margins = _highest(network.margins(codes[np.repeat(is_held, sizes)]), sizes[is_held])
+        units = np.floor(margins * _MARGIN_UNITS).astype(np.int64)
+        return pa.table({"units": units, "label": labels[is_held]})
+
+    judged = dealt.groupBy("label", "part").applyInArrow(judge, "units long, label long")
+    counted = judged.groupBy(*judged.columns).count().toArrow()
+    ordered = counted.sort_by([(name, "ascending") for name in judged.columns])
+    units, labels, counts = (column.to_numpy() for column in ordered.columns)
+    return units / _MARGIN_UNITS, labels, counts
+
+
 def _candidates(texts: pa.Array) -> Iterator[tuple[int, str, list[Candidate]]]:
     """Row, text and ordered candidates of those texts that have some."""
     # Arrow's automata rule out most texts much faster than ``re``, which alone gives positions.
