@@ -1,12 +1,14 @@
 """The classifiers and their explanations, against plain computations on small made-up examples."""
 
 import json
+import pickle
 from dataclasses import replace
 from itertools import combinations
 from math import comb
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from larder.models import base, boosting, histograms
@@ -229,6 +231,27 @@ def test_boosting_survives_the_loss_of_all_cached_blocks(
     assert np.array_equal(again.margins(sample[0]), models["boosted"].margins(sample[0]))
 
 
+def test_boosting_stores_rows_once_a_round_and_sends_only_filled_bins(spark, monkeypatch):
+    stored, sent, persist, collect = [], [], RDD.persist, RDD.collect
+
+    def noted_persist(rdd, level):
+        stored.append(rdd)
+        return persist(rdd, level)
+
+    def noted_collect(rdd):
+        results = collect(rdd)
+        sent.extend(len(pickle.dumps(result)) for result in results)
+        return results
+
+    monkeypatch.setattr(RDD, "persist", noted_persist)
+    monkeypatch.setattr(RDD, "collect", noted_collect)
+    monkeypatch.setattr(boosting, "ONE_TASK_EXAMPLES", 0)
+    flags = np.random.default_rng(2).integers(2, size=(600, 10))
+    BoostedClassifier.fit(as_examples(spark, flags * 1.0, 1 + flags[:, :3].sum(axis=1)), FEW_TREES)
+    one_full_histogram = 10 * FEW_TREES.bins * 8
+    assert len(stored) == FEW_TREES.rounds and max(sent) < one_full_histogram
+
+
 def test_boosting_stops_when_held_out_rows_stop_improving(spark, sample):
     noise = as_examples(spark, sample[0], np.random.default_rng(1).integers(1, 5, 900))
     model = BoostedClassifier.fit(noise, replace(FEW_TREES, rounds=60, patience=3))
