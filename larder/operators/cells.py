@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -26,7 +26,7 @@ from larder.sources.workspace import materialize
 FAN_OUT = 1000
 CELL_POINTS = 64
 TILE_ROWS = 16_384
-TILE_PARTNERS = 8_192
+TILE_PARTNERS = 65_536
 # Covers the rounding of distances that are computed from dot products.
 SLACK = 1e-6
 
@@ -44,6 +44,15 @@ class Siblings:
     sizes: np.ndarray
     radii: np.ndarray
 
+    @classmethod
+    def around(cls, centres: np.ndarray, matrix: np.ndarray) -> tuple[Siblings, list[np.ndarray]]:
+        """The cells that the rows of ``matrix`` form around ``centres``, and the rows of each."""
+        nearest = _nearest_centres(matrix, centres)
+        used, sizes = np.unique(nearest, return_counts=True)
+        members = np.split(nearest.argsort(kind="stable"), sizes.cumsum()[:-1])
+        offsets = np.linalg.norm(matrix - centres[nearest], axis=1)
+        return cls(centres[used], sizes, np.array([offsets[own].max() for own in members])), members
+
     def nearest(self, matrix: np.ndarray, k: int) -> np.ndarray:
         """For each row, a mask of the fewest nearest cells that together hold ``k`` points."""
         squared = squared_distances(matrix, self.centres)
@@ -70,13 +79,15 @@ class Siblings:
 
 @dataclass(frozen=True)
 class CellIndex:
-    """Points with their ``cell``, and the levels of cells that lead to them.
+    """Points with their ``cell``, the levels of cells that lead to them, and the last ``centres``.
 
-    A level has a row for each ``child`` of each ``cell`` of the level above.
+    A level has a row for each ``child`` of each ``cell`` of the level above. The smallest cells are
+    formed around the ``centres`` by the task that searches them.
     """
 
     points: DataFrame
     levels: tuple[DataFrame, ...]
+    centres: DataFrame
 
     @classmethod
     def build(cls, points: DataFrame) -> CellIndex:
@@ -85,7 +96,7 @@ class CellIndex:
         depth = max(1, math.ceil(math.log(cells, FAN_OUT)))
 
         placed, levels = spread(points).withColumn("cell", F.lit(0).cast("bigint")), []
-        for level in range(depth):
+        for level in range(depth - 1):
             centres = materialize(_centres(placed, depth - level))
             assigned = _extend(placed, centres, level, _assign, "child int, offset double")
             extents = assigned.groupBy("child", "cell").agg(
@@ -93,7 +104,7 @@ class CellIndex:
             )
             levels.append(materialize(centres.join(extents, ["child", "cell"])))
             placed = assigned.select(*points.columns, F.expr(f"cell * {FAN_OUT} + child AS cell"))
-        return cls(placed, tuple(levels))
+        return cls(placed, tuple(levels), materialize(_centres(placed, 1)))
 
     def visits(
         self, queries: DataFrame, choose: Callable[[Siblings, np.ndarray, np.ndarray], np.ndarray]
@@ -120,11 +131,16 @@ class CellIndex:
 
 
 def compare_in_tiles(
-    rows: DataFrame, partners: DataFrame, compare: Compare, schema: StructType
+    rows: DataFrame,
+    partners: DataFrame,
+    compare: Compare,
+    schema: StructType,
+    shared: DataFrame | None = None,
 ) -> DataFrame:
     """Let ``compare`` see the rows and the partners of each ``cell``; both sides are read twice.
 
     Each side of a crowded cell is split by its first column, so no call gets more than a tile.
+    The few ``shared`` rows of a cell are among the partners of each of its tiles.
     """
 
     def parts(side: DataFrame, limit: int, name: str) -> DataFrame:
@@ -134,14 +150,13 @@ def compare_in_tiles(
     grid = materialize(lanes.join(shards, "cell"))
     partitions = shuffle_partitions(rows.sparkSession)
 
-    def tiled(side: DataFrame, own: str, other: str) -> GroupedData:
-        dealt = lookup(side, grid, ["cell"], "inner").select(
-            *side.columns,
-            F.expr(f"pmod(hash({side.columns[0]}), {own}s) AS {own}"),
-            F.expr(f"explode(sequence(0, {other}s - 1)) AS {other}"),
-        )
-        tile = "cell", "lane", "shard"
-        return dealt.repartition(partitions, *tile).groupBy(*tile)
+    def tiled(side: DataFrame, own: str | None) -> DataFrame:
+        dealt = lookup(side, grid, ["cell"], "inner")
+        for axis in "lane", "shard":
+            one = f"pmod(hash({side.columns[0]}), {axis}s)"
+            every = f"explode(sequence(0, {axis}s - 1))"
+            dealt = dealt.withColumn(axis, F.expr(one if axis == own else every))
+        return dealt.drop("lanes", "shards")
 
     nothing = to_arrow_schema(schema).empty_table()
 
@@ -150,8 +165,11 @@ def compare_in_tiles(
             return nothing
         return compare(some_rows.drop_columns(["lane", "shard"]), some_partners)
 
-    tiles = tiled(rows, "lane", "shard").cogroup(tiled(partners, "shard", "lane"))
-    return tiles.applyInArrow(compare_tile, schema)
+    sides, tile = [tiled(rows, "lane"), tiled(partners, "shard")], ("cell", "lane", "shard")
+    if shared is not None:
+        sides[1] = sides[1].unionByName(tiled(shared, None), allowMissingColumns=True)
+    left, right = (side.repartition(partitions, *tile).groupBy(*tile) for side in sides)
+    return left.cogroup(right).applyInArrow(compare_tile, schema)
 
 
 def _centres(placed: DataFrame, levels_left: int) -> DataFrame:

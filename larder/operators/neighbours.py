@@ -2,25 +2,29 @@
 
 A query first searches its nearest cells, which bounds its k-th distance, and then every other cell
 that the triangle inequality cannot rule out (Lu, Shen, Chen and Ooi, "Efficient Processing of k
-Nearest Neighbor Joins using MapReduce", 2012). Distances stay inside the tasks: a tile hands on at
-most k points per query. Queries that share a vector are searched once.
+Nearest Neighbor Joins using MapReduce", 2012). A query travels once to each group of sibling cells,
+and is led to the single cells inside the task. Distances stay there too: a tile hands on at most k
+points per query. Queries that share a vector are searched once.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from larder.functions.arrays import row_runs, squared_distances, to_matrix
-from larder.operators.cells import SLACK, CellIndex, compare_in_tiles
+from larder.operators.cells import SLACK, CellIndex, Siblings, compare_in_tiles
 from larder.operators.joins import lookup
-from larder.operators.ranking import top_per_group
+from larder.operators.ranking import first_per_group, top_per_group
 from larder.session import concurrently
 from larder.sources.workspace import materialize
 
@@ -41,57 +45,116 @@ def nearest_neighbours(
     points, queries = concurrently(
         queries.sparkSession,
         lambda: materialize(needed.select("point_id", "label", "vector")),
-        lambda: materialize(queries.select("query_id", "vector")),
+        lambda: materialize(queries.select("query_id", "vector", _digest().alias("digest"))),
     )
-    distinct = materialize(queries.groupBy("vector").agg(F.min("query_id").alias("query_id")))
+    distinct = materialize(first_per_group(queries, ["digest"], ["query_id"]))
     found = _search(distinct.select("query_id", "vector"), points, k, reach)
     neighbours = F.collect_list(F.struct("point_id", "label", "distance", "neighbour_rank"))
     answers = found.groupBy("query_id").agg(neighbours.alias("found")).join(distinct, "query_id")
-    answered = lookup(queries, materialize(answers.drop("query_id")), ["vector"], "inner")
+    answered = lookup(queries, materialize(answers.select("digest", "found")), ["digest"], "inner")
     return answered.select("query_id", F.inline("found"))
 
 
+def _digest() -> Column:
+    """128 bits that stand for a ``vector`` where it is only a key."""
+    return F.struct(*(F.xxhash64(F.lit(n), "vector").alias(f"half_{n}") for n in range(2)))
+
+
 def _search(queries: DataFrame, points: DataFrame, k: int, reach: float) -> DataFrame:
     fields = [queries.schema["query_id"], points.schema["point_id"], points.schema["label"]]
-    schema = StructType(fields).add("cell", "long").add("distance", "double")
+    schema = StructType([*fields, *StructType.fromDDL("cell long, distance double, scope double")])
     if points.isEmpty():
-        return _nearest(queries.sparkSession.createDataFrame([], schema), k).drop("cell")
+        return _nearest(queries.sparkSession.createDataFrame([], schema), k).drop("cell", "scope")
     index = CellIndex.build(points)
 
-    def search(visits: DataFrame) -> DataFrame:
-        return compare_in_tiles(
-            visits, index.points, lambda *tile: pa.concat_tables(_closest(*tile, k)), schema
-        )
+    def search(visits: DataFrame, at_home: bool) -> DataFrame:
+        compare = partial(_search_tile, schema=schema, k=k, reach=reach, at_home=at_home)
+        return compare_in_tiles(visits, index.points, compare, schema, shared=index.centres)
 
     unbounded = queries.withColumn("bound", F.lit(math.inf))
     first = index.visits(unbounded, lambda cells, matrix, _: cells.nearest(matrix, k))
-    near = materialize(_nearest(search(first), k).drop("neighbour_rank"))
+    near = materialize(search(first, at_home=True))
+    if not index.levels:
+        return _nearest(near.drop("cell", "scope"), k)
+    farthest = F.array_max(F.slice(F.sort_array(F.collect_list("distance")), 1, k))
     bounds = near.groupBy("query_id").agg(
-        F.max("distance").alias("bound"), F.collect_set("cell").alias("searched")
-    )
-    unsettled = queries.join(bounds.where("bound > 0"), "query_id")
-    second = index.visits(
-        unsettled, lambda cells, matrix, bound: cells.within(matrix, bound * reach)
+        farthest.alias("farthest"),
+        F.least(farthest, F.min("scope")).alias("bound"),
+        F.collect_set("cell").alias("searched"),
     )
-    nearer = search(second.where("NOT array_contains(searched, cell)").drop("searched"))
-    return _nearest(near.unionByName(nearer).drop("cell"), k)
+    unsettled = queries.join(bounds.where("farthest > 0"), "query_id")
+    second = index.visits(unsettled, Siblings.within).where("NOT array_contains(searched, cell)")
+    nearer = search(second.drop("searched"), at_home=False)
+    return _nearest(near.unionByName(nearer).drop("cell", "scope"), k)
 
 
 def _nearest(found: DataFrame, k: int) -> DataFrame:
     return top_per_group(found, ["query_id"], ["distance", "point_id"], k, "neighbour_rank")
 
 
-def _closest(queries: pa.Table, points: pa.Table, k: int) -> Iterator[pa.Table]:
-    """Each query's ``k`` closest points under its ``bound``, with their exact distances."""
+def _search_tile(
+    queries: pa.Table, partners: pa.Table, schema: StructType, k: int, reach: float, at_home: bool
+) -> pa.Table:
+    """Each query's ``k`` closest points in a tile, and the ``scope`` within which it chose cells.
+
+    The partners are points, and the centres of their cells. At home, a query's nearest cells decide
+    its scope. Elsewhere that is its ``bound``, and only points nearer than ``farthest`` count.
+    """
+    is_centre = pc.field("child").is_valid()
+    centres = to_matrix(partners.filter(is_centre).sort_by("child")["vector"])
+    # Sorted, so that ties go the same way in whatever order the points arrive.
+    points = partners.filter(~is_centre).sort_by("point_id")
+    if len(points) == 0:
+        return to_arrow_schema(schema).empty_table()
     asked, held = to_matrix(queries["vector"]), to_matrix(points["vector"])
-    bounds, k = queries["bound"].to_numpy(), min(k, len(points))
-    for run in row_runs(len(asked), max(len(held), k * held.shape[1])):
+    siblings, members = Siblings.around(centres, held)
+    runs = row_runs(len(asked), len(members))
+    best = _Closest(np.full((len(asked), k), np.inf), np.full((len(asked), k), -1))
+
+    def visit(chosen: np.ndarray) -> None:
+        for visitors, own in zip(np.ascontiguousarray(chosen.T), members, strict=True):
+            visitors = np.flatnonzero(visitors)
+            for run in row_runs(len(visitors), max(len(own), k * held.shape[1])):
+                best.improve(asked, visitors[run], held, own)
+
+    if at_home:
+        searched = np.concatenate([siblings.nearest(asked[run], k) for run in runs])
+        visit(searched)
+        scope = best.distances[:, -1].copy()
+        scope[np.isfinite(scope)] *= reach
+    else:
+        searched, scope = np.False_, queries["bound"].to_numpy()
+        best.distances[:] = queries["farthest"].to_numpy()[:, None]
+    visit(np.concatenate([siblings.within(asked[run], scope[run]) for run in runs]) & ~searched)
+
+    row, place = np.nonzero(best.points >= 0)
+    found = points.select(["point_id", "label", "cell"]).take(best.points[row, place])
+    found = found.add_column(0, "query_id", queries["query_id"].take(row))
+    found = found.append_column("distance", pa.array(best.distances[row, place]))
+    return found.append_column("scope", pa.array(scope[row]))
+
+
+class _Closest(NamedTuple):
+    """Each query's closest points so far, nearest first; -1 marks a place that is still open."""
+
+    distances: np.ndarray
+    points: np.ndarray
+
+    def improve(
+        self, asked: np.ndarray, query: np.ndarray, held: np.ndarray, own: np.ndarray
+    ) -> None:
+        """Offer the rows ``own`` of ``held`` to the rows ``query`` of ``asked``."""
+        if len(own) == 0:
+            return
+        k, origin = self.points.shape[1], held[own[0]]
         # Measured from a point of the cell, coordinates are small and so are rounding errors.
-        squared = squared_distances(asked[run] - held[0], held - held[0])
-        hopeful = np.flatnonzero(squared.min(axis=1) <= bounds[run] ** 2 + SLACK)
-        query, point = run.start + hopeful, squared[hopeful].argpartition(k - 1, axis=1)[:, :k]
+        squared = squared_distances(asked[query] - origin, held[own] - origin)
+        hopeful = squared.min(axis=1) <= self.distances[query, -1] ** 2 + SLACK
+        query = query[hopeful]
+        point = own[squared[hopeful].argpartition(min(k, len(own)) - 1, axis=1)[:, :k]]
         distance = np.linalg.norm(asked[query, None] - held[point], axis=2)
-        row, place = np.nonzero(distance < bounds[query, None])
-        found = points.select(["point_id", "label", "cell"]).take(point[row, place])
-        found = found.add_column(0, "query_id", queries["query_id"].take(query[row]))
-        yield found.append_column("distance", pa.array(distance[row, place]))
+        distance = np.hstack([self.distances[query], distance])
+        point = np.hstack([self.points[query], point])
+        kept = np.lexsort((point, distance))[:, :k]
+        self.distances[query] = np.take_along_axis(distance, kept, axis=1)
+        self.points[query] = np.take_along_axis(point, kept, axis=1)

@@ -255,3 +255,19 @@ def test_the_neighbour_join_equals_brute_force(spark, cloud, monkeypatch, fan_ou
 @pytest.mark.parametrize("points", [0, 1, 9])
 def test_with_few_points_all_are_neighbours(spark, cloud, points):
     assert len(search(spark, cloud[0][:5], cloud[1][:points], 15)) == 5 * points
+
+
+def test_a_query_travels_once_to_a_group_of_cells(spark, monkeypatch):
+    sent = []
+
+    def counted(visits, *arguments, **options):
+        sent.append(visits.count())
+        return cells.compare_in_tiles(visits, *arguments, **options)
+
+    monkeypatch.setattr(neighbours, "compare_in_tiles", counted)
+    monkeypatch.setattr(cells, "FAN_OUT", 6)
+    # Spread evenly over many dimensions, so that hardly any of the 36 cells is ruled out.
+    queries, points = np.split(np.random.default_rng(1).normal(size=(2350, 30)), [50])
+    nearest = np.linalg.norm(queries[:, None] - points, axis=2).argsort(axis=1)[:, :15]
+    assert [row["point_id"] for row in search(spark, queries, points, 15)] == list(nearest.ravel())
+    assert sum(sent) <= 6 * len(queries)
