@@ -91,13 +91,20 @@ def contributions_by(
     What is broadcast is a model, whose size its settings bound.
     """
     shared = SparkSession.active().sparkContext.broadcast(attribute)
+    return contributions_in_batches(lambda *batch: shared.value(*batch), features, nova)
+
+
+def contributions_in_batches(
+    attribute: Callable[[np.ndarray, int], np.ndarray], features: Column, nova: Column
+) -> Column:
+    """Like :func:`contributions_by`, for an ``attribute`` whose model is broadcast already."""
 
     @F.arrow_udf(ArrayType(DoubleType()))
     def contributions(vectors: pa.Array, classes: pa.Array) -> pa.Array:
         matrix, wanted = to_matrix(vectors), classes.to_numpy()
         result = np.zeros(matrix.shape)
         for each in np.unique(wanted):
-            result[wanted == each] = shared.value(matrix[wanted == each], CLASSES.index(each))
+            result[wanted == each] = attribute(matrix[wanted == each], CLASSES.index(each))
         return to_lists(result)
 
     return contributions(features, nova)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from larder.features.matrix import Featurizer
 from larder.functions.predictions import guarded, likeliest_class
 from larder.models.base import Classifier
+from larder.models.binned_forest import BinnedForest
 from larder.models.boosting import BoostedClassifier
 from larder.models.forest import ForestClassifier
 from larder.models.linear import LinearClassifier
@@ -22,7 +23,13 @@ CANDIDATE = "candidate"
 
 _CLASSIFIER_TYPES = {
     kind.__name__: kind
-    for kind in (LinearClassifier, ForestClassifier, BoostedClassifier, NeighbourClassifier)
+    for kind in (
+        LinearClassifier,
+        ForestClassifier,
+        BinnedForest,
+        BoostedClassifier,
+        NeighbourClassifier,
+    )
 }
 
 

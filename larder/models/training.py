@@ -13,6 +13,7 @@ from larder.features.matrix import Featurizer
 from larder.features.text import TEXT_COMPONENTS
 from larder.models import forest, linear, voting
 from larder.models.base import Classifier
+from larder.models.binned_forest import fit_forest
 from larder.models.boosting import BoostedClassifier, BoostingSettings
 from larder.models.product_model import ProductModel
 from larder.operators.leakage import forbid_leaks
@@ -85,7 +86,7 @@ _LINEAR = Configuration(
 CONFIGURATIONS = {
     NUTRIENTS_ONLY: replace(_LINEAR, include_text=False),
     WITH_TEXT: _LINEAR,
-    RANDOM_FOREST: Configuration("random_forest", forest.ForestClassifier.fit, has_trees=True),
+    RANDOM_FOREST: Configuration("random_forest", fit_forest, has_trees=True),
     EARLY_STOPPED_TREES: Configuration("hist_gbdt", _fit_boosted, has_trees=True),
     BOOSTED_TREES: Configuration("boosted_trees", _fit_boosted, has_trees=True),
     VOTING: Configuration("knn", voting.NeighbourClassifier.fit),
