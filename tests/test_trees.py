@@ -17,3 +17,13 @@ def test_a_deep_tree_with_few_leaves_tests_only_its_splits(monkeypatch):
             tested = bins[sparse.feature[tree, node], np.arange(500)]
             node = 2 * node + 1 + (tested > sparse.last_left[tree, node])
         assert np.array_equal(leaves, node - 255)
+
+
+def test_two_pairs_of_leaves_look_up_their_shared_step_once():
+    tested, cover = np.array([[0, 1], [0, 1], [0, 2], [0, 2]]), np.array([1.0, 2, 3, 4])
+    tables = trees._leaf_tables(tested, cover, np.array([0.5, -1, 2, 0.25]))
+    patterns = np.array([[0, 0, 1, 1, 2, 2, 3, 3], [0, 1, 0, 1, 2, 3, 2, 3]], np.uint8)
+    ((features, table, pattern),) = trees._lookups(tested, tables, patterns, cover)
+    left, right = tables[:2].sum(axis=0)[:, patterns[0]], tables[2:].sum(axis=0)[:, patterns[1]]
+    assert features.tolist() == [0, 1, 2]
+    assert np.allclose(table[:, pattern], [left[0] + right[0], left[1], right[1]])
