@@ -27,3 +27,10 @@ def test_two_pairs_of_leaves_look_up_their_shared_step_once():
     left, right = tables[:2].sum(axis=0)[:, patterns[0]], tables[2:].sum(axis=0)[:, patterns[1]]
     assert features.tolist() == [0, 1, 2]
     assert np.allclose(table[:, pattern], [left[0] + right[0], left[1], right[1]])
+
+
+def test_steps_without_an_effect_are_not_looked_up():
+    tested, cover = np.array([[3, 0]] * 4), np.array([1.0, 0, 3, 0])
+    tables = trees._leaf_tables(tested, cover, np.array([0.5, 0, 2, 0]))
+    ((features, _, _),) = trees._lookups(tested, tables, np.array([[0, 2]] * 2, np.uint8), cover)
+    assert features.tolist() == [3]
