@@ -10,14 +10,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.feature import CountVectorizerModel, NGram
+from pyspark.ml.feature import NGram
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from larder.functions.arrays import to_lists
-from larder.functions.numbers import array_sum, double_array
 from larder.operators.components import principal_directions, second_moments
+from larder.sources import workspace
 
 TOKEN = r"[\p{L}\p{N}_]{2,}"
 MAX_TERMS = 500
@@ -38,7 +38,7 @@ def stop_word_list(stop_words: DataFrame) -> list[str]:
 
 def with_terms(rows: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     """Add ``terms``: the words of ``text_all`` that are no stop words, and their adjacent pairs."""
-    tokens = F.regexp_extract_all(F.lower("text_all"), F.lit(TOKEN), 0)
+    tokens = _tokens()
     words = rows.withColumn("_words", F.filter(tokens, lambda token: ~token.isin(list(stop_words))))
     paired = NGram(n=2, inputCol="_words", outputCol="_pairs").transform(words)
     return paired.select(*rows.columns, F.concat("_words", "_pairs").alias("terms"))
@@ -87,30 +87,51 @@ class Vocabulary:
         )
         return cls(tuple(Term(*row) for row in commonest), tuple(stop_words))
 
-    @cached_property
-    def _counter(self) -> CountVectorizerModel:
-        # The counter needs at least one entry, and no term is empty.
-        entries = [entry.term for entry in self.terms] or [""]
-        return CountVectorizerModel.from_vocabulary(entries, inputCol="terms", outputCol="_counts")
-
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the arrays ``term_ids``, ``term_counts`` and, of unit length, ``term_weights``."""
-        idf = double_array(entry.idf for entry in self.terms)
-        counted = self._counter.transform(with_terms(rows, self.stop_words))
-        ids, counts = F.col("_counts.indices"), F.col("_counts.values")
-        squares = array_sum(F.transform("_raw", lambda weight: weight * weight))
-        # As a generator's output the length is computed once per row, not again for each weight.
-        return (
-            counted.withColumn("_counts", F.unwrap_udt("_counts"))
-            .withColumn("_raw", F.zip_with(ids, counts, lambda term, n: n * F.get(idf, term)))
-            .withColumn("_length", F.explode(F.array(F.sqrt(squares))))
-            .select(
-                *rows.columns,
-                ids.alias("term_ids"),
-                counts.cast("array<int>").alias("term_counts"),
-                F.transform("_raw", lambda weight: weight / F.col("_length")).alias("term_weights"),
-            )
-        )
+        workspace.attach(rows.sparkSession)
+
+        @F.arrow_udf("term_ids array<int>, term_counts array<int>, term_weights array<double>")
+        def weighed(texts: pa.Array) -> pa.Array:
+            row, term, count, weight = self.entries(texts)
+            offsets = np.searchsorted(row, np.arange(len(texts) + 1)).astype(np.int32)
+            parts = term.astype(np.int32), count.astype(np.int32), weight
+            lists = [pa.ListArray.from_arrays(offsets, part) for part in parts]
+            return pa.StructArray.from_arrays(lists, ["term_ids", "term_counts", "term_weights"])
+
+        counted = rows.withColumn("_terms", weighed(_spaced_tokens()))
+        return counted.select(*rows.columns, "_terms.*")
+
+    def entries(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
+        """Row, term, count and weight of each term in a batch of tokens that spaces separate.
+
+        Words become numbers first, so that no word pair is ever spelled out.
+        """
+        known, keys = self._numbered
+        tokens = pc.split_pattern(texts, " ")
+        words = tokens.flatten()
+        kept = pc.invert(pc.is_in(words, pa.array(self.stop_words, words.type)))
+        row = pc.list_parent_indices(tokens).filter(kept).to_numpy()
+        word = pc.index_in(words.filter(kept), pa.array(known, words.type)).fill_null(len(known))
+        word = word.to_numpy().astype(np.int64)
+
+        first = np.flatnonzero(row[:-1] == row[1:])
+        pairs = (word[first] + 1) * (len(known) + 1) + word[first + 1]
+        term = pc.index_in(np.concatenate([word, pairs]), keys).fill_null(-1).to_numpy()
+        cells = np.concatenate([row, row[first]]) * len(self.terms) + term
+        cells, count = np.unique(cells[term >= 0], return_counts=True)
+        row, term = np.divmod(cells, len(self.terms))
+        raw = count * np.array([entry.idf for entry in self.terms])[term]
+        return row, term, count, raw / np.sqrt(np.bincount(row, raw * raw))[row]
+
+    @cached_property
+    def _numbered(self) -> tuple[list[str], pa.Array]:
+        """The words that the terms consist of, and each term's key in :meth:`entries`."""
+        parts = [entry.term.rpartition(" ")[::2] for entry in self.terms]
+        known = sorted({word for part in parts for word in part if word})
+        number = {"": -1} | {word: n for n, word in enumerate(known)}
+        keys = [(number[first] + 1) * (len(known) + 1) + number[last] for first, last in parts]
+        return known, pa.array(keys, pa.int64())
 
     def term_of(self, term_id: Column) -> Column:
         """The term that an entry of ``term_ids`` stands for."""
@@ -139,9 +160,8 @@ class TextComponents:
     ) -> TextComponents:
         """One pass sums the Gram matrix, whose size depends on the vocabulary alone."""
         vocabulary = Vocabulary.fit(rows, stop_words)
-        terms = len(vocabulary.terms)
-        weights = vocabulary.transform(rows).select("term_ids", "term_weights")
-        moments = second_moments(weights, partial(_dense_weights, terms=terms), terms)
+        texts = rows.select(_spaced_tokens().alias("tokens"))
+        moments = second_moments(texts, partial(_dense_weights, vocabulary), len(vocabulary.terms))
 
         squares, directions = principal_directions(moments.gram)
         rank = np.count_nonzero(squares > squares.max(initial=0) * RANK_TOLERANCE**2)
@@ -160,18 +180,17 @@ class TextComponents:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the array ``text_features``; all zeros for a row without vocabulary terms."""
-        directions = self.directions
+        workspace.attach(rows.sparkSession)
 
         @F.arrow_udf(ArrayType(DoubleType()))
-        def project(term_ids: pa.Array, term_weights: pa.Array) -> pa.Array:
-            row, term, weight = _entries(term_ids, term_weights)
-            projected = np.zeros((len(term_ids), directions.shape[1]))
-            for component, direction in enumerate(directions.T):
-                projected[:, component] = np.bincount(row, weight * direction[term], len(term_ids))
+        def project(texts: pa.Array) -> pa.Array:
+            row, term, _, weight = self.vocabulary.entries(texts)
+            projected = np.zeros((len(texts), self.size))
+            for component, direction in enumerate(self.directions.T):
+                projected[:, component] = np.bincount(row, weight * direction[term], len(texts))
             return to_lists(projected)
 
-        features = project("term_ids", "term_weights").alias("text_features")
-        return self.vocabulary.transform(rows).select(*rows.columns, features)
+        return rows.select(*rows.columns, project(_spaced_tokens()).alias("text_features"))
 
     def save(self, folder: str) -> dict:
         return {
@@ -192,14 +211,16 @@ class TextComponents:
         )
 
 
-def _entries(term_ids: pa.Array, term_weights: pa.Array) -> tuple[np.ndarray, ...]:
-    """Row, term and weight of each non-zero entry of a batch."""
-    row = np.repeat(np.arange(len(term_ids)), pc.list_value_length(term_ids).to_numpy())
-    return row, term_ids.flatten().to_numpy(), term_weights.flatten().to_numpy()
+def _tokens() -> Column:
+    return F.regexp_extract_all(F.lower("text_all"), F.lit(TOKEN), 0)
+
+
+def _spaced_tokens() -> Column:
+    return F.concat_ws(" ", _tokens())
 
 
-def _dense_weights(batch: pa.RecordBatch, terms: int) -> np.ndarray:
-    row, term, weight = _entries(*batch.columns)
-    block = np.zeros((batch.num_rows, terms))
+def _dense_weights(vocabulary: Vocabulary, batch: pa.RecordBatch) -> np.ndarray:
+    row, term, _, weight = vocabulary.entries(batch["tokens"])
+    block = np.zeros((batch.num_rows, len(vocabulary.terms)))
     block[row, term] = weight
     return block

@@ -7,14 +7,14 @@ from larder.features.frequencies import Frequencies
 from larder.features.matrix import Featurizer
 from larder.features.numeric import IMPUTED, NUMERIC_FEATURES, MedianImputer
 from larder.features.ratios import with_row_features
-from larder.features.text import with_terms
+from larder.features.text import TextComponents, with_terms
 from larder.operators.cleaning import complete_inputs
 from larder.plans import diagnostics, features
 from larder.plans.common import clean_rows
 from larder.sources.store import VersionedFolder
 from larder.sources.tables import small_table
 from larder.statements import statement
-from tests.helpers import assert_same_rows, rows_of, run_sql, values_of
+from tests.helpers import assert_same_rows, physical_plan, rows_of, run_sql, values_of
 
 
 def inputs(spark, rows, schema):
@@ -97,6 +97,23 @@ def test_word_pairs_bridge_stop_words(spark):
     assert terms == ["crème", "rice_2", "cafe", "crème rice_2", "rice_2 cafe"]
 
 
+def test_terms_are_weighed_in_batches_and_pairs_stay_within_their_row(spark):
+    texts = ["rice of salt", "salt rice rice", "", "of", "rice", "salt"] * 5 + ["rice rare salt"]
+    rows = small_table(spark, enumerate(texts), "row_id int, text_all string").coalesce(1)
+    fitted = TextComponents.fit(rows, ["of"])
+    names = [entry.term for entry in fitted.vocabulary.terms]
+    idf = np.array([entry.idf for entry in fitted.vocabulary.terms])
+    assert sorted(names) == ["rice", "rice rice", "rice salt", "salt", "salt rice"]
+    for row in fitted.transform(fitted.vocabulary.transform(with_terms(rows, ["of"]))).collect():
+        counts = np.array([row.terms.count(name) for name in names])
+        weights = counts * idf / (np.linalg.norm(counts * idf) or 1)
+        assert row.term_ids == np.flatnonzero(counts).tolist()
+        assert row.term_counts == counts[counts > 0].tolist()
+        assert row.term_weights == pytest.approx(weights[counts > 0].tolist())
+        assert row.text_features == pytest.approx(weights @ fitted.directions)
+    assert "lambdafunction" not in physical_plan(fitted.transform(rows))
+
+
 def test_text_components_equal_a_dense_decomposition(spark, data_dir, weights):
     _, singular_values, directions = np.linalg.svd(weights.values, full_matrices=False)
     shares = (weights.values @ directions[:25].T).var(axis=0) / weights.values.var(axis=0).sum()
