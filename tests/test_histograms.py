@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from larder.models.histograms import Block
+from larder.models.histograms import UNITS, Block
 from larder.models.trees import Trees
 
 
@@ -16,3 +16,27 @@ def test_root_sums_equal_plain_sums_without_picking_rows(monkeypatch):
     for side, amounts in enumerate((block.weights, block.gradients)):
         expected = [[np.bincount(values, own, 9) for own in amounts] for values in bins]
         assert np.array_equal(found[..., side], expected)
+
+
+def test_root_sums_are_exact_for_a_full_block_of_the_largest_amounts():
+    rows = 2**16
+    amounts = np.int16([[UNITS // 4, UNITS // 2], [UNITS // 4, -1], [1, UNITS], [1, -UNITS]])
+    weights, gradients = amounts.T[:, :, None].repeat(rows, axis=2)
+    block = Block(np.zeros((1, rows), np.uint8), np.ones(rows), None, None, weights, gradients)
+    assert np.array_equal(block.root_sums(2)[0, :, 0], amounts.astype(int) * rows)
+
+
+def test_sums_of_a_level_follow_only_the_wanted_nodes(monkeypatch):
+    draw, rows = np.random.default_rng(1), 40_000
+    bins, labels = draw.integers(9, size=(3, rows), dtype=np.uint8), draw.integers(1, 5, rows)
+    block = Block(bins, labels, np.arange(rows, dtype=np.uint64), draw.normal(size=(4, rows)))
+    block = block.at_roots(Trees.unsplit(0, 1), round_no=0, row_share=0.9, holdout_share=0.1)
+    growing = Trees.unsplit(4, 3)
+    growing.feature[:, :3], growing.last_left[:, :3] = [0, 1, 2], [4, 2, 6]
+    held = {(3, 4): (bins[0] <= 4) & (bins[1] > 2), (1, 5): (bins[0] > 4) & (bins[2] <= 6)}
+    monkeypatch.delattr(Block, "_nodes")
+    found = block.sums(growing, list(held), 9)
+    for slot, ((tree, _), mask) in enumerate(held.items()):
+        for side, amounts in enumerate((block.weights, block.gradients)):
+            expected = [np.bincount(values, amounts[tree] * mask, 9) for values in bins]
+            assert np.array_equal(found[:, slot, :, side], expected)
