@@ -34,3 +34,25 @@ def test_steps_without_an_effect_are_not_looked_up():
     tables = trees._leaf_tables(tested, cover, np.array([0.5, 0, 2, 0]))
     ((features, _, _),) = trees._lookups(tested, tables, np.array([[0, 2]] * 2, np.uint8), cover)
     assert features.tolist() == [3]
+
+
+def test_tables_of_whole_branches_give_the_values_of_their_single_leaves():
+    tree, draw = trees.Trees.unsplit(1, 8), np.random.default_rng(5)
+    bins, node = draw.integers(255, size=(6, 4000), dtype=np.uint8), np.zeros(4000, int)
+    for level in range(8):
+        for own in np.flatnonzero(np.bincount(node) > 40):
+            if level < 2 or draw.random() < 0.6:
+                tree.feature[0, own] = draw.integers(6)
+                tree.last_left[0, own] = np.median(bins[tree.feature[0, own], node == own])
+        node = 2 * node + 1 + (bins[tree.feature[0, node], range(4000)] > tree.last_left[0, node])
+    tree.cover[0], tree.value[0] = np.bincount(node - 255, minlength=256), draw.normal(size=256)
+
+    above = (np.arange(256)[:, None] >> (8 - np.arange(8))) + 2 ** np.arange(8) - 1
+    tested, expected = tree.feature[0, above], np.zeros(bins.shape)
+    tables = trees._leaf_tables(tested, tree.cover[0], tree.value[0])
+    for leaf in np.flatnonzero(tree.cover[0]):
+        turns = bins[tested[leaf]] > tree.last_left[0, above[leaf], None]
+        np.add.at(expected, tested[leaf], tables[leaf][:, 2 ** np.arange(8)[::-1] @ turns])
+    branches = list(trees._branches(above, tree.last_left[0] < trees.LAST_BIN, tree.cover[0]))
+    assert 1 < len(branches) < np.count_nonzero(tree.cover) / 4
+    assert np.allclose(tree.shapley_values(bins), expected, rtol=0, atol=1e-12)
